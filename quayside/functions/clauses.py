@@ -26,8 +26,6 @@ LEGACY_DATE = f"`(?i:{LEGACY_DATE_COLUMN})`"
 TABLE_NAME = r"[\w.]++"
 
 _NAME = r"^[^ \t\r\n]*+"
-_FIELD = r"(?<![\w.`])(?:[A-Za-z_]\w*+\.)?(?:`\w++`|(?!(?i:END)(?!\w))[A-Za-z_]\w*+)"
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?!\w)"
 _AFTER_WHERE = ("GROUP", "ORDER", "UNION", "LIMIT")
 _AFTER_TABLE = ("WHERE", "JOIN", "LEFT", "RIGHT", "FULL", "INNER", "CROSS", "LATERAL", "HAVING", *_AFTER_WHERE)
 
@@ -152,17 +150,3 @@ def encrypted_field(argument: Column | str) -> Column:
 
 def without_encryption(sealed: Column) -> Column:
     return unwrap_calls(sealed, ENCRYPT_FUNCTION)
-
-
-def with_lenient_casts(sealed: Column, raw_fields: Column) -> Column:
-    """Make written casts lenient, and compare raw text with a number as a number or null, as the legacy engine did."""
-    lenient = F.regexp_replace(sealed, keyword("CAST") + rf"(?={SPACE}*+\()", "try_cast")
-    comparison = f"{SPACE}*+(?:[<>!]=|<>|[<>=]|{keyword('BETWEEN')}|{keyword('IN')}{SPACE}*+[(]){SPACE}*+{_NUMBER}"
-    marked = F.regexp_replace(lenient, f"{_FIELD}(?={comparison})", f"{MARK}$0{MARK}")
-
-    def as_number(piece: Column, index: Column) -> Column:
-        name = F.lower(F.regexp_extract(piece, r"(\w++)`?\z", 1))
-        is_raw_field = (index % 2 == 1) & F.array_contains(raw_fields, name)
-        return F.when(is_raw_field, F.format_string("try_cast(%s AS double)", piece)).otherwise(piece)
-
-    return F.array_join(F.transform(F.split(marked, MARK), as_number), "")

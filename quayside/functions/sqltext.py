@@ -68,6 +68,15 @@ def single_spaced(sealed: Column) -> Column:
     return F.trim(F.regexp_replace(sealed, f"{SPACE}++", " "))
 
 
+def rewrite_matches(sealed: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Replace each match of ``pattern`` by ``rewrite(match)``, unless that is null."""
+
+    def rewritten(piece: Column, index: Column) -> Column:
+        return F.coalesce(F.when(index % 2 == 1, rewrite(piece)), piece)
+
+    return F.array_join(F.transform(F.split(F.regexp_replace(sealed, pattern, f"{MARK}$0{MARK}"), MARK), rewritten), "")
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once; inside a lambda, Spark would compute it again per element."""
     return F.get(F.transform(F.array(value), use), 0)

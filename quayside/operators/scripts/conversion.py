@@ -64,6 +64,12 @@ def indented_list(items: Column | str) -> Column:
     return F.concat(F.lit("  "), F.array_join(items, ",\n  "))
 
 
+def insert_head(write_mode: Column, table: Column) -> Column:
+    """An INSERT into the run's partition of ``table``, up to its select list."""
+    verb = F.when(write_mode == "overwrite", "OVERWRITE").otherwise("INTO")
+    return lines(F.format_string("INSERT %s TABLE %s", verb, table), TARGET_PARTITION, "SELECT")
+
+
 def _optional(before: str, value: Column | str, after: str = "") -> Column:
     return F.concat(F.lit(before), value, F.lit(after))
 
@@ -165,12 +171,9 @@ def convert_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
         F.array_join(plain_items("conditions"), " AND ").alias("condition"),
         clauses.source_alias("sealed").alias("alias"),
     )
-    verb = F.when(F.col("write_mode") == "overwrite", "OVERWRITE").otherwise("INTO")
     alias_is_used = F.lower(F.concat_ws(" ", "select_items", "condition")).contains(F.lower(_optional("", "alias", ".")))
     sql_text = lines(
-        F.format_string("INSERT %s TABLE %s", verb, target.ods_table("target_table")),
-        TARGET_PARTITION,
-        "SELECT",
+        insert_head(F.col("write_mode"), target.ods_table("target_table")),
         indented_list("select_items"),
         F.concat_ws(" ", F.lit("FROM"), target.raw_table("source_table"), F.when(alias_is_used, F.col("alias"))),
         f"WHERE {SOURCE_PARTITION}",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from quayside.functions import clauses
+from quayside.functions.casts import with_lenient_casts
 from quayside.functions.text import ascii_lower, null_if_empty
 from quayside.functions.typed import ColumnType
 from quayside.operators.scripts.conversion import convert_raw_creates, plain_items, undated_conditions
@@ -78,7 +79,7 @@ def ods_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[OdsSpec]:
     fields = F.transform(clauses.declared_columns("sealed")["name"], ascii_lower)
 
     def runnable(pieces: Column) -> Column:
-        return plain_items(F.transform(pieces, lambda piece: clauses.with_lenient_casts(piece, F.col("fields"))))
+        return plain_items(F.transform(pieces, lambda piece: with_lenient_casts(piece, F.col("fields"))))
 
     raw_fields = corpus.raw_creates.select("interface", "script_no", fields.alias("fields"))
     inserts = corpus.inserts.join(raw_fields, ["interface", "script_no"], "left").select(

@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import clauses
+from quayside.functions.casts import converted_value, with_lenient_casts, with_lenient_join_keys
 from quayside.functions.dates import DATE_KEYS
 from quayside.functions.layout import LEGACY_DATE_COLUMN, ODS_PREFIX, RAW_PREFIX, numbered_name
-from quayside.functions.sqltext import MARK, SPACE, keyword, mark_top_level, unseal
+from quayside.functions.sqltext import MARK, SPACE, keyword, mark_top_level, rewrite_matches, unseal
 from quayside.functions.text import ascii_lower
-from quayside.functions.typed import SPELLINGS
 from quayside.operators.scripts.conversion import (
     EXEC_DATE_PARAMETER,
     INSERT_DATE_PARAMETER,
     SOURCE_PARTITION,
-    TARGET_PARTITION,
     Target,
     indented_list,
+    insert_head,
     lines,
 )
 from quayside.operators.scripts.corpus import Corpus
@@ -30,27 +30,14 @@ from quayside.operators.scripts.corpus import Corpus
 LEGACY_DATE_PARAMETER = "'${run_date}'"
 
 
-def _strict_cast(value: Column, declared_type: Column) -> Column:
-    """SQL that converts ``value`` like :func:`quayside.functions.typed.typed_value` and can't fail."""
-    name = F.regexp_extract(declared_type, "^[a-z]*", 0)
-    spelling = F.try_element_at(F.create_map(*(F.lit(text) for pair in SPELLINGS.items() for text in pair)), name)
-    length = F.regexp_extract(declared_type, r"^(?:var)?char\(([0-9]+)\)\z", 1)
-    text = F.format_string("CAST(%s AS string)", value)
-    return (
-        F.when(length != "", F.format_string("substring(%s, 1, %s)", text, length))
-        .when(
-            F.isnotnull(spelling),
-            F.format_string("try_cast(regexp_substr(%s, '^ *%s *$') AS %s)", text, spelling, declared_type),
-        )
-        .otherwise(F.format_string("try_cast(%s AS %s)", value, declared_type))
-    )
-
-
 def _with_source(sealed: Column, legacy_table: Column, replacement: Column) -> Column:
     """Read ``replacement`` wherever the query reads ``legacy_table``."""
-    marked = F.regexp_replace(sealed, f"({keyword('FROM', 'JOIN')}{SPACE}++)({clauses.TABLE_NAME})", f"$1{MARK}$2{MARK}")
-    pieces = F.split(marked, MARK)
-    return F.array_join(F.transform(pieces, lambda piece: F.when(F.lower(piece) == legacy_table, replacement).otherwise(piece)), "")
+
+    def redirected(source: Column) -> Column:
+        table = F.lower(F.regexp_extract(source, rf"{clauses.TABLE_NAME}\z", 0))
+        return F.when(table == legacy_table, F.concat(F.regexp_extract(source, rf"^\w++{SPACE}++", 0), replacement))
+
+    return rewrite_matches(sealed, f"{keyword('FROM', 'JOIN')}{SPACE}++{clauses.TABLE_NAME}", redirected)
 
 
 def _with_run_date(sealed: Column, date_is_field: Column) -> Column:
@@ -62,89 +49,91 @@ def _with_run_date(sealed: Column, date_is_field: Column) -> Column:
 
     def unsealed(branch: Column, index: Column) -> Column:
         around_dates = F.transform(F.split(branch, rf"(?<!\.)(?<!(?i:AS) ){clauses.LEGACY_DATE}"), unseal)
-        return F.when((index == 0) & ~date_is_field, F.array_join(around_dates, EXEC_DATE_PARAMETER)).otherwise(unseal(branch))
+        dated = F.array_join(around_dates, EXEC_DATE_PARAMETER)
+        return F.when((index == 0) & ~date_is_field, dated).otherwise(unseal(branch))
 
     branches = F.transform(F.split(mark_top_level(sealed, keyword("UNION")), MARK), unsealed)
     return F.replace(F.array_join(branches, ""), F.lit(LEGACY_DATE_PARAMETER), F.lit(EXEC_DATE_PARAMETER))
 
 
-def port_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
-    """One row per INSERT, with the strict ``sql_text`` that loads one partition of its converted ODS table.
+def _value_name(_item: Column, index: Column) -> Column:
+    return F.format_string("v%s", index + 1)
 
-    ``status`` is ``ported``, or else says why the text is null: ``no_create``, ``no_source`` (it doesn't read its
-    interface's raw table) or ``count_differs``. ``other_tables`` are those that it still reads by their legacy
-    names. Expressions and join keys that mix text with other types are left as they are written.
-    """
-    names = clauses.declared_columns("sealed")["name"]
+
+def _with_tables(corpus: Corpus) -> DataFrame:
+    """Each INSERT with the names of its ``values``, the ``columns`` that they fill, and its raw table."""
     raw_tables = corpus.raw_creates.select(
         "interface",
         "script_no",
         clauses.created_table("sealed").alias("legacy_raw"),
-        F.transform(names, ascii_lower).alias("raw_fields"),
+        F.transform(clauses.declared_columns("sealed")["name"], ascii_lower).alias("raw_fields"),
     )
     columns = clauses.without_period(clauses.declared_columns("sealed"))
     ods_tables = corpus.ods_creates.select("interface", "table_no", columns.alias("columns"))
 
-    def value_name(index: Column) -> Column:
-        return F.format_string("v%s", index + 1)
-
     def name_if_loaded(item: Column, index: Column) -> Column:
-        return F.when((index >= F.col("period_items")) & ~clauses.is_legacy_date(item), value_name(index))
-
-    inserts = (
-        corpus.inserts.withColumns(
-            {
-                "items": clauses.select_items("sealed"),
-                "period_items": clauses.has_partition_clause("sealed").cast("int"),
-                "sources": clauses.source_tables("sealed"),
-                "query": F.regexp_extract("sealed", f"(?s){keyword('SELECT')}.*", 0),
-            }
-        )
+        return F.when((index >= F.col("period_items")) & ~clauses.is_legacy_date(item), _value_name(item, index))
+
+    parts = {
+        "items": clauses.select_items("sealed"),
+        "period_items": clauses.has_partition_clause("sealed").cast("int"),
+        "sources": clauses.source_tables("sealed"),
+    }
+    return (
+        corpus.inserts.withColumns(parts)
         .withColumn("values", F.array_compact(F.transform("items", name_if_loaded)))
         .join(raw_tables, ["interface", "script_no"], "left")
         .join(ods_tables, ["interface", "table_no"], "left")
     )
-    status = (
-        F.when(F.isnull("columns") | F.isnull("legacy_raw"), "no_create")
-        .when(~F.array_contains("sources", F.col("legacy_raw")), "no_source")
-        .when((F.size("values") != F.size("columns")) | (F.size("items") == 0), "count_differs")
-        .otherwise("ported")
-    )
 
-    def converted(value: Column, column: Column) -> Column:
-        return F.format_string("%s AS `%s`", _strict_cast(value, ascii_lower(column["type"])), ascii_lower(column["name"]))
 
+def _strict_sql(target: Target) -> Column:
     # The raw date stands in for the legacy table under its old name, so qualified fields keep working.
-    raw_date = F.substring_index("legacy_raw", ".", -1)
-    date_is_field = F.array_contains("raw_fields", LEGACY_DATE_COLUMN)
-    query = clauses.with_lenient_casts(clauses.without_encryption(F.col("query")), F.col("raw_fields"))
+    raw_date, raw_fields = F.substring_index("legacy_raw", ".", -1), F.col("raw_fields")
+    date_is_field = F.array_contains(raw_fields, LEGACY_DATE_COLUMN)
+    date_column = F.when(~date_is_field, f"{EXEC_DATE_PARAMETER} AS `{LEGACY_DATE_COLUMN}`")
+
+    query = clauses.without_encryption(F.regexp_extract("sealed", f"(?s){keyword('SELECT')}.*", 0))
+    query = with_lenient_join_keys(with_lenient_casts(query, raw_fields), raw_fields)
     query = _with_run_date(_with_source(query, F.col("legacy_raw"), raw_date), date_is_field)
-    target_table = numbered_name(ODS_PREFIX, "table_no")
-    verb = F.when(clauses.write_mode("sealed") == "overwrite", "OVERWRITE").otherwise("INTO")
-    sql_text = lines(
+
+    def converted(value: Column, column: Column) -> Column:
+        typed = converted_value(value, ascii_lower(column["type"]))
+        return F.format_string("%s AS `%s`", typed, ascii_lower(column["name"]))
+
+    select_list = F.array_append(F.zip_with("values", "columns", converted), f"{INSERT_DATE_PARAMETER} AS insert_date")
+    return lines(
         F.format_string("WITH %s AS (", raw_date),
-        F.concat_ws(
-            ", ",
-            F.lit(f"  SELECT * EXCEPT ({', '.join(DATE_KEYS)})"),
-            F.when(~date_is_field, f"{EXEC_DATE_PARAMETER} AS `{LEGACY_DATE_COLUMN}`"),
-        ),
+        F.concat_ws(", ", F.lit(f"  SELECT * EXCEPT ({', '.join(DATE_KEYS)})"), date_column),
         F.format_string("  FROM %s", target.raw_table(numbered_name(RAW_PREFIX, "script_no"))),
         f"  WHERE {SOURCE_PARTITION}",
         ")",
-        F.format_string("INSERT %s TABLE %s", verb, target.ods_table(target_table)),
-        TARGET_PARTITION,
-        "SELECT",
-        indented_list(F.array_append(F.zip_with("values", "columns", converted), f"{INSERT_DATE_PARAMETER} AS insert_date")),
+        insert_head(clauses.write_mode("sealed"), target.ods_table(numbered_name(ODS_PREFIX, "table_no"))),
+        indented_list(select_list),
         "FROM (",
         query,
-        F.format_string(") AS legacy (%s)", F.array_join(F.transform("items", lambda _, index: value_name(index)), ", ")),
+        F.format_string(") AS legacy (%s)", F.array_join(F.transform("items", _value_name), ", ")),
+    )
+
+
+def port_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
+    """One row per INSERT, with the strict ``sql_text`` that loads one partition of its converted ODS table.
+
+    ``status`` is ``ported``, or else says why the text is null: ``no_create``, ``no_source`` (it doesn't read its
+    interface's raw table) or ``count_differs``. ``other_tables`` are those that it still reads by their legacy names.
+    """
+    status = (
+        F.when(F.isnull("columns") | F.isnull("legacy_raw"), "no_create")
+        .when(~F.array_contains("sources", F.col("legacy_raw")), "no_source")
+        .when((F.size("values") != F.size("columns")) | (F.size("items") == 0), "count_differs")
+        .otherwise("ported")
     )
-    return inserts.select(
+    return _with_tables(corpus).select(
         "interface",
         F.col("table_no").alias("insert_no"),
         "file_name",
-        target_table.alias("target_table"),
+        numbered_name(ODS_PREFIX, "table_no").alias("target_table"),
         F.array_except("sources", F.array("legacy_raw")).alias("other_tables"),
         status.alias("status"),
-        F.when(status == "ported", sql_text).alias("sql_text"),
+        F.when(status == "ported", _strict_sql(target)).alias("sql_text"),
     )

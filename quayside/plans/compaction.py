@@ -14,23 +14,24 @@ from quayside.plans.proof import require_none
 from quayside.sources.folders import partition_writer, with_empty_keys
 from quayside.sources.landing import LINE_END
 from quayside.sources.specs import RawSpec
-from quayside.workspace import materialize
+from quayside.workspace import local_frame, materialize
 
 TARGET_FILE_BYTES = 256 << 20
 
-_DATE = ["interface", "exec_date"]
 _FOLDER = ["interface", *DATE_KEYS]
 _FIGURES = ("line_count", "line_bytes", "checksum")
+_TOTALS = ("files_before", "files_after", "line_count", "line_bytes")
 
 
-def _figures(lines: DataFrame, file: Column, text: Column) -> DataFrame:
-    """Per date, the number of ``files`` and the count, size and order-free checksum of the non-null texts."""
-    per_file = lines.groupBy("interface", exec_date(), file).agg(
+def _figures(lines: DataFrame, file: str, text: Column) -> DataFrame:
+    """Per folder, the number of ``files`` and the count, size and order-free checksum of the non-null texts."""
+    text_hash = F.when(F.isnotnull(text), F.hash(text))
+    per_file = lines.groupBy(*_FOLDER, file).agg(
         F.count(text).alias("line_count"),
         F.sum(F.octet_length(text)).alias("line_bytes"),
-        F.sum(F.when(F.isnotnull(text), F.xxhash64(text).cast("decimal(20,0)"))).alias("checksum"),
+        F.sum(text_hash).cast("decimal(19,0)").alias("checksum"),
     )
-    return per_file.groupBy(*_DATE).agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in _FIGURES))
+    return per_file.groupBy(*_FOLDER).agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in _FIGURES))
 
 
 def compact(lines: DataFrame, specs: Sequence[RawSpec], folder: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -41,26 +42,30 @@ def compact(lines: DataFrame, specs: Sequence[RawSpec], folder: str, file_bytes:
     """
     spark = lines.sparkSession
     lines = lines.join(first_table_headers(spark, specs), "interface")
-    before = _figures(lines, F.col("file_id"), F.when(is_data_line(), F.col("line_text"))).where("line_count > 0")
+    before = _figures(lines, "file_id", F.when(is_data_line(), F.col("line_text")))
     shards = F.least("files", F.ceil((F.col("line_bytes") + F.col("line_count")) / file_bytes))
     before = materialize(before.withColumn("shards", shards), "before_compaction")
+    total_bytes = before.agg(F.sum("line_bytes")).first()[0]
+    if total_bytes is None:
+        figures = ", ".join(f"{name} bigint" for name in (*_TOTALS, "distinct_lines"))
+        return local_frame(spark, [], f"interface string, exec_date string, {figures}")
 
-    total_bytes = before.agg(F.sum("line_bytes")).first()[0] or 0
     kept = (
         lines.where(is_data_line())
-        .withColumn("exec_date", exec_date())
-        .join(broadcast_if_small(before.select(*_DATE, "shards")), _DATE)
+        .join(broadcast_if_small(before.select(*_FOLDER, "shards")), _FOLDER)
         .withColumn("shard", F.pmod(F.xxhash64("file_id", "line_no"), "shards"))
         .repartition(max(task_count(lines), 2 * total_bytes // file_bytes), *_FOLDER, "shard")
         .select("line_text", *_FOLDER)
     )
     partition_writer(kept, folder, _FOLDER).text(folder, lineSep=LINE_END)
 
-    written = spark.read.schema(kept.schema).text(folder, lineSep=LINE_END).withColumn("file", F.col("_metadata.file_name"))
+    written = spark.read.schema(kept.schema).text(folder, lineSep=LINE_END).select("*", "_metadata.file_name")
     written = with_empty_keys(written, _FOLDER)
-    distinct = written.groupBy("interface", exec_date()).agg(F.countDistinct("line_text").alias("distinct_lines"))
-    after = _figures(written, F.col("file"), F.col("line_text")).join(distinct, _DATE)
-    expected = before.select(*_DATE, F.col("files").alias("files_before"), F.struct(*_FIGURES).alias("expected"))
-    compared = materialize(expected.join(after, _DATE, "left"), "after_compaction")
+    after = _figures(written, "file_name", F.col("line_text")).withColumnRenamed("files", "files_after")
+    expected = before.select(*_FOLDER, F.col("files").alias("files_before"), F.struct(*_FIGURES).alias("expected"))
+    compared = materialize(expected.join(after, _FOLDER, "left").fillna({"line_count": 0}), "after_compaction")
     require_none(compared.where(~F.equal_null("expected", F.struct(*_FIGURES))), "compaction lost or changed lines")
-    return compared.selectExpr(*_DATE, "files_before", "files AS files_after", "line_count", "line_bytes", "distinct_lines")
+
+    totals = compared.groupBy("interface", exec_date()).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    distinct = written.groupBy("interface", exec_date()).agg(F.countDistinct("line_text").alias("distinct_lines"))
+    return totals.join(distinct, ["interface", "exec_date"])

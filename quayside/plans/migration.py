@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quayside.functions.layout import ODS_PREFIX, numbered_name
 from quayside.functions.text import is_among
 from quayside.operators.scripts import deployment
-from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
 from quayside.plans.ods_load import OdsRun
 from quayside.plans.ods_validation import attached_lines, validate_ods
@@ -61,9 +60,8 @@ def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str =
         specs = deployment.ods_specs(corpus().only(interfaces), raw_specs())
         return load_from_landing(spark, replace(run, journal=journal.section("tables")), specs)
 
-    target = Target(environment.root, environment.raw_database, environment.ods_database)
     journal.run_once("organize", lambda: organize(sheet.where(is_among(interfaces)), files, environment))
-    journal.run_once("convert", lambda: convert(corpus(), environment, target))
+    journal.run_once("convert", lambda: convert(corpus(), environment))
     journal.run_once("attach", attach)
     loaded = journal.keep("load", load).where(F.isnotnull("row_count"))
     return loaded.withColumn("table_no", F.substring_index("operation", " ", -1).try_cast("int")).select(

@@ -33,8 +33,12 @@ def organized_corpus(spark: SparkSession, environment: Environment, audit_schema
     return Corpus.of(scripts, audit_schema).stored()
 
 
-def convert(corpus: Corpus, environment: Environment, target: Target = Target()) -> DataFrame:
-    """Write the converted scripts, one folder per interface, and the six metadata reports; return the scripts."""
+def convert(corpus: Corpus, environment: Environment, target: Target | None = None) -> DataFrame:
+    """Write the converted scripts, one folder per interface, and the six metadata reports; return the scripts.
+
+    The scripts point at the environment's own databases and folders, unless they are meant for another ``target``.
+    """
+    target = target or Target(environment.root, environment.raw_database, environment.ods_database)
 
     def write_scripts() -> DataFrame:
         scripts = materialize(converted_scripts(corpus, target), "converted")

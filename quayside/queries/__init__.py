@@ -3,3 +3,25 @@
 ``data_dir`` holds the input tables of :mod:`quayside.sources.tables` and is only read. A job that writes does so
 in a trial environment of its own in the shared folder, so it can be rehearsed on a copy of production data.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs by name: the public functions of this package's modules that return a DataFrame."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__["return"] == "DataFrame"
+    }

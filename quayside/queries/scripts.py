@@ -97,7 +97,7 @@ def convert_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organize the scripts into interface folders, convert those, and write the new scripts and the six reports."""
     environment = Environment.trial(spark)
     write_script_folders(_scripts(spark, data_dir), environment.scripts_folder)
-    return convert(organized_corpus(spark, environment), environment)
+    return convert(organized_corpus(spark, environment), environment, conversion.Target())
 
 
 def port_inserts_to_strict_sql(spark: SparkSession, data_dir: str) -> DataFrame:

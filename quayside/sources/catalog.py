@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from quayside.functions.dates import DATE_KEYS
 from quayside.functions.text import fold_name, quote_name, quote_text
+from quayside.sources import paths
 from quayside.sources.environment import Environment
 from quayside.sources.specs import RawSpec
 from quayside.workspace import collect_metadata
@@ -57,11 +58,28 @@ def ensure_raw_table(spark: SparkSession, environment: Environment, spec: RawSpe
     return table
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+
+def has_files(spark: SparkSession, table: str) -> bool:
+    """Whether anything at all lies under the table's location."""
+    return paths.has_children(spark, _describe(spark, table)["location"])
+
+
+def register_folders(spark: SparkSession, table: str) -> None:
+    """Register every partition folder found under the table's location."""
+    if has_files(spark, table):
+        spark.catalog.recoverPartitions(table)
+
+
 def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str, bool]]:
-    """The name and type of each column as the catalog has it, and whether it is a partition key."""
-    description = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-    keys = description.get("partition_columns", [])
-    return [(name, column_type, name in keys) for name, column_type in spark.table(table).dtypes]
+    """The name and type of each column as the catalog has it, and whether it is a partition key.
+
+    No timestamp of the warehouse has a zone, so their type is shown as it is declared, without Spark's suffix.
+    """
+    keys = _describe(spark, table).get("partition_columns", [])
+    return [(name, kind.removesuffix("_ntz"), name in keys) for name, kind in spark.table(table).dtypes]
 
 
 def list_partitions(spark: SparkSession, table: str) -> set[Partition]:

@@ -80,5 +80,4 @@ class OdsTable:
         catalog.drop_partitions(self.spark, self.name, self.keys, partitions)
 
     def register_folders(self) -> None:
-        """Register every partition folder found under the table's location."""
-        self.spark.catalog.recoverPartitions(self.name)
+        catalog.register_folders(self.spark, self.name)

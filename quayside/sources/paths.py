@@ -33,6 +33,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def has_children(spark: SparkSession, folder: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.exists(hadoop_path) and file_system.listStatusIterator(hadoop_path).hasNext()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in ``folder``; none if it doesn't exist."""
     file_system, hadoop_path = _resolve(spark, folder)

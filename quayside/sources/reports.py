@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.sources import paths
 from quayside.sources.environment import Environment
 
 OK = "OK"
@@ -67,3 +68,13 @@ def write_run_report(report: DataFrame, path: str, executed: Column) -> None:
     ).fillna(NOT_APPLICABLE)
     ordered = lines.repartition(1).sortWithinPartitions("interface", "operation", F.desc("partition"))
     ordered.write.options(**_FORMAT).csv(path, mode="overwrite")
+
+
+def read_run_reports(spark: SparkSession, environment: Environment) -> DataFrame:
+    """All run reports of an environment, in the shape of the ``run_reports`` table. Each file is a run."""
+    names = ("report_type", "interface", "exec_date", "operation", "status", "action_realized", "error_text", "logged_at", "row_count")
+    pattern = f"{paths.escape_glob(environment.reports_folder)}/{{{','.join(RUN_REPORTS.values())}}}/*"
+    entries = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_FORMAT).csv(pattern)
+    run_id = F.xxhash64("_metadata.file_path")
+    entries = entries.select(F.xxhash64(run_id, *names).alias("entry_id"), run_id.alias("run_id"), *names)
+    return entries.withColumn("logged_at", F.col("logged_at").try_cast("timestamp_ntz"))

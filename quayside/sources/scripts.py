@@ -9,6 +9,7 @@ from quayside.functions.text import percent_decode
 from quayside.operators.skew import spread
 from quayside.sources.files import list_files, read_files, write_files
 from quayside.sources.landing import number_rows
+from quayside.workspace import materialize
 
 # The mapping sheet's headings, and the columns that they become.
 SHEET_HEADINGS = {
@@ -35,12 +36,13 @@ def read_mapping_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_script_pool(spark: SparkSession, root: str) -> DataFrame:
-    """All files under ``root``, in the shape of the ``script_files`` table."""
-    return read_files(list_files(spark, root, [""], parallel_levels=3), root).select(
+    """All files under ``root``, in the shape of the ``script_files`` table. Each is opened once."""
+    files = read_files(list_files(spark, root, [""], parallel_levels=3), root).select(
         F.regexp_extract("path", "(?s)^(.*)/", 1).alias("subdirectory"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("body"),
     )
+    return materialize(files, "script_pool")
 
 
 def _path_segment(name: str) -> Column:
