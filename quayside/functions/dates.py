@@ -6,7 +6,7 @@ import re
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import is_among
@@ -22,8 +22,8 @@ def exec_date() -> Column:
 
 def date_keys(text: Column | str) -> list[Column]:
     """The three date keys of a YYYYMMDD column."""
-    year, month, day = DATE_KEYS
-    return [F.substring(text, 1, 4).alias(year), F.substring(text, 5, 2).alias(month), F.substring(text, 7, 2).alias(day)]
+    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return [part.alias(key) for part, key in zip(parts, DATE_KEYS)]
 
 
 def split_date(text: str) -> tuple[str, str, str]:
@@ -36,6 +36,14 @@ def calendar_day(text: Column | str) -> Column:
     return F.when(F.length(text) == 8, typed_value(F.concat_ws("-", *date_keys(text)), "date"))
 
 
+def on_real_days(dates: DataFrame) -> DataFrame:
+    """The rows whose ``exec_date`` is real, with that ``day``.
+
+    A filter would be pushed below the aggregate that gave the dates, and be evaluated for every row of data.
+    """
+    return dates.withColumn("day", F.explode(F.array_compact(F.array(calendar_day("exec_date")))))
+
+
 def day_text(day: Column | str) -> Column:
     return F.date_format(day, "yyyyMMdd")
 
@@ -58,4 +66,8 @@ def on_dates(dates: Collection[str]) -> Column:
     """
     years = {text[:end] for text in dates for end in range(len(text) + 1)}
     days = {text[start:] for text in dates for start in range(len(text) + 1)}
-    return is_among(years, "dat_exec_year") & is_among(days, "dat_exec_day") & is_among(dates, f"concat({', '.join(DATE_KEYS)})")
+    return (
+        is_among(years, "dat_exec_year")
+        & is_among(days, "dat_exec_day")
+        & is_among(dates, f"concat({', '.join(DATE_KEYS)})")
+    )

@@ -48,6 +48,11 @@ def is_dated_key(object_key: Column | str) -> Column:
 
 
 def dated_key_parts(object_key: Column | str) -> list[Column]:
-    """The interface and the three date keys of a dated key."""
-    names = ("interface", *DATE_KEYS)
-    return [F.regexp_extract(object_key, _DATED_KEY, group).alias(name) for group, name in enumerate(names, 1)]
+    """The interface and the three date keys of a dated key. After the interface, all has a fixed width."""
+    date_folder = F.substring_index(object_key, "/", 5)
+    tail = DATE_FOLDER.rstrip("/") % ("", "YYYY", "mm", "dd")
+    keys = (
+        F.substring(date_folder, tail.index(slot) - len(tail), len(slot)).alias(name)
+        for name, slot in zip(DATE_KEYS, ("YYYY", "mm", "dd"))
+    )
+    return [F.substring_index(F.substring_index(object_key, "/", 2), "/", -1).alias("interface"), *keys]

@@ -47,8 +47,10 @@ def split_statements(body: Column | str) -> Column:
 
 
 def _recode_quoted(text: Column | str, recode: Callable[[Column], Column]) -> Column:
-    pieces = F.transform(F.split(text, "'"), lambda piece, index: F.when(index % 2 == 1, recode(piece)).otherwise(piece))
-    return F.array_join(pieces, "'")
+    def recode_if_quoted(piece: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, recode(piece)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "'"), recode_if_quoted), "'")
 
 
 def seal(text: Column | str) -> Column:
@@ -56,7 +58,9 @@ def seal(text: Column | str) -> Column:
 
 
 def unseal(sealed: Column | str) -> Column:
-    return _recode_quoted(sealed, lambda quoted: F.unhex(F.translate(quoted, _SEALED_DIGITS, _HEX_DIGITS)).cast("string"))
+    return _recode_quoted(
+        sealed, lambda quoted: F.unhex(F.translate(quoted, _SEALED_DIGITS, _HEX_DIGITS)).cast("string")
+    )
 
 
 def words(sealed: Column | str) -> Column:

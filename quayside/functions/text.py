@@ -42,7 +42,7 @@ def trim_white_space(text: Column | str) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
 
 
 def percent_decode(text: Column | str) -> Column:

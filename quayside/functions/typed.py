@@ -8,18 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = "[+-]?[0-9]+"
-_FIXED_POINT = _INTEGER + "(?:[.][0-9]+)?"
+_INTEGER = "[+-]?0*[0-9]{1,%d}"
+_FIXED_POINT = "[+-]?[0-9]+(?:[.][0-9]+)?"
 _FLOATING_POINT = _FIXED_POINT + "(?:[eE][+-]?[0-9]+)?"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# The spelling that each type accepts. Spark's casts alone also take "1e3" as a decimal and "2022" as a date.
+# The spelling that each type accepts. Spark's casts alone also take "1e3" as a decimal and "2022" as a date,
+# and they pay for an exception with each value that they reject.
 SPELLINGS = {
-    "tinyint": _INTEGER,
-    "smallint": _INTEGER,
-    "int": _INTEGER,
-    "integer": _INTEGER,
-    "bigint": _INTEGER,
+    "tinyint": _INTEGER % 3,
+    "smallint": _INTEGER % 5,
+    "int": _INTEGER % 10,
+    "integer": _INTEGER % 10,
+    "bigint": _INTEGER % 19,
     "decimal": _FIXED_POINT,
     "float": _FLOATING_POINT,
     "double": _FLOATING_POINT,

@@ -89,7 +89,9 @@ def validity_periods(accounts: DataFrame) -> DataFrame:
         )
     )
     snapshot = F.when(F.isnull("valid_to"), LATEST).otherwise(HISTORIC)
-    return periods.select(*ACCOUNT_KEY, "valid_from", "valid_to", "state.*", "extract_count", snapshot.alias("snapshot"))
+    return periods.select(
+        *ACCOUNT_KEY, "valid_from", "valid_to", "state.*", "extract_count", snapshot.alias("snapshot")
+    )
 
 
 def movements_with_account(movements: DataFrame, accounts: DataFrame, lists: RunLists) -> DataFrame:
@@ -100,7 +102,9 @@ def movements_with_account(movements: DataFrame, accounts: DataFrame, lists: Run
     """
     keys = ["account_id", "exec_date"]
     wanted = MOVEMENTS.wanted(movements, lists).select("row_id", "interface", *keys, *MOVEMENTS.typed("amount"))
-    versions = _states(accounts, "account_id").withColumn("state", F.struct(F.col("exec_date").alias("account_date"), "state.*"))
+    versions = _states(accounts, "account_id").withColumn(
+        "state", F.struct(F.col("exec_date").alias("account_date"), "state.*")
+    )
     requests = wanted.where(is_filled("account_id")).select(*keys).distinct()
     so_far = Window.partitionBy("account_id").orderBy("exec_date")
     in_force = (

@@ -70,7 +70,8 @@ def resent_files(lines: DataFrame, specs: Sequence[RawSpec]) -> DataFrame:
     words = [f"word_{index}" for index in range(_FINGERPRINT_WORDS)]
     digest = F.sha2(F.concat_ws(":", "line_no", "line_text"), 256)
     digest_words = {
-        word: F.conv(F.substring("digest", 15 * index + 1, 15), 16, 10).cast("bigint") for index, word in enumerate(words)
+        word: F.conv(F.substring("digest", 15 * index + 1, 15), 16, 10).cast("bigint")
+        for index, word in enumerate(words)
     }
     fingerprint = [F.bit_xor(word).alias(word) for word in words]
     files = (

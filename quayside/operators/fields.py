@@ -13,6 +13,7 @@ from quayside.functions.text import fold_name, is_among
 from quayside.functions.typed import typed_value
 from quayside.operators.skew import local_lookup
 from quayside.sources.specs import OdsSpec, RawSpec, loadable, sound
+from quayside.workspace import local_frame
 
 TABLE = ["interface", "table_no"]
 
@@ -83,14 +84,14 @@ def raw_rows(lines: DataFrame, specs: Sequence[RawSpec]) -> DataFrame:
 
 
 def declared_fields(spark: SparkSession, specs: Sequence[RawSpec]) -> DataFrame:
-    """The fields of the sound raw tables. ``field_id`` stands for one in :func:`raw_values`, as a cheap grouping key."""
+    """The fields of the sound raw tables. ``field_id`` is a cheap key for one in :func:`raw_values`."""
     fields = [
         (spec.interface, spec.table_no, position, name)
         for spec in sound(specs)
         for position, name in enumerate(spec.field_names, 1)
     ]
     rows = [(field_id, *field) for field_id, field in enumerate(fields)]
-    return local_lookup(spark, rows, "field_id int, interface string, table_no int, position int, field_name string")
+    return local_frame(spark, rows, "field_id int, interface string, table_no int, position int, field_name string")
 
 
 def raw_values(lines: DataFrame, specs: Sequence[RawSpec]) -> DataFrame:
@@ -123,7 +124,15 @@ def passing_lines(lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:
         ]
         filter_index = None if spec.filter_field is None else raw.index_of(spec.filter_field)
         rows.append(
-            (spec.interface, spec.table_no, delimiter_pattern(raw), raw.header_lines, filter_index, spec.filter_value, columns)
+            (
+                spec.interface,
+                spec.table_no,
+                delimiter_pattern(raw),
+                raw.header_lines,
+                filter_index,
+                spec.filter_value,
+                columns,
+            )
         )
     schema = (
         "table_no int, delimiter_pattern string, header_lines int, filter_index int, filter_value string, "
@@ -140,8 +149,10 @@ def kept_columns(spark: SparkSession, specs: Sequence[OdsSpec]) -> DataFrame:
         for spec in _by_name(specs)
         for column in spec.kept_columns
     ]
-    schema = "column_id int, interface string, table_no int, column_name string, column_type string, was_encrypted boolean"
-    return local_lookup(spark, [(column_id, *column) for column_id, column in enumerate(columns)], schema)
+    schema = (
+        "column_id int, interface string, table_no int, column_name string, column_type string, was_encrypted boolean"
+    )
+    return local_frame(spark, [(column_id, *column) for column_id, column in enumerate(columns)], schema)
 
 
 def column_values(lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:

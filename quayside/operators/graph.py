@@ -98,7 +98,9 @@ def component_leaders(links: DataFrame) -> DataFrame:
     """
 
     def ordered_edges(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-        ends = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved"))
+        ends = edges.select(
+            F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved")
+        )
         return ends.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
     edges = ordered_edges(links, F.col("source"), F.col("target"), F.lit(True))

@@ -101,7 +101,9 @@ ACCOUNTS = Feed(
 
 def load_columns(lists: RunLists, insert_date: str) -> list[Column]:
     """The :data:`LOAD_COLUMNS` that end every ODS row, for rows that have their snapshot."""
-    return [F.lit(insert_date).alias("insert_date"), F.col("snapshot"), F.col("exec_date"), lists.country().alias("country")]
+    return [
+        F.lit(insert_date).alias("insert_date"), F.col("snapshot"), F.col("exec_date"), lists.country().alias("country")
+    ]
 
 
 # The first and last character of each piece of a transfer line.

@@ -10,8 +10,8 @@ from quayside.functions.layout import LATEST
 from quayside.functions.text import is_blank, is_filled, names_where
 from quayside.functions.typed import ColumnType
 from quayside.operators.loading import MOVEMENTS, load_columns
-from quayside.operators.selection import known_dates, label_snapshots
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.selection import known_dates, label_snapshots, newest_dates
+from quayside.operators.skew import broadcast_if_small, salted_join
 from quayside.sources.lists import RunLists
 from quayside.sources.ods import FEED_KEYS
 
@@ -43,16 +43,20 @@ def newest_versions(raw: DataFrame, ods: DataFrame, lists: RunLists, insert_date
     stored = ods.groupBy(*MOVEMENT_KEY).agg(F.max("exec_date").alias("stored_date"))
     accepted = winners.join(stored, MOVEMENT_KEY, "left").where("stored_date IS NULL OR stored_date <= exec_date")
 
-    dates = batch.select(*_DATE).union(ods.select(*_DATE))
-    labelled = label_snapshots(accepted, dates.groupBy("interface").agg(F.max("exec_date").alias("newest_date")))
+    labelled = label_snapshots(accepted, newest_dates(batch.select(*_DATE).union(ods.select(*_DATE))))
     origin = F.when(F.isnull("stored_date"), "inserted").otherwise("updated")
     return labelled.select("interface", *MOVEMENTS.typed(), *load_columns(lists, insert_date), origin.alias("origin"))
 
 
 def repeated_movement_keys(raw: DataFrame) -> DataFrame:
-    """The keys delivered more than once: ``identical``, ``corrected`` on a later date, or in ``conflict`` on one."""
+    """The keys delivered more than once: ``identical``, ``corrected`` on a later date, or in ``conflict`` on one.
+
+    They are found from the keys alone, so that only their own rows are compared.
+    """
     version = ["account_id", "booked_at", "amount", "currency"]
-    deliveries = raw.where(is_filled("movement_id")).groupBy(*MOVEMENT_KEY, *version, exec_date()).count()
+    keyed = raw.where(is_filled("movement_id")).select(*MOVEMENT_KEY, *version, exec_date())
+    repeated = keyed.groupBy(*MOVEMENT_KEY).count().where("count > 1").drop("count")
+    deliveries = salted_join(keyed, repeated, MOVEMENT_KEY, "left_semi").groupBy(*keyed.columns).count()
     keys = deliveries.groupBy(*MOVEMENT_KEY).agg(
         F.sum("count").alias("copies"),
         F.countDistinct(F.struct(*version)).alias("versions"),
@@ -61,7 +65,7 @@ def repeated_movement_keys(raw: DataFrame) -> DataFrame:
         (F.count("*") > F.countDistinct("exec_date")).alias("conflicts"),
     )
     kind = F.when(F.col("versions") == 1, "identical").when(F.col("conflicts"), "conflict").otherwise("corrected")
-    return keys.where("copies > 1").withColumn("repeat_kind", kind).drop("conflicts")
+    return keys.withColumn("repeat_kind", kind).drop("conflicts")
 
 
 def ods_partition_counts(ods: DataFrame, lists: RunLists) -> DataFrame:

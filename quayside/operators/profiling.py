@@ -106,7 +106,9 @@ def cast_loss_report(lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:
 def plaintext_exposure(lines: DataFrame, specs: Sequence[OdsSpec], lists: RunLists) -> DataFrame:
     """Per formerly encrypted column, how many values now reach the ODS in plain text. No value is shown."""
     specs = [
-        spec for spec in specs if spec.interface not in lists.no_copy and any(column.was_encrypted for column in spec.columns)
+        spec
+        for spec in specs
+        if spec.interface not in lists.no_copy and any(column.was_encrypted for column in spec.columns)
     ]
     figures = (
         column_values(lines, specs)

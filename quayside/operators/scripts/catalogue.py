@@ -66,7 +66,9 @@ def stored_wrong(corpus: Corpus) -> DataFrame:
 def insert_wrong(corpus: Corpus) -> DataFrame:
     """The INSERTs with neither a FROM nor a WHERE that is followed by a space."""
     faulty = corpus.inserts.where(~F.col("statement").rlike("(?i)where |from "))
-    return faulty.select("interface", F.col("table_no").alias("insert_no"), "file_name", F.lit(NO_SOURCE).alias("status"))
+    return faulty.select(
+        "interface", F.col("table_no").alias("insert_no"), "file_name", F.lit(NO_SOURCE).alias("status")
+    )
 
 
 REPORTS = {

@@ -30,8 +30,12 @@ from quayside.operators.scripts.corpus import DDL_SCRIPT, INSERT_SCRIPT, Corpus
 # The parameters that the warehouse's scheduler fills in when it runs a converted script.
 INSERT_DATE_PARAMETER = "'${Vinsert_DATE}'"
 EXEC_DATE_PARAMETER = "'${VODATE}'"
-TARGET_PARTITION = f"PARTITION (snapshot = '${{VSNAPSHOT}}', exec_date = {EXEC_DATE_PARAMETER}, country = '${{VCOUNTRY}}')"
-SOURCE_PARTITION = "dat_exec_year = '${VODATE_YYYY}' AND dat_exec_month = '${VODATE_MM}' AND dat_exec_day = '${VODATE_DD}'"
+TARGET_PARTITION = (
+    f"PARTITION (snapshot = '${{VSNAPSHOT}}', exec_date = {EXEC_DATE_PARAMETER}, country = '${{VCOUNTRY}}')"
+)
+SOURCE_PARTITION = (
+    "dat_exec_year = '${VODATE_YYYY}' AND dat_exec_month = '${VODATE_MM}' AND dat_exec_day = '${VODATE_DD}'"
+)
 ATTACHED_DATE = ("${VDAT_EXEC_YEAR}", "${VDAT_EXEC_MONTH}", "${VDAT_EXEC_DAY}")
 
 INSERT_DATE_COLUMN = "insert_date varchar(12)"
@@ -147,7 +151,7 @@ def plain_items(items: Column | str) -> Column:
     return F.transform(items, lambda item: unseal(single_spaced(clauses.without_encryption(item))))
 
 
-def undated_conditions(insert: Column | str) -> Column:
+def undated_conditions(insert: str) -> Column:
     """An INSERT's sealed conditions, but for those on the legacy partition date."""
     return F.filter(clauses.where_conditions(insert), lambda piece: ~unseal(piece).rlike(clauses.LEGACY_DATE))
 
@@ -171,7 +175,8 @@ def convert_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
         F.array_join(plain_items("conditions"), " AND ").alias("condition"),
         clauses.source_alias("sealed").alias("alias"),
     )
-    alias_is_used = F.lower(F.concat_ws(" ", "select_items", "condition")).contains(F.lower(_optional("", "alias", ".")))
+    qualifier = F.concat(F.lower("alias"), F.lit("."))
+    alias_is_used = F.lower(F.concat_ws(" ", "select_items", "condition")).contains(qualifier)
     sql_text = lines(
         insert_head(F.col("write_mode"), target.ods_table("target_table")),
         indented_list("select_items"),
@@ -190,9 +195,12 @@ def converted_scripts(corpus: Corpus, target: Target = Target()) -> DataFrame:
 
     def single_statements(statements: DataFrame, *files: tuple[Column, Column]) -> DataFrame:
         scripts = (
-            F.struct(name.alias("output_file"), F.concat(text, F.lit(";\n")).alias("script_text")) for name, text in files
+            F.struct(name.alias("output_file"), F.concat(text, F.lit(";\n")).alias("script_text"))
+            for name, text in files
+        )
+        return statements.select(
+            "interface", "file_name", F.lit(1).alias("statement_count"), F.inline(F.array(*scripts))
         )
-        return statements.select("interface", "file_name", F.lit(1).alias("statement_count"), F.inline(F.array(*scripts)))
 
     raw_table = target.raw_table("table_name")
     partition = ", ".join(f"{key} = '{value}'" for key, value in zip(DATE_KEYS, ATTACHED_DATE))

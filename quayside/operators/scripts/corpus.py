@@ -27,6 +27,9 @@ OTHER = "other"
 # Statements on the legacy bookkeeping schema are not migrated.
 AUDIT_SCHEMA = "audit_log"
 
+# Taking a script apart costs about as much as loading this many rows.
+_SCRIPT_WEIGHT = 50
+
 
 def _is_ddl() -> Column:
     return F.col("script_kind") == DDL_SCRIPT
@@ -83,7 +86,7 @@ class Corpus:
         """From rows of ``interface``, ``file_name`` and ``body``. Numbers count per interface, by file name."""
         parsed = parse_scripts(scripts, audit_schema).where(F.isnotnull("script_kind")).withColumn("one", F.lit(1))
         totals = {"scripts_before": "one", "tables_before": "table_count"}
-        numbered = with_totals_before(parsed, ["interface", "script_kind"], ["file_name"], totals)
+        numbered = with_totals_before(parsed, ["interface", "script_kind"], ["file_name"], totals, _SCRIPT_WEIGHT)
         return cls(numbered.withColumn("script_no", F.expr("int(scripts_before + 1)")).drop("one", "scripts_before"))
 
     def stored(self) -> Corpus:

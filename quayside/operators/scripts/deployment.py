@@ -46,7 +46,9 @@ def _delimiter(written: str | None) -> str:
 
 
 def raw_specs(corpus: Corpus) -> list[RawSpec]:
-    tables = convert_raw_creates(corpus).select("interface", "table_no", "field_delimiter", "header_lines", "field_names")
+    tables = convert_raw_creates(corpus).select(
+        "interface", "table_no", "field_delimiter", "header_lines", "field_names"
+    )
     return [
         RawSpec(interface, table_no, _delimiter(delimiter), header_lines, tuple(names))
         for interface, table_no, delimiter, header_lines, names in collect_metadata(tables, "raw tables")

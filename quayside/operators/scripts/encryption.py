@@ -20,7 +20,9 @@ def declared_fields(corpus: Corpus) -> DataFrame:
     """Each interface's distinct raw ``field_name`` values, lower-cased, and whether it ``was_encrypted`` anywhere."""
     names = F.transform(clauses.declared_columns("sealed")["name"], ascii_lower)
     encrypted_words = words(F.array_join(clauses.encrypted_arguments("sealed"), " "))
-    declared = corpus.raw_creates.select("interface", F.explode(names).alias("field_name"), F.lit(False).alias("in_call"))
+    declared = corpus.raw_creates.select(
+        "interface", F.explode(names).alias("field_name"), F.lit(False).alias("in_call")
+    )
     encrypted = corpus.inserts.select("interface", F.explode(encrypted_words), F.lit(True))
     return (
         declared.union(encrypted)

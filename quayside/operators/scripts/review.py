@@ -78,7 +78,7 @@ def lossy_inserts(corpus: Corpus) -> DataFrame:
         F.regexp_count(sealed, F.lit(keyword("JOIN"))).alias("join_count"),
         sealed.rlike(phrase("GROUP", "BY")).alias("has_group_by"),
         sealed.rlike(keyword("UNION")).alias("has_union"),
-        clauses.source_tables(sealed).alias("source_tables"),
+        clauses.source_tables("sealed").alias("source_tables"),
     )
     return inserts.where("join_count > 0 OR has_group_by OR has_union OR size(source_tables) > 1")
 

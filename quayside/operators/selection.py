@@ -76,6 +76,12 @@ def known_dates(raw: DataFrame) -> DataFrame:
     return raw.select("interface", exec_date()).distinct()
 
 
+def newest_dates(rows: DataFrame) -> DataFrame:
+    """Each ``interface`` with its ``newest_date``. Asked for the maximum of a text, Spark would sort all the rows."""
+    dates = rows.select("interface", "exec_date").distinct().withColumn("is_newest", is_newest_date("interface"))
+    return dates.where("is_newest").selectExpr("interface", "exec_date AS newest_date")
+
+
 def select_dates(known: DataFrame, interfaces: Set[str], selection: Selection) -> DataFrame:
     """The ``interface``, ``exec_date`` and planned ``snapshot`` of each selected date.
 
@@ -101,7 +107,7 @@ def selected_rows(raw: DataFrame, selection: Selection) -> DataFrame:
     """The raw rows of the selected dates, with their ``exec_date`` in place of the three date keys."""
     if not selection.newest_only:
         return raw.where(selection.candidates()).withColumn("exec_date", exec_date()).drop(*DATE_KEYS)
-    newest = collect_metadata(raw.groupBy("interface").agg(F.max(exec_date())), "interfaces")
+    newest = collect_metadata(newest_dates(known_dates(raw)), "interfaces")
     return rows_on(raw, set(map(tuple, newest))).drop(*DATE_KEYS)
 
 
@@ -109,7 +115,7 @@ def with_snapshot(rows: DataFrame, selection: Selection) -> DataFrame:
     """Label the rows about to be loaded. A date without any can't be LATEST, so the label goes to an older one."""
     if selection.single_date or selection.newest_only:
         return rows.withColumn("snapshot", F.lit(selection.snapshot))
-    return label_snapshots(rows, rows.groupBy("interface").agg(F.max("exec_date").alias("newest_date")))
+    return label_snapshots(rows, newest_dates(rows))
 
 
 def label_snapshots(rows: DataFrame, newest: DataFrame) -> DataFrame:

@@ -4,52 +4,39 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.sources import paths
 from quayside.workspace import local_frame, materialize
 
-SMALL_INPUT_BYTES = 8 << 20
-SMALL_INPUT_FILES = 256
-SMALL_INPUT_ROWS = 250_000
+# No key of an input this small can be too much for one task, and Spark reads it in a split or two.
+SMALL_INPUT_BYTES = 6 << 20
+# About what adaptive execution gives one task.
+TASK_BYTES = 64 << 20
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 
 # A key with more rows than this is split. Only the hottest are looked up, which bounds what is broadcast;
 # any other key then holds less than 1 / MAX_HOT_KEYS of the rows and is processed whole.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so few and small that even one task would cope with all of them."""
-    files = rows.inputFiles()
-    if not files or len(files) > SMALL_INPUT_FILES:
-        return False
-    return sum(paths.file_size(rows.sparkSession, unquote(file)) for file in files) <= SMALL_INPUT_BYTES
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, from the plan alone. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to use for work that is costly per byte, which adaptive execution would pack too tightly."""
+def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for an input that is too small to be read in several splits; leave a large one as it is."""
-    return rows.repartition(task_count(rows), *keys) if is_small(rows) else rows
-
-
-def cluster_for_write(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files; an oversized partition is split again.
-
-    A small write is all file handling, so it is shared among the cores instead of being sized by its bytes.
-    """
-    if is_small(rows) if row_count is None else row_count <= SMALL_INPUT_ROWS:
-        return rows.repartition(task_count(rows), *keys)
-    return rows.hint("rebalance", *keys)
+    """Use every core for costly work on a small input; a larger one has enough splits as it is."""
+    return rows.repartition(core_count(rows), *keys) if input_bytes(rows) < SMALL_INPUT_BYTES else rows
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -70,43 +57,67 @@ def local_lookup(spark: SparkSession, rows: Collection[Sequence], schema: str) -
     return F.broadcast(frame) if len(rows) <= BROADCAST_ROWS else frame
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The keys with too many rows for one task, each followed by its number of rows."""
-    if is_small(rows):
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[Row]:
+    """The keys that are too much for one task, each followed by its number of rows. Only the keys are read.
+
+    ``weight`` says how many ordinary rows one of these is worth.
+    """
+    if input_bytes(rows) < SMALL_INPUT_BYTES:
         return []
-    counts = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
+    counts = rows.groupBy(*keys).count().where(F.col("count") * weight > HOT_KEY_ROWS)
     return counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
 
 
+def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: Sequence[Row]) -> DataFrame:
+    """``rows`` with the number of ``_shards`` of their key: enough in all to keep every core busy, and no more."""
+    shard_rows = max(HOT_KEY_ROWS, sum(row["count"] for row in hot) / (4 * core_count(rows)))
+    counts = [(*key, math.ceil(count / shard_rows)) for *key, count in hot]
+    schema = rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), F.lit(1).alias("_shards")).schema
+    shards = F.broadcast(local_frame(rows.sparkSession, counts, schema))
+    matched = rows.join(shards, [F.equal_null(key, f"_hot_{key}") for key in keys], "left")
+    return matched.select(*rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], hot: Sequence[Row]) -> DataFrame:
+    """``rows`` with a ``_salt`` that is 0 but for hot keys.
+
+    It depends on a row's content and input split, not on row order, so a retried task sends each row the same way.
+    """
+    hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    return _with_shard_count(hashed, keys, hot).withColumn("_salt", F.expr("int(pmod(_salt, _shards))")).drop("_shards")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are shared among many tasks.
 
-    Only the lookup rows of hot keys are replicated. The salt depends on a row's content and input split, not on
-    row order, so a retried task sends each row to the same place.
+    Only the lookup rows of hot keys are replicated.
     """
-    keys = list(keys)
     hot = hot_keys(rows, keys)
     if not hot:
-        return rows.join(lookup, keys, how)
-    most = 4 * task_count(rows)
-    shard_counts = [(*key, min(math.ceil(count / HOT_KEY_ROWS), most)) for *key, count in hot]
-    schema = rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), F.lit(1).alias("_shards")).schema
-    shards = F.broadcast(local_frame(rows.sparkSession, shard_counts, schema))
-    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    shard_count = F.coalesce("_shards", F.lit(1))
-
-    salted = (
-        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(shards, is_hot, "left")
-        .select(*rows.columns, F.pmod("_salt", shard_count).cast("int").alias("_salt"))
-    )
-    replicated = lookup.join(shards, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_salt")
-    )
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str]) -> DataFrame:
+        return rows.join(lookup, list(keys), how)
+    every_salt = F.expr("explode(sequence(0, _shards - 1))")
+    replicated = _with_shard_count(lookup, keys, hot).withColumn("_salt", every_salt).drop("_shards")
+    return _with_salt(rows, keys, hot).join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def cluster_for_write(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Bring each partition's rows together so that it gets few files, but share a large one among many tasks.
+
+    If there is a full task's worth for every core, adaptive execution does that by size. Less would leave cores
+    idle, so it is dealt out to them, with hot partitions salted. Those are found in ``like``, if it is given:
+    rows with much the same keys that are cheaper to compute.
+    """
+    like = rows if like is None else like
+    if input_bytes(like) >= TASK_BYTES * core_count(rows):
+        return rows.hint("rebalance", *keys)
+    if hot := hot_keys(like, keys):
+        return _with_salt(rows, keys, hot).repartition(2 * core_count(rows), *keys, "_salt").drop("_salt")
+    return rows.repartition(core_count(rows), *keys)
+
+
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, str], weight: int = 1
+) -> DataFrame:
     """Add running totals: ``totals`` maps each new column to the column summed over the key's earlier rows.
 
     Keys must not be null and ``order`` must have no ties. If a key is hot, the rows are cut into ranges of even
@@ -115,14 +126,15 @@ def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
     def before(frame: DataFrame, group: Sequence[str], by: Sequence[str], prefix: str = "") -> DataFrame:
         earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns(
-            {prefix + name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in totals.items()}
-        )
+        sums = {prefix + name: F.zeroifnull(F.sum(amount).over(earlier)) for name, amount in totals.items()}
+        return frame.withColumns(sums)
 
-    if not hot_keys(rows, keys):
+    if not hot_keys(rows, keys, weight):
         return before(rows, keys, order)
     block = [*keys, "_range"]
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    ranges = max(4 * core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
     range_totals = ranged.groupBy(*block).agg(*(F.sum(amount).alias(amount) for amount in set(totals.values())))
     offsets = before(range_totals, keys, ["_range"], "_offset_").drop(*totals.values())
     summed = before(ranged.join(offsets, block), block, order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import calendar_day, exec_date
+from quayside.functions.dates import exec_date, on_real_days
 
 HISTORY_WEEKS = 4
 
@@ -15,17 +15,15 @@ ANOMALY_FACTOR = 2
 
 def daily_volumes(lines: DataFrame) -> DataFrame:
     """The ``line_count`` of each ``interface`` and real ``exec_date``, with that ``day``."""
-    volumes = lines.groupBy("interface", exec_date()).agg(F.count("*").alias("line_count"))
-    return volumes.withColumn("day", F.explode(F.array_compact(F.array(calendar_day("exec_date")))))
+    return on_real_days(lines.groupBy("interface", exec_date()).agg(F.count("*").alias("line_count")))
 
 
 def volume_anomalies(volumes: DataFrame) -> DataFrame:
     """Each volume judged against the median of the same weekday in the weeks before it."""
-    earlier_weeks = (
-        Window.partitionBy("interface", F.weekday("day")).orderBy(F.unix_date("day")).rangeBetween(-7 * HISTORY_WEEKS, -7)
-    )
+    same_weekday = Window.partitionBy("interface", F.weekday("day")).orderBy(F.unix_date("day"))
+    earlier_weeks = same_weekday.rangeBetween(-7 * HISTORY_WEEKS, -7)
     known = F.size("history")
-    middle_two = F.get("history", F.expr("int((size(history) - 1) div 2)")) + F.get("history", F.expr("int(size(history) div 2)"))
+    middle_two = F.get("history", ((known - 1) / 2).cast("int")) + F.get("history", (known / 2).cast("int"))
     count, baseline = F.col("line_count"), F.col("baseline")
     verdict = (
         F.when(F.isnull(baseline), "unknown")
@@ -35,7 +33,13 @@ def volume_anomalies(volumes: DataFrame) -> DataFrame:
     )
     return (
         volumes.withColumn("history", F.sort_array(F.collect_list(count).over(earlier_weeks)))
-        .select("interface", "exec_date", count, known.alias("history_days"), F.when(known >= 2, middle_two / 2).alias("baseline"))
+        .select(
+            "interface",
+            "exec_date",
+            count,
+            known.alias("history_days"),
+            F.when(known >= 2, middle_two / 2).alias("baseline"),
+        )
         .withColumn("verdict", verdict)
     )
 
@@ -49,7 +53,8 @@ def train_volume_model(volumes: DataFrame) -> DataFrame:
     usual = F.median("line_count").over(Window.partitionBy("interface", F.weekday("day")))
     tempered = F.least(F.greatest("line_count", usual / ANOMALY_FACTOR), usual * ANOMALY_FACTOR)
     by_weekday = (
-        F.coalesce(F.avg(F.when(F.weekday("day") == weekday, F.col("tempered"))), F.avg("tempered")) for weekday in range(7)
+        F.coalesce(F.avg(F.when(F.weekday("day") == weekday, F.col("tempered"))), F.avg("tempered"))
+        for weekday in range(7)
     )
     weeks = volumes.withColumn("tempered", tempered).groupBy("interface").agg(F.array(*by_weekday).alias("week"))
     return weeks.select("interface", F.posexplode("week").alias("weekday", "expected_lines"))

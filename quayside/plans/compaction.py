@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import DATE_KEYS, exec_date
 from quayside.operators.fields import first_table_headers, is_data_line
-from quayside.operators.skew import broadcast_if_small, task_count
+from quayside.operators.skew import broadcast_if_small, core_count
 from quayside.plans.proof import require_none
 from quayside.sources.folders import partition_writer, with_empty_keys
 from quayside.sources.landing import LINE_END
@@ -17,6 +17,8 @@ from quayside.sources.specs import RawSpec
 from quayside.workspace import local_frame, materialize
 
 TARGET_FILE_BYTES = 256 << 20
+# Files may be as small as this where larger ones would leave cores idle.
+SMALLEST_SPLIT_BYTES = 8 << 20
 
 _FOLDER = ["interface", *DATE_KEYS]
 _FIGURES = ("line_count", "line_bytes", "checksum")
@@ -42,19 +44,19 @@ def compact(lines: DataFrame, specs: Sequence[RawSpec], folder: str, file_bytes:
     """
     spark = lines.sparkSession
     lines = lines.join(first_table_headers(spark, specs), "interface")
-    before = _figures(lines, "file_id", F.when(is_data_line(), F.col("line_text")))
-    shards = F.least("files", F.ceil((F.col("line_bytes") + F.col("line_count")) / file_bytes))
-    before = materialize(before.withColumn("shards", shards), "before_compaction")
+    before = materialize(_figures(lines, "file_id", F.when(is_data_line(), F.col("line_text"))), "before_compaction")
     total_bytes = before.agg(F.sum("line_bytes")).first()[0]
     if total_bytes is None:
         figures = ", ".join(f"{name} bigint" for name in (*_TOTALS, "distinct_lines"))
         return local_frame(spark, [], f"interface string, exec_date string, {figures}")
 
+    file_bytes = min(file_bytes, max(total_bytes // (2 * core_count(lines)), SMALLEST_SPLIT_BYTES))
+    shards = F.least("files", F.ceil((F.col("line_bytes") + F.col("line_count")) / file_bytes))
     kept = (
         lines.where(is_data_line())
-        .join(broadcast_if_small(before.select(*_FOLDER, "shards")), _FOLDER)
+        .join(broadcast_if_small(before.select(*_FOLDER, shards.alias("shards"))), _FOLDER)
         .withColumn("shard", F.pmod(F.xxhash64("file_id", "line_no"), "shards"))
-        .repartition(max(task_count(lines), 2 * total_bytes // file_bytes), *_FOLDER, "shard")
+        .repartition(max(core_count(lines), total_bytes // file_bytes), *_FOLDER, "shard")
         .select("line_text", *_FOLDER)
     )
     partition_writer(kept, folder, _FOLDER).text(folder, lineSep=LINE_END)

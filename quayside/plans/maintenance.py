@@ -49,13 +49,15 @@ def merge_movements(table: OdsTable, raw: DataFrame, lists: RunLists, insert_dat
         replaced = salted_join(located, updated, MOVEMENT_KEY, "left_semi")
         return replaced.select(*table.keys).union(versions.select(*table.keys)).distinct()
 
+    def remaining_rows() -> DataFrame:
+        return salted_join(table.read_partitions(touched), updated, MOVEMENT_KEY, "left_anti")
+
     def publish() -> None:
-        touched = _partitions_of(journal.keep("touched", touched_partitions), table)
-        kept = journal.keep("kept", lambda: salted_join(table.read_partitions(touched), updated, MOVEMENT_KEY, "left_anti"))
-        content = kept.unionByName(versions.drop("origin"))
-        table.overwrite(content)
+        table.overwrite(content.drop("origin"))
         table.drop(touched - _partitions_of(content, table))
 
+    touched = _partitions_of(journal.keep("touched", touched_partitions), table)
+    content = versions.unionByName(journal.keep("remaining", remaining_rows), allowMissingColumns=True)
     journal.run_once("published", publish)
-    origins = versions.select(*MOVEMENT_KEY, "origin")
-    return salted_join(table.read(), origins, MOVEMENT_KEY, "left").fillna({"origin": "kept"})
+    untouched = table.read_partitions(table.partitions() - touched)
+    return content.unionByName(untouched, allowMissingColumns=True).fillna({"origin": "kept"})

@@ -65,5 +65,10 @@ def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str =
     journal.run_once("attach", attach)
     loaded = journal.keep("load", load).where(F.isnotnull("row_count"))
     return loaded.withColumn("table_no", F.substring_index("operation", " ", -1).try_cast("int")).select(
-        "interface", numbered_name(ODS_PREFIX, "table_no").alias("table_name"), "exec_date", "snapshot", "country", "row_count"
+        "interface",
+        numbered_name(ODS_PREFIX, "table_no").alias("table_name"),
+        "exec_date",
+        "snapshot",
+        "country",
+        "row_count",
     )

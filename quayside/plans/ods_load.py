@@ -20,6 +20,7 @@ from quayside.functions.layout import HISTORIC
 from quayside.functions.text import is_among
 from quayside.operators.loading import typed_rows
 from quayside.operators.selection import Selection, rows_on, select_dates
+from quayside.operators.skew import SMALL_INPUT_BYTES, cluster_for_write, input_bytes
 from quayside.sources import catalog, reports
 from quayside.sources.environment import Environment
 from quayside.sources.journal import Journal
@@ -59,7 +60,9 @@ class OdsRun:
 
     @property
     def report_path(self) -> str:
-        return reports.run_report_path(self.environment, reports.ODS_REPORT, self.insert_date, self.selection.report_scope)
+        return reports.run_report_path(
+            self.environment, reports.ODS_REPORT, self.insert_date, self.selection.report_scope
+        )
 
 
 @dataclass(frozen=True)
@@ -100,8 +103,9 @@ def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: Dat
             return dates.withColumn("operations", F.lit(None).cast("array<string>"))
         return dates.join(finished.groupBy(*keys).agg(F.collect_set("operation").alias("operations")), keys, "left")
 
+    selected = run.journal.keep("dates", selected_dates) if run.journal else selected_dates()
     by_interface = defaultdict(list)
-    for row in collect_metadata(run.journal.keep("dates", selected_dates) if run.journal else selected_dates(), "dates"):
+    for row in collect_metadata(selected, "dates"):
         by_interface[row.interface].append(row)
 
     def plan(spec: OdsSpec) -> _TablePlan:
@@ -109,7 +113,9 @@ def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: Dat
         return _TablePlan(
             spec,
             frozenset(row.exec_date for row in rows),
-            frozenset(row.exec_date for row in rows if row.last_line is not None and row.last_line > spec.raw.header_lines),
+            frozenset(
+                row.exec_date for row in rows if row.last_line is not None and row.last_line > spec.raw.header_lines
+            ),
             frozenset(row.exec_date for row in rows if reports.INSERT % spec.table_no in (row.operations or ())),
         )
 
@@ -122,7 +128,9 @@ def _sort_by_interface(lines: DataFrame, plans: Sequence[_TablePlan]) -> DataFra
     needed = rows_on(lines, {(plan.spec.interface, day) for plan in plans for day in plan.dates_to_read})
     needed = needed.select("exec_date", "line_no", "line_text", "interface")
     folder = new_folder(spark, "lines_by_interface")
-    needed.hint("rebalance", "interface", "exec_date").write.partitionBy("interface").parquet(folder)
+    # Sorting few lines by date as well would only cut them into more files.
+    keys = ["interface"] if input_bytes(needed) < SMALL_INPUT_BYTES else ["interface", "exec_date"]
+    cluster_for_write(needed, keys).write.partitionBy("interface").parquet(folder)
     return spark.read.schema(needed.schema).parquet(folder)
 
 
@@ -139,7 +147,8 @@ def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame) -> DataFrame:
     country = F.lit(run.lists.country_of(spec.interface))
     is_pending = is_among(filled - plan.finished, "exec_date")
     is_written = is_pending & (F.col("snapshot") == snapshot) & (F.col("country") == country)
-    rows = rows.where(is_pending).withColumns({"insert_date": F.lit(run.insert_date), "snapshot": snapshot, "country": country})
+    labels = {"insert_date": F.lit(run.insert_date), "snapshot": snapshot, "country": country}
+    rows = rows.where(is_pending).withColumns(labels)
 
     if spec.write_mode == "overwrite":
         table.overwrite(rows, clustered=True)
@@ -150,11 +159,15 @@ def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame) -> DataFrame:
         before = run.journal.keep(f"before/{spec.table_name}", lambda: table.read().where(is_written))
         table.overwrite(before.unionByName(rows), clustered=True)
 
-    arrived = table.read().where(is_written).groupBy("exec_date", "snapshot", "country").agg(F.count("*").alias("row_count"))
+    arrived = (
+        table.read().where(is_written).groupBy("exec_date", "snapshot", "country").agg(F.count("*").alias("row_count"))
+    )
     return arrived.select(F.lit(spec.interface).alias("interface"), F.lit(spec.table_no).alias("table_no"), "*")
 
 
-def load_tables(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: DataFrame | None = None) -> DataFrame:
+def load_tables(
+    run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: DataFrame | None = None
+) -> DataFrame:
     """Load the selected dates of loadable ``specs``; one table's failure doesn't stop the others.
 
     Returns a row per table and date with its ``action``. Loaded dates have their ``snapshot``, ``country`` and the
@@ -187,7 +200,9 @@ def load_tables(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finishe
         ],
         "interface string, table_no int, exec_date string, finished boolean, error_text string",
     )
-    arrived = spark.read.schema(_ARRIVED).parquet(*(journal.path(plan.step) for plan in with_work if not errors.get(plan)))
+    arrived = spark.read.schema(_ARRIVED).parquet(
+        *(journal.path(plan.step) for plan in with_work if not errors.get(plan))
+    )
     action = (
         F.when(F.isnotnull("row_count"), LOADED)
         .when(F.col("finished"), SKIPPED)

@@ -22,7 +22,9 @@ from quayside.sources.tables import SCHEMAS
 from quayside.workspace import collect_metadata, local_frame, run_concurrently
 
 _STEP = "interface string, table_no int, operation string, status string, error_text string"
-_REPORT = ("report_type", "interface", "exec_date", "operation", "status", "error_text", "snapshot", "country", "row_count")
+_REPORT = (
+    "report_type", "interface", "exec_date", "operation", "status", "error_text", "snapshot", "country", "row_count"
+)
 
 
 def attached_lines(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> DataFrame:
@@ -46,8 +48,12 @@ def attached_lines(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -
     )
     known = known_dates(with_lines.where(run.selection.candidates()))
     dates = known if run.selection.single_date else select_dates(known, run.lists.to_load, run.selection)
-    folders = [environment.date_folder(row.interface, *split_date(row.exec_date)) for row in collect_metadata(dates, "dates")]
-    return read_landed_lines(spark, environment, folders) if folders else local_frame(spark, [], SCHEMAS["landed_lines"])
+    folders = [
+        environment.date_folder(row.interface, *split_date(row.exec_date)) for row in collect_metadata(dates, "dates")
+    ]
+    return (
+        read_landed_lines(spark, environment, folders) if folders else local_frame(spark, [], SCHEMAS["landed_lines"])
+    )
 
 
 def _undated_steps(run: OdsRun, interface: str, create_faults: dict[OdsSpec, str | None]) -> Iterator[tuple]:
@@ -107,8 +113,12 @@ def validate_ods(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec]) -> Dat
 
     undated = local_frame(spark, (step for name in run.lists.run for step in _undated_steps(run, name, faults)), _STEP)
     if run.selection.newest_only:
-        no_date = [(spec.interface, spec.table_no, reports.INSERT % spec.table_no, KO, "no line has landed") for spec in ready]
-        undated = undated.union(local_frame(spark, no_date, _STEP).join(outcomes, ["interface", "table_no"], "left_anti"))
+        no_date = [
+            (spec.interface, spec.table_no, reports.INSERT % spec.table_no, KO, "no line has landed") for spec in ready
+        ]
+        undated = undated.union(
+            local_frame(spark, no_date, _STEP).join(outcomes, ["interface", "table_no"], "left_anti")
+        )
     undated = undated.withColumns({"report_type": F.lit(reports.ODS_REPORT), "exec_date": F.lit(NOT_APPLICABLE)})
     steps = _dated_steps(outcomes).unionByName(undated, allowMissingColumns=True)
     _write_report(run, steps)

@@ -6,14 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import exec_date
-from quayside.operators.loading import MOVEMENTS
+from quayside.operators.loading import MOVEMENTS, load_columns
 from quayside.operators.movements import rejection_reasons
-from quayside.operators.selection import Selection
+from quayside.operators.selection import label_snapshots, newest_dates
 from quayside.plans.proof import require_none
 from quayside.sources.environment import Environment
 from quayside.sources.folders import replace_partitions
 from quayside.sources.lists import RunLists
 from quayside.sources.ods import FEED_KEYS
+from quayside.workspace import materialize
+
+
+def _counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("interface", "exec_date").count()
+
+
+def _surplus(counts: DataFrame, others: DataFrame) -> DataFrame:
+    """The dates on which two counts differ, with the difference as their ``count``."""
+    signed = counts.union(others.withColumn("count", -F.col("count")))
+    return signed.groupBy("interface", "exec_date").agg(F.sum("count").alias("count")).where("count != 0")
 
 
 def load_movements_strictly(raw: DataFrame, lists: RunLists, environment: Environment, insert_date: str) -> DataFrame:
@@ -27,14 +38,13 @@ def load_movements_strictly(raw: DataFrame, lists: RunLists, environment: Enviro
     judged = wanted.withColumn("reasons", rejection_reasons())
     is_clean = F.size("reasons") == 0
 
-    rejected = replace_partitions(judged.where(~is_clean), f"{folder}/quarantine", ["interface"])
-    typed = MOVEMENTS.ods_rows(judged.where(is_clean), lists, Selection("all"), insert_date)
-    clean = replace_partitions(typed, f"{folder}/movements", FEED_KEYS)
-
-    def tally(rows: DataFrame, weight: int) -> DataFrame:
-        return rows.select("interface", "exec_date", F.lit(weight).alias("weight"))
+    faulty = materialize(judged.where(~is_clean), "rejected")
+    rejected = replace_partitions(faulty, f"{folder}/quarantine", ["interface"])
+    expected = materialize(_surplus(_counts(wanted), _counts(rejected)), "clean_counts")
 
-    balance = tally(wanted, 1).union(tally(clean, -1)).union(tally(rejected, -1))
-    unaccounted = balance.groupBy("interface", "exec_date").agg(F.sum("weight").alias("unaccounted"))
-    require_none(unaccounted.where("unaccounted != 0"), "clean and rejected rows don't add up to the wanted ones")
+    labelled = label_snapshots(judged, newest_dates(expected))
+    typed = ["interface", *MOVEMENTS.typed(), *load_columns(lists, insert_date)]
+    clean = labelled.where(is_clean).select(*typed)
+    stored = replace_partitions(clean, f"{folder}/movements", FEED_KEYS, like=labelled.select(*typed))
+    require_none(_surplus(expected, _counts(stored)), "clean and rejected rows don't add up to the wanted ones")
     return rejected

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import exec_date
 from quayside.functions.layout import HISTORIC
 from quayside.operators import accounts, movements
 from quayside.operators.loading import ACCOUNTS, MOVEMENTS
@@ -19,6 +20,7 @@ from quayside.sources.journal import Journal
 from quayside.sources.lists import read_run_lists
 from quayside.sources.ods import FEED_KEYS, OdsTable
 from quayside.sources.tables import read_table
+from quayside.workspace import materialize
 
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,9 @@ def load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_accounts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed account ODS after a load of each feed's newest extract, as read back."""
-    rows = ACCOUNTS.ods_rows(_accounts(spark, data_dir), read_run_lists(spark, data_dir), Selection("latest"), TRIAL_DAY)
+    rows = ACCOUNTS.ods_rows(
+        _accounts(spark, data_dir), read_run_lists(spark, data_dir), Selection("latest"), TRIAL_DAY
+    )
     return _trial_table(rows, "accounts").read().select(*rows.columns)
 
 
@@ -115,19 +119,24 @@ def quarantine_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_movements_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movement with its account's state on its date, stored by date."""
-    lists = read_run_lists(spark, data_dir)
-    joined = accounts.movements_with_account(_movements(spark, data_dir), _accounts(spark, data_dir), lists)
-    return replace_partitions(joined, Environment.trial(spark).path("movements_with_account"), ["exec_date"])
+    raw = _movements(spark, data_dir)
+    joined = accounts.movements_with_account(raw, _accounts(spark, data_dir), read_run_lists(spark, data_dir))
+    folder = Environment.trial(spark).path("movements_with_account")
+    return replace_partitions(joined, folder, ["exec_date"], like=raw.select(exec_date()))
 
 
 def raw_vs_ods_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and ODS reconciled per date by rows and amounts."""
-    return movements.raw_vs_ods_counts(_movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir))
+    return movements.raw_vs_ods_counts(
+        _movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir)
+    )
 
 
 def raw_vs_ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single movements that are missing, surplus or different in the ODS."""
-    return movements.raw_vs_ods_rows(_movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir))
+    return movements.raw_vs_ods_rows(
+        _movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir)
+    )
 
 
 def repeated_movement_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +156,4 @@ def account_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every account: one validity period per unchanged state."""
-    periods = accounts.validity_periods(_accounts(spark, data_dir))
-    return replace_partitions(periods, Environment.trial(spark).path("account_history"), ["snapshot"])
+    return materialize(accounts.validity_periods(_accounts(spark, data_dir)), "account_history")

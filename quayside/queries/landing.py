@@ -115,7 +115,8 @@ def empty_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with too few or too many fields; they are set aside in a quarantine folder by interface."""
     faulty = deliveries.malformed_lines(_lines(spark, data_dir), read_raw_specs(spark, data_dir))
-    return replace_partitions(faulty, Environment.trial(spark).path("quarantine/lines"), ["interface"])
+    folder = Environment.trial(spark).path("quarantine/lines")
+    return replace_partitions(materialize(faulty, "malformed"), folder, ["interface"])
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

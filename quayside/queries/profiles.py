@@ -48,7 +48,7 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str, sketch_folder:
     """
     sketches = profiling.cardinality_sketches(_lines(spark, data_dir), read_raw_specs(spark, data_dir))
     folder = sketch_folder or Environment.trial(spark).path("field_sketches")
-    return profiling.estimate_cardinality(replace_partitions(sketches, folder, DATE_KEYS))
+    return profiling.estimate_cardinality(replace_partitions(materialize(sketches, "sketches"), folder, DATE_KEYS))
 
 
 def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:

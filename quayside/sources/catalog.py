@@ -103,7 +103,9 @@ def _alter_in_batches(spark: SparkSession, statement: str, separator: str, claus
 
 def attach_dates(spark: SparkSession, table: str, folders: Mapping[Partition, str]) -> None:
     """Register date partitions of a raw table, each at its folder."""
-    clauses = [f"{_partition_clause(DATE_KEYS, date)} LOCATION {quote_text(folder)}" for date, folder in folders.items()]
+    clauses = [
+        f"{_partition_clause(DATE_KEYS, date)} LOCATION {quote_text(folder)}" for date, folder in folders.items()
+    ]
     _alter_in_batches(spark, f"ALTER TABLE {table} ADD IF NOT EXISTS", " ", clauses)
 
 

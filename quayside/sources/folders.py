@@ -24,8 +24,11 @@ def with_empty_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored.withColumns({key: F.coalesce(key, F.lit("")) for key in keys})
 
 
-def replace_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Store ``rows`` as Parquet, partitioned by string ``keys``, and return all that the folder then holds."""
-    partition_writer(cluster_for_write(rows, keys), folder, keys).parquet(folder)
+def replace_partitions(rows: DataFrame, folder: str, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Store ``rows`` as Parquet, partitioned by string ``keys``, and return all that the folder then holds.
+
+    ``like`` is as for :func:`quayside.operators.skew.cluster_for_write`.
+    """
+    partition_writer(cluster_for_write(rows, keys, like), folder, keys).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return with_empty_keys(stored, keys).select(*rows.columns)

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import exec_date
+from quayside.functions.dates import DATE_KEYS, exec_date
 from quayside.functions.layout import RAW_FOLDER, dated_key_parts
 from quayside.functions.text import percent_decode
 from quayside.operators.skew import broadcast_if_small
@@ -67,4 +67,4 @@ def read_landed_lines(spark: SparkSession, environment: Environment, folders: Co
     """Every line in these date folders, blank ones and headers included, in the shape of ``landed_lines``."""
     object_key = _object_key(spark, environment)
     lines = number_rows(_scan(spark, folders), F.xxhash64(object_key).alias("file_id"), *dated_key_parts(object_key))
-    return lines.withColumns({"line_no": F.col("row_no").cast("int"), "line_text": F.col("value")}).drop("row_no", "value")
+    return lines.selectExpr("file_id", "int(row_no) AS line_no", "interface", *DATE_KEYS, "value AS line_text")

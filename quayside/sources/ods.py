@@ -54,6 +54,9 @@ class OdsTable:
     def read(self) -> DataFrame:
         return with_empty_keys(self.spark.table(self.name), self.keys)
 
+    def partitions(self) -> set[catalog.Partition]:
+        return catalog.list_partitions(self.spark, self.name)
+
     def read_partitions(self, partitions: Collection[catalog.Partition]) -> DataFrame:
         """The rows of these partitions. The filter on each key keeps the other folders from being listed."""
         rows = self.read()
@@ -66,7 +69,11 @@ class OdsTable:
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace exactly the partitions that get rows. ``clustered`` rows already lie together by partition."""
-        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows, clustered)
+        if catalog.has_files(self.spark, self.name):
+            self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows, clustered)
+        else:
+            # With nothing to replace, spare the commit that moves the partitions one at a time.
+            self.append(rows, clustered=clustered)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._insert(f"INTO {self.name}", rows, clustered)

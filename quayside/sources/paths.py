@@ -28,11 +28,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isDirectory()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()
-
-
 def has_children(spark: SparkSession, folder: str) -> bool:
     file_system, hadoop_path = _resolve(spark, folder)
     return file_system.exists(hadoop_path) and file_system.listStatusIterator(hadoop_path).hasNext()

@@ -36,7 +36,9 @@ METADATA_REPORTS = {
     "insert_wrong": ("interface", "status"),
 }
 
-_FORMAT = {"sep": "|", "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FORMAT = {
+    "sep": "|", "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False
+}
 
 
 def write_metadata_report(rows: DataFrame, environment: Environment, name: str) -> None:
@@ -72,7 +74,17 @@ def write_run_report(report: DataFrame, path: str, executed: Column) -> None:
 
 def read_run_reports(spark: SparkSession, environment: Environment) -> DataFrame:
     """All run reports of an environment, in the shape of the ``run_reports`` table. Each file is a run."""
-    names = ("report_type", "interface", "exec_date", "operation", "status", "action_realized", "error_text", "logged_at", "row_count")
+    names = (
+        "report_type",
+        "interface",
+        "exec_date",
+        "operation",
+        "status",
+        "action_realized",
+        "error_text",
+        "logged_at",
+        "row_count",
+    )
     pattern = f"{paths.escape_glob(environment.reports_folder)}/{{{','.join(RUN_REPORTS.values())}}}/*"
     entries = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_FORMAT).csv(pattern)
     run_id = F.xxhash64("_metadata.file_path")

@@ -1,10 +1,11 @@
-"""Continuous loads of movements and accounts. Their memory is the stored table, not a state store that would outgrow it."""
+"""Continuous loads of movements and accounts. Their memory is the stored table, not an ever-growing state store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import exec_date
 from quayside.functions.text import is_among
 from quayside.operators.accounts import ACCOUNT_KEY, identified
 from quayside.operators.loading import ACCOUNTS, LOAD_COLUMNS, MOVEMENTS
@@ -27,34 +28,41 @@ class MovementLoad(LiveTable):
     _KEYS = ("exec_date", "country")
 
     def __init__(self, raw: DataFrame, lists: RunLists, insert_date: str, folder: str) -> None:
+        super().__init__(raw, folder, raw.select("interface", exec_date().alias("newest_date")).schema)
+        self._lists = lists
+        self._insert_date = insert_date
+        self._rows_folder = f"{folder}/rows"
+
+    def _ods_rows(self, raw: DataFrame) -> DataFrame:
+        """The wanted rows, typed, each with a ``digest`` of its raw text."""
         digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.drop("row_id").columns)), 256))
-        rows = MOVEMENTS.wanted(raw.withColumn("digest", digest), lists).select(
+        return MOVEMENTS.wanted(raw.withColumn("digest", digest), self._lists).select(
             "interface",
             *MOVEMENTS.typed(),
-            F.lit(insert_date).alias("insert_date"),
+            F.lit(self._insert_date).alias("insert_date"),
             "digest",
             "exec_date",
-            lists.country().alias("country"),
+            self._lists.country().alias("country"),
         )
-        super().__init__(rows, folder, rows.selectExpr("interface", "exec_date AS newest_date").schema)
-        self._rows_folder = f"{folder}/rows"
 
     def _stored(self, last_batch: int | None) -> DataFrame:
-        spark, schema = self.stream.sparkSession, self.stream.selectExpr("*", "bigint(NULL) AS batch_id").schema
+        spark = self.stream.sparkSession
+        schema = self._ods_rows(self.stream).selectExpr("*", "bigint(NULL) AS batch_id").schema
         if last_batch is None:
             return local_frame(spark, [], schema)
         rows = spark.read.schema(schema).parquet(self._rows_folder).where(F.col("batch_id") <= last_batch)
         return with_empty_keys(rows, self._KEYS)
 
     def next_version(self, batch: DataFrame, batch_id: int, current: DataFrame) -> DataFrame:
-        sizes = collect_metadata(batch.groupBy("interface", "exec_date").count(), "dates")
-        known = self._stored(self.versions.newest()).where(is_among({row.exec_date for row in sizes}, "exec_date"))
-        fresh = batch.distinct().join(known.select("digest"), "digest", "left_anti").withColumn("batch_id", F.lit(batch_id))
-        clustered = cluster_for_write(fresh, self._KEYS, row_count=sum(row["count"] for row in sizes))
+        rows = self._ods_rows(batch)
+        dates = collect_metadata(rows.select("interface", "exec_date").distinct(), "dates")
+        known = self._stored(self.versions.newest()).where(is_among({day for _, day in dates}, "exec_date"))
+        fresh = rows.distinct().join(known.select("digest"), "digest", "left_anti")
+        clustered = cluster_for_write(fresh.withColumn("batch_id", F.lit(batch_id)), self._KEYS, like=rows)
         partition_writer(clustered, self._rows_folder, [*self._KEYS, "batch_id"]).parquet(self._rows_folder)
 
-        dates = local_frame(current.sparkSession, [(row.interface, row.exec_date) for row in sizes], current.schema)
-        return current.union(dates).groupBy("interface").agg(F.max("newest_date").alias("newest_date"))
+        seen = current.union(local_frame(current.sparkSession, dates, current.schema))
+        return seen.groupBy("interface").agg(F.max("newest_date").alias("newest_date"))
 
     def read(self) -> DataFrame:
         version = self.versions.newest()
@@ -83,7 +91,11 @@ class CurrentAccounts(LiveTable):
 
     def next_version(self, batch: DataFrame, batch_id: int, current: DataFrame) -> DataFrame:
         newest = F.max(F.struct("exec_date", "row_id", *self._STATE, "country"))
-        merged = batch.union(current).groupBy(*ACCOUNT_KEY).agg(newest.alias("newest"), F.min("first_date").alias("first_date"))
+        merged = (
+            batch.union(current)
+            .groupBy(*ACCOUNT_KEY)
+            .agg(newest.alias("newest"), F.min("first_date").alias("first_date"))
+        )
         return merged.select("*", "newest.*").select(*batch.columns)
 
     def read(self) -> DataFrame:

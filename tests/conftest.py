@@ -50,7 +50,7 @@ def environment(spark):
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Take the paths meant for large inputs: nothing is small, a few rows make a key hot, and nothing is broadcast."""
-    for name, value in {"SMALL_INPUT_BYTES": 0, "SMALL_INPUT_ROWS": 0, "BROADCAST_ROWS": 0, "HOT_KEY_ROWS": 2}.items():
+    for name, value in {"SMALL_INPUT_BYTES": 0, "TASK_BYTES": 0, "BROADCAST_ROWS": 0, "HOT_KEY_ROWS": 2}.items():
         monkeypatch.setattr(skew, name, value)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     for key, value in settings.items():

@@ -123,7 +123,9 @@ class Data:
     def dated_files(self):
         matches = ((file, DATED_KEY.match(file.object_key)) for file in self.landed_files)
         return [
-            SimpleNamespace(**vars(file), interface=match[1], keys=match.groups()[1:], exec_date="".join(match.groups()[1:]))
+            SimpleNamespace(
+                **vars(file), interface=match[1], keys=match.groups()[1:], exec_date="".join(match.groups()[1:])
+            )
             for file, match in matches
             if match
         ]
@@ -177,7 +179,9 @@ class Data:
         if ods.filter_field is None:
             return rows
         wanted = ods.filter_value
-        return [(line, fields) for line, fields in rows if wanted is not None and fields[lower(ods.filter_field)] == wanted]
+        return [
+            (line, fields) for line, fields in rows if wanted is not None and fields[lower(ods.filter_field)] == wanted
+        ]
 
     @cached_property
     def wanted(self):

@@ -17,7 +17,10 @@ def main_values(row):
 
 
 def newest_dates(rows):
-    return {interface: max(row.exec_date for row in own) for interface, own in grouped(rows, lambda row: row.interface).items()}
+    return {
+        interface: max(row.exec_date for row in own)
+        for interface, own in grouped(rows, lambda row: row.interface).items()
+    }
 
 
 def newest_row(rows):
@@ -28,7 +31,14 @@ def labelled(data, rows):
     """Each row with its snapshot, date and country."""
     newest = newest_dates(rows)
     for row in rows:
-        yield row, ("LATEST" if row.exec_date == newest[row.interface] else "HISTORIC", row.exec_date, data.country(row.interface))
+        yield (
+            row,
+            (
+                "LATEST" if row.exec_date == newest[row.interface] else "HISTORIC",
+                row.exec_date,
+                data.country(row.interface),
+            ),
+        )
 
 
 def _stored(data):
@@ -42,28 +52,41 @@ def _stale(data):
 
 def load_movements(data):
     for row, labels in labelled(data, data.wanted):
-        values = typed(row.currency, "varchar(3)"), typed(row.instalments, "int"), row.movement_type, typed(row.concept, "varchar(40)")
+        values = (
+            typed(row.currency, "varchar(3)"),
+            typed(row.instalments, "int"),
+            row.movement_type,
+            typed(row.concept, "varchar(40)"),
+        )
         main = main_values(row)
         yield *main[:3], row.card_number, *main[3:], *values, LOAD_DAY, *labels
 
 
 def load_accounts_latest(data):
     for row, labels in labelled(data, data.et_accounts):
-        if labels[0] == "LATEST" and row.interface not in data.listed("no_copy") and row.account_status not in (None, "CLOSED"):
+        if labels[0] == "LATEST" and row.interface not in data.listed("no_copy") and row.account_status not in (
+            None, "CLOSED"
+        ):
             texts = row.account_id, typed(row.holder_name, "varchar(18)"), row.tax_code, row.account_status
             yield row.interface, *texts, typed(row.credit_limit, MONEY), typed(row.opened_on, "date"), LOAD_DAY, *labels
 
 
 def reload_movements_since(data):
     loaded = labelled(data, [row for row in data.wanted if row.exec_date >= "20211227"])
-    new = {key: [amount(row) for row, _ in rows] for key, rows in grouped(loaded, lambda pair: (pair[0].interface, *pair[1])).items()}
+    new = {
+        key: [amount(row) for row, _ in rows]
+        for key, rows in grouped(loaded, lambda pair: (pair[0].interface, *pair[1])).items()
+    }
     old = {key: [row.amount for row in rows] for key, rows in _stored(data).items()}
     return [(*key, len(amounts), total(amounts), key in new) for key, amounts in (old | new).items()]
 
 
 def append_movements_date(data):
     rows = (row for row in data.wanted if row.exec_date == "20211222")
-    new, old = grouped(rows, lambda row: (row.interface, "HISTORIC", row.exec_date, data.country(row.interface))), _stored(data)
+    new, old = (
+        grouped(rows, lambda row: (row.interface, "HISTORIC", row.exec_date, data.country(row.interface))),
+        _stored(data),
+    )
     for key in new.keys() | old.keys():
         amounts = [*map(amount, new[key]), *(row.amount for row in old[key])]
         yield *key, len(amounts), len(new[key]), total(amounts)
@@ -85,15 +108,29 @@ def demote_stale_latest(data):
     partitions = {key: (rows, False) for key, rows in _stored(data).items()}
     for key in _stale(data):
         partitions[key[0], "HISTORIC", *key[2:]] = partitions.pop(key)[0], True
-    return [(*key, len(rows), total(row.amount for row in rows), demoted) for key, (rows, demoted) in partitions.items()]
+    return [
+        (*key, len(rows), total(row.amount for row in rows), demoted) for key, (rows, demoted) in partitions.items()
+    ]
 
 
 def ods_partition_counts(data):
     dates, stale = by_date(data.ods_movements), _stale(data)
     for key, rows in _stored(data).items():
         loads, whole = [row.insert_date for row in rows if row.insert_date is not None], dates[key[0], key[2]]
-        date_count, copies = sum(row.insert_date is not None for row in whole), len({(row.snapshot, row.country) for row in whole})
-        yield *key, len(rows), len(loads), date_count, len(set(loads)), copies, key in stale, key[3] != data.country(key[0])
+        date_count, copies = (
+            sum(row.insert_date is not None for row in whole),
+            len({(row.snapshot, row.country) for row in whole}),
+        )
+        yield (
+            *key,
+            len(rows),
+            len(loads),
+            date_count,
+            len(set(loads)),
+            copies,
+            key in stale,
+            key[3] != data.country(key[0]),
+        )
 
 
 def quarantine_movements(data):
@@ -115,7 +152,9 @@ def load_movements_with_account(data):
     accounts = _accounts_by_id(data)
     for row in data.wanted:
         found = newest_row(account for account in accounts[row.account_id] if account.exec_date <= row.exec_date)
-        state = (found.exec_date, found.account_status, typed(found.credit_limit, MONEY)) if found else (None, None, None)
+        state = (
+            (found.exec_date, found.account_status, typed(found.credit_limit, MONEY)) if found else (None, None, None)
+        )
         yield row.row_id, row.interface, row.account_id, row.exec_date, amount(row), *state
 
 
@@ -131,7 +170,10 @@ def raw_vs_ods_counts(data):
 def raw_vs_ods_rows(data):
     shared = by_date(data.et_movements).keys() & by_date(data.ods_movements).keys()
     raw = Counter((row.interface, row.exec_date, *main_values(row)[1:]) for row in data.wanted)
-    stored = Counter((row.interface, row.exec_date, row.movement_id, row.account_id, row.booked_at, row.amount) for row in data.ods_movements)
+    stored = Counter(
+        (row.interface, row.exec_date, row.movement_id, row.account_id, row.booked_at, row.amount)
+        for row in data.ods_movements
+    )
     return [(*key, raw[key], stored[key]) for key in raw | stored if key[:2] in shared and raw[key] != stored[key]]
 
 
@@ -142,7 +184,13 @@ def repeated_movement_keys(data):
     for key, rows in grouped(data.et_movements, lambda row: (row.interface, row.movement_id)).items():
         if key[1] and len(rows) > 1:
             days = grouped(rows, lambda row: row.exec_date)
-            kind = "identical" if versions(rows) == 1 else "conflict" if max(map(versions, days.values())) > 1 else "corrected"
+            kind = (
+                "identical"
+                if versions(rows) == 1
+                else "conflict"
+                if max(map(versions, days.values())) > 1
+                else "corrected"
+            )
             yield *key, len(rows), versions(rows), min(days), max(days), kind
 
 
@@ -165,11 +213,20 @@ def _extracts(data):
 
 
 def account_snapshot_changes(data):
-    types = {"holder_name": "string", "tax_code": "string", "account_status": "string", "credit_limit": MONEY, "opened_on": "date"}
+    types = {
+        "holder_name": "string",
+        "tax_code": "string",
+        "account_status": "string",
+        "credit_limit": MONEY,
+        "opened_on": "date",
+    }
     for interface, days, accounts in _extracts(data):
         pair = [None, *days][-2:]
         for account, rows in accounts.items():
-            old, new = (rows.get(day) and {name: typed(vars(rows[day])[name], kind) for name, kind in types.items()} for day in pair)
+            old, new = (
+                rows.get(day) and {name: typed(vars(rows[day])[name], kind) for name, kind in types.items()}
+                for day in pair
+            )
             changed = [name for name in types if old and new and old[name] != new[name]]
             if old != new:
                 kind = "changed" if changed else "added" if new else "removed"

@@ -14,7 +14,14 @@ def partitions_from_paths(data):
     folders = by_date(data.dated_files)
     for (interface, day), files in folders.items():
         recency = sum(name == interface and other >= day for name, other in folders)
-        yield interface, day, len(files), sum(file.size_bytes for file in files), max(file.modified_at for file in files), recency
+        yield (
+            interface,
+            day,
+            len(files),
+            sum(file.size_bytes for file in files),
+            max(file.modified_at for file in files),
+            recency,
+        )
 
 
 def route_files_by_name(data):
@@ -26,7 +33,9 @@ def route_files_by_name(data):
             continue
         interface, country, day = match.groups()
         target = folder(interface, day[:4], day[4:6], day[6:]) + name
-        verdict = "in_place" if target == file.object_key else "misfiled" if DATED_KEY.match(file.object_key) else "stray"
+        verdict = (
+            "in_place" if target == file.object_key else "misfiled" if DATED_KEY.match(file.object_key) else "stray"
+        )
         yield file.file_id, interface, country, day, target, country != data.country(interface), verdict
 
 
@@ -35,15 +44,25 @@ def missing_deliveries(data):
     for interface, own in grouped(deliveries, lambda delivery: delivery[0]).items():
         days = {day for _, day in own}
         length = (max(day for _, day in deliveries) - min(days)).days + 1
-        for span in grouped((min(days) + timedelta(offset) for offset in range(length)), lambda day: day.weekday()).values():
+        for span in grouped(
+            (min(days) + timedelta(offset) for offset in range(length)), lambda day: day.weekday()
+        ).values():
             delivered = len(days.intersection(span))
             for missed in set(span) - days if delivered > len(span) / 2 else ():
-                yield interface, day_text(missed), day_text(max(day for day in days if day < missed)), len(span), delivered
+                yield (
+                    interface,
+                    day_text(missed),
+                    day_text(max(day for day in days if day < missed)),
+                    len(span),
+                    delivered,
+                )
 
 
 def partitions_to_reload(data):
     successes = by_date(
-        entry for entry in data.run_reports if (entry.report_type, entry.operation, entry.status) == ("ODS", "INSERT 1", "OK")
+        entry
+        for entry in data.run_reports
+        if (entry.report_type, entry.operation, entry.status) == ("ODS", "INSERT 1", "OK")
     )
     for key, files in by_date(data.dated_files).items():
         loaded = max((entry.logged_at for entry in successes[key] if entry.logged_at), default=None)
@@ -63,7 +82,9 @@ def interface_readiness(data):
             "no_insert": sum(spec.write_mode is not None for spec in ods),
         }
         loadable = sum(map(data.is_loadable, ods))
-        verdicts = ["no_copy"] * (interface in data.listed("no_copy")) + [name for name, count in counts.items() if not count]
+        verdicts = (
+            ["no_copy"] * (interface in data.listed("no_copy")) + [name for name, count in counts.items() if not count]
+        )
         verdicts += ["faulty_spec" if loadable < counts["no_insert"] else "ready"]
         yield interface, data.country(interface), *counts.values(), loadable, verdicts[0]
 
@@ -71,7 +92,12 @@ def interface_readiness(data):
 def select_partitions(data):
     for interface in data.listed("run"):
         known = dates_of(data.lines_of[interface], interface)
-        requests = {"all": known, "latest": known[-1:], "since": [day for day in known if day >= "20220115"], "single": ["20220301"]}
+        requests = {
+            "all": known,
+            "latest": known[-1:],
+            "since": [day for day in known if day >= "20220115"],
+            "single": ["20220301"],
+        }
         yield from ((request, interface, day, label(day, days)) for request, days in requests.items() for day in days)
         yield "single_historic", interface, "20220105", "HISTORIC"
 
@@ -94,7 +120,9 @@ def ensure_tables(data):
         columns = [(name, "string") for name in spec.field_names]
         yield from rows(spec, "et_", columns, ["dat_exec_year", "dat_exec_month", "dat_exec_day"])
     for spec in filter(data.is_sound, data.ods_specs):
-        columns = [(column.column_name, re.sub("varchar.*", "string", lower(column.column_type))) for column in data.kept(spec)]
+        columns = [
+            (column.column_name, re.sub("varchar.*", "string", lower(column.column_type))) for column in data.kept(spec)
+        ]
         yield from rows(spec, "ods_", [*columns, ("insert_date", "string")], ["snapshot", "exec_date", "country"])
 
 
@@ -113,7 +141,9 @@ def repair_partitions(data):
 
 def read_raw_tables(data):
     for table, spec in data.sound_raw.items():
-        yield from ((*table, line.file_id, line.line_no, line.exec_date, values) for line, values in data.data_lines(spec))
+        yield from (
+            (*table, line.file_id, line.line_no, line.exec_date, values) for line, values in data.data_lines(spec)
+        )
 
 
 def empty_partitions(data):
@@ -137,7 +167,10 @@ def header_drift(data):
     for line in data.landed_lines:
         spec = data.sound_raw.get((line.interface, 1))
         if spec and line.line_no == spec.header_lines >= 1:
-            found, declared = [lower(piece) for piece in line.line_text.split(spec.field_delimiter)], list(map(lower, spec.field_names))
+            found, declared = (
+                [lower(piece) for piece in line.line_text.split(spec.field_delimiter)],
+                list(map(lower, spec.field_names)),
+            )
             missing, extra = sorted(set(declared) - set(found)), sorted(set(found) - set(declared))
             drift = "reordered" if not missing + extra else "no_header" if len(missing) == len(declared) else "changed"
             if found != declared:
@@ -146,7 +179,9 @@ def header_drift(data):
 
 def resent_files(data):
     originals = {}
-    for (interface, file_id), lines in sorted(grouped(data.landed_lines, lambda line: (line.interface, line.file_id)).items()):
+    for (interface, file_id), lines in sorted(
+        grouped(data.landed_lines, lambda line: (line.interface, line.file_id)).items()
+    ):
         if any(line.line_no > data.headers.get(interface, 0) for line in lines):
             day = min(line.exec_date for line in lines)
             content = frozenset((line.line_no, line.line_text) for line in lines)
@@ -167,9 +202,18 @@ def incomplete_files(data):
 
 def compact_raw_partitions(data):
     for (interface, day), lines in by_date(data.landed_lines).items():
-        kept = [line.line_text for line in lines if interface in data.headers and line.line_no > data.headers[interface]]
+        kept = [
+            line.line_text for line in lines if interface in data.headers and line.line_no > data.headers[interface]
+        ]
         if kept:
-            yield interface, day, len({line.file_id for line in lines}), len(kept), len("".join(kept).encode()), len(set(kept))
+            yield (
+                interface,
+                day,
+                len({line.file_id for line in lines}),
+                len(kept),
+                len("".join(kept).encode()),
+                len(set(kept)),
+            )
 
 
 def validate_raw(data, choose):

@@ -31,7 +31,11 @@ def _report(data, choose, snapshot=None):
             counts = _passing_counts(data, spec) if data.is_loadable(spec) else Counter()
             loaded = [day for day in days if counts[day]]
             for day in days:
-                outcome = ("OK", snapshot or label(day, loaded), data.country(interface), counts[day]) if counts[day] else ("KO", *nothing)
+                outcome = (
+                    ("OK", snapshot or label(day, loaded), data.country(interface), counts[day])
+                    if counts[day]
+                    else ("KO", *nothing)
+                )
                 yield "ODS", interface, day, operation, *outcome
 
 
@@ -52,7 +56,9 @@ def load_ods_historic_date(data):
 
 
 def resume_ods_load(data):
-    entries = grouped(data.run_reports, lambda entry: (entry.report_type, entry.interface, entry.operation, entry.exec_date))
+    entries = grouped(
+        data.run_reports, lambda entry: (entry.report_type, entry.interface, entry.operation, entry.exec_date)
+    )
     for spec in data.loadable:
         if spec.interface not in data.listed("run") - data.listed("no_copy"):
             continue
@@ -62,7 +68,15 @@ def resume_ods_load(data):
             if history and history[-1].status == "OK":
                 yield spec.interface, spec.table_no, day, "skipped", None, None, None
             elif counts[day]:
-                yield spec.interface, spec.table_no, day, "loaded", label(day, counts), data.country(spec.interface), counts[day]
+                yield (
+                    spec.interface,
+                    spec.table_no,
+                    day,
+                    "loaded",
+                    label(day, counts),
+                    data.country(spec.interface),
+                    counts[day],
+                )
             else:
                 yield spec.interface, spec.table_no, day, "empty", None, None, None
 

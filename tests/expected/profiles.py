@@ -57,7 +57,12 @@ def plaintext_exposure(data):
     for spec, column, rows in _columns(data):
         if column.was_encrypted and spec.interface not in data.listed("no_copy"):
             days = [line.exec_date for line, value in rows if not blank(value)]
-            figures = len(days), len({value for _, value in rows if not blank(value)}), min(days, default=None), max(days, default=None)
+            figures = (
+                len(days),
+                len({value for _, value in rows if not blank(value)}),
+                min(days, default=None),
+                max(days, default=None),
+            )
             yield spec.interface, spec.table_no, column.column_name, data.country(spec.interface), *figures
 
 
@@ -73,7 +78,10 @@ def approx_field_cardinality(data):
 
 
 def sorted_amounts(data):
-    amounts = {key: [value for value in map(amount, rows) if value is not None] for key, rows in by_date(data.et_movements).items()}
+    amounts = {
+        key: [value for value in map(amount, rows) if value is not None]
+        for key, rows in by_date(data.et_movements).items()
+    }
     return {key: sorted(values) for key, values in amounts.items() if values}
 
 
@@ -91,7 +99,9 @@ def volume_anomalies(data):
         earlier = ((interface, real_day(day) - timedelta(back)) for back in (7, 14, 21, 28))
         history = [counts[key] for key in earlier if key in counts]
         usual = median(history) if len(history) > 1 else None
-        verdict = "unknown" if usual is None else "low" if count < usual / 2 else "high" if count > usual * 2 else "normal"
+        verdict = (
+            "unknown" if usual is None else "low" if count < usual / 2 else "high" if count > usual * 2 else "normal"
+        )
         yield interface, day, count, len(history), usual, verdict
 
 

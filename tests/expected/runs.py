@@ -13,18 +13,33 @@ def in_order(entries):
 
 
 def _steps(entries):
-    return grouped(in_order(entries), lambda entry: (entry.report_type, entry.interface, entry.operation, entry.exec_date))
+    return grouped(
+        in_order(entries), lambda entry: (entry.report_type, entry.interface, entry.operation, entry.exec_date)
+    )
 
 
 def _counts(entries):
-    return [int(entry.row_count) for entry in entries if entry.status == "OK" and re.fullmatch("[0-9]{1,15}", entry.row_count or "")]
+    return [
+        int(entry.row_count)
+        for entry in entries
+        if entry.status == "OK" and re.fullmatch("[0-9]{1,15}", entry.row_count or "")
+    ]
 
 
 def partition_status_board(data):
     for step, entries in _steps(data.run_reports).items():
         statuses, counts = [entry.status for entry in entries], [None, None, *_counts(entries)]
         regressed = statuses[-1] == "KO" and "OK" in statuses
-        yield *step, len(entries), statuses.count("KO"), statuses[-1], entries[-1].run_id, regressed, counts[-1], counts[-2]
+        yield (
+            *step,
+            len(entries),
+            statuses.count("KO"),
+            statuses[-1],
+            entries[-1].run_id,
+            regressed,
+            counts[-1],
+            counts[-2],
+        )
 
 
 def run_summary(data):
@@ -39,7 +54,9 @@ def run_summary(data):
 
 
 def failure_streaks(data):
-    for step, entries in _steps(entry for entry in data.run_reports if entry.logged_at and entry.status in ("OK", "KO")).items():
+    for step, entries in _steps(
+        entry for entry in data.run_reports if entry.logged_at and entry.status in ("OK", "KO")
+    ).items():
         streak = []
         for entry in [*entries, None]:
             if entry and entry.status == "KO":
@@ -47,5 +64,13 @@ def failure_streaks(data):
                 continue
             if len(streak) > 1:
                 first, last = streak[0], streak[-1]
-                yield first.entry_id, *step, len(streak), first.logged_at, last.logged_at, last.error_text, entry and entry.logged_at
+                yield (
+                    first.entry_id,
+                    *step,
+                    len(streak),
+                    first.logged_at,
+                    last.logged_at,
+                    last.error_text,
+                    entry and entry.logged_at,
+                )
             streak = []

@@ -82,7 +82,13 @@ def unmapped_scripts(data):
     for file in data.script_files:
         claims = len({row.interface for row in exact[file.subdirectory, file.file_name] if row.interface})
         if claims == 0:
-            yield file.subdirectory, file.file_name, "unmapped", 0, min((row.row_no for row in near[loose(file)]), default=None)
+            yield (
+                file.subdirectory,
+                file.file_name,
+                "unmapped",
+                0,
+                min((row.row_no for row in near[loose(file)]), default=None),
+            )
         elif claims > 1:
             yield file.subdirectory, file.file_name, "shared", claims, None
 
@@ -96,8 +102,19 @@ def script_statements(data):
 def script_counters(data):
     for interface, scripts in grouped(all_scripts(data), lambda script: script.interface).items():
         kinds = Counter(script.kind for script in scripts)
-        raw, ods, inserts = (sum(_count(script, kind) for script in scripts) for kind in ("raw_create", "ods_create", "insert"))
-        yield interface, kinds["ddl"], kinds["ins"], kinds[None], raw, ods, inserts, kinds["ddl"] == kinds["ins"] and ods == inserts
+        raw, ods, inserts = (
+            sum(_count(script, kind) for script in scripts) for kind in ("raw_create", "ods_create", "insert")
+        )
+        yield (
+            interface,
+            kinds["ddl"],
+            kinds["ins"],
+            kinds[None],
+            raw,
+            ods,
+            inserts,
+            kinds["ddl"] == kinds["ins"] and ods == inserts,
+        )
 
 
 def raw_fields(data):
@@ -157,7 +174,15 @@ def convert_ods_creates(data):
         columns = [lower(f"{column.name} {column.type}") for column in sql.ods_columns(create.text)]
         dropped = len(columns) < len(sql.declared_columns(create.text))
         names = f"ods_{interface}{suffix(no)}", f"ODS/{interface}/"
-        yield interface, no, *names, [*columns, "insert_date varchar(12)"], dropped, keys, sql.storage_format(create.text)
+        yield (
+            interface,
+            no,
+            *names,
+            [*columns, "insert_date varchar(12)"],
+            dropped,
+            keys,
+            sql.storage_format(create.text),
+        )
 
 
 def convert_inserts(data):
@@ -205,13 +230,20 @@ def insert_column_check(data):
         elif len(columns) != len(items):
             yield *key, len(columns), len(items), "count_differs", None
         else:
-            wrong = [at for at, (column, item) in enumerate(zip(columns, items), 1) if name(item) not in (None, lower(column.name))]
+            wrong = [
+                at
+                for at, (column, item) in enumerate(zip(columns, items), 1)
+                if name(item) not in (None, lower(column.name))
+            ]
             yield *key, len(columns), len(items), "order_differs" if wrong else "ok", min(wrong, default=None)
 
 
 def column_lineage(data):
     for key, insert in numbered(data, "insert").items():
-        create, raw = numbered(data, "ods_create").get(key), numbered(data, "raw_create").get((key[0], insert.script.no))
+        create, raw = (
+            numbered(data, "ods_create").get(key),
+            numbered(data, "raw_create").get((key[0], insert.script.no)),
+        )
         fields = {lower(column.name) for column in sql.declared_columns(raw.text)} if raw else set()
         pairs = zip(sql.ods_columns(create.text), sql.column_items(insert.text)) if create else ()
         for position, (column, item) in enumerate(pairs, 1):
@@ -227,7 +259,11 @@ def column_lineage(data):
 def lossy_inserts(data):
     for key, insert in numbered(data, "insert").items():
         mask, sources = sql.masked(insert.text), sql.sources(insert.text)
-        losses = len(sql.keywords(mask, "JOIN")), bool(sql.after_phrase(insert.text, "GROUP", "BY")), bool(sql.keywords(mask, "UNION"))
+        losses = (
+            len(sql.keywords(mask, "JOIN")),
+            bool(sql.after_phrase(insert.text, "GROUP", "BY")),
+            bool(sql.keywords(mask, "UNION")),
+        )
         if any(losses) or len(sources) > 1:
             yield *key, insert.script.name, *losses, sources
 
@@ -277,7 +313,10 @@ def predict_encrypted_fields(data):
 
 @cache
 def _uses(data):
-    return [(insert.interface, sql.target(insert.text), sql.sources(insert.text)) for insert in numbered(data, "insert").values()]
+    return [
+        (insert.interface, sql.target(insert.text), sql.sources(insert.text))
+        for insert in numbered(data, "insert").values()
+    ]
 
 
 def table_lineage(data):
@@ -326,6 +365,11 @@ def table_load_order(data):
 
 def migration_groups(data):
     writers = grouped((use for use in _uses(data) if use[1]), lambda use: use[1])
-    links = [(name, writer[0]) for name, target, sources in _uses(data) for table in (target, *sources) for writer in writers[table]]
+    links = [
+        (name, writer[0])
+        for name, target, sources in _uses(data)
+        for table in (target, *sources)
+        for writer in writers[table]
+    ]
     groups = components({script.interface for script in all_scripts(data)}, links)
     return [(interface, min(group), len(group)) for interface, group in groups.items()]

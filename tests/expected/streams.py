@@ -11,7 +11,16 @@ def stream_partition_arrivals(data):
     for (interface, day), files in by_date(data.dated_files).items():
         times = [file.modified_at for file in files]
         late = sum(day_text(time) > day for time in times)
-        yield interface, day, len(files), sum(file.size_bytes for file in files), min(times), max(times), late, day == newest[interface]
+        yield (
+            interface,
+            day,
+            len(files),
+            sum(file.size_bytes for file in files),
+            min(times),
+            max(times),
+            late,
+            day == newest[interface],
+        )
 
 
 def stream_delivery_sessions(data):
@@ -23,7 +32,15 @@ def stream_delivery_sessions(data):
             deliveries[-1].append(file)
         for own in deliveries:
             days = [file.exec_date for file in own]
-            yield interface, own[0].modified_at, own[-1].modified_at, len(own), sum(file.size_bytes for file in own), min(days), max(days)
+            yield (
+                interface,
+                own[0].modified_at,
+                own[-1].modified_at,
+                len(own),
+                sum(file.size_bytes for file in own),
+                min(days),
+                max(days),
+            )
 
 
 def stream_validate_lines(data):
@@ -40,7 +57,14 @@ def stream_load_movements(data):
 
 
 def stream_upsert_accounts(data):
-    for key, rows in grouped((row for row in data.et_accounts if row.account_id), lambda row: (row.interface, row.account_id)).items():
+    for key, rows in grouped(
+        (row for row in data.et_accounts if row.account_id), lambda row: (row.interface, row.account_id)
+    ).items():
         row = newest_row(rows)
-        state = typed(row.holder_name, "varchar(18)"), row.account_status, typed(row.credit_limit, MONEY), typed(row.opened_on, "date")
+        state = (
+            typed(row.holder_name, "varchar(18)"),
+            row.account_status,
+            typed(row.credit_limit, MONEY),
+            typed(row.opened_on, "date"),
+        )
         yield *key, *state, min(other.exec_date for other in rows), row.exec_date, data.country(row.interface)

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. Everything here is made up for the tests, and much of it is corrupt on purpose."""
+"""Small input tables full of awkward rows. All are made up for the tests, and many are corrupt on purpose."""
 
 import random
 from datetime import datetime, timedelta
@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from quayside.sources.tables import SCHEMAS
 from tests.expected.data import folder
 
-DAYS = [("2021", "12", "22"), ("2021", "12", "27"), *(("2022", "01", day) for day in ("03", "05", "10", "17", "24", "31"))]
+DAYS = [
+    ("2021", "12", "22"), ("2021", "12", "27"), *(("2022", "01", day) for day in ("03", "05", "10", "17", "24", "31"))
+]
 ODD_DAYS = [("2022", "1", "5"), ("2022", "02", "30"), ("2022", "010", "5"), ("", "", "")]
 NUMBERS = [
     *("7", " 12 ", "+5", "-0", "007", "1.005", "-1.005", "-0.004", "5.0", "5.00", "2147483648", "9999999999.995"),
@@ -20,13 +22,43 @@ NUMBERS = [
 ]
 TIMES = [
     *("2022-01-05", " 2020-02-29 ", "2021-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2022-1-5", "2022"),
-    *("2022-03-27 02:30:00", "2022-01-05 24:00:00", "2022-01-05 23:59:60", "2022-01-05T10:00:00", "0999-12-31 23:59:59 "),
+    *(
+        "2022-03-27 02:30:00",
+        "2022-01-05 24:00:00",
+        "2022-01-05 23:59:60",
+        "2022-01-05T10:00:00",
+        "0999-12-31 23:59:59 ",
+    ),
 ]
 TEXTS = ["a", "A", "a ", "EUR", "EURO", "é😀ñ€x", "￿", "😀", '"q"', "\\N", "x" * 45, "", " "]
 SQL_TOKENS = [
     *("(", "(", ")", ")", ",", ",", " ", "\n", "\t", "\r\n", "\f", "`", "*", "s.*", "-", "1", "9x", "é", "😀"),
-    *("a", "B", "c", "`a`", "`date`", "periodid", "PeriodId", " int", " decimal(10, 2)", "trim(", "encrypt(", "ENCRYPT("),
-    *("aes_encrypt(", " as ", " AS a", " comment ", " and ", " from ", "FROM\n", " join t1 ", " JOIN db.T2 ", " where "),
+    *(
+        "a",
+        "B",
+        "c",
+        "`a`",
+        "`date`",
+        "periodid",
+        "PeriodId",
+        " int",
+        " decimal(10, 2)",
+        "trim(",
+        "encrypt(",
+        "ENCRYPT(",
+    ),
+    *(
+        "aes_encrypt(",
+        " as ",
+        " AS a",
+        " comment ",
+        " and ",
+        " from ",
+        "FROM\n",
+        " join t1 ",
+        " JOIN db.T2 ",
+        " where ",
+    ),
     *(" group \n by ", " union ", " limit ", " select ", " partition ", " stored as ", "orc", " audit_log "),
     *("';'", "'--'", "'a,  (b'", "' from '", "''", "'encrypt(a)'", "-- it's; (\n"),
 ]
@@ -44,8 +76,18 @@ def write_table(data_dir, name, rows, part=None):
 
 def _configuration():
     names = ["Id", "periodid", "Amount", "at", "note"]
-    columns = [("ID", "BIGINT", None), ("PeriodId", "varchar(6)", True), ("amount", "decimal(5,2)", True), ("note", "varchar(3)", True)]
-    lists = {"run": ["1", "1", "2", "3", "4", "5", "6", "7", "57010", "", None], "es": ["1", "2", " 3"], "pt": ["2", "8"], "no_copy": ["4", ""]}
+    columns = [
+        ("ID", "BIGINT", None),
+        ("PeriodId", "varchar(6)", True),
+        ("amount", "decimal(5,2)", True),
+        ("note", "varchar(3)", True),
+    ]
+    lists = {
+        "run": ["1", "1", "2", "3", "4", "5", "6", "7", "57010", "", None],
+        "es": ["1", "2", " 3"],
+        "pt": ["2", "8"],
+        "no_copy": ["4", ""],
+    }
     return {
         "interface_lists": [(interface, name) for name, interfaces in lists.items() for interface in interfaces],
         "raw_specs": [
@@ -88,40 +130,96 @@ def _landing(pick, chance):
     for file_id in range(1, 140):
         interface, day = pick(["1", "1", "2", "2", "3", "4", "6", "57010", ""]), pick(DAYS * 3 + ODD_DAYS)
         delimiter = "\\" if interface == "2" else "|"
-        header = pick([["id", "periodid", "AMOUNT", "at", "note"], ["note", "id", "periodid", "amount", "at"], ["id", "", "x"]])
-        rows = ([pick(NUMBERS), "202201", pick(NUMBERS), pick(TIMES), pick(TEXTS), "more"][: pick([5, 5, 5, 6, 2, 0])] for _ in range(6))
+        header = pick(
+            [["id", "periodid", "AMOUNT", "at", "note"], ["note", "id", "periodid", "amount", "at"], ["id", "", "x"]]
+        )
+        rows = (
+            [pick(NUMBERS), "202201", pick(NUMBERS), pick(TIMES), pick(TEXTS), "more"][: pick([5, 5, 5, 6, 2, 0])]
+            for _ in range(6)
+        )
         texts = [delimiter.join(row) for row in (header, *rows)][: pick([0, 1, 2, 7, 7])]
         if interface == "57010":
-            whole = f"T1{'':10}A😀{'':9}{pick(['20220105', '20220230', '2022 105'])}{pick('+- ')}{pick(['9' * 11, '0' * 11, '1 ' * 6])} payee "
+            value_date, cents = pick(["20220105", "20220230", "2022 105"]), pick(["9" * 11, "0" * 11, "1 " * 6])
+            whole = f"T1{'':10}A😀{'':9}{value_date}{pick('+- ')}{cents} payee "
             texts = [whole[: pick([0, 20, 40, 80, 80])] for _ in texts]
         elif chance(0.2):
             texts = contents.get(interface, texts)
         contents[interface] = texts
         name = pick([f"F{interface}_ES_{''.join(day)}_1.csv", "F2_PT_20220105_.csv", "F1_es_20220105_1", "x y.csv"])
         landed = datetime(2022, 1, 10) + timedelta(minutes=15 * pick(range(40)), microseconds=pick([0, 0, 1]))
-        files.append((file_id, pick([""] * 9 + ["old/"]) + folder(interface, *day) + name, sum(len(text.encode()) + 1 for text in texts), landed))
-        lines += [(file_id, number, interface, *day, text) for number, text in enumerate(texts, 1) if number < 3 or chance(0.97)]
+        files.append(
+            (
+                file_id,
+                pick([""] * 9 + ["old/"]) + folder(interface, *day) + name,
+                sum(len(text.encode()) + 1 for text in texts),
+                landed,
+            )
+        )
+        lines += [
+            (file_id, number, interface, *day, text)
+            for number, text in enumerate(texts, 1)
+            if number < 3 or chance(0.97)
+        ]
     return {"landed_files": files, "landed_lines": lines}
 
 
 def _feeds(pick):
-    ids, accounts, days = [None, "", " ", "m", "M", *map(str, range(25))], [None, "", "a", "A", "a ", "b", "c", "z"], DAYS[:4] * 3 + ODD_DAYS
+    ids, accounts, days = (
+        [None, "", " ", "m", "M", *map(str, range(25))],
+        [None, "", "a", "A", "a ", "b", "c", "z"],
+        DAYS[:4] * 3 + ODD_DAYS,
+    )
     movements = [
-        (pick(["1", "2", "4", ""]), "202201", pick(ids), pick(accounts), pick(TEXTS), pick([None, *TIMES]), pick([None, *NUMBERS]))
+        (
+            pick(["1", "2", "4", ""]),
+            "202201",
+            pick(ids),
+            pick(accounts),
+            pick(TEXTS),
+            pick([None, *TIMES]),
+            pick([None, *NUMBERS]),
+        )
         + (pick([None, *TEXTS]), pick(NUMBERS), pick(["BUY", "BUY", "test", "TEST", None]), pick(TEXTS), *pick(days))
         for _ in range(260)
     ]
     movements += movements[:30] + [("8", None, "m", "a", None, None, "1", None, None, "BUY", None, *DAYS[0])]
     movements += [("8", None, "m", "a", None, None, "2", None, None, "TEST", None, *DAYS[1])]
     extracts = [
-        (pick(["1", "2", "4"]), None, pick(accounts[:-1]), pick([None, "x" * 18 + "a", "x" * 18 + "b"]), pick(["t", "t", None]))
-        + (pick(["ACTIVE"] * 4 + ["CLOSED", None]), pick(["5.0", "5.00", "5", "?", None]), pick(TIMES[:3]), *pick(DAYS[1:6]))
+        (
+            pick(["1", "2", "4"]),
+            None,
+            pick(accounts[:-1]),
+            pick([None, "x" * 18 + "a", "x" * 18 + "b"]),
+            pick(["t", "t", None]),
+        )
+        + (
+            pick(["ACTIVE"] * 4 + ["CLOSED", None]),
+            pick(["5.0", "5.00", "5", "?", None]),
+            pick(TIMES[:3]),
+            *pick(DAYS[1:6]),
+        )
         for _ in range(150)
     ]
     extracts.append(("8", None, "only", None, None, None, None, None, *DAYS[0]))
     stored = [
-        (pick(["1", "2", "9"]), pick(ids), pick(accounts), None, pick([None, datetime(2022, 3, 27, 2, 30)]), pick([None, Decimal("7.00")]))
-        + ("EUR", None, "BUY", None, pick([None, "2022-01-01", ""]), pick(["LATEST", "HISTORIC", "latest"]), "".join(pick(DAYS[:4])), pick(["ES", ""]))
+        (
+            pick(["1", "2", "9"]),
+            pick(ids),
+            pick(accounts),
+            None,
+            pick([None, datetime(2022, 3, 27, 2, 30)]),
+            pick([None, Decimal("7.00")]),
+        )
+        + (
+            "EUR",
+            None,
+            "BUY",
+            None,
+            pick([None, "2022-01-01", ""]),
+            pick(["LATEST", "HISTORIC", "latest"]),
+            "".join(pick(DAYS[:4])),
+            pick(["ES", ""]),
+        )
         for _ in range(70)
     ]
     return {
@@ -133,9 +231,23 @@ def _feeds(pick):
 
 def _reports(pick):
     entries = [
-        (entry_id, pick(range(6)), pick(["ODS", "ODS", "ET"]), pick(["1", "2"]), pick(["*", "20220105", "20220131", "202215"]))
-        + (pick(["INSERT 1", "INSERT 2"]), pick(["OK", "OK", "KO", "KO", "KO", "ok", None]), None, pick([None, "", "b", "￿", "😀"]))
-        + (pick([None, *(datetime(2022, 1, 10, hour) for hour in range(5))]), pick([None, "*", "007", "9" * 15, "9" * 16, "1\n", "٣"]))
+        (
+            entry_id,
+            pick(range(6)),
+            pick(["ODS", "ODS", "ET"]),
+            pick(["1", "2"]),
+            pick(["*", "20220105", "20220131", "202215"]),
+        )
+        + (
+            pick(["INSERT 1", "INSERT 2"]),
+            pick(["OK", "OK", "KO", "KO", "KO", "ok", None]),
+            None,
+            pick([None, "", "b", "￿", "😀"]),
+        )
+        + (
+            pick([None, *(datetime(2022, 1, 10, hour) for hour in range(5))]),
+            pick([None, "*", "007", "9" * 15, "9" * 16, "1\n", "٣"]),
+        )
         for entry_id in range(300)
     ]
     return {"run_reports": entries + entries[::7]}
@@ -146,26 +258,46 @@ def _scripts(pick, chance):
         return "".join(pick(SQL_TOKENS) for _ in range(pick(range(most + 1))))
 
     def create():
-        columns = ",".join(f"{pick(['a', 'B', '`c`', 'PeriodId', 'É', 'comment', 'date'])} {pick(['int', 'STRING'])}{noise(1)}" for _ in range(4))
-        options = ["fields  terminated\nby ';'", "FIELDS TERMINATED BY'\\t'", "'skip.header.line.count' = '02'", "stored as orc", ""]
+        columns = ",".join(
+            f"{pick(['a', 'B', '`c`', 'PeriodId', 'É', 'comment', 'date'])} {pick(['int', 'STRING'])}{noise(1)}"
+            for _ in range(4)
+        )
+        options = [
+            "fields  terminated\nby ';'",
+            "FIELDS TERMINATED BY'\\t'",
+            "'skip.header.line.count' = '02'",
+            "stored as orc",
+            "",
+        ]
         return f"CREATE TABLE t{pick(['_source', ''])}({columns}) {pick(options)} {pick(options)}{noise(3)}"
 
     def insert():
         items = ["a", "b as B", "`c`", "`date`", "encrypt(a)", "encrypt(a) as a", "Encrypt(trim(encrypt(`b`)) as c)"]
         selected = ",".join(pick(items) + noise(pick([0, 0, 4])) for _ in range(pick([3, 4, 5])))
-        head = f"INSERT {pick(['OVERWRITE TABLE', 'INTO TABLE', 'INTO'])} T{pick(range(70))} {pick(['PARTITION (`date`)', ''])}"
-        return f"{head} select {selected} from{pick([' ', chr(10)])}t{pick(range(70))}{pick([' where a = 1 and `date` = 2 and ', ' '])}{noise(6)}"
+        verb, partition = pick(["OVERWRITE TABLE", "INTO TABLE", "INTO"]), pick(["PARTITION (`date`)", ""])
+        source = pick(["from ", "from\n"]) + f"t{pick(range(70))}"
+        where = pick([" where a = 1 and `date` = 2 and ", " "])
+        return f"INSERT {verb} T{pick(range(70))} {partition} select {selected} {source}{where}{noise(6)}"
 
     files, sheet = [], []
     for number in range(150):
         kind = pick(["_ddl", "_ddl", "_ins", "_ins", "_ins_ddl", "_DDL"])
         statement = insert if kind == "_ins" else create
-        body = ";".join(statement() if chance(0.85) else pick(["CREATE", "INSERT"]) + noise(25) for _ in range(pick(range(4))))
+        body = ";".join(
+            statement() if chance(0.85) else pick(["CREATE", "INSERT"]) + noise(25) for _ in range(pick(range(4)))
+        )
         name = f"{pick(['a', 'B', '_', '.', 'é%41 +', '../', '😀', chr(0xFFFF), 'q;"'])}{number // 2}{kind}.sql"
         files.append((f"dir {number % 2}", name, pick([body] * 8 + [body[: len(body) // 2] + "' cut ", None])))
         for _ in range(pick([0, 1, 1, 1, 1, 2])):
             interface = pick([*map(str, range(24)), "..", "a/b", "", None])
-            sheet.append((len(sheet) * 7 % 1009, interface, pick([files[-1][0]] * 12 + [" DIR 0", None]), pick([name] * 20 + ["", None])))
+            sheet.append(
+                (
+                    len(sheet) * 7 % 1009,
+                    interface,
+                    pick([files[-1][0]] * 12 + [" DIR 0", None]),
+                    pick([name] * 20 + ["", None]),
+                )
+            )
     return {"script_files": files, "mapping_sheet": sheet}
 
 

@@ -43,7 +43,9 @@ def test_a_new_date_extends_the_stored_sketches_without_old_lines(spark, odd_dir
 
 
 def test_dominant_values_are_all_found_and_closely_counted(spark, varied_dir):
-    found = grouped(profiles.approx_dominant_values(spark, varied_dir).collect(), lambda row: (*row[:3], row.field_name))
+    found = grouped(
+        profiles.approx_dominant_values(spark, varied_dir).collect(), lambda row: (*row[:3], row.field_name)
+    )
     for field, rows in exact.fields(load(varied_dir)):
         counts = Counter(value for _, value in rows if value is not None)
         reported, size = found.pop(field, []), counts.total()
@@ -82,7 +84,9 @@ def test_forecasts_ignore_the_dates_that_they_predict(spark, odd_dir, tmp_path):
     lines = odd_tables()["landed_lines"]
     more = [(line[0] + 1000, *line[1:]) for line in lines if "".join(line[3:6]) >= "20220124"]
     changed_dir = write_tables(tmp_path, {"landed_lines": lines + more})
-    before, after = (profiles.forecast_daily_volumes(spark, path).drop("actual_lines") for path in (odd_dir, changed_dir))
+    before, after = (
+        profiles.forecast_daily_volumes(spark, path).drop("actual_lines") for path in (odd_dir, changed_dir)
+    )
     assert bag(before.collect()) == bag(after.collect()) != Counter()
 
 

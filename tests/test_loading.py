@@ -53,7 +53,9 @@ def stored(spark, run, spec):
 def test_a_second_load_overwrites_or_appends_as_the_spec_says(spark, run, lines):
     for _ in range(2):
         validate_ods(run, lines, [OVERWRITTEN, APPENDED])
-    assert stored(spark, run, OVERWRITTEN).columns == ["at", "amount", "insert_date", "snapshot", "exec_date", "country"]
+    assert stored(spark, run, OVERWRITTEN).columns == [
+        "at", "amount", "insert_date", "snapshot", "exec_date", "country"
+    ]
     assert_rows(stored(spark, run, OVERWRITTEN), ROWS)
     assert_rows(stored(spark, run, APPENDED), ROWS * 2)
 
@@ -63,7 +65,9 @@ def test_a_backfill_leaves_the_files_of_other_partitions_alone(spark, run, lines
     before = stored_files(run.environment.ods_folder(OVERWRITTEN))
     load_tables(replace(run, selection=Selection(single_date="20220103", snapshot="HISTORIC")), lines, [OVERWRITTEN])
     after = stored_files(run.environment.ods_folder(OVERWRITTEN))
-    assert [name.rpartition("/")[0] for name in before if name in after] == ["snapshot=LATEST/exec_date=20220104/country=ES"]
+    assert [name.rpartition("/")[0] for name in before if name in after] == [
+        "snapshot=LATEST/exec_date=20220104/country=ES"
+    ]
     assert_rows(stored(spark, run, OVERWRITTEN), ROWS)
 
 
@@ -79,7 +83,9 @@ def test_one_failing_table_does_not_stop_the_others(spark, run, lines):
     assert_rows(stored(spark, run, APPENDED), ROWS)
 
 
-@pytest.mark.parametrize("stop", [(OdsTable, "overwrite", "before"), (OdsTable, "overwrite", "after"), (Journal, "store", "after")])
+@pytest.mark.parametrize(
+    "stop", [(OdsTable, "overwrite", "before"), (OdsTable, "overwrite", "after"), (Journal, "store", "after")]
+)
 def test_a_restart_neither_loses_nor_doubles_appended_rows(spark, run, lines, stop):
     specs, no_entries = [OVERWRITTEN, APPENDED], local_frame(spark, [], SCHEMAS["run_reports"])
     load_tables(run, lines, specs)
@@ -96,7 +102,9 @@ def test_a_restart_neither_loses_nor_doubles_appended_rows(spark, run, lines, st
 def test_resuming_writes_only_unfinished_dates_with_their_usual_labels(spark, run, lines):
     done = [(1, 1, "ODS", "1", "20220104", "INSERT 1", "OK", None, None, None, "1")]
     spec = replace(OVERWRITTEN, filter_field="periodid", filter_value="1")
-    resume_ods_load(replace(run, journal=Journal.fresh(spark)), lines, [spec], local_frame(spark, done, SCHEMAS["run_reports"]))
+    resume_ods_load(
+        replace(run, journal=Journal.fresh(spark)), lines, [spec], local_frame(spark, done, SCHEMAS["run_reports"])
+    )
     assert_rows(stored(spark, run, spec), ROWS[:1])
 
 
@@ -141,7 +149,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, environment):
 
 
 def test_compaction_splits_large_dates_and_replaces_its_output(spark, odd_dir, tmp_path):
-    lines, specs, output = read_table(spark, odd_dir, "landed_lines"), read_raw_specs(spark, odd_dir), str(tmp_path / "out")
+    lines, specs, output = (
+        read_table(spark, odd_dir, "landed_lines"),
+        read_raw_specs(spark, odd_dir),
+        str(tmp_path / "out"),
+    )
     split = compaction.compact(lines, specs, output, file_bytes=100).collect()
     assert any(row.files_after > 1 for row in split)
     assert all(1 <= row.files_after <= row.files_before for row in split)

@@ -1,4 +1,4 @@
-"""Changes to the stored movement ODS: repeated, stopped half-way, and with an eye on the files that they shouldn't touch."""
+"""Changes to the stored movement ODS: repeated, stopped half-way, and sparing the files of other partitions."""
 
 import pytest
 
@@ -53,7 +53,9 @@ def test_demotion_survives_a_stop_and_then_changes_nothing(odd_dir, environment,
     assert maintenance.demote_stale_latest(table) == set()
     assert stored_files(environment.root) == files
     assert files_in(environment, "/snapshot=latest/") == unaffected
-    assert_rows(table.read().groupBy(*table.keys).count(), [row[:5] for row in expected.demote_stale_latest(load(odd_dir))])
+    assert_rows(
+        table.read().groupBy(*table.keys).count(), [row[:5] for row in expected.demote_stale_latest(load(odd_dir))]
+    )
 
 
 @pytest.mark.parametrize("stop", STOPS)
@@ -80,7 +82,9 @@ def test_loading_raw_date_folders_twice_leaves_the_same_table(spark, odd_dir, en
     table = OdsTable.shaped_like(rows, environment, "movements")
     for _ in range(2):
         table.overwrite(rows)
-        assert_rows(table.read().select(*rows.columns), [row for row in expected.load_movements(load(odd_dir)) if row[-2]])
+        assert_rows(
+            table.read().select(*rows.columns), [row for row in expected.load_movements(load(odd_dir)) if row[-2]]
+        )
 
 
 def test_a_strict_load_keeps_the_raw_text_of_what_it_rejects(spark, odd_dir, environment, raw, lists):

@@ -144,8 +144,12 @@ def test_the_validators_attach_load_and_report(site):
         ("030", reports.NO_SOURCE_FILES, "*"): ("KO", "*"),
     }
     assert site.run("validate-raw", "--partitions", "all") == cli.STEPS_FAILED
-    attached = {key[2]: outcome for key, outcome in site.report("ET", "all").items() if key[:2] == ("10", "ALTER TABLE")}
-    assert attached == {"20220103": ("OK", "5"), "20220104": ("OK", "1"), "20220105": ("OK", "0"), "20220106": ("KO", "*")}
+    attached = {
+        key[2]: outcome for key, outcome in site.report("ET", "all").items() if key[:2] == ("10", "ALTER TABLE")
+    }
+    assert attached == {
+        "20220103": ("OK", "5"), "20220104": ("OK", "1"), "20220105": ("OK", "0"), "20220106": ("KO", "*")
+    }
     assert site.spark.table("dev_raw.et_20").first() == ("555", "60", "2022", "01", "03")
 
     site.run("load-ods", "--no-copy", "20")
@@ -155,7 +159,9 @@ def test_the_validators_attach_load_and_report(site):
     site.run("load-ods", "--partitions", "20220103")
     loads = site.report("ODS", "all")
     assert loads["10", "INSERT 1", "20220103"] == ("OK", "3")
-    assert [loads["20", *step] for step in [("INSERT 2", "*"), ("INSERT 3", "20220103"), ("INSERT 4", "*")]] == [("KO", "*")] * 3
+    assert [
+        loads["20", *step] for step in [("INSERT 2", "*"), ("INSERT 3", "20220103"), ("INSERT 4", "*")]
+    ] == [("KO", "*")] * 3
 
     summaries = run_summary(reports.read_run_reports(site.spark, site.environment)).where("started_at IS NOT NULL")
     assert_rows(summaries.select("report_type", "rows_counted"), [("ET", 3), ("ET", 6), ("ODS", 0), ("ODS", 9)])
@@ -187,7 +193,9 @@ def test_ported_inserts_keep_joins_and_grouping_under_strict_typing(spark, site)
     spark.sql("CREATE OR REPLACE VIEW old.kinds AS SELECT 'H' AS code, id AS `date` FROM range(2)")
     inserts = port_inserts(organized_corpus(spark, site.environment), Target(None, "dev_raw", "dev_ods")).collect()
     ported = {row.target_table: row for row in inserts}
-    assert [ported[name].status for name in TABLES] == ["ported", "ported", "ported", "count_differs", "ported", "no_source"]
+    assert [ported[name].status for name in TABLES] == [
+        "ported", "ported", "ported", "count_differs", "ported", "no_source"
+    ]
     assert ported["ods_10"].other_tables == ["old.kinds"]
 
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"

@@ -13,8 +13,8 @@ from tests.odd_data import SQL_TOKENS
 
 
 def cut_by_spark(spark, texts):
-    sealed = F.col("sealed")
-    parts = local_frame(spark, zip(texts), "text string").withColumn("sealed", seal("text"))
+    sealed = "sealed"
+    parts = local_frame(spark, zip(texts), "text string").withColumn(sealed, seal("text"))
     return parts.select(
         unseal(sealed),
         split_statements("text"),
@@ -22,7 +22,7 @@ def cut_by_spark(spark, texts):
         F.transform(clauses.items_after_period(sealed), unseal),
         F.transform(undated_conditions(sealed), unseal),
         F.transform(clauses.encrypted_arguments(sealed), unseal),
-        unseal(clauses.without_encryption(sealed)),
+        unseal(clauses.without_encryption(F.col(sealed))),
         clauses.target_table(sealed),
         clauses.source_tables(sealed),
     ).collect()
@@ -51,7 +51,9 @@ def test_random_fragments(spark):
     # Made-up, deliberately garbled SQL. As in any statement, no white space ends an open quote.
     source = random.Random(1)
     tokens = [token for token in SQL_TOKENS if not token.startswith("--")] + [" table "]
-    texts = ["".join(source.choices(tokens, k=source.randrange(40))) + source.choice(["", "'open ("]) for _ in range(3000)]
+    texts = [
+        "".join(source.choices(tokens, k=source.randrange(40))) + source.choice(["", "'open ("]) for _ in range(3000)
+    ]
     assert_same_cuts(spark, texts)
 
 

@@ -32,7 +32,9 @@ def test_the_table_is_right_after_every_batch_and_restart(spark, tmp_path, name)
     for part, stop in enumerate([None, "before", "after", None]):
         write_table(tmp_path, SOURCES[name], rows[part::4], part)
         if stop:
-            with stopping(tables.Versions, "publish", stop), pytest.raises(StreamingQueryException, match=Stop.__name__):
+            with stopping(tables.Versions, "publish", stop), pytest.raises(
+                StreamingQueryException, match=Stop.__name__
+            ):
                 catch_up()
         assert_rows(catch_up(), getattr(expected, name)(Data(data_dir)))
     assert_rows(catch_up(), getattr(expected, name)(Data(data_dir)))

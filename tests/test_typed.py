@@ -14,7 +14,9 @@ from quayside.workspace import local_frame
 from tests.expected.data import real_day, typed
 from tests.odd_data import NUMBERS, TEXTS, TIMES
 
-TYPES = ["string", "varchar(3)", "int", "bigint", "decimal(5,2)", "decimal(38,0)", "decimal(38,38)", "date", "timestamp"]
+TYPES = [
+    "string", "varchar(3)", "int", "bigint", "decimal(5,2)", "decimal(38,0)", "decimal(38,38)", "date", "timestamp"
+]
 NEARLY_VALID = st.one_of(
     st.from_regex(r" ?[+-]?[0-9]{1,40}(\.[0-9]{0,45})? ?", fullmatch=True),
     st.from_regex(r"[0-9]{4}-[01][0-9]-[0-3][0-9]( [0-2][0-9]:[0-6][0-9]:[0-6][0-9])?", fullmatch=True),
@@ -53,7 +55,9 @@ def test_known_values(spark, text, kind, value):
     assert converted(spark, [text], [typed_value("text", kind)]) == [(value,)]
 
 
-@pytest.mark.parametrize("kind", ["number(6)", "varchar", "varchar(0)", "decimal(39,2)", "decimal(2,3)", "int(4)", None])
+@pytest.mark.parametrize(
+    "kind", ["number(6)", "varchar", "varchar(0)", "decimal(39,2)", "decimal(2,3)", "int(4)", None]
+)
 def test_unknown_types_are_rejected(kind):
     assert ColumnType.parse(kind) is None
 
