@@ -143,7 +143,7 @@ def item_name(item: Column) -> Column:
     return F.lower(F.regexp_extract(F.replace(item, F.lit("`")), rf"(?:^|{keyword('AS')}{SPACE}++)(\w++)\z", 1))
 
 
-def referenced_names(item: Column | str) -> Column:
+def used_names(item: Column | str) -> Column:
     """The words of a select item that can be fields: neither functions nor aliases. Lower-cased."""
     without_aliases = F.regexp_replace(item, rf"({keyword('AS')})\W++\w++", "$1 ")
     return words(F.regexp_replace(without_aliases, r"(?<!\w)\w++\(", "("))

@@ -119,7 +119,7 @@ def movements_with_account(movements: DataFrame, accounts: DataFrame, lists: Run
 def orphan_movements(movements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per date, how many movements have no account, an unknown one, or one that only a later extract holds."""
     first_dates = identified(accounts).groupBy("account_id").agg(F.min("exec_date").alias("first_date"))
-    references = movements.groupBy("interface", exec_date(), "account_id").count()
+    mentions = movements.groupBy("interface", exec_date(), "account_id").count()
     unknown = is_filled("account_id") & F.isnull("first_date")
     conditions = {
         "row_count": F.lit(True),
@@ -128,5 +128,5 @@ def orphan_movements(movements: DataFrame, accounts: DataFrame) -> DataFrame:
         "early_account": F.col("first_date") > F.col("exec_date"),
     }
     counts = (F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items())
-    joined = references.join(first_dates, "account_id", "left")
+    joined = mentions.join(first_dates, "account_id", "left")
     return joined.groupBy("interface", "exec_date").agg(*counts, F.count_if(unknown).alias("unknown_ids"))

@@ -28,7 +28,7 @@ OTHER = "other"
 AUDIT_SCHEMA = "audit_log"
 
 # Taking a script apart costs about as much as loading this many rows.
-_SCRIPT_WEIGHT = 50
+_SCRIPT_WEIGHT = 10
 
 
 def _is_ddl() -> Column:
@@ -48,7 +48,7 @@ def parse_scripts(scripts: DataFrame, audit_schema: str = AUDIT_SCHEMA) -> DataF
         return F.when(statement.contains(verb) & ~statement.contains(audit_schema), index)
 
     return (
-        spread(scripts, "interface")
+        spread(scripts, "interface", "file_name")
         .withColumn("script_kind", kind)
         .withColumn("statements", split_statements(F.when(F.isnotnull("script_kind"), F.col("body"))))
         .withColumn("picked", F.array_compact(F.transform("statements", index_if_picked)))

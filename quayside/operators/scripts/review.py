@@ -58,7 +58,7 @@ def column_lineage(corpus: Corpus) -> DataFrame:
     tables = _paired(corpus, "inner").join(raw_fields, _SCRIPT, "left")
     filled = F.slice(F.arrays_zip("columns", "items"), 1, F.least(F.size("columns"), F.size("items")))
     item = F.col("col.items")
-    fields = F.filter(clauses.referenced_names(item), lambda name: F.array_contains("fields", name))
+    fields = F.filter(clauses.used_names(item), lambda name: F.array_contains("fields", name))
     return tables.select(*_TABLE, "fields", F.posexplode(filled)).select(
         *_TABLE,
         (F.col("pos") + 1).alias("position"),

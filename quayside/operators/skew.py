@@ -62,7 +62,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[Row]
 
     ``weight`` says how many ordinary rows one of these is worth.
     """
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    if input_bytes(rows) * weight < SMALL_INPUT_BYTES:
         return []
     counts = rows.groupBy(*keys).count().where(F.col("count") * weight > HOT_KEY_ROWS)
     return counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
@@ -130,7 +130,7 @@ def with_totals_before(
         return frame.withColumns(sums)
 
     if not hot_keys(rows, keys, weight):
-        return before(rows, keys, order)
+        return before(spread(rows, *keys), keys, order)
     block = [*keys, "_range"]
     ranges = max(4 * core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())

@@ -9,7 +9,7 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +25,9 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and not name.startswith("_")
         and function.__annotations__["return"] == "DataFrame"
     }
+
+
+def plain_sql(name: str) -> str | None:
+    """What a job returns, stated in DuckDB's SQL over views of the input tables; None if it has no such statement."""
+    path = resources.files(__name__) / "sql" / f"{name}.sql"
+    return path.read_text(encoding="utf-8") if path.is_file() else None

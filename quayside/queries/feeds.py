@@ -20,7 +20,7 @@ from quayside.sources.journal import Journal
 from quayside.sources.lists import read_run_lists
 from quayside.sources.ods import FEED_KEYS, OdsTable
 from quayside.sources.tables import read_table
-from quayside.workspace import materialize
+from quayside.workspace import store
 
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +156,5 @@ def account_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every account: one validity period per unchanged state."""
-    return materialize(accounts.validity_periods(_accounts(spark, data_dir)), "account_history")
+    periods = accounts.validity_periods(_accounts(spark, data_dir))
+    return store(periods, Environment.trial(spark).path("account_history"))

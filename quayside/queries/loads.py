@@ -50,6 +50,11 @@ def load_ods_since(spark: SparkSession, data_dir: str, since: str = "20220115")
     return _validate(spark, data_dir, Selection(since))
 
 
+def load_ods_single_date(spark: SparkSession, data_dir: str, day: str = "20220110") -> DataFrame:
+    """The ODS validator's report after loading one named date as LATEST, as a scheduler does for its own day."""
+    return _validate(spark, data_dir, Selection(single_date=day))
+
+
 def load_ods_historic_date(spark: SparkSession, data_dir: str, day: str = "20220105") -> DataFrame:
     """The ODS validator's report after backfilling one date as HISTORIC."""
     return _validate(spark, data_dir, Selection(single_date=day, snapshot=HISTORIC))
@@ -67,9 +72,9 @@ def load_ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = trial_run(spark, data_dir, Selection("all"))
     specs = [spec for spec in loadable(read_ods_specs(spark, data_dir)) if spec.interface not in run.lists.no_copy]
     lines = read_table(spark, data_dir, "landed_lines")
-    outcomes = broadcast_if_small(load_tables(run, lines, specs))
+    outcomes = load_tables(run, lines, specs)
     require_none(outcomes.where(F.col("action") == FAILED), "not every table was loaded")
-    rows = ods_value_rows(lines, specs).join(outcomes, [*TABLE, "exec_date"])
+    rows = ods_value_rows(lines, specs).join(broadcast_if_small(outcomes), [*TABLE, "exec_date"])
     return rows.select(*TABLE, "file_id", "line_no", "ods_values", *ODS_KEYS)
 
 

@@ -13,7 +13,7 @@ from quayside.sources.folders import replace_partitions
 from quayside.sources.lists import read_run_lists
 from quayside.sources.specs import read_ods_specs, read_raw_specs
 from quayside.sources.tables import read_table
-from quayside.workspace import materialize
+from quayside.workspace import materialize, store
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,15 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.volume_anomalies(volumes.daily_volumes(read_table(spark, data_dir, "landed_lines")))
 
 
-def forecast_daily_volumes(spark: SparkSession, data_dir: str, first_forecast: str = "20220124") -> DataFrame:
-    """Learn the volumes before ``first_forecast``, save the model, and set its forecasts beside the later volumes."""
+def forecast_daily_volumes(
+    spark: SparkSession, data_dir: str, first_forecast: str = "20220124", model_folder: str | None = None
+) -> DataFrame:
+    """Learn the volumes before ``first_forecast``, and set the forecasts beside the later volumes.
+
+    The model is saved in ``model_folder``, from which ``volumes.forecast_volumes`` can score further dates.
+    """
     history = materialize(volumes.daily_volumes(read_table(spark, data_dir, "landed_lines")), "volumes")
     is_past = F.col("exec_date") < first_forecast
-    model = materialize(volumes.train_volume_model(history.where(is_past)), "volume_model")
-    return volumes.forecast_volumes(history.where(~is_past), model)
+    model = volumes.train_volume_model(history.where(is_past))
+    saved = store(model, model_folder or Environment.trial(spark).path("models/volumes"))
+    return volumes.forecast_volumes(history.where(~is_past), saved)

@@ -12,7 +12,7 @@ from quayside.sources.environment import Environment
 from quayside.sources.reports import write_metadata_report
 from quayside.sources.scripts import write_script_folders
 from quayside.sources.tables import read_table
-from quayside.workspace import materialize
+from quayside.workspace import materialize, store
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -141,12 +141,18 @@ def encryption_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return encryption.encryption_gaps(_declared_fields(spark, data_dir))
 
 
-def predict_encrypted_fields(spark: SparkSession, data_dir: str, held_out: str = r"[05]\z") -> DataFrame:
-    """Learn which field names get encrypted, save the model, and score the interfaces that match ``held_out``."""
+def predict_encrypted_fields(
+    spark: SparkSession, data_dir: str, held_out: str = r"[05]\z", model_folder: str | None = None
+) -> DataFrame:
+    """Learn which field names get encrypted, and score the fields of the interfaces that match ``held_out``.
+
+    The model is saved in ``model_folder``, from which ``encryption.score_fields`` can score new scripts.
+    """
     fields = _declared_fields(spark, data_dir)
     is_held_out = F.col("interface").rlike(held_out)
-    model = materialize(encryption.train_encryption_model(fields.where(~is_held_out)), "encryption_model")
-    return encryption.score_fields(fields.where(is_held_out), model)
+    model = encryption.train_encryption_model(fields.where(~is_held_out))
+    saved = store(model, model_folder or Environment.trial(spark).path("models/encryption"))
+    return encryption.score_fields(fields.where(is_held_out), saved)
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,11 @@ def ensure_table(
     """Create a table of ``(name, type)`` columns, partitioned by string ``keys``, if it is absent."""
     declared = [*columns, *((key, "string") for key in keys)]
     definitions = ", ".join(f"{quote_name(fold_name(name))} {column_type}" for name, column_type in declared)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING {storage} PARTITIONED BY ({', '.join(keys)})"
-        + (f" LOCATION {quote_text(location)}" if location else "")
-    )
+    statement = f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING {storage} PARTITIONED BY ({', '.join(keys)})"
+    if location:
+        paths.make_folder(spark, location)
+        statement += f" LOCATION {quote_text(location)}"
+    spark.sql(statement)
 
 
 def ensure_raw_table(spark: SparkSession, environment: Environment, spec: RawSpec) -> str:

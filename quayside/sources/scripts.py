@@ -56,7 +56,7 @@ def _path_segment(name: str) -> Column:
 def write_script_folders(scripts: DataFrame, root: str) -> None:
     """Store each ``body`` as ``<root>/<interface>/<file_name>``. A null body becomes an empty file."""
     path = F.concat_ws("/", _path_segment("interface"), _path_segment("file_name"))
-    write_files(spread(scripts, "interface").select(path.alias("path"), F.col("body").alias("content")), root)
+    write_files(spread(scripts.select(path.alias("path"), F.col("body").alias("content")), "path"), root)
 
 
 def read_script_folders(spark: SparkSession, root: str) -> DataFrame:

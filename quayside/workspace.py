@@ -51,15 +51,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table in a ``folder`` that doesn't exist yet, and return that table."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return store(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column | str) -> tuple[DataFrame, int]:
@@ -82,7 +85,7 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Metadata as a relation of known size that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

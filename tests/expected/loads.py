@@ -51,6 +51,10 @@ def load_ods_since(data):
     return _report(data, lambda days: [day for day in days if day >= "20220115"])
 
 
+def load_ods_single_date(data):
+    return _report(data, lambda _: ["20220110"])
+
+
 def load_ods_historic_date(data):
     return _report(data, lambda _: ["20220105"], "HISTORIC")
 
