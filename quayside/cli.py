@@ -15,6 +15,7 @@ from quayside.operators.scripts.corpus import AUDIT_SCHEMA
 from quayside.operators.selection import Selection
 from quayside.plans import migration, scripts, tables
 from quayside.plans.ods_load import OdsRun
+from quayside.plans.ods_validation import validate_ods_from_files
 from quayside.plans.raw_validation import validate_raw
 from quayside.sources import paths
 from quayside.sources.environment import STAGES, Environment
@@ -89,7 +90,7 @@ def _load_ods(spark: SparkSession, options: Namespace) -> int:
     """Create the ODS tables, load the attached dates, count and report."""
     run = _ods_run(spark, options)
     _, specs = _specs(spark, options, run.lists.run)
-    return _summarize(migration.load_from_landing(spark, run, specs))
+    return _summarize(validate_ods_from_files(spark, run, specs))
 
 
 def _repair(spark: SparkSession, options: Namespace) -> int:

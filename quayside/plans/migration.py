@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.layout import ODS_PREFIX, numbered_name
@@ -13,27 +12,10 @@ from quayside.functions.text import is_among
 from quayside.operators.scripts import deployment
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
 from quayside.plans.ods_load import OdsRun
-from quayside.plans.ods_validation import attached_lines, validate_ods
+from quayside.plans.ods_validation import validate_ods_from_files
 from quayside.plans.raw_validation import validate_raw
 from quayside.plans.scripts import convert, organize, organized_corpus
-from quayside.sources.specs import OdsSpec, RawSpec
-
-
-def lenient_session(spark: SparkSession) -> SparkSession:
-    """A sibling session in which a bad value in a legacy expression gives null, as it used to, and not an error."""
-    sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if sibling.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.ansi.enabled", False)
-    return sibling
-
-
-def load_from_landing(spark: SparkSession, run: OdsRun, specs: list[OdsSpec]) -> DataFrame:
-    """Run the ODS validator on the attached files, with specs that may hold legacy SQL."""
-    lenient = lenient_session(spark)
-    run = replace(run, journal=run.journal and replace(run.journal, spark=lenient))
-    return validate_ods(run, attached_lines(lenient, run, specs), specs)
+from quayside.sources.specs import RawSpec
 
 
 def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str = AUDIT_SCHEMA) -> DataFrame:
@@ -58,17 +40,11 @@ def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str =
 
     def load() -> DataFrame:
         specs = deployment.ods_specs(corpus().only(interfaces), raw_specs())
-        return load_from_landing(spark, replace(run, journal=journal.section("tables")), specs)
+        return validate_ods_from_files(spark, run.section("tables"), specs)
 
     journal.run_once("organize", lambda: organize(sheet.where(is_among(interfaces)), files, environment))
     journal.run_once("convert", lambda: convert(corpus(), environment))
     journal.run_once("attach", attach)
     loaded = journal.keep("load", load).where(F.isnotnull("row_count"))
-    return loaded.withColumn("table_no", F.substring_index("operation", " ", -1).try_cast("int")).select(
-        "interface",
-        numbered_name(ODS_PREFIX, "table_no").alias("table_name"),
-        "exec_date",
-        "snapshot",
-        "country",
-        "row_count",
-    )
+    table_name = numbered_name(ODS_PREFIX, "table_no").alias("table_name")
+    return loaded.select("interface", table_name, "exec_date", "snapshot", "country", "row_count")

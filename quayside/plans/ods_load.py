@@ -1,15 +1,15 @@
 """Load any number of ODS tables from landed lines, and read back what arrived.
 
-The selected lines are sorted by interface once. After that each table is one write of all its dates, which reads
-only its own interface and needs no further shuffle; the tables run side by side.
+Each table is one write of all its dates, and the tables run side by side. If every one of them would have to scan
+the lines of all interfaces, those are first sorted by interface, and then need no further shuffle.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from quayside.operators.selection import Selection, rows_on, select_dates
 from quayside.operators.skew import SMALL_INPUT_BYTES, cluster_for_write, input_bytes
 from quayside.sources import catalog, reports
 from quayside.sources.environment import Environment
+from quayside.sources.folders import is_stored_by
 from quayside.sources.journal import Journal
 from quayside.sources.lists import RunLists
 from quayside.sources.ods import OdsTable
@@ -44,6 +45,10 @@ EMPTY = "empty"
 SKIPPED = "skipped"
 FAILED = "failed"
 
+OUTCOME = (
+    "interface string, table_no int, exec_date string, action string, "
+    "snapshot string, country string, row_count bigint, error_text string"
+)
 _PARTITION = ["interface", "table_no", "exec_date"]
 _ARRIVED = "interface string, table_no int, exec_date string, snapshot string, country string, row_count bigint"
 
@@ -60,9 +65,16 @@ class OdsRun:
 
     @property
     def report_path(self) -> str:
-        return reports.run_report_path(
-            self.environment, reports.ODS_REPORT, self.insert_date, self.selection.report_scope
-        )
+        scope = self.selection.report_scope
+        return reports.run_report_path(self.environment, reports.ODS_REPORT, self.insert_date, scope)
+
+    def section(self, name: str) -> OdsRun:
+        """A part of this run, with its own part of the journal."""
+        return replace(self, journal=self.journal and self.journal.section(name))
+
+    def kept(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` gives; with a journal, a restart gets the same rows again."""
+        return self.journal.keep(step, build) if self.journal else build()
 
 
 @dataclass(frozen=True)
@@ -73,6 +85,7 @@ class _TablePlan:
     selected: frozenset[str]
     with_data: frozenset[str]
     finished: frozenset[str]
+    is_resumed: bool
 
     @property
     def step(self) -> str:
@@ -103,38 +116,31 @@ def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: Dat
             return dates.withColumn("operations", F.lit(None).cast("array<string>"))
         return dates.join(finished.groupBy(*keys).agg(F.collect_set("operation").alias("operations")), keys, "left")
 
-    selected = run.journal.keep("dates", selected_dates) if run.journal else selected_dates()
     by_interface = defaultdict(list)
-    for row in collect_metadata(selected, "dates"):
+    for row in collect_metadata(run.kept("dates", selected_dates), "dates"):
         by_interface[row.interface].append(row)
 
     def plan(spec: OdsSpec) -> _TablePlan:
         rows = by_interface[spec.interface]
-        return _TablePlan(
-            spec,
-            frozenset(row.exec_date for row in rows),
-            frozenset(
-                row.exec_date for row in rows if row.last_line is not None and row.last_line > spec.raw.header_lines
-            ),
-            frozenset(row.exec_date for row in rows if reports.INSERT % spec.table_no in (row.operations or ())),
-        )
+        with_data = [row for row in rows if row.last_line is not None and row.last_line > spec.raw.header_lines]
+        done = [row for row in rows if reports.INSERT % spec.table_no in (row.operations or ())]
+        dates = (frozenset(row.exec_date for row in some) for some in (rows, with_data, done))
+        return _TablePlan(spec, *dates, is_resumed=finished is not None)
 
     return [plan(spec) for spec in specs]
 
 
-def _sort_by_interface(lines: DataFrame, plans: Sequence[_TablePlan]) -> DataFrame:
-    """The lines that the tables need, in a folder per interface and with each date's lines together."""
+def _sort_by_interface(lines: DataFrame) -> DataFrame:
+    """The lines in a folder per interface, with each date's together."""
     spark = lines.sparkSession
-    needed = rows_on(lines, {(plan.spec.interface, day) for plan in plans for day in plan.dates_to_read})
-    needed = needed.select("exec_date", "line_no", "line_text", "interface")
     folder = new_folder(spark, "lines_by_interface")
     # Sorting few lines by date as well would only cut them into more files.
-    keys = ["interface"] if input_bytes(needed) < SMALL_INPUT_BYTES else ["interface", "exec_date"]
-    cluster_for_write(needed, keys).write.partitionBy("interface").parquet(folder)
-    return spark.read.schema(needed.schema).parquet(folder)
+    keys = ["interface"] if input_bytes(lines) < SMALL_INPUT_BYTES else ["interface", "exec_date"]
+    cluster_for_write(lines, keys).write.partitionBy("interface").parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
 
 
-def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame) -> DataFrame:
+def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame, clustered: bool) -> DataFrame:
     """Write a table's unfinished dates, and count the rows that their partitions then hold."""
     spec = plan.spec
     table = OdsTable.for_spec(lines.sparkSession, run.environment, spec)
@@ -150,19 +156,45 @@ def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame) -> DataFrame:
     labels = {"insert_date": F.lit(run.insert_date), "snapshot": snapshot, "country": country}
     rows = rows.where(is_pending).withColumns(labels)
 
+    def earlier_rows() -> DataFrame:
+        """In a partition that it never reported, rows of the load being resumed are leftovers of its stop."""
+        stored = table.read().where(is_written)
+        return stored.where(~F.col("insert_date").eqNullSafe(run.insert_date)) if plan.is_resumed else stored
+
     if spec.write_mode == "overwrite":
-        table.overwrite(rows, clustered=True)
+        table.overwrite(rows, clustered=clustered)
     elif run.journal is None:
-        table.append(rows, clustered=True)
+        table.append(rows, clustered=clustered)
     else:
         # An append can't be repeated, but writing what was there before plus the new rows can.
-        before = run.journal.keep(f"before/{spec.table_name}", lambda: table.read().where(is_written))
-        table.overwrite(before.unionByName(rows), clustered=True)
-
-    arrived = (
-        table.read().where(is_written).groupBy("exec_date", "snapshot", "country").agg(F.count("*").alias("row_count"))
+        before = run.kept(f"before/{spec.table_name}", earlier_rows)
+        table.overwrite(before.unionByName(rows), clustered=clustered)
+
+    counts = table.read().where(is_written).groupBy(*table.keys).agg(F.count("*").alias("row_count"))
+    return counts.withColumns({"interface": F.lit(spec.interface), "table_no": F.lit(spec.table_no)})
+
+
+def _outcomes(journal: Journal, plans: Sequence[_TablePlan], errors: dict[_TablePlan, str | None]) -> DataFrame:
+    """Every planned date beside what the journal says has arrived; a date without rows is only found this way."""
+    spark = journal.spark
+    dates = [
+        (plan.spec.interface, plan.spec.table_no, day, day in plan.finished, errors.get(plan))
+        for plan in plans
+        for day in plan.selected
+    ]
+    schema = "interface string, table_no int, exec_date string, finished boolean, error_text string"
+    recorded = [journal.path(plan.step) for plan in plans if plan.dates_to_read and not errors.get(plan)]
+    action = (
+        F.when(F.isnotnull("row_count"), LOADED)
+        .when(F.col("finished"), SKIPPED)
+        .when(F.isnotnull("error_text"), FAILED)
+        .otherwise(EMPTY)
+    )
+    return (
+        local_frame(spark, dates, schema)
+        .join(spark.read.schema(_ARRIVED).parquet(*recorded), _PARTITION, "left")
+        .select(*_PARTITION, action.alias("action"), "snapshot", "country", "row_count", "error_text")
     )
-    return arrived.select(F.lit(spec.interface).alias("interface"), F.lit(spec.table_no).alias("table_no"), "*")
 
 
 def load_tables(
@@ -170,45 +202,28 @@ def load_tables(
 ) -> DataFrame:
     """Load the selected dates of loadable ``specs``; one table's failure doesn't stop the others.
 
-    Returns a row per table and date with its ``action``. Loaded dates have their ``snapshot``, ``country`` and the
-    ``row_count`` of their partition; failed ones an ``error_text``. ``finished`` lists steps to skip, by
-    ``interface``, ``operation`` and ``exec_date``.
+    Returns an :data:`OUTCOME` per table and date. Loaded dates have their ``snapshot``, ``country`` and the
+    ``row_count`` of their partition; failed ones an ``error_text``. To resume a load, ``finished`` lists the steps
+    to skip, by ``interface``, ``operation`` and ``exec_date``.
     """
     spark = lines.sparkSession
     journal = run.journal or Journal.fresh(spark)
     catalog.ensure_databases(spark, run.environment)
     plans = _plan(run, lines, specs, finished)
-    with_work = [plan for plan in plans if plan.dates_to_read]
-    unfinished = [plan for plan in with_work if not journal.is_done(plan.step)]
-    sorted_lines = _sort_by_interface(lines, unfinished) if unfinished else None
+    pending = [plan for plan in plans if plan.dates_to_read and not journal.is_done(plan.step)]
+
+    dates = {(plan.spec.interface, day) for plan in pending for day in plan.dates_to_read}
+    needed = rows_on(lines, dates).select("exec_date", "line_no", "line_text", "interface")
+    is_sorted = len({plan.spec.interface for plan in pending}) > 1 and not is_stored_by(lines, "interface")
+    if is_sorted:
+        needed = _sort_by_interface(needed)
 
     def load(plan: _TablePlan) -> str | None:
         try:
-            journal.store(plan.step, _load_table(run, plan, sorted_lines))
+            journal.store(plan.step, _load_table(run, plan, needed, is_sorted))
         except SPARK_ERRORS as error:
             _log.warning("%s was not loaded: %s", plan.spec.table_name, error_summary(error))
             return error_summary(error)
         return None
 
-    errors = dict(zip(unfinished, run_concurrently(spark, load, unfinished)))
-    planned = local_frame(
-        spark,
-        [
-            (plan.spec.interface, plan.spec.table_no, day, day in plan.finished, errors.get(plan))
-            for plan in plans
-            for day in plan.selected
-        ],
-        "interface string, table_no int, exec_date string, finished boolean, error_text string",
-    )
-    arrived = spark.read.schema(_ARRIVED).parquet(
-        *(journal.path(plan.step) for plan in with_work if not errors.get(plan))
-    )
-    action = (
-        F.when(F.isnotnull("row_count"), LOADED)
-        .when(F.col("finished"), SKIPPED)
-        .when(F.isnotnull("error_text"), FAILED)
-        .otherwise(EMPTY)
-    )
-    return planned.join(arrived, _PARTITION, "left").select(
-        *_PARTITION, action.alias("action"), "snapshot", "country", "row_count", "error_text"
-    )
+    return _outcomes(journal, plans, dict(zip(pending, run_concurrently(spark, load, pending))))

@@ -2,58 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import DATE_KEYS, split_date
-from quayside.operators.listing import dated_files
 from quayside.operators.run_history import finished_ods_steps
-from quayside.operators.selection import known_dates, select_dates
-from quayside.operators.skew import local_lookup
+from quayside.plans.file_load import load_attached_files
 from quayside.plans.ods_load import EMPTY, FAILED, LOADED, SKIPPED, OdsRun, load_tables
 from quayside.plans.tables import create_table
+from quayside.session import lenient_session
 from quayside.sources import catalog, reports
-from quayside.sources.landing import list_landed_files, read_landed_lines
 from quayside.sources.reports import KO, NOT_APPLICABLE, OK
-from quayside.sources.specs import OdsSpec, RawSpec, loadable
-from quayside.sources.tables import SCHEMAS
-from quayside.workspace import collect_metadata, local_frame, run_concurrently
+from quayside.sources.specs import OdsSpec, loadable
+from quayside.workspace import local_frame, run_concurrently
 
 _STEP = "interface string, table_no int, operation string, status string, error_text string"
-_REPORT = (
-    "report_type", "interface", "exec_date", "operation", "status", "error_text", "snapshot", "country", "row_count"
-)
-
-
-def attached_lines(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> DataFrame:
-    """The lines of the selected dates that the raw validator has attached, read from the landing area.
-
-    Dates are chosen from the catalog and the listing, so a daily run opens no file of an older date.
-    """
-    environment = run.environment
-    raw_specs = {spec.raw for spec in loadable(specs) if spec.interface in run.lists.to_load}
-
-    def partitions(spec: RawSpec) -> set[tuple[str, ...]]:
-        table = environment.raw_table(spec.table_name)
-        registered = catalog.list_partitions(spark, table) if spark.catalog.tableExists(table) else ()
-        return {(spec.interface, *keys) for keys in registered}
-
-    keys = ["interface", *DATE_KEYS]
-    attached = set().union(*run_concurrently(spark, partitions, raw_specs))
-    files = dated_files(list_landed_files(spark, environment, {spec.interface for spec in raw_specs}))
-    with_lines = files.where("size_bytes > 0").join(
-        local_lookup(spark, attached, ", ".join(f"{key} string" for key in keys)), keys, "left_semi"
-    )
-    known = known_dates(with_lines.where(run.selection.candidates()))
-    dates = known if run.selection.single_date else select_dates(known, run.lists.to_load, run.selection)
-    folders = [
-        environment.date_folder(row.interface, *split_date(row.exec_date)) for row in collect_metadata(dates, "dates")
-    ]
-    return (
-        read_landed_lines(spark, environment, folders) if folders else local_frame(spark, [], SCHEMAS["landed_lines"])
-    )
+_ENTRY = ("report_type", "interface", "table_no", "exec_date", "operation", "status", "error_text")
 
 
 def _undated_steps(run: OdsRun, interface: str, create_faults: dict[OdsSpec, str | None]) -> Iterator[tuple]:
@@ -99,37 +66,49 @@ def _write_report(run: OdsRun, steps: DataFrame) -> None:
     reports.write_run_report(steps, run.report_path, executed)
 
 
-def validate_ods(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:
-    """Create and load the ODS tables of the run's interfaces; write the run report and return its entries.
-
-    ``lines`` is the raw layer: :func:`attached_lines`, or a ``landed_lines`` table.
-    """
-    spark = lines.sparkSession
+def _validate(
+    spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec], load: Callable[[list[OdsSpec]], DataFrame]
+) -> DataFrame:
     specs = [spec for spec in specs if spec.interface in run.lists.run]
     catalog.ensure_databases(spark, run.environment)
     faults = dict(zip(specs, run_concurrently(spark, lambda spec: create_table(spark, run.environment, spec), specs)))
     ready = [spec for spec in loadable(specs) if spec.interface in run.lists.to_load and not faults[spec]]
-    outcomes = load_tables(run, lines, ready)
+    outcomes = load(ready)
 
     undated = local_frame(spark, (step for name in run.lists.run for step in _undated_steps(run, name, faults)), _STEP)
     if run.selection.newest_only:
-        no_date = [
-            (spec.interface, spec.table_no, reports.INSERT % spec.table_no, KO, "no line has landed") for spec in ready
-        ]
-        undated = undated.union(
-            local_frame(spark, no_date, _STEP).join(outcomes, ["interface", "table_no"], "left_anti")
-        )
+        inserts = [(spec.interface, spec.table_no, reports.INSERT % spec.table_no) for spec in ready]
+        no_date = local_frame(spark, [(*insert, KO, "no line has landed") for insert in inserts], _STEP)
+        undated = undated.union(no_date.join(outcomes, ["interface", "table_no"], "left_anti"))
     undated = undated.withColumns({"report_type": F.lit(reports.ODS_REPORT), "exec_date": F.lit(NOT_APPLICABLE)})
     steps = _dated_steps(outcomes).unionByName(undated, allowMissingColumns=True)
     _write_report(run, steps)
-    return steps.select(*_REPORT)
+    return steps.select(*_ENTRY, "snapshot", "country", "row_count")
+
+
+def validate_ods(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:
+    """Create the ODS tables of the run's interfaces and load them from ``lines``; write the report and return it."""
+    return _validate(lines.sparkSession, run, specs, partial(load_tables, run, lines))
+
+
+def validate_ods_from_files(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> DataFrame:
+    """:func:`validate_ods` on the files of the attached raw partitions, with specs that may hold legacy SQL."""
+    lenient = lenient_session(spark)
+    run = replace(run, journal=run.journal and replace(run.journal, spark=lenient))
+    report = _validate(lenient, run, specs, partial(load_attached_files, lenient, run))
+    # The caller's session may still remember the tables' former files.
+    for table in (run.environment.ods_table(spec.table_name) for spec in specs):
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+    return report
 
 
 def resume_ods_load(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], entries: DataFrame) -> DataFrame:
     """Finish a stopped load: skip the dates whose newest report entry is a success, and load the rest.
 
-    Snapshot labels come out as in a run that was never stopped. Each table is recorded in the run's journal as soon
-    as it is done, so this job can itself be stopped and restarted. Returns what was done for each table and date.
+    ``run`` has the stopped load's arguments, its ``insert_date`` included, by which rows that it appended but never
+    reported are told from older ones. Snapshot labels come out as if it had never stopped. Each table is recorded in
+    the journal as soon as it is done, so this job can itself be restarted. Returns what was done per table and date.
     """
     if run.journal is None:
         raise ValueError("resuming needs a journal")

@@ -31,8 +31,8 @@ def trial_run(spark: SparkSession, data_dir: str, selection: Selection) -> OdsRu
 
 
 def _validate(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    lines = read_table(spark, data_dir, "landed_lines")
-    return ods_validation.validate_ods(trial_run(spark, data_dir, selection), lines, read_ods_specs(spark, data_dir))
+    lines, specs = read_table(spark, data_dir, "landed_lines"), read_ods_specs(spark, data_dir)
+    return ods_validation.validate_ods(trial_run(spark, data_dir, selection), lines, specs).drop("table_no")
 
 
 def load_ods_all(spark: SparkSession, data_dir: str) -> DataFrame:

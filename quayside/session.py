@@ -1,4 +1,4 @@
-"""A session for working on one machine. On a cluster, ``spark-submit`` supplies the session instead."""
+"""Sessions. Jobs work in the one that they are given, and never change its SQL settings."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from quayside.workspace import SHARED_FOLDER_SETTING
 
 
 def local_session(scratch: str, cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A local session that keeps its warehouse and intermediate data under ``scratch``."""
+    """A session for one machine, which keeps its warehouse and intermediate data under ``scratch``."""
     settings = {
         SHARED_FOLDER_SETTING: f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
@@ -24,3 +24,13 @@ def local_session(scratch: str, cores: int = 8, memory: str = "8g") -> SparkSess
     spark = SparkSession.builder.master(f"local[{cores}]").appName("quayside").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def lenient_session(spark: SparkSession) -> SparkSession:
+    """A sibling session in which a bad value in a legacy expression gives null, as it used to, and not an error."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.ansi.enabled", False)
+    return sibling

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +11,7 @@ from quayside.functions.dates import DATE_KEYS
 from quayside.functions.text import fold_name, quote_name, quote_text
 from quayside.sources import paths
 from quayside.sources.environment import Environment
+from quayside.sources.folders import EMPTY_KEY, key_value
 from quayside.sources.specs import RawSpec
 from quayside.workspace import collect_metadata
 
@@ -19,7 +19,6 @@ from quayside.workspace import collect_metadata
 Partition = tuple[str, ...]
 
 _PARTITIONS_PER_STATEMENT = 500
-_EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ensure_databases(spark: SparkSession, environment: Environment) -> None:
@@ -84,16 +83,13 @@ def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str, bool]
 
 
 def list_partitions(spark: SparkSession, table: str) -> set[Partition]:
-    def values(name: str) -> Partition:
-        texts = (unquote(part.partition("=")[2]) for part in name.split("/"))
-        return tuple("" if text == _EMPTY_KEY else text for text in texts)
-
-    return {values(name) for (name,) in collect_metadata(spark.sql(f"SHOW PARTITIONS {table}"), "partitions")}
+    names = collect_metadata(spark.sql(f"SHOW PARTITIONS {table}"), "partitions")
+    return {tuple(map(key_value, name.split("/"))) for (name,) in names}
 
 
 def _partition_clause(keys: Sequence[str], partition: Partition) -> str:
     """Values are always quoted: an unquoted 01 would be registered as 1."""
-    values = (f"{key} = {quote_text(value or _EMPTY_KEY)}" for key, value in zip(keys, partition, strict=True))
+    values = (f"{key} = {quote_text(value or EMPTY_KEY)}" for key, value in zip(keys, partition, strict=True))
     return f"PARTITION ({', '.join(values)})"
 
 

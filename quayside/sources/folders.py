@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,6 +11,21 @@ from pyspark.sql import functions as F
 from quayside.operators.skew import cluster_for_write
 from quayside.sources import paths
 
+# How Spark names the partition of an empty key.
+EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def key_value(folder_name: str) -> str:
+    """The value in the name of a ``key=value`` folder."""
+    text = unquote(folder_name.partition("=")[2])
+    return "" if text == EMPTY_KEY else text
+
+
+def is_stored_by(rows: DataFrame, key: str) -> bool:
+    """Whether ``rows`` are read from partition folders of ``key``. Only one file's name is fetched from the JVM."""
+    files = rows._jdf.inputFiles()
+    return len(files) > 0 and f"/{key}=" in files[0]
+
 
 def partition_writer(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces only the partitions that get rows. A new folder is spared the slower commit for that."""

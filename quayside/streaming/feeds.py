@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import exec_date
-from quayside.functions.text import is_among
 from quayside.operators.accounts import ACCOUNT_KEY, identified
 from quayside.operators.loading import ACCOUNTS, LOAD_COLUMNS, MOVEMENTS
 from quayside.operators.selection import label_snapshots
 from quayside.operators.skew import cluster_for_write
-from quayside.sources.folders import partition_writer, with_empty_keys
+from quayside.sources import paths
+from quayside.sources.folders import key_value, partition_writer, with_empty_keys
 from quayside.sources.lists import RunLists
 from quayside.streaming.tables import LiveTable
 from quayside.workspace import collect_metadata, local_frame
@@ -32,6 +32,7 @@ class MovementLoad(LiveTable):
         self._lists = lists
         self._insert_date = insert_date
         self._rows_folder = f"{folder}/rows"
+        self._row_schema = self._ods_rows(raw).selectExpr("*", "bigint(NULL) AS batch_id").schema
 
     def _ods_rows(self, raw: DataFrame) -> DataFrame:
         """The wanted rows, typed, each with a ``digest`` of its raw text."""
@@ -45,18 +46,19 @@ class MovementLoad(LiveTable):
             self._lists.country().alias("country"),
         )
 
-    def _stored(self, last_batch: int | None) -> DataFrame:
+    def _stored(self, last_batch: int | None, dates: set[str] | None = None) -> DataFrame:
+        """The rows of the batches up to ``last_batch``. With ``dates``, no other date's folders are listed."""
         spark = self.stream.sparkSession
-        schema = self._ods_rows(self.stream).selectExpr("*", "bigint(NULL) AS batch_id").schema
-        if last_batch is None:
-            return local_frame(spark, [], schema)
-        rows = spark.read.schema(schema).parquet(self._rows_folder).where(F.col("batch_id") <= last_batch)
-        return with_empty_keys(rows, self._KEYS)
+        names = [name for name in paths.child_names(spark, self._rows_folder) if name.startswith("exec_date=")]
+        folders = [f"{self._rows_folder}/{name}" for name in names if dates is None or key_value(name) in dates]
+        reader = spark.read.schema(self._row_schema).option("basePath", self._rows_folder)
+        rows = reader.parquet(*map(paths.escape_glob, folders)) if folders else local_frame(spark, [], self._row_schema)
+        return with_empty_keys(rows.where(F.col("batch_id") <= last_batch), self._KEYS)
 
     def next_version(self, batch: DataFrame, batch_id: int, current: DataFrame) -> DataFrame:
         rows = self._ods_rows(batch)
         dates = collect_metadata(rows.select("interface", "exec_date").distinct(), "dates")
-        known = self._stored(self.versions.newest()).where(is_among({day for _, day in dates}, "exec_date"))
+        known = self._stored(self.versions.newest(), {day for _, day in dates})
         fresh = rows.distinct().join(known.select("digest"), "digest", "left_anti")
         clustered = cluster_for_write(fresh.withColumn("batch_id", F.lit(batch_id)), self._KEYS, like=rows)
         partition_writer(clustered, self._rows_folder, [*self._KEYS, "batch_id"]).parquet(self._rows_folder)

@@ -7,23 +7,24 @@ from decimal import Decimal
 import pytest
 
 from quayside.operators.selection import Selection
-from quayside.plans import compaction, tables
+from quayside.plans import compaction, ods_load, tables
 from quayside.plans.ods_load import OdsRun, load_tables
-from quayside.plans.ods_validation import resume_ods_load, validate_ods
+from quayside.plans.ods_validation import resume_ods_load, validate_ods, validate_ods_from_files
 from quayside.plans.proof import ReconciliationError
 from quayside.plans.raw_validation import validate_raw
 from quayside.sources import catalog
 from quayside.sources.journal import Journal
 from quayside.sources.landing import list_landed_files, read_landed_lines
-from quayside.sources.lists import RunLists
+from quayside.sources.lists import RunLists, read_run_lists
 from quayside.sources.ods import OdsTable
-from quayside.sources.specs import OdsColumn, OdsSpec, RawSpec, read_raw_specs
+from quayside.sources.specs import OdsColumn, OdsSpec, RawSpec, read_ods_specs, read_raw_specs
 from quayside.sources.tables import SCHEMAS, read_table
 from quayside.workspace import local_frame
-from tests.expected.data import folder
+from tests.expected.data import folder, load
+from tests.expected.loads import load_ods_all
 from tests.helpers import Stop, assert_rows, local_path, stopping, stored_files, write_texts
 
-DAY = "2022-02-01"
+DAY, DAY_BEFORE = "2022-02-01", "2022-01-31"
 RAW = RawSpec("1", 1, ";", 1, ("periodid", "Amount", "at"))
 COLUMNS = (OdsColumn("PeriodId", "int"), OdsColumn("at", "timestamp"), OdsColumn("AMOUNT", "decimal(4,1)"))
 OVERWRITTEN = OdsSpec("1", 1, COLUMNS, RAW, "overwrite")
@@ -32,6 +33,7 @@ ROWS = [
     (datetime(2022, 3, 27, 2, 30), Decimal("1.3"), DAY, "HISTORIC", "20220103", "ES"),
     (None, None, DAY, "LATEST", "20220104", "ES"),
 ]
+EARLIER_ROWS = [(*row[:2], DAY_BEFORE, *row[3:]) for row in ROWS]
 
 
 @pytest.fixture
@@ -88,7 +90,7 @@ def test_one_failing_table_does_not_stop_the_others(spark, run, lines):
 )
 def test_a_restart_neither_loses_nor_doubles_appended_rows(spark, run, lines, stop):
     specs, no_entries = [OVERWRITTEN, APPENDED], local_frame(spark, [], SCHEMAS["run_reports"])
-    load_tables(run, lines, specs)
+    load_tables(replace(run, insert_date=DAY_BEFORE), lines, specs)
     restartable = replace(run, journal=Journal.fresh(spark))
     with stopping(*stop), pytest.raises(Stop):
         resume_ods_load(restartable, lines, specs, no_entries)
@@ -96,7 +98,26 @@ def test_a_restart_neither_loses_nor_doubles_appended_rows(spark, run, lines, st
     with stopping(OdsTable, "overwrite", "before"):
         assert_rows(resume_ods_load(restartable, lines, specs, no_entries), outcomes)
     assert_rows(stored(spark, run, OVERWRITTEN), ROWS)
-    assert_rows(stored(spark, run, APPENDED), ROWS * 2)
+    assert_rows(stored(spark, run, APPENDED), EARLIER_ROWS + ROWS)
+
+
+def test_resuming_replaces_what_a_load_without_journal_appended_but_never_reported(spark, run, lines):
+    load_tables(replace(run, insert_date=DAY_BEFORE), lines, [APPENDED])
+    with stopping(OdsTable, "append", "after"), pytest.raises(Stop):
+        validate_ods(run, lines, [APPENDED])
+    no_entries = local_frame(spark, [], SCHEMAS["run_reports"])
+    resume_ods_load(replace(run, journal=Journal.fresh(spark)), lines, [APPENDED], no_entries)
+    assert_rows(stored(spark, run, APPENDED), EARLIER_ROWS + ROWS)
+
+
+def test_lines_that_are_stored_by_interface_are_not_sorted_again(spark, odd_dir, run, tmp_path):
+    read_table(spark, odd_dir, "landed_lines").write.partitionBy("interface").parquet(
+        f"{tmp_path}/landed_lines.parquet"
+    )
+    lines, specs = read_table(spark, str(tmp_path), "landed_lines"), read_ods_specs(spark, odd_dir)
+    with stopping(ods_load, "_sort_by_interface", "before"):
+        report = validate_ods(replace(run, lists=read_run_lists(spark, odd_dir)), lines, specs)
+    assert_rows(report.drop("table_no"), load_ods_all(load(odd_dir)))
 
 
 def test_resuming_writes_only_unfinished_dates_with_their_usual_labels(spark, run, lines):
@@ -130,9 +151,12 @@ def test_a_damaged_file_fails_only_its_own_interface(spark, environment):
     # The first file is made up to look compressed without being so.
     texts = {folder("1", "2022", "01", "03") + "a.gz": "plain", folder("2", "2022", "01", "03") + "a": "header\nx\n"}
     write_texts(local_path(environment.root), texts)
-    report = validate_raw(spark, environment, {"1", "2"}, [RAW, replace(RAW, interface="2")])
-    attached = report.where("operation = 'ALTER TABLE'").select("interface", "status", "row_count")
-    assert_rows(attached, [("1", "KO", None), ("2", "OK", 1)])
+    specs = [OVERWRITTEN, replace(OVERWRITTEN, interface="2", raw=replace(RAW, interface="2"))]
+    attached = validate_raw(spark, environment, {"1", "2"}, [spec.raw for spec in specs])
+    loaded = validate_ods_from_files(spark, OdsRun(environment, RunLists(run=frozenset("12"))), specs)
+    for report in (attached, loaded):
+        dated = report.where("exec_date != '*'").select("interface", "status", "row_count")
+        assert_rows(dated, [("1", "KO", None), ("2", "OK", 1)])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, environment):

@@ -180,7 +180,7 @@ def test_a_restarted_migration_repeats_no_stage_and_doubles_no_rows(site):
         for stage in ("organize", "convert", "validate_raw"):
             finished.enter_context(stopping(migration, stage, "before"))
         site.run("migrate")
-        finished.enter_context(stopping(migration, "validate_ods", "before"))
+        finished.enter_context(stopping(migration, "validate_ods_from_files", "before"))
         site.run("migrate")
     for name, rows in TABLES.items():
         assert_rows(site.table(name), rows)

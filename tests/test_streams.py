@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.queries import streams
+from quayside.sources.lists import read_run_lists
+from quayside.sources.tables import stream_table
 from quayside.streaming import tables
+from quayside.streaming.feeds import MovementLoad
 from quayside.workspace import local_frame
 from tests.expected import streams as expected
-from tests.expected.data import Data
+from tests.expected.data import LOAD_DAY, Data
 from tests.helpers import Stop, assert_rows, stopping
 from tests.odd_data import odd_tables, write_table, write_tables
 
@@ -40,6 +43,24 @@ def test_the_table_is_right_after_every_batch_and_restart(spark, tmp_path, name)
     assert_rows(catch_up(), getattr(expected, name)(Data(data_dir)))
 
 
+def test_a_running_stream_takes_a_backlog_in_several_batches(spark, tmp_path):
+    inputs = odd_tables()
+    rows = inputs.pop("et_movements")
+    data_dir = write_tables(tmp_path, inputs)
+    for part in range(3):
+        write_table(tmp_path, "et_movements", rows[part::3], part)
+    raw = stream_table(spark, data_dir, "et_movements", files_per_batch=1)
+    load = MovementLoad(raw, read_run_lists(spark, data_dir), LOAD_DAY, str(tmp_path / "state"))
+    query = load.start(processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+        table = load.read().drop("card_number", "currency", "instalments", "movement_type", "concept")
+        assert_rows(table, expected.stream_load_movements(Data(data_dir)))
+    finally:
+        query.stop()
+    assert load.versions.newest() == 2
+
+
 def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
     rows = local_frame(spark, [(1,)], "value int")
