@@ -89,12 +89,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _with_nesting(sealed: Column | str, use: Callable[[Column, Column], Column]) -> Column:
     """``use(pieces, depths)``: the text cut before each parenthesis, and how many are open within each piece."""
 
+    # The depths so far are kept as text, newest first: extending an array would copy it element by element.
     def step(depths: Column, piece: Column) -> Column:
         change = F.when(piece.startswith("("), 1).when(piece.startswith(")"), -1).otherwise(0)
-        return F.array_append(depths, F.greatest(F.element_at(depths, -1) + change, F.lit(0)))
+        depth = F.greatest(F.substring_index(depths, ",", 1).cast("int") + change, F.lit(0))
+        return F.concat_ws(",", depth.cast("string"), depths)
 
     def with_pieces(pieces: Column) -> Column:
-        depths = F.slice(F.aggregate(pieces, F.array(F.lit(0)), step), 2, F.size(pieces))
+        newest_first = F.split(F.aggregate(pieces, F.lit("0"), step), ",")
+        depths = F.reverse(F.slice(newest_first, 1, F.size(pieces))).cast("array<int>")
         return _once(depths, lambda known: use(pieces, known))
 
     return _once(F.split(sealed, "(?=[()])"), with_pieces)

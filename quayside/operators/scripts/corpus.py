@@ -48,7 +48,7 @@ def parse_scripts(scripts: DataFrame, audit_schema: str = AUDIT_SCHEMA) -> DataF
         return F.when(statement.contains(verb) & ~statement.contains(audit_schema), index)
 
     return (
-        spread(scripts, "interface", "file_name")
+        spread(scripts, "file_name", "interface")
         .withColumn("script_kind", kind)
         .withColumn("statements", split_statements(F.when(F.isnotnull("script_kind"), F.col("body"))))
         .withColumn("picked", F.array_compact(F.transform("statements", index_if_picked)))

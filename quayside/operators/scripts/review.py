@@ -54,18 +54,20 @@ def insert_column_check(corpus: Corpus) -> DataFrame:
 
 def column_lineage(corpus: Corpus) -> DataFrame:
     """Each ODS column with the raw fields that fill it, and whether the legacy load encrypted it."""
+
+    def lineage(column: Column, item: Column) -> Column:
+        fields = F.filter(clauses.used_names(item), lambda name: F.array_contains("fields", name))
+        traced = F.struct(
+            column.alias("ods_field"),
+            F.sort_array(F.array_distinct(fields)).alias("source_fields"),
+            item.rlike(rf"(?i){clauses.ENCRYPT_FUNCTION}\(").alias("was_encrypted"),
+        )
+        return F.when(F.isnotnull(column) & F.isnotnull(item), traced)
+
     raw_fields = _raw_field_names(corpus).withColumn("fields", F.transform("fields", ascii_lower))
     tables = _paired(corpus, "inner").join(raw_fields, _SCRIPT, "left")
-    filled = F.slice(F.arrays_zip("columns", "items"), 1, F.least(F.size("columns"), F.size("items")))
-    item = F.col("col.items")
-    fields = F.filter(clauses.used_names(item), lambda name: F.array_contains("fields", name))
-    return tables.select(*_TABLE, "fields", F.posexplode(filled)).select(
-        *_TABLE,
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.columns").alias("ods_field"),
-        F.sort_array(F.array_distinct(fields)).alias("source_fields"),
-        item.rlike(rf"(?i){clauses.ENCRYPT_FUNCTION}\(").alias("was_encrypted"),
-    )
+    filled = tables.select(*_TABLE, F.posexplode(F.array_compact(F.zip_with("columns", "items", lineage))))
+    return filled.selectExpr(*_TABLE, "pos + 1 AS position", "col.*")
 
 
 def lossy_inserts(corpus: Corpus) -> DataFrame:
@@ -94,17 +96,16 @@ def unloaded_raw_fields(corpus: Corpus) -> DataFrame:
             F.bool_or(F.exists("items", lambda item: item.rlike(r"(?:^|\.)\*\z"))).alias("selects_all"),
         )
     )
-    fields = _raw_field_names(corpus).join(selected, _SCRIPT, "left").select("*", F.posexplode_outer("fields"))
-    name = ascii_lower("col")
-    no_insert = F.isnull("words")
-    unused = no_insert | ~(F.col("selects_all") | F.array_contains("words", name))
-    return fields.where(unused & ~name.isin(*LEGACY_COLUMNS)).select(
-        "interface",
-        F.col("script_no").alias("table_no"),
-        (F.col("pos") + 1).alias("position"),
-        F.col("col").alias("field_name"),
-        F.when(no_insert, "no_insert").otherwise("not_selected").alias("reason"),
+    used = F.concat(F.lit(list(LEGACY_COLUMNS)), F.coalesce("words", F.array()))
+    tables = (
+        _raw_field_names(corpus)
+        .join(selected, _SCRIPT, "left")
+        .where("selects_all IS NOT TRUE")
+        .withColumn("unused", F.array_except(F.transform("fields", ascii_lower), used))
+        .withColumn("reason", F.when(F.isnull("words"), "no_insert").otherwise("not_selected"))
     )
+    fields = tables.select("*", F.posexplode_outer("fields")).where(F.array_contains("unused", ascii_lower("col")))
+    return fields.selectExpr("interface", "script_no AS table_no", "pos + 1 AS position", "col AS field_name", "reason")
 
 
 def field_type_conflicts(corpus: Corpus) -> DataFrame:

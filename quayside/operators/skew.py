@@ -25,9 +25,9 @@ MAX_HOT_KEYS = 10_000
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``, from the plan alone. A source of unknown size counts as huge."""
+    """The size of the largest table behind ``rows``, from the plan alone. One of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def core_count(rows: DataFrame) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +47,6 @@ def convert(corpus: Corpus, environment: Environment, target: Target | None = No
         write_script_folders(files, environment.converted_folder)
         return scripts
 
-    def write_report(name: str) -> None:
-        write_metadata_report(catalogue.REPORTS[name](corpus), environment, name)
-
-    writes = [write_scripts, *(partial(write_report, name) for name in catalogue.REPORTS)]
-    return run_concurrently(corpus.scripts.sparkSession, lambda write: write(), writes)[0]
+    reports = {name: build(corpus) for name, build in catalogue.REPORTS.items()}
+    writes = [partial(write_metadata_report, rows, environment, name) for name, rows in reports.items()]
+    return run_concurrently(corpus.scripts.sparkSession, call, [write_scripts, *writes])[0]
