@@ -53,10 +53,8 @@ def with_lenient_join_keys(sealed: Column, raw_fields: Column) -> Column:
     def lenient(match: Column) -> Column:
         sides = F.regexp_extract(match, qualified, 0), F.regexp_extract(match, rf"{qualified}\z", 0)
         is_numeric = F.format_string("typeof(%s) || typeof(%s) RLIKE 'int|decimal|float|double'", *sides)
-        keys = (
-            F.format_string("if(%s, string(try_cast(%2$s AS double)), string(%2$s))", is_numeric, side)
-            for side in sides
-        )
+        key = "if(%1$s, string(try_cast(%2$s AS decimal(38,9))), string(%2$s))"
+        keys = (F.format_string(key, is_numeric, side) for side in sides)
         return F.when(_is_raw(sides[0], raw_fields) | _is_raw(sides[1], raw_fields), seal(F.concat_ws(" = ", *keys)))
 
     return rewrite_matches(sealed, f"{qualified}{SPACE}*+={SPACE}*+{qualified}", lenient)

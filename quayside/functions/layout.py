@@ -48,11 +48,10 @@ def is_dated_key(object_key: Column | str) -> Column:
 
 
 def dated_key_parts(object_key: Column | str) -> list[Column]:
-    """The interface and the three date keys of a dated key. After the interface, all has a fixed width."""
-    date_folder = F.substring_index(object_key, "/", 5)
-    tail = DATE_FOLDER.rstrip("/") % ("", "YYYY", "mm", "dd")
-    keys = (
-        F.substring(date_folder, tail.index(slot) - len(tail), len(slot)).alias(name)
-        for name, slot in zip(DATE_KEYS, ("YYYY", "mm", "dd"))
-    )
-    return [F.substring_index(F.substring_index(object_key, "/", 2), "/", -1).alias("interface"), *keys]
+    """The interface and the three date keys of a dated key, which end its second to fifth folder names."""
+
+    def end_of_folder(level: int, after: str) -> Column:
+        return F.substring_index(F.substring_index(object_key, "/", level), after, -1)
+
+    keys = (end_of_folder(level, "=").alias(name) for level, name in enumerate(DATE_KEYS, 3))
+    return [end_of_folder(2, "/").alias("interface"), *keys]

@@ -81,7 +81,7 @@ def rewrite_matches(sealed: Column, pattern: str, rewrite: Callable[[Column], Co
     return F.array_join(F.transform(F.split(F.regexp_replace(sealed, pattern, f"{MARK}$0{MARK}"), MARK), rewritten), "")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once; inside a lambda, Spark would compute it again per element."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -98,9 +98,9 @@ def _with_nesting(sealed: Column | str, use: Callable[[Column, Column], Column])
     def with_pieces(pieces: Column) -> Column:
         newest_first = F.split(F.aggregate(pieces, F.lit("0"), step), ",")
         depths = F.reverse(F.slice(newest_first, 1, F.size(pieces))).cast("array<int>")
-        return _once(depths, lambda known: use(pieces, known))
+        return once(depths, lambda known: use(pieces, known))
 
-    return _once(F.split(sealed, "(?=[()])"), with_pieces)
+    return once(F.split(sealed, "(?=[()])"), with_pieces)
 
 
 def _span(depths: Column, opener: Column) -> Column:
@@ -172,8 +172,8 @@ def unwrap_calls(sealed: Column, name: str) -> Column:
 
         def with_openers(openers: Column) -> Column:
             closers = F.transform(openers, lambda opener: opener + _span(depths, opener))
-            return _once(closers, lambda known: without_calls(openers, known))
+            return once(closers, lambda known: without_calls(openers, known))
 
-        return _once(F.filter(_openers(pieces, keyword(name)), lambda opener: _span(depths, opener) > 0), with_openers)
+        return once(F.filter(_openers(pieces, keyword(name)), lambda opener: _span(depths, opener) > 0), with_openers)
 
     return F.when(sealed.rlike(keyword(name) + r"\("), _with_nesting(sealed, unwrapped)).otherwise(sealed)

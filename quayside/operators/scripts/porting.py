@@ -13,7 +13,7 @@ from quayside.functions import clauses
 from quayside.functions.casts import converted_value, with_lenient_casts, with_lenient_join_keys
 from quayside.functions.dates import DATE_KEYS
 from quayside.functions.layout import LEGACY_DATE_COLUMN, ODS_PREFIX, RAW_PREFIX, numbered_name
-from quayside.functions.sqltext import MARK, SPACE, keyword, mark_top_level, rewrite_matches, unseal
+from quayside.functions.sqltext import MARK, SPACE, keyword, mark_top_level, once, rewrite_matches, unseal
 from quayside.functions.text import ascii_lower
 from quayside.operators.scripts.conversion import (
     EXEC_DATE_PARAMETER,
@@ -40,20 +40,29 @@ def _with_source(sealed: Column, legacy_table: Column, replacement: Column) -> C
     return rewrite_matches(sealed, f"{keyword('FROM', 'JOIN')}{SPACE}++{clauses.TABLE_NAME}", redirected)
 
 
-def _with_run_date(sealed: Column, date_is_field: Column) -> Column:
-    """Unseal the query, with the run's date for the legacy partition column and for its parameter.
+def _finished_query(sealed: Column, value_names: Column, date_is_field: Column) -> Column:
+    """The query unsealed, with the run's date for the legacy partition column and for its parameter.
 
-    As a constant, the date is neither ambiguous in a join nor missing from a GROUP BY. After a UNION the name
-    belongs to another table and stays.
+    As a constant, the date is neither ambiguous in a join nor missing from a GROUP BY; after a UNION the name
+    belongs to another table and stays. The branches of a UNION meet as text, or Spark would cast one to the other.
     """
+    operator = rf"^(?:{keyword('UNION')}(?:{SPACE}++{keyword('ALL', 'DISTINCT')})?{SPACE}*+)?"
+    as_text = F.array_join(F.transform(value_names, lambda name: F.format_string("string(%s)", name)), ", ")
 
-    def unsealed(branch: Column, index: Column) -> Column:
+    def finished(branch: Column, index: Column) -> Column:
         around_dates = F.transform(F.split(branch, rf"(?<!\.)(?<!(?i:AS) ){clauses.LEGACY_DATE}"), unseal)
         dated = F.array_join(around_dates, EXEC_DATE_PARAMETER)
         return F.when((index == 0) & ~date_is_field, dated).otherwise(unseal(branch))
 
-    branches = F.transform(F.split(mark_top_level(sealed, keyword("UNION")), MARK), unsealed)
-    return F.replace(F.array_join(branches, ""), F.lit(LEGACY_DATE_PARAMETER), F.lit(EXEC_DATE_PARAMETER))
+    def in_union(branch: Column) -> Column:
+        parts = F.regexp_extract(branch, operator, 0), as_text, F.regexp_replace(branch, operator, "")
+        return F.format_string("%sSELECT %s FROM (\n%s\n) AS branch (%s)", *parts, F.array_join(value_names, ", "))
+
+    def joined(branches: Column) -> Column:
+        return F.array_join(F.when(F.size(branches) > 1, F.transform(branches, in_union)).otherwise(branches), "\n")
+
+    query = once(F.transform(F.split(mark_top_level(sealed, keyword("UNION")), MARK), finished), joined)
+    return F.replace(query, F.lit(LEGACY_DATE_PARAMETER), F.lit(EXEC_DATE_PARAMETER))
 
 
 def _value_name(_item: Column, index: Column) -> Column:
@@ -95,7 +104,11 @@ def _strict_sql(target: Target) -> Column:
 
     query = clauses.without_encryption(F.regexp_extract("sealed", f"(?s){keyword('SELECT')}.*", 0))
     query = with_lenient_join_keys(with_lenient_casts(query, raw_fields), raw_fields)
-    query = _with_run_date(_with_source(query, F.col("legacy_raw"), raw_date), date_is_field)
+    value_names = F.transform("items", _value_name)
+    query = _finished_query(_with_source(query, F.col("legacy_raw"), raw_date), value_names, date_is_field)
+    # Rows that a UNION adds bring their own legacy date, and belong to that date's run.
+    has_own_dates = F.col("sealed").rlike(keyword("UNION")) & clauses.is_legacy_date(F.element_at("items", -1))
+    date_filter = F.format_string(f"WHERE %s = {EXEC_DATE_PARAMETER}", F.element_at(value_names, -1))
 
     def converted(value: Column, column: Column) -> Column:
         typed = converted_value(value, ascii_lower(column["type"]))
@@ -112,7 +125,8 @@ def _strict_sql(target: Target) -> Column:
         indented_list(select_list),
         "FROM (",
         query,
-        F.format_string(") AS legacy (%s)", F.array_join(F.transform("items", _value_name), ", ")),
+        F.format_string(") AS legacy (%s)", F.array_join(value_names, ", ")),
+        F.when(has_own_dates & ~date_is_field, date_filter),
     )
 
 

@@ -16,7 +16,14 @@ from quayside.plans.ods_load import FAILED, OUTCOME, OdsRun, load_tables
 from quayside.sources import catalog
 from quayside.sources.landing import list_landed_files, read_landed_lines
 from quayside.sources.specs import OdsSpec, RawSpec
-from quayside.workspace import SPARK_ERRORS, collect_metadata, error_summary, local_frame, run_concurrently
+from quayside.workspace import (
+    SPARK_ERRORS,
+    collect_metadata,
+    error_summary,
+    local_frame,
+    run_concurrently,
+    temporary_folder,
+)
 
 
 def _attached_dates(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> dict[str, list[str]]:
@@ -52,7 +59,8 @@ def load_attached_files(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpe
 
         def read_and_load() -> DataFrame:
             folders = [run.environment.date_folder(interface, *split_date(day)) for day in dates[interface]]
-            return load_tables(own_run, read_landed_lines(spark, run.environment, folders), own_specs)
+            with temporary_folder(spark, "lines") as scratch:
+                return load_tables(own_run, read_landed_lines(spark, run.environment, folders, scratch), own_specs)
 
         try:
             return own_run.kept("outcomes", read_and_load)

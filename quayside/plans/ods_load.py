@@ -33,8 +33,8 @@ from quayside.workspace import (
     collect_metadata,
     error_summary,
     local_frame,
-    new_folder,
     run_concurrently,
+    temporary_folder,
 )
 
 _log = logging.getLogger(__name__)
@@ -130,14 +130,12 @@ def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: Dat
     return [plan(spec) for spec in specs]
 
 
-def _sort_by_interface(lines: DataFrame) -> DataFrame:
-    """The lines in a folder per interface, with each date's together."""
-    spark = lines.sparkSession
-    folder = new_folder(spark, "lines_by_interface")
+def _sort_by_interface(lines: DataFrame, folder: str) -> DataFrame:
+    """The lines stored under ``folder`` by interface, with each date's together."""
     # Sorting few lines by date as well would only cut them into more files.
     keys = ["interface"] if input_bytes(lines) < SMALL_INPUT_BYTES else ["interface", "exec_date"]
     cluster_for_write(lines, keys).write.partitionBy("interface").parquet(folder)
-    return spark.read.schema(lines.schema).parquet(folder)
+    return lines.sparkSession.read.schema(lines.schema).parquet(folder)
 
 
 def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame, clustered: bool) -> DataFrame:
@@ -215,8 +213,6 @@ def load_tables(
     dates = {(plan.spec.interface, day) for plan in pending for day in plan.dates_to_read}
     needed = rows_on(lines, dates).select("exec_date", "line_no", "line_text", "interface")
     is_sorted = len({plan.spec.interface for plan in pending}) > 1 and not is_stored_by(lines, "interface")
-    if is_sorted:
-        needed = _sort_by_interface(needed)
 
     def load(plan: _TablePlan) -> str | None:
         try:
@@ -226,4 +222,8 @@ def load_tables(
             return error_summary(error)
         return None
 
-    return _outcomes(journal, plans, dict(zip(pending, run_concurrently(spark, load, pending))))
+    with temporary_folder(spark, "lines_by_interface") as folder:
+        if is_sorted:
+            needed = _sort_by_interface(needed, folder)
+        errors = dict(zip(pending, run_concurrently(spark, load, pending)))
+    return _outcomes(journal, plans, errors)

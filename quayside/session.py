@@ -8,9 +8,8 @@ from quayside.workspace import SHARED_FOLDER_SETTING
 
 
 def local_session(scratch: str, cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session for one machine, which keeps its warehouse and intermediate data under ``scratch``."""
+    """A session for one machine, with its warehouse under ``scratch``, and its shared folder too if none is set."""
     settings = {
-        SHARED_FOLDER_SETTING: f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
@@ -23,6 +22,8 @@ def local_session(scratch: str, cores: int = 8, memory: str = "8g") -> SparkSess
     }
     spark = SparkSession.builder.master(f"local[{cores}]").appName("quayside").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        spark.sparkContext.setCheckpointDir(f"{scratch}/shared")
     return spark
 
 

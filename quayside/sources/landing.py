@@ -14,7 +14,7 @@ from quayside.operators.skew import broadcast_if_small
 from quayside.sources import paths
 from quayside.sources.environment import Environment
 from quayside.sources.files import list_files
-from quayside.workspace import materialize
+from quayside.workspace import new_folder, store
 
 LINE_END = "\n"
 
@@ -43,15 +43,15 @@ def count_lines_per_file(spark: SparkSession, environment: Environment, folders:
     return located.select("interface", exec_date(), "line_count")
 
 
-def number_rows(scan: DataFrame, *file_columns: Column) -> DataFrame:
+def number_rows(scan: DataFrame, *file_columns: Column, scratch: str | None = None) -> DataFrame:
     """A file scan's rows with their ``row_no`` in their file, and any ``file_columns`` derived from ``file_path``.
 
     A large file is still read in many splits; only the splits' row counts meet in a window. The scan is stored
-    first, because a second one might cut the files differently.
+    first, in the new folder ``scratch`` if one is given, because a second scan might cut the files differently.
     """
     split = ["file_path", "file_block_start"]
     located = scan.select("*", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("_id"))
-    located = materialize(located, "scanned")
+    located = store(located, scratch or new_folder(scan.sparkSession, "scanned"))
     earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first_id") + 1
     splits = (
@@ -63,8 +63,11 @@ def number_rows(scan: DataFrame, *file_columns: Column) -> DataFrame:
     return numbered.drop(*split, "_id", "_shift")
 
 
-def read_landed_lines(spark: SparkSession, environment: Environment, folders: Collection[str]) -> DataFrame:
+def read_landed_lines(
+    spark: SparkSession, environment: Environment, folders: Collection[str], scratch: str | None = None
+) -> DataFrame:
     """Every line in these date folders, blank ones and headers included, in the shape of ``landed_lines``."""
     object_key = _object_key(spark, environment)
-    lines = number_rows(_scan(spark, folders), F.xxhash64(object_key).alias("file_id"), *dated_key_parts(object_key))
+    file_columns = F.xxhash64(object_key).alias("file_id"), *dated_key_parts(object_key)
+    lines = number_rows(_scan(spark, folders), *file_columns, scratch=scratch)
     return lines.selectExpr("file_id", "int(row_no) AS line_no", "interface", *DATE_KEYS, "value AS line_text")

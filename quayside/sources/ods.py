@@ -69,7 +69,7 @@ class OdsTable:
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace exactly the partitions that get rows. ``clustered`` rows already lie together by partition."""
-        if catalog.has_files(self.spark, self.name):
+        if catalog.has_files(self.spark, self.name) or self.partitions():
             self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows, clustered)
         else:
             # With nothing to replace, spare the commit that moves the partitions one at a time.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -51,6 +52,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` for a copy of the data that no result refers to; it is removed again after the block."""
+    folder, own = new_folder(spark, label), paths.OwnPaths(spark)
+    own.reserve(folder)
+    try:
+        yield folder
+    finally:
+        own.release(folder)
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in a ``folder`` that doesn't exist yet, and return that table."""
     rows.write.parquet(folder)

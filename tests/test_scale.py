@@ -12,6 +12,7 @@ from quayside.operators import skew
 from quayside.operators.loading import ACCOUNTS, MOVEMENTS
 from quayside.operators.movements import newest_versions
 from quayside.operators.selection import Selection
+from quayside.sources import paths
 from quayside.sources.lists import RunLists
 from quayside.sources.tables import read_table
 
@@ -105,7 +106,18 @@ def test_too_much_metadata_is_an_error_and_not_cut_short(spark, monkeypatch):
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     (path,) = workspace.materialize(spark.range(0, 1, 1, 1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in path
+
+
+def test_a_temporary_copy_is_removed_but_no_path_that_was_there_before(spark, tmp_path):
+    with workspace.temporary_folder(spark, "copy") as folder:
+        workspace.store(spark.range(1), folder)
+    assert not paths.exists(spark, folder)
+    own = paths.OwnPaths(spark)
+    own.reserve(str(tmp_path))
+    own.release(str(tmp_path))
+    assert tmp_path.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
