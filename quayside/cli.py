@@ -40,14 +40,18 @@ def _selection(options: Namespace) -> Selection:
 
 
 def _specs(spark: SparkSession, options: Namespace, interfaces: Set[str]) -> tuple[list[RawSpec], list[OdsSpec]]:
-    """The interfaces' table definitions: from spec tables if there are any, or else from the organized scripts."""
+    """The interfaces' table definitions: from spec tables, from the converted scripts or from the legacy ones."""
     if options.specs:
         declared = read_raw_specs(spark, options.specs), read_ods_specs(spark, options.specs)
         raw, ods = ([spec for spec in specs if spec.interface in interfaces] for specs in declared)
         return raw, ods
-    corpus = scripts.organized_corpus(spark, _environment(spark, options), options.audit_schema).only(interfaces)
+    environment = _environment(spark, options)
+    if options.converted:
+        corpus = scripts.deployed_corpus(spark, environment).only(interfaces)
+    else:
+        corpus = scripts.organized_corpus(spark, environment, options.audit_schema).only(interfaces)
     raw = deployment.raw_specs(corpus)
-    return raw, deployment.ods_specs(corpus, raw)
+    return raw, deployment.ods_specs(corpus, raw, options.converted)
 
 
 def _ods_run(spark: SparkSession, options: Namespace) -> OdsRun:
@@ -103,9 +107,7 @@ def _repair(spark: SparkSession, options: Namespace) -> int:
 def _migrate(spark: SparkSession, options: Namespace) -> int:
     """Organize, convert, attach and load in one run that can be restarted."""
     sheet, pool = read_mapping_sheet(spark, options.sheet), read_script_pool(spark, options.pool)
-    loaded = migration.migrate(_ods_run(spark, options), sheet, pool, options.audit_schema)
-    print(f"{loaded.count()} partitions loaded")
-    return 0
+    return _summarize(migration.migrate(_ods_run(spark, options), sheet, pool, options.audit_schema))
 
 
 def _job(spark: SparkSession, options: Namespace) -> int:
@@ -126,7 +128,9 @@ def _parser() -> ArgumentParser:
     legacy.add_argument("--sheet", required=True, help="the mapping sheet, a semicolon-separated CSV with header")
     legacy.add_argument("--pool", required=True, help="the folder that the sheet's subdirectories are in")
     listed.add_argument("--interfaces", default="interfaces.csv", help="a CSV without header; its first column counts")
-    declared.add_argument("--specs", help="a folder with raw_specs and ods_specs, to use in place of the scripts")
+    instead_of_legacy = declared.add_mutually_exclusive_group()
+    instead_of_legacy.add_argument("--converted", action="store_true", help="define tables by the converted scripts")
+    instead_of_legacy.add_argument("--specs", help="define tables by raw_specs and ods_specs in this folder")
     dated.add_argument("--partitions", default="latest", help="all, latest, or the first YYYYMMDD date to take")
     dated.add_argument("--single-date", help="take only this YYYYMMDD date, whether or not it has landed")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="the load date; default today")

@@ -99,7 +99,7 @@ def source_tables(insert: str) -> Column:
 @cache
 def source_alias(insert: str) -> Column:
     """The name by which an INSERT qualifies the fields of its first source: the alias, or else the table's own."""
-    source = rf"{MARK}{keyword('FROM')}{SPACE}++(?:\w++\.)*+(\w++)"
+    source = rf"{MARK}{keyword('FROM')}{SPACE}++(?:{TABLE_NAME}|\([^()]*+\))"
     alias = rf"(?:{SPACE}++(?:{keyword('AS')}{SPACE}++)?(?!{keyword(*_AFTER_TABLE)})\w++)?"
     clause = F.regexp_extract(mark_top_level(insert, keyword("FROM")), source + alias, 0)
     return null_if_empty(F.regexp_extract(clause, r"\w++\z", 0))

@@ -15,6 +15,7 @@ from quayside.functions import clauses
 from quayside.functions.dates import DATE_KEYS
 from quayside.functions.layout import (
     DATE_FOLDER,
+    LEGACY_DATE_COLUMN,
     ODS_FOLDER,
     ODS_KEYS,
     ODS_PREFIX,
@@ -38,6 +39,14 @@ SOURCE_PARTITION = (
 )
 ATTACHED_DATE = ("${VDAT_EXEC_YEAR}", "${VDAT_EXEC_MONTH}", "${VDAT_EXEC_DAY}")
 
+# How the names of converted scripts start; all but the last go on with the interface.
+RAW_CREATE_FILE = "create_external_"
+ODS_CREATE_FILE = "create_ods_"
+INSERT_FILE = "insert_"
+RAW_REPAIR_FILE = "msck_external_"
+ODS_REPAIR_FILE = "msck_ods_"
+ATTACH_FILE = "alter_table"
+
 INSERT_DATE_COLUMN = "insert_date varchar(12)"
 
 
@@ -156,6 +165,15 @@ def undated_conditions(insert: str) -> Column:
     return F.filter(clauses.where_conditions(insert), lambda piece: ~unseal(piece).rlike(clauses.LEGACY_DATE))
 
 
+def _from_clause(table: Column, alias: Column, expressions: Column) -> Column:
+    """The raw table, with its legacy alias and its legacy date column if the expressions still use them."""
+    with_date = f"FROM (SELECT *, {EXEC_DATE_PARAMETER} AS `{LEGACY_DATE_COLUMN}` FROM %s) %s"
+    used_alias = F.when(F.lower(expressions).contains(F.concat(F.lower(alias), F.lit("."))), alias)
+    return F.when(
+        expressions.rlike(clauses.LEGACY_DATE), F.format_string(with_date, table, F.coalesce(used_alias, F.lit("raw")))
+    ).otherwise(F.concat_ws(" ", F.lit("FROM"), table, used_alias))
+
+
 def convert_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
     """Each INSERT as the load of one raw date into one ODS partition. Joins, grouping and unions are dropped."""
 
@@ -175,12 +193,10 @@ def convert_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
         F.array_join(plain_items("conditions"), " AND ").alias("condition"),
         clauses.source_alias("sealed").alias("alias"),
     )
-    qualifier = F.concat(F.lower("alias"), F.lit("."))
-    alias_is_used = F.lower(F.concat_ws(" ", "select_items", "condition")).contains(qualifier)
     sql_text = lines(
         insert_head(F.col("write_mode"), target.ods_table("target_table")),
         indented_list("select_items"),
-        F.concat_ws(" ", F.lit("FROM"), target.raw_table("source_table"), F.when(alias_is_used, F.col("alias"))),
+        _from_clause(target.raw_table("source_table"), F.col("alias"), F.concat_ws(" ", "select_items", "condition")),
         f"WHERE {SOURCE_PARTITION}",
         F.when(F.col("condition") != "", _optional("  AND (", "condition", ")")),
     )
@@ -211,13 +227,13 @@ def converted_scripts(corpus: Corpus, target: Target = Target()) -> DataFrame:
     )
     for_raw_tables = single_statements(
         convert_raw_creates(corpus, target),
-        (file_name("create_external_", "table_no"), F.col("sql_text")),
-        (F.format_string("alter_table%s.sql", number_suffix("table_no")), attach),
-        (file_name("msck_external_", "table_no"), F.format_string("MSCK REPAIR TABLE %s", raw_table)),
+        (file_name(RAW_CREATE_FILE, "table_no"), F.col("sql_text")),
+        (F.format_string(f"{ATTACH_FILE}%s.sql", number_suffix("table_no")), attach),
+        (file_name(RAW_REPAIR_FILE, "table_no"), F.format_string("MSCK REPAIR TABLE %s", raw_table)),
     )
     ods_table = target.ods_table(numbered_name(ODS_PREFIX, "table_no"))
     for_ods_tables = single_statements(
-        corpus.ods_creates, (file_name("msck_ods_", "table_no"), F.format_string("MSCK REPAIR TABLE %s", ods_table))
+        corpus.ods_creates, (file_name(ODS_REPAIR_FILE, "table_no"), F.format_string("MSCK REPAIR TABLE %s", ods_table))
     )
 
     # A group is the statements of one script, so it is no larger than the row that it came from.
@@ -231,8 +247,8 @@ def converted_scripts(corpus: Corpus, target: Target = Target()) -> DataFrame:
         .agg(F.array_join(F.sort_array(F.collect_list("statement"))["text"], "").alias("body"))
     )
     kind = F.col("script_kind")
-    output_file = F.when(kind == DDL_SCRIPT, file_name("create_ods_", "script_no")).otherwise(
-        file_name("insert_", "script_no")
+    output_file = F.when(kind == DDL_SCRIPT, file_name(ODS_CREATE_FILE, "script_no")).otherwise(
+        file_name(INSERT_FILE, "script_no")
     )
     for_scripts = (
         corpus.scripts.where((kind == INSERT_SCRIPT) | (F.size("picked") > 0))

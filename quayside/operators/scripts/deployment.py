@@ -1,19 +1,29 @@
-"""Legacy scripts as the specs that the validators run."""
+"""Scripts, legacy or converted, as the specs that the validators run."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions import clauses
 from quayside.functions.casts import with_lenient_casts
+from quayside.functions.dates import DATE_KEYS
+from quayside.functions.sqltext import keyword, unseal
 from quayside.functions.text import ascii_lower, null_if_empty
 from quayside.functions.typed import ColumnType
-from quayside.operators.scripts.conversion import convert_raw_creates, plain_items, undated_conditions
-from quayside.operators.scripts.corpus import Corpus
+from quayside.operators.scripts.conversion import (
+    INSERT_DATE_PARAMETER,
+    INSERT_FILE,
+    ODS_CREATE_FILE,
+    RAW_CREATE_FILE,
+    convert_raw_creates,
+    plain_items,
+    undated_conditions,
+)
+from quayside.operators.scripts.corpus import DDL_SCRIPT, INSERT_SCRIPT, Corpus
 from quayside.sources.specs import OdsColumn, OdsSpec, RawSpec
 from quayside.workspace import collect_metadata
 
@@ -76,8 +86,39 @@ def _ods_spec(table: Row, raw: RawSpec | None) -> ScriptSpec:
     )
 
 
-def ods_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[OdsSpec]:
+def _legacy_parts() -> tuple[Column, Column, Column]:
+    """A CREATE's columns, and an INSERT's items and conditions, without those that the load itself takes care of."""
+    columns = clauses.without_period(clauses.declared_columns("sealed"))
+    return columns, clauses.column_items("sealed"), undated_conditions("sealed")
+
+
+def _converted_parts() -> tuple[Column, Column, Column]:
+    """:func:`_legacy_parts` of converted statements, where it is the load date and the raw date that go."""
+    return (
+        F.filter(clauses.declared_columns("sealed"), lambda column: ascii_lower(column["name"]) != "insert_date"),
+        F.filter(clauses.select_items("sealed"), lambda item: ~unseal(item).startswith(INSERT_DATE_PARAMETER)),
+        F.filter(clauses.where_conditions("sealed"), lambda piece: ~piece.rlike(keyword(*DATE_KEYS))),
+    )
+
+
+def converted_corpus(scripts: DataFrame) -> Corpus:
+    """Converted scripts as a corpus. The raw and ODS CREATEs with one suffix form a DDL script of that number again."""
+    stem = F.regexp_extract("file_name", f"^({RAW_CREATE_FILE}|{ODS_CREATE_FILE}|{INSERT_FILE})", 1)
+    ending = F.substr("file_name", F.length(F.concat(stem, "interface")) + 1)
+    number = F.coalesce(F.regexp_extract(ending, "^_([0-9]+)", 1).try_cast("int"), F.lit(1))
+    kind = F.when(stem == INSERT_FILE, INSERT_SCRIPT).otherwise(DDL_SCRIPT)
+    paired = (
+        scripts.where((stem != "") & ending.rlike(r"^(?:_[0-9]+)?\.sql\z"))
+        .select("interface", number.alias("number"), kind.alias("kind"), F.struct("file_name", "body").alias("part"))
+        .groupBy("interface", "number", F.format_string("%010d%s", "number", "kind").alias("file_name"))
+        .agg(F.array_join(F.sort_array(F.collect_list("part"))["body"], "\n;").alias("body"))
+    )
+    return Corpus(Corpus.of(paired).scripts.withColumn("script_no", F.col("number")))
+
+
+def ods_specs(corpus: Corpus, raw_tables: list[RawSpec], converted: bool = False) -> list[OdsSpec]:
     """A spec per table number. Its INSERT reads the raw table numbered like the INSERT's script."""
+    columns, items, conditions = _converted_parts() if converted else _legacy_parts()
     fields = F.transform(clauses.declared_columns("sealed")["name"], ascii_lower)
 
     def runnable(pieces: Column) -> Column:
@@ -91,10 +132,9 @@ def ods_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[OdsSpec]:
         clauses.write_mode("sealed").alias("write_mode"),
         (F.size(clauses.source_tables("sealed")) > 0).alias("has_source"),
         clauses.source_alias("sealed").alias("alias"),
-        runnable(clauses.column_items("sealed")).alias("items"),
-        null_if_empty(F.array_join(runnable(undated_conditions("sealed")), " AND ")).alias("condition"),
+        runnable(items).alias("items"),
+        null_if_empty(F.array_join(runnable(conditions), " AND ")).alias("condition"),
     )
-    columns = clauses.without_period(clauses.declared_columns("sealed"))
     tables = corpus.ods_creates.select("interface", "table_no", columns.alias("columns"))
     paired = collect_metadata(tables.join(inserts, ["interface", "table_no"], "full"), "ODS tables")
     raw_by_number = {(spec.interface, spec.table_no): spec for spec in raw_tables}

@@ -12,7 +12,7 @@ from quayside.functions.dates import DATE_KEYS, split_date
 from quayside.operators.listing import dated_files
 from quayside.operators.selection import known_dates, select_dates
 from quayside.operators.skew import local_lookup
-from quayside.plans.ods_load import FAILED, OUTCOME, OdsRun, load_tables
+from quayside.plans.ods_load import FAILED, OUTCOME, OdsRun, has_failed, load_tables
 from quayside.sources import catalog
 from quayside.sources.landing import list_landed_files, read_landed_lines
 from quayside.sources.specs import OdsSpec, RawSpec
@@ -63,7 +63,7 @@ def load_attached_files(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpe
                 return load_tables(own_run, read_landed_lines(spark, run.environment, folders, scratch), own_specs)
 
         try:
-            return own_run.kept("outcomes", read_and_load)
+            return own_run.kept("outcomes", read_and_load, unless=has_failed())
         except SPARK_ERRORS as error:
             failure = (FAILED, None, None, None, error_summary(error))
             outcomes = [(interface, spec.table_no, day, *failure) for spec in own_specs for day in dates[interface]]

@@ -11,7 +11,7 @@ from quayside.functions.layout import ODS_PREFIX, numbered_name
 from quayside.functions.text import is_among
 from quayside.operators.scripts import deployment
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
-from quayside.plans.ods_load import OdsRun
+from quayside.plans.ods_load import LOADED, OdsRun, has_failed
 from quayside.plans.ods_validation import validate_ods_from_files
 from quayside.plans.raw_validation import validate_raw
 from quayside.plans.scripts import convert, organize, organized_corpus
@@ -21,7 +21,8 @@ from quayside.sources.specs import RawSpec
 def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str = AUDIT_SCHEMA) -> DataFrame:
     """Take the run's interfaces from their legacy scripts and landed files to loaded ODS tables.
 
-    Returns the loaded partitions. A restart with the same journal repeats no finished stage and doubles no rows.
+    Returns the ODS validator's report. A restart with the same journal repeats no finished stage and doubles no rows;
+    it does try again the tables whose load raised an error.
     """
     if run.journal is None:
         raise ValueError("a migration needs a journal")
@@ -45,6 +46,11 @@ def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str =
     journal.run_once("organize", lambda: organize(sheet.where(is_among(interfaces)), files, environment))
     journal.run_once("convert", lambda: convert(corpus(), environment))
     journal.run_once("attach", attach)
-    loaded = journal.keep("load", load).where(F.isnotnull("row_count"))
+    return journal.keep("load", load, unless=has_failed())
+
+
+def loaded_partitions(report: DataFrame) -> DataFrame:
+    """The partitions that an ODS validator's report shows as loaded, each with its table and its rows."""
     table_name = numbered_name(ODS_PREFIX, "table_no").alias("table_name")
+    loaded = report.where(F.col("action") == LOADED)
     return loaded.select("interface", table_name, "exec_date", "snapshot", "country", "row_count")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import exec_date
@@ -53,6 +53,10 @@ _PARTITION = ["interface", "table_no", "exec_date"]
 _ARRIVED = "interface string, table_no int, exec_date string, snapshot string, country string, row_count bigint"
 
 
+def has_failed() -> Column:
+    return F.col("action") == FAILED
+
+
 @dataclass(frozen=True)
 class OdsRun:
     """The arguments of a load. With a ``journal`` it can be restarted after any stop, even where it appends."""
@@ -72,9 +76,9 @@ class OdsRun:
         """A part of this run, with its own part of the journal."""
         return replace(self, journal=self.journal and self.journal.section(name))
 
-    def kept(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def kept(self, step: str, build: Callable[[], DataFrame], unless: Column | None = None) -> DataFrame:
         """What ``build`` gives; with a journal, a restart gets the same rows again."""
-        return self.journal.keep(step, build) if self.journal else build()
+        return self.journal.keep(step, build, unless) if self.journal else build()
 
 
 @dataclass(frozen=True)

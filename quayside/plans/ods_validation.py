@@ -83,7 +83,7 @@ def _validate(
     undated = undated.withColumns({"report_type": F.lit(reports.ODS_REPORT), "exec_date": F.lit(NOT_APPLICABLE)})
     steps = _dated_steps(outcomes).unionByName(undated, allowMissingColumns=True)
     _write_report(run, steps)
-    return steps.select(*_ENTRY, "snapshot", "country", "row_count")
+    return steps.select(*_ENTRY, "snapshot", "country", "row_count", "action")
 
 
 def validate_ods(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:

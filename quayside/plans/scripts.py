@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.scripts import catalogue
 from quayside.operators.scripts.conversion import Target, converted_scripts
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
+from quayside.operators.scripts.deployment import converted_corpus
 from quayside.operators.scripts.mapping import interface_scripts, sheet_outcomes
 from quayside.sources.environment import Environment
 from quayside.sources.reports import write_metadata_report
@@ -34,6 +35,12 @@ def organized_corpus(spark: SparkSession, environment: Environment, audit_schema
     return Corpus.of(scripts, audit_schema).stored()
 
 
+def deployed_corpus(spark: SparkSession, environment: Environment) -> Corpus:
+    """The environment's converted scripts as they are now, with any corrections made by hand."""
+    scripts = materialize(read_script_folders(spark, environment.converted_folder), "scripts")
+    return converted_corpus(scripts).stored()
+
+
 def convert(corpus: Corpus, environment: Environment, target: Target | None = None) -> DataFrame:
     """Write the converted scripts, one folder per interface, and the six metadata reports; return the scripts.
 

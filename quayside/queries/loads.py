@@ -13,7 +13,7 @@ from quayside.operators.loading import transfer_rows
 from quayside.operators.selection import Selection
 from quayside.operators.skew import broadcast_if_small
 from quayside.plans import ods_validation
-from quayside.plans.ods_load import FAILED, OdsRun, load_tables
+from quayside.plans.ods_load import OdsRun, has_failed, load_tables
 from quayside.plans.proof import require_none
 from quayside.sources.environment import Environment
 from quayside.sources.journal import Journal
@@ -32,7 +32,7 @@ def trial_run(spark: SparkSession, data_dir: str, selection: Selection) -> OdsRu
 
 def _validate(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
     lines, specs = read_table(spark, data_dir, "landed_lines"), read_ods_specs(spark, data_dir)
-    return ods_validation.validate_ods(trial_run(spark, data_dir, selection), lines, specs).drop("table_no")
+    return ods_validation.validate_ods(trial_run(spark, data_dir, selection), lines, specs).drop("table_no", "action")
 
 
 def load_ods_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def load_ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [spec for spec in loadable(read_ods_specs(spark, data_dir)) if spec.interface not in run.lists.no_copy]
     lines = read_table(spark, data_dir, "landed_lines")
     outcomes = load_tables(run, lines, specs)
-    require_none(outcomes.where(F.col("action") == FAILED), "not every table was loaded")
+    require_none(outcomes.where(has_failed()), "not every table was loaded")
     rows = ods_value_rows(lines, specs).join(broadcast_if_small(outcomes), [*TABLE, "exec_date"])
     return rows.select(*TABLE, "file_id", "line_no", "ods_values", *ODS_KEYS)
 

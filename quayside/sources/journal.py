@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.sources import paths
 from quayside.workspace import new_folder
@@ -50,11 +50,16 @@ class Journal:
         """Finish a step with ``rows`` as its result, to be found at :meth:`path`."""
         self.run_once(step, lambda: rows.write.parquet(self.path(step), mode="overwrite"))
 
-    def keep(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The rows that ``build`` gave the first time that it finished, even if their inputs have changed since."""
+    def keep(self, step: str, build: Callable[[], DataFrame], unless: Column | None = None) -> DataFrame:
+        """The rows that ``build`` gave the first time that it finished, even if their inputs have changed since.
+
+        If any row meets ``unless``, the step doesn't count as finished and a restart tries it again.
+        """
         reader = self.spark.read
         if not self.is_done(step):
             rows = build()
+            if unless is not None and not rows.where(unless).isEmpty():
+                return rows
             self.store(step, rows)
             reader = reader.schema(rows.schema)
         return reader.parquet(self.path(step))

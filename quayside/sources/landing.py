@@ -22,9 +22,10 @@ LINE_END = "\n"
 def list_landed_files(spark: SparkSession, environment: Environment, interfaces: Iterable[str]) -> DataFrame:
     """The interfaces' files, empty ones included, in the shape of the ``landed_files`` table. No file is opened."""
     folders = [RAW_FOLDER % interface for interface in interfaces]
-    return list_files(spark, environment.root, folders, parallel_levels=3).select(
-        F.xxhash64("path").alias("file_id"), F.col("path").alias("object_key"), "size_bytes", "modified_at"
-    )
+    listing = list_files(spark, environment.root, folders, parallel_levels=3)
+    if not paths.sees_all_names(spark, environment.root) and not listing.where(F.col("path").rlike("[^ -~]")).isEmpty():
+        raise RuntimeError("Spark would skip landed files whose names aren't ASCII; start it in a UTF-8 locale")
+    return listing.selectExpr("xxhash64(path) AS file_id", "path AS object_key", "size_bytes", "modified_at")
 
 
 def _scan(spark: SparkSession, folders: Collection[str]) -> DataFrame:

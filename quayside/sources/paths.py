@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def sees_all_names(spark: SparkSession, folder: str) -> bool:
+    """Outside a UTF-8 locale, the JVM silently passes over local files whose names aren't ASCII."""
+    is_local = qualified(spark, folder).startswith("file:")
+    return not is_local or spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)

@@ -117,7 +117,7 @@ def test_lines_that_are_stored_by_interface_are_not_sorted_again(spark, odd_dir,
     lines, specs = read_table(spark, str(tmp_path), "landed_lines"), read_ods_specs(spark, odd_dir)
     with stopping(ods_load, "_sort_by_interface", "before"):
         report = validate_ods(replace(run, lists=read_run_lists(spark, odd_dir)), lines, specs)
-    assert_rows(report.drop("table_no"), load_ods_all(load(odd_dir)))
+    assert_rows(report.drop("table_no", "action"), load_ods_all(load(odd_dir)))
 
 
 def test_resuming_writes_only_unfinished_dates_with_their_usual_labels(spark, run, lines):

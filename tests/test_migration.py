@@ -3,6 +3,7 @@
 from contextlib import ExitStack
 from decimal import Decimal
 from string import Template
+from unittest import mock
 
 import pytest
 
@@ -10,10 +11,11 @@ from quayside import cli
 from quayside.operators.run_history import run_summary
 from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.porting import port_inserts
-from quayside.plans import migration
+from quayside.plans import file_load, migration
 from quayside.plans.scripts import organized_corpus
-from quayside.sources import catalog, reports
+from quayside.sources import catalog, paths, reports
 from quayside.sources.environment import Environment
+from quayside.sources.landing import list_landed_files, read_landed_lines
 from quayside.sources.ods import OdsTable
 from tests.helpers import Stop, assert_rows, bag, local_path, report_rows, stopping, stored_files, write_texts
 from tests.legacy import LANDED, SCRIPTS, SHEET
@@ -118,6 +120,7 @@ def test_conversion_writes_scripts_and_reports(site):
         "WHERE dat_exec_year = '${VODATE_YYYY}' AND dat_exec_month = '${VODATE_MM}' AND dat_exec_day = '${VODATE_DD}' "
         "AND ((kind = 'H' or kind = 'a  and b')); INSERT INTO TABLE dev_ods.ods_10_2"
     )
+    assert "FROM (SELECT *, '${VODATE}' AS `date` FROM dev_raw.et_10) raw WHERE" in scripts["10/insert_10.sql"]
     assert scripts["10/msck_ods_10_2.sql"] == "MSCK REPAIR TABLE dev_ods.ods_10_2;"
     assert scripts["030/alter_table_2.sql"].startswith("ALTER TABLE dev_raw.et_030_2 ADD PARTITION (dat_exec_year = '")
     assert scripts["030/create_ods_030_2.sql"] == ""
@@ -173,6 +176,27 @@ def test_the_validators_attach_load_and_report(site):
         assert_rows(site.table(name), rows)
 
 
+def test_the_validators_run_converted_scripts_with_their_corrections(site):
+    site.run("organize")
+    site.run("convert")
+    script = local_path(site.environment.converted_folder) / "20" / "insert_20.sql"
+    script.write_text(script.read_text().replace("no_such_field = 'x'", "seconds = 'long'"))
+    write_texts(local_path(site.environment.date_folder("030", "2022", "01", "03")), {"a": "loan\n"})
+    for command in ("validate-raw", "load-ods"):
+        site.run(command, "--converted", "--partitions", "all")
+    assert site.report("ET", "all")["030", "CREATE EXTERNAL 2", "*"] == ("OK", "*")
+    for name in ("ods_10", "ods_10_2", "ods_20"):
+        assert_rows(site.table(name), TABLES[name])
+    assert_rows(site.table("ods_20_3").select("phone"), [("556",)])
+
+
+def test_files_that_spark_could_not_see_stop_the_run(site):
+    with mock.patch.object(paths, "sees_all_names", return_value=False):
+        assert list_landed_files(site.spark, site.environment, ["20"]).count() == 1
+        with pytest.raises(RuntimeError, match="UTF-8"):
+            list_landed_files(site.spark, site.environment, ["10"])
+
+
 def test_a_restarted_migration_repeats_no_stage_and_doubles_no_rows(site):
     with stopping(OdsTable, "overwrite", "after"), pytest.raises(Stop):
         site.run("migrate")
@@ -180,12 +204,23 @@ def test_a_restarted_migration_repeats_no_stage_and_doubles_no_rows(site):
         for stage in ("organize", "convert", "validate_raw"):
             finished.enter_context(stopping(migration, stage, "before"))
         site.run("migrate")
-        finished.enter_context(stopping(migration, "validate_ods_from_files", "before"))
-        site.run("migrate")
+        # One table of interface 20 raises an error each time; that interface alone is read again, and no table written.
+        finished.enter_context(stopping(OdsTable, "overwrite", "before"))
+        reads = finished.enter_context(mock.patch.object(file_load, "read_landed_lines", wraps=read_landed_lines))
+        assert site.run("migrate") == cli.STEPS_FAILED
+    assert [call.args[2] for call in reads.call_args_list] == [[site.environment.date_folder("20", "2022", "01", "03")]]
     for name, rows in TABLES.items():
         assert_rows(site.table(name), rows)
 
 
+def test_a_finished_migration_is_not_run_again(site):
+    write_texts(site.base, {"interfaces.csv": "10\n"})
+    site.run("migrate")
+    with stopping(migration, "organized_corpus", "before"), stopping(migration, "validate_ods_from_files", "before"):
+        site.run("migrate")
+    assert_rows(site.table("ods_10_2"), TABLES["ods_10_2"])
+
+
 def test_ported_inserts_keep_joins_and_grouping_under_strict_typing(spark, site):
     site.run("organize")
     site.run("repair")
