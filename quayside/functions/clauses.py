@@ -1,15 +1,16 @@
 """The parts of legacy CREATE and INSERT statements, as column expressions over sealed statement text.
 
-An argument called ``create`` or ``insert`` is the name of the column with that text. Those expressions take hundreds
-of calls to the JVM to build and belong to no DataFrame, so each is built once.
+An argument called ``create`` or ``insert`` is the name of the column with that text.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 from quayside.functions.layout import LEGACY_DATE_COLUMN, PERIOD_COLUMN
 from quayside.functions.sqltext import (
@@ -36,14 +37,20 @@ _AFTER_WHERE = ("GROUP", "ORDER", "UNION", "LIMIT")
 _AFTER_TABLE = ("WHERE", "JOIN", "LEFT", "RIGHT", "FULL", "INNER", "CROSS", "LATERAL", "HAVING", *_AFTER_WHERE)
 
 
-@cache
+def _built_once(build: Callable[[str], Column]) -> Callable[[str], Column]:
+    """An expression takes hundreds of calls to the JVM and belongs to no DataFrame, so a Spark context keeps it."""
+    cached = lru_cache(maxsize=4)(lambda _context, name: build(name))
+    return wraps(build)(lambda name: cached(get_active_spark_context(), name))
+
+
+@_built_once
 def created_table(create: str) -> Column:
     """The table that a CREATE declares, lower-cased; null if it names none."""
     pattern = f"{keyword('TABLE')}(?:{SPACE}++{phrase('IF', 'NOT', 'EXISTS')})?+(?:{SPACE}++({TABLE_NAME}))?"
     return F.lower(null_if_empty(F.regexp_extract(create, pattern, 1)))
 
 
-@cache
+@_built_once
 def declared_columns(create: str) -> Column:
     """The ``name`` and ``type`` of each column in a CREATE's first parentheses, as written."""
 
@@ -64,39 +71,39 @@ def without_period(columns: Column | str) -> Column:
     return F.filter(columns, lambda column: ascii_lower(column["name"]) != PERIOD_COLUMN)
 
 
-@cache
+@_built_once
 def field_delimiter(create: str) -> Column:
     """The quoted text after FIELDS TERMINATED BY, escapes unresolved; null if there is none."""
     quoted = F.regexp_extract(create, f"{phrase('FIELDS', 'TERMINATED', 'BY')}{SPACE}*+('[^']*+)?", 1)
     return F.substr(unseal(null_if_empty(quoted)), F.lit(2))
 
 
-@cache
+@_built_once
 def header_lines(create: str) -> Column:
     """The header lines per file that the table properties declare; 0 if they don't."""
     number = F.regexp_extract(unseal(create), rf"'skip\.header\.line\.count'{SPACE}*+={SPACE}*+'([0-9]{{1,9}})'", 1)
     return F.coalesce(number.try_cast("int"), F.lit(0))
 
 
-@cache
+@_built_once
 def storage_format(create: str) -> Column:
     return F.upper(null_if_empty(F.regexp_extract(create, rf"{phrase('STORED', 'AS')}{SPACE}*+(\w*+)", 1)))
 
 
-@cache
+@_built_once
 def target_table(insert: str) -> Column:
     """The table that an INSERT writes, lower-cased; null if it names none."""
     return F.lower(null_if_empty(F.regexp_extract(insert, f"{keyword('TABLE')}(?:{SPACE}++({TABLE_NAME}))?", 1)))
 
 
-@cache
+@_built_once
 def source_tables(insert: str) -> Column:
     """The distinct tables after FROM or JOIN at any depth, lower-cased and ascending."""
     names = F.regexp_extract_all(insert, F.lit(f"{keyword('FROM', 'JOIN')}(?={SPACE}++({TABLE_NAME}))"), 1)
     return F.sort_array(F.array_distinct(F.transform(names, lambda name: F.lower(name))))
 
 
-@cache
+@_built_once
 def source_alias(insert: str) -> Column:
     """The name by which an INSERT qualifies the fields of its first source: the alias, or else the table's own."""
     source = rf"{MARK}{keyword('FROM')}{SPACE}++(?:{TABLE_NAME}|\([^()]*+\))"
@@ -105,24 +112,24 @@ def source_alias(insert: str) -> Column:
     return null_if_empty(F.regexp_extract(clause, r"\w++\z", 0))
 
 
-@cache
+@_built_once
 def write_mode(insert: str) -> Column:
     return F.when(F.rlike(insert, F.lit(keyword("OVERWRITE"))), "overwrite").otherwise("append")
 
 
-@cache
+@_built_once
 def select_items(insert: str) -> Column:
     """The items between the first SELECT and the next top-level FROM."""
     marked = mark_top_level(insert, f",|{keyword('FROM')}")
     return split_at_marks(F.regexp_extract(marked, rf"(?s){keyword('SELECT')}(.*?)(?:{MARK}(?i:FROM)|\z)", 1), ",")
 
 
-@cache
+@_built_once
 def has_partition_clause(insert: str) -> Column:
     return F.upper(F.regexp_extract(insert, keyword("PARTITION", "SELECT"), 0)) == "PARTITION"
 
 
-@cache
+@_built_once
 def items_after_period(insert: str) -> Column:
     """The select items without the period, which INSERTs with a PARTITION clause select first."""
     return F.slice(select_items(insert), has_partition_clause(insert).cast("int") + 1, F.length(insert))
@@ -132,7 +139,7 @@ def is_legacy_date(item: Column) -> Column:
     return item.rlike(rf"^{LEGACY_DATE}\z")
 
 
-@cache
+@_built_once
 def column_items(insert: str) -> Column:
     """The select items that fill ODS columns: neither the period nor the legacy partition date."""
     return F.filter(items_after_period(insert), lambda item: ~is_legacy_date(item))
@@ -149,7 +156,7 @@ def used_names(item: Column | str) -> Column:
     return words(F.regexp_replace(without_aliases, r"(?<!\w)\w++\(", "("))
 
 
-@cache
+@_built_once
 def where_conditions(insert: str) -> Column:
     """The pieces of the first top-level WHERE clause, split at top-level AND."""
     marked = mark_top_level(insert, keyword("WHERE", "AND", *_AFTER_WHERE))
@@ -157,7 +164,7 @@ def where_conditions(insert: str) -> Column:
     return split_at_marks(clause, keyword("AND"))
 
 
-@cache
+@_built_once
 def encrypted_arguments(insert: str) -> Column:
     return call_arguments(insert, ENCRYPT_FUNCTION)
 

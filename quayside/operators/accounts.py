@@ -102,9 +102,8 @@ def movements_with_account(movements: DataFrame, accounts: DataFrame, lists: Run
     """
     keys = ["account_id", "exec_date"]
     wanted = MOVEMENTS.wanted(movements, lists).select("row_id", "interface", *keys, *MOVEMENTS.typed("amount"))
-    versions = _states(accounts, "account_id").withColumn(
-        "state", F.struct(F.col("exec_date").alias("account_date"), "state.*")
-    )
+    dated_state = F.struct(F.col("exec_date").alias("account_date"), "state.*")
+    versions = _states(accounts, "account_id").withColumn("state", dated_state)
     requests = wanted.where(is_filled("account_id")).select(*keys).distinct()
     so_far = Window.partitionBy("account_id").orderBy("exec_date")
     in_force = (

@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.skew import salted_join
-from quayside.workspace import materialize_counting
+from quayside.workspace import materialize
 
 # Distances around a cycle double for ever; they are held here, far above any real depth.
 _ENDLESS = 1 << 60
 
 
+def _stored_step(rows: DataFrame, label: str, goes_on: Column | str) -> tuple[DataFrame, bool]:
+    """A step's rows in the shared folder, and whether any of them calls for another step."""
+    stored = materialize(rows, label)
+    return stored, not stored.where(goes_on).isEmpty()
+
+
 def shortest_hops(links: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that ``links`` connect, with the fewest ``hops`` between them.
 
@@ -20,7 +26,7 @@ def shortest_hops(links: DataFrame) -> DataFrame:
     """
     direct = links.where("source != target").select("source", "target", F.lit(1).alias("hops")).distinct()
     reach = 1
-    known, at_reach = materialize_counting(direct, "paths", F.col("hops") == reach)
+    known, at_reach = _stored_step(direct, "paths", F.col("hops") == reach)
     newest = known
     while at_reach:
         first_legs = newest.where(F.col("hops") == reach).selectExpr("source", "target AS via")
@@ -35,7 +41,7 @@ def shortest_hops(links: DataFrame) -> DataFrame:
             .where(F.col("hops") > reach)
         )
         reach *= 2
-        newest, at_reach = materialize_counting(longer, "paths", F.col("hops") == reach)
+        newest, at_reach = _stored_step(longer, "paths", F.col("hops") == reach)
         known = known.union(newest)
     return known
 
@@ -67,7 +73,7 @@ def longest_depths(links: DataFrame) -> DataFrame:
         .union(links.where("source != target").select("target", "source", F.lit(1)))
         .distinct()
     )
-    state, progress = materialize_counting(state, "depths", F.isnotnull("source"))
+    state, progress = _stored_step(state, "depths", F.isnotnull("source"))
 
     waits, steps = F.col("waits"), F.col("steps")
     from_floor = bound(no_source, F.col("floor") + steps)
@@ -85,7 +91,7 @@ def longest_depths(links: DataFrame) -> DataFrame:
             .groupBy("node", "source")
             .agg(F.max("steps").alias("steps"), F.max("settled").alias("settled"))
         )
-        state, progress = materialize_counting(advanced, "depths", "settled")
+        state, progress = _stored_step(advanced, "depths", "settled")
     return summary(state).select("node", F.when(waits == 0, F.col("floor")).cast("int").alias("depth"))
 
 
@@ -98,13 +104,11 @@ def component_leaders(links: DataFrame) -> DataFrame:
     """
 
     def ordered_edges(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-        ends = edges.select(
-            F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved")
-        )
+        ends = edges.select(F.greatest(one, other), F.least(one, other), moved).toDF("high", "low", "moved")
         return ends.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
     edges = ordered_edges(links, F.col("source"), F.col("target"), F.lit(True))
-    edges, moved = materialize_counting(edges, "components", "moved")
+    edges, moved = _stored_step(edges, "components", "moved")
     to_parent = F.col("low") == F.col("high_parent")
     while moved:
         parents = edges.groupBy("high").agg(F.min("low").alias("high_parent"))
@@ -116,5 +120,5 @@ def component_leaders(links: DataFrame) -> DataFrame:
             F.coalesce("low_parent", "low"),
             ~to_parent | F.isnotnull("low_parent"),
         )
-        edges, moved = materialize_counting(advanced, "components", "moved")
+        edges, moved = _stored_step(advanced, "components", "moved")
     return edges.selectExpr("high AS node", "low AS leader")

@@ -64,9 +64,8 @@ def migration_groups(scripts: DataFrame) -> DataFrame:
     uses = materialize(uses.distinct(), "table_uses")
     # Linking a table's users to one of its writers connects them all, without pairing them up.
     owners = uses.where("writes").groupBy("table_name").agg(F.min("interface").alias("target"))
-    leaders = graph.component_leaders(
-        salted_join(uses, owners, ["table_name"]).withColumnRenamed("interface", "source")
-    )
+    links = salted_join(uses, owners, ["table_name"]).withColumnRenamed("interface", "source")
+    leaders = graph.component_leaders(links)
 
     interfaces = scripts.select("interface").distinct()
     members = interfaces.join(leaders.withColumnRenamed("node", "interface"), "interface", "left")

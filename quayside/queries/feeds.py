@@ -59,9 +59,8 @@ def load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_accounts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed account ODS after a load of each feed's newest extract, as read back."""
-    rows = ACCOUNTS.ods_rows(
-        _accounts(spark, data_dir), read_run_lists(spark, data_dir), Selection("latest"), TRIAL_DAY
-    )
+    lists = read_run_lists(spark, data_dir)
+    rows = ACCOUNTS.ods_rows(_accounts(spark, data_dir), lists, Selection("latest"), TRIAL_DAY)
     return _trial_table(rows, "accounts").read().select(*rows.columns)
 
 
@@ -127,16 +126,14 @@ def load_movements_with_account(spark: SparkSession, data_dir: str) -> DataFrame
 
 def raw_vs_ods_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and ODS reconciled per date by rows and amounts."""
-    return movements.raw_vs_ods_counts(
-        _movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir)
-    )
+    lists = read_run_lists(spark, data_dir)
+    return movements.raw_vs_ods_counts(_movements(spark, data_dir), _ods(spark, data_dir), lists)
 
 
 def raw_vs_ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single movements that are missing, surplus or different in the ODS."""
-    return movements.raw_vs_ods_rows(
-        _movements(spark, data_dir), _ods(spark, data_dir), read_run_lists(spark, data_dir)
-    )
+    lists = read_run_lists(spark, data_dir)
+    return movements.raw_vs_ods_rows(_movements(spark, data_dir), _ods(spark, data_dir), lists)
 
 
 def repeated_movement_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,8 @@ def unmapped_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement, marked as raw CREATE, ODS CREATE, INSERT or other, with its table number."""
-    return _corpus(spark, data_dir).statements.select(
-        "interface", "file_name", "position", "kind", "table_no", "statement"
-    )
+    statements = _corpus(spark, data_dir).statements
+    return statements.select("interface", "file_name", "position", "kind", "table_no", "statement")
 
 
 def script_counters(spark: SparkSession, data_dir: str) -> DataFrame:

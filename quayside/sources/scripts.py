@@ -26,7 +26,7 @@ def read_mapping_sheet(spark: SparkSession, path: str) -> DataFrame:
 
     Rows are numbered as they stand. A sheet in several files must say their order in a ``row_no`` column.
     """
-    sheet = spark.read.options(**SHEET_FORMAT).csv(path)
+    sheet = spark.read.options(**SHEET_FORMAT).csv(path, multiLine=True)
     if "row_no" not in sheet.columns:
         if len(sheet.inputFiles()) > 1:
             raise ValueError("a mapping sheet in several files needs a row_no column")

@@ -13,8 +13,7 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,13 +76,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column | str) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and how many of the rows meet ``condition``, counted while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")), label)
-    return stored, observation.get["rows"]
-
-
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     """Fetch run configuration or partition names, which catalog statements need as text.
 

@@ -49,7 +49,7 @@ def test_hubs_are_split_among_tasks(spark):
 
 
 def test_a_long_chain_takes_few_steps(spark, monkeypatch):
-    steps, store = [], graph.materialize_counting
-    monkeypatch.setattr(graph, "materialize_counting", lambda *given: steps.append(given[1]) or store(*given))
+    steps, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda *given: steps.append(given[1]) or store(*given))
     check_all(spark, chain(200))
     assert max(map(steps.count, steps)) <= 14
