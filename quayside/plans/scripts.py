@@ -1,12 +1,14 @@
-"""The first two stages of a migration: sort the legacy scripts by interface, and convert them."""
+"""Sort the legacy scripts by interface, convert them, and run those that had to be ported whole."""
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.dates import split_date
 from quayside.operators.scripts import catalogue
 from quayside.operators.scripts.conversion import Target, converted_scripts
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
@@ -57,3 +59,10 @@ def convert(corpus: Corpus, environment: Environment, target: Target | None = No
     reports = {name: build(corpus) for name, build in catalogue.REPORTS.items()}
     writes = [partial(write_metadata_report, rows, environment, name) for name, rows in reports.items()]
     return run_concurrently(corpus.scripts.sparkSession, call, [write_scripts, *writes])[0]
+
+
+def run_insert(spark: SparkSession, sql_text: str, day: str, snapshot: str, country: str, insert_date: str) -> None:
+    """Run a ported INSERT for the raw date ``day``. Its parameters are bound as values, never pasted in as text."""
+    values = {"VSNAPSHOT": snapshot, "VODATE": day, "VCOUNTRY": country, "Vinsert_DATE": insert_date}
+    values.update(zip(("VODATE_YYYY", "VODATE_MM", "VODATE_DD"), split_date(day)))
+    spark.sql(re.sub(r"'\$\{(\w+)\}'", r":\1", sql_text), values)

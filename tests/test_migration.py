@@ -2,7 +2,6 @@
 
 from contextlib import ExitStack
 from decimal import Decimal
-from string import Template
 from unittest import mock
 
 import pytest
@@ -12,7 +11,7 @@ from quayside.operators.run_history import run_summary
 from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.porting import port_inserts
 from quayside.plans import file_load, migration
-from quayside.plans.scripts import organized_corpus
+from quayside.plans.scripts import organized_corpus, run_insert
 from quayside.sources import catalog, paths, reports
 from quayside.sources.environment import Environment
 from quayside.sources.landing import list_landed_files, read_landed_lines
@@ -234,10 +233,8 @@ def test_ported_inserts_keep_joins_and_grouping_under_strict_typing(spark, site)
     assert ported["ods_10"].other_tables == ["old.kinds"]
 
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
-    partition = {"VSNAPSHOT": "LATEST", "VODATE": "20220103", "VCOUNTRY": "ES", "Vinsert_DATE": DAY}
     for name in ("ods_10", "ods_10_2", "ods_20"):
-        script = Template(ported[name].sql_text)
-        spark.sql(script.safe_substitute(partition, VODATE_YYYY="2022", VODATE_MM="01", VODATE_DD="03"))
+        run_insert(spark, ported[name].sql_text, "20220103", "LATEST", "ES", DAY)
     loaded = {name: bag(row[:2] for row in site.table(name).collect()) for name in TABLES}
     assert loaded["ods_10"] == bag(BILLS * 2)
     assert loaded["ods_10_2"] == bag([("H/20220103", 400.0), ("D/20220103", 201.0)])

@@ -1,24 +1,14 @@
 """Ported INSERTs, run by Spark under strict typing on raw text that would fail a plain cast."""
 
-from string import Template
-
 import pytest
 
 from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.corpus import Corpus
 from quayside.operators.scripts.porting import port_inserts
+from quayside.plans.scripts import run_insert
 from quayside.workspace import local_frame, unique_name
 from tests.helpers import assert_rows
 
-PARAMETERS = {
-    "VSNAPSHOT": "LATEST",
-    "VODATE": "20220103",
-    "VCOUNTRY": "ES",
-    "Vinsert_DATE": "2022-02-01",
-    "VODATE_YYYY": "2022",
-    "VODATE_MM": "01",
-    "VODATE_DD": "03",
-}
 VIEWS = {
     "et_1 (code, amount, dat_exec_year, dat_exec_month, dat_exec_day)": """
         ('007', '1.5', '2022', '01', '03'), ('007', '2.5', '2022', '01', '03'),
@@ -73,5 +63,5 @@ def test_ported_insert_loads_what_the_legacy_one_did(spark, ported, query):
         f"CREATE TABLE {table} (code varchar(3), amount double, insert_date varchar(12)) USING parquet "
         "PARTITIONED BY (snapshot string, exec_date string, country string)"
     )
-    spark.sql(Template(inserts[query].sql_text).safe_substitute(PARAMETERS))
-    assert_rows(spark.table(table).select("code", "amount"), QUERIES[query])
+    run_insert(spark, inserts[query].sql_text, "20220103", "LATEST", "ES", "2022-02-01")
+    assert_rows(spark.table(table), [(*row, "2022-02-01", "LATEST", "20220103", "ES") for row in QUERIES[query]])
