@@ -37,7 +37,8 @@ def flip_masks(bits: Sequence[int], most: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in chosen) for chosen in choices], np.uint64)
 
 
-def _probe_count(width: int, threshold: int) -> int:
+def probe_count(width: int, threshold: int) -> int:
+    """How many values of ``width`` bits lie within ``threshold`` of a given one."""
     return sum(math.comb(width, flips) for flips in range(threshold + 1))
 
 
@@ -45,7 +46,7 @@ def partition_count(fingerprints: int, radius: int) -> int:
     """The cheapest number of partitions for random bits: more fingerprints call for fewer and wider ones."""
 
     def cost(parts: int) -> float:
-        probes = sum(_probe_count(64 // parts, (radius + 1 + part) // parts - 1) for part in range(parts))
+        probes = sum(probe_count(64 // parts, (radius + 1 + part) // parts - 1) for part in range(parts))
         return probes * (PROBE_COST + fingerprints / 2 ** (64 / parts))
 
     return min(range(1, radius + 2), key=cost)
@@ -147,7 +148,7 @@ class ProbePlan:
         for (part, piece), table in zip(_pieces(self.partitions), self.shares, strict=True):
             shares = table[:, _piece_values(bits, piece)]
             at_distance[part] = [(at_distance[part, : far + 1] * shares[far::-1]).sum(axis=0) for far in distances]
-        probes = np.array([[_probe_count(len(own), far) for far in distances] for own in self.partitions], float)
+        probes = np.array([[probe_count(len(own), far) for far in distances] for own in self.partitions], float)
         return np.pad(at_distance.cumsum(axis=1) + PROBE_COST * probes[:, :, None], ((0, 0), (1, 0), (0, 0)))
 
     def postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,20 +1,55 @@
-"""Ready-made corpus jobs of the form ``job(spark, data_dir) -> DataFrame``, each over a whole table of ``data_dir``."""
+"""Ready-made corpus jobs of the form ``job(spark, data_dir) -> DataFrame``.
+
+``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding). Each job covers its whole table. Those that learn leave out a
+fold of the documents and mark it as ``held_out``, so that their results show how well they generalise.
+"""
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.decontamination import find_contamination
 from quayside.llm.frames import in_fold
+from quayside.llm.language import fit_language_model, identify_languages
+from quayside.llm.licenses import scan_licenses
 from quayside.llm.near_duplicates import near_duplicate_groups
+from quayside.llm.neighbours import build_index, search
+from quayside.llm.packing import pack
+from quayside.llm.pseudonyms import pseudonymize
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.suffix_tree import fit_suffix_tree, score_with_suffix_tree
+from quayside.llm.tokens import cut_into_pieces
+from quayside.llm.toxicity import fit_toxicity, score_toxicity
+
+# Spark hides the values of settings with "secret" in their names from its logs.
+KEY_SETTING = "spark.quayside.pseudonyms.secret"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's key for pseudonyms. Without one, a key that everybody knows serves for rehearsals."""
+    if not (key := spark.conf.get(KEY_SETTING, None)):
+        logging.getLogger(__name__).warning("%s is not set, so anybody can undo these pseudonyms", KEY_SETTING)
+    return (key or "rehearsal").encode()
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids, which then needn't be shuffled."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, end_id=0)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a suffix tree learned from six sevenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
@@ -22,6 +57,11 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and its place."""
+    return find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, in hexadecimal, and its group at three differing bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=3, max_distance=3)
@@ -37,3 +77,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms, how many there are, and where."""
+    rewritten = pseudonymize(read_corpus_table(spark, data_dir), pseudonym_key(spark))
+    return rewritten.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    scores = score_toxicity(docs, fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(read_corpus_table(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_manifest(read_corpus_table(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner products that the index finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    guesses = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import offsets_of, owners_of, slices_by_weight
+from quayside.llm.arrays import offsets_of, owners_of, ranges, slices_by_weight
 
 # A task works on this much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2 << 20
@@ -74,14 +74,17 @@ class Words:
         """Split at ASCII white space."""
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         encoded = pieces.flatten().dictionary_encode()
-        words = Words(encoded.dictionary, encoded.indices.to_numpy(), pieces.value_lengths().to_numpy())
-        return words.respelled(words.spellings)
+        codes, lengths = encoded.indices.to_numpy(), pieces.value_lengths().to_numpy()
+        empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
+        lost = np.diff(np.searchsorted(empty, offsets_of(lengths)))
+        return Words(encoded.dictionary, np.delete(codes, empty), lengths - lost)
 
     def respelled(self, spellings: pa.Array) -> Words:
-        """The same words in other spellings, without those that become empty."""
-        empty = np.flatnonzero((pc.binary_length(spellings).to_numpy() == 0)[self.codes])
-        lost = np.diff(np.searchsorted(empty, offsets_of(self.lengths)))
-        return Words(spellings, np.delete(self.codes, empty), self.lengths - lost)
+        """The same texts with each spelling replaced by any number of words."""
+        parts = Words.of(spellings)
+        counts = parts.lengths[self.codes]
+        codes = parts.codes[ranges(offsets_of(parts.lengths)[self.codes], counts)]
+        return Words(parts.spellings, codes, np.diff(offsets_of(counts)[offsets_of(self.lengths)]))
 
     def spelling_hashes(self) -> np.ndarray:
         spellings = to_list(self.spellings.cast(pa.large_binary()))
