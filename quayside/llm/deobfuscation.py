@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
@@ -34,10 +34,12 @@ LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
 # What writers put between the letters of a word.
-SPACERS = " *-._~­​‌‍"
+SPACERS = " *-._~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
-# What each act of the channel costs, in nats.
-_SUBSTITUTION, _STRETCH, _SPACING, _STRAY_SYMBOL, _PUNCTUATION, _NUMBER = 2.0, 2.0, 2.0, 9.0, 2.0, 6.0
+# What each act of the channel costs, in nats. A doubled letter is far more often spelling than disguise.
+_SUBSTITUTION = _STRETCH = _SPACING = _PUNCTUATION = 2.0
+_DOUBLING = _NUMBER = 6.0
+_STRAY_SYMBOL = 9.0
 # So many single characters in a row may be one word.
 _MIN_SPELLED_OUT = 3
 # However often a context was seen, the next shorter one keeps this much of a say.
@@ -95,7 +97,8 @@ def readings(character: str, times: int) -> tuple[tuple[str, float], ...]:
     letters = [(letter, _SUBSTITUTION) for letter in LOOKALIKES.get(character, "")]
     if character.isalpha():
         letters.append((character, 0.0))
-    options = [(letter, cost + _STRETCH * (times > 1)) for letter, cost in letters]
+    repetition = 0.0 if times == 1 else _DOUBLING if times == 2 else _STRETCH
+    options = [(letter, cost + repetition) for letter, cost in letters]
     options += [(2 * letter, cost + _STRETCH * (times > 2)) for letter, cost in letters if times > 1]
     if not character.isalpha():
         options.append((" ", 0.0 if character == " " else _NUMBER if character.isdigit() else _PUNCTUATION))
@@ -169,7 +172,7 @@ def _spelled_out(tokens: Words, is_single: np.ndarray) -> Iterator[tuple[int, in
 def restored_text(model: CharacterModel) -> Column:
     """The column ``text`` as restored words with a space between them; a null text gives an empty one."""
 
-    def start_task():
+    def start_task() -> Callable[[pa.Array], pa.Array]:
         decoder = Decoder(model)
 
         def restore(texts: pa.Array) -> pa.Array:

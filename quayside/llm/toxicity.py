@@ -8,7 +8,7 @@ insult counts as much in a long text as in a short one, and harmless words don't
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,9 @@ from quayside.workspace import materialize
 # A word's first so many letters are a feature too, written with a hyphen, so that its other forms are caught.
 STEM_LETTERS = (4, 5)
 _FAMILY_SHINGLE_WORDS = 5
-_EM_STEPS = 200
+_EM_STEPS = 100
+# The prior of a cue's probability, as imagined texts that it did and didn't make toxic.
+_PRIOR_TOXIC, _PRIOR_CLEAN = 0.25, 2.0
 
 
 @dataclass(frozen=True)
@@ -105,15 +107,15 @@ def _cues(examples: DataFrame, base_rate: float, min_evidence: float, max_cues:
 def fit_noisy_or(toxic_texts: list[list[int]], texts_with_cue: np.ndarray, texts: int) -> tuple[np.ndarray, float]:
     """The cues' probabilities and the leak, by expectation maximisation over the cue lists of the toxic texts.
 
-    Each cue is charged one more clean text, so one that only ever occurs beside stronger cues fades away.
+    A rare cue that only ever occurs beside stronger ones falls back to the prior, too weak to decide a text alone.
     """
     leak = len(texts_with_cue)
     causes = np.array([cause for cues in toxic_texts for cause in (*cues, leak)], np.int64)
     owners = owners_of(np.array([len(cues) + 1 for cues in toxic_texts], np.int64))
-    chances, exposures = np.full(leak + 1, 0.5), np.append(texts_with_cue, texts) + 1
+    chances, exposures = np.full(leak + 1, 0.5), np.append(texts_with_cue, texts) + _PRIOR_TOXIC + _PRIOR_CLEAN
     for _ in range(_EM_STEPS):
         explained = -np.expm1(np.bincount(owners, np.log1p(-chances)[causes]))
-        chances = chances * np.bincount(causes, 1 / explained[owners], leak + 1) / exposures
+        chances = (chances * np.bincount(causes, 1 / explained[owners], leak + 1) + _PRIOR_TOXIC) / exposures
     return chances[:-1], float(chances[-1])
 
 
@@ -124,7 +126,7 @@ def fit_toxicity(
 
     The cues are fitted on at most ``max_examples`` labelled ids, drawn by hash. A cue needs a log-likelihood ratio of
     ``min_evidence`` nats, and the best ``max_cues`` are taken. Labels with a null are ignored, and an id with both
-    labels is toxic. Without toxic examples there are no cues and every score is 0.
+    labels is toxic. Without toxic examples there are no cues and every score is low.
     """
     characters = fit_character_model(docs)
     examples = materialize(_examples(docs, labels, characters, max_examples), "examples")
@@ -132,7 +134,7 @@ def fit_toxicity(
     cues = _cues(examples, (toxic + 1) / (texts + 2), min_evidence, max_cues)
     names = cues["cue"].combine_chunks()
 
-    def numbered(batches):
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = pc.index_in(batch["features"].flatten(), names)
             owners = batch["features"].value_parent_indices().filter(numbers.is_valid()).to_numpy()
