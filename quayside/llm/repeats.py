@@ -6,11 +6,11 @@ falls into independent parts, and most of it never has to be spelled out:
 
 1. A stem that occurs once holds no repeat. Only its hash is shuffled.
 2. A context that occurs twice is a repeat throughout. However many copies it has, it is one row from then on.
-3. The other contexts are sorted, with one copy of each repeated context of their stems, in ranges of even size. There
-   the suffix arrays of dictionary and parse give the order of all their strings, and equal neighbours are repeats.
-4. A stem that reaches the edge of a range may go on in others. Its distinct strings are matched across them.
+3. The other contexts are sorted stem by stem, with one copy of each repeated one. The suffix arrays of dictionary and
+   parse give the order of all their strings, and equal neighbours are repeats.
+4. A stem with too many distinct contexts for one task is sorted in slices, whose distinct strings are then matched.
 
-Contexts, and strings at edges, are compared by 128 bits of hash; everything else byte by byte.
+Contexts, and strings of different slices, are compared by 128 bits of hash; everything else byte by byte.
 """
 
 from __future__ import annotations
@@ -23,13 +23,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import list_array, merge_spans, offsets_of, owners_of, struct_array
+from quayside.llm.arrays import list_array, merge_spans, offsets_of, owners_of, slices_by_weight, struct_array
 from quayside.llm.counting import KeyFilter, count_tuples
 from quayside.llm.frames import document_key, raw_text
 from quayside.llm.prefix_free import Parsing, cut, span_hashes
 from quayside.llm.texts import chunks, string_array, text_bytes
 from quayside.workspace import materialize
 
+# About how many contexts of one stem are sorted together.
+SLICE_CONTEXTS = 4096
+
 _DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -100,72 +103,85 @@ def _suspects(texts: DataFrame, parsing: Parsing, stems: KeyFilter) -> DataFrame
 
 
 def _unsettled(suspects: DataFrame) -> DataFrame:
-    """By document, the contexts to sort: those that occur ``once``, and one copy of the others of their stems."""
+    """By document, the contexts that occur ``once``, and one copy of the others of their stems.
+
+    Each has the number of distinct contexts of its stem, ``in_stem``.
+    """
     # Any copy will do, and ``first`` takes all four values from the same one.
     place = [F.first(name).alias(name) for name in ("doc_id", "text_hash", "start", "end")]
     occurrences = suspects.select("document.*", F.inline("contexts"))
     contexts = occurrences.groupBy("stem", "context").agg((F.count("*") == 1).alias("once"), *place)
     contexts = materialize(contexts, "contexts")
-    single = contexts.where("once")
-    partners = contexts.where("NOT once").join(single.select("stem").distinct(), "stem", "left_semi")
-    by_document = single.unionByName(partners).groupBy(F.struct("doc_id", "text_hash").alias("document"))
-    return by_document.agg(F.collect_list(F.struct("start", "end", "stem", "context", "once")).alias("unsettled"))
+    stems = contexts.groupBy("stem").agg(F.count("*").alias("in_stem"), F.max("once").alias("is_open")).where("is_open")
+    unsettled = contexts.join(materialize(stems, "stems"), "stem")
+    context = F.struct("start", "end", "stem", "context", "once", "in_stem")
+    by_document = unsettled.groupBy(F.struct("doc_id", "text_hash").alias("document"))
+    return by_document.agg(F.collect_list(context).alias("unsettled"))
+
 
+def _slices(suspects: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The ``contexts`` to sort, with their bytes, by slice of a stem; ``is_part`` if that stem has further slices."""
 
-def _spelled_out(suspects: DataFrame, unsettled: DataFrame) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             data, offsets = text_bytes(chunk["text"])
             owners, starts, ends = _flat_spans(chunk["unsettled"], offsets)
-            fields = {name: chunk["unsettled"].flatten().field(name) for name in ("start", "stem", "context", "once")}
             text = pa.array(cut(data, starts, ends), pa.binary())
-            yield pa.record_batch({"document": chunk["document"].take(owners), **fields, "text": text})
+            context = chunk["unsettled"].flatten()
+            yield pa.record_batch({"document": chunk["document"].take(owners), "text": text, "about": context})
 
-    schema = f"{_DOCUMENT}, start bigint, stem bigint, context bigint, once boolean, text binary"
+    contested = unsettled.withColumn("unsettled", F.filter("unsettled", lambda context: context["in_stem"] > 1))
     texts = suspects.select("document", "text").dropDuplicates(["document"])
-    return texts.join(unsettled, "document").mapInArrow(spell, schema)
-
-
-def _equal_neighbours(chunk: pa.RecordBatch, parsing: Parsing) -> Iterator[pa.RecordBatch]:
-    """The repeated spans within a range of contexts, and with a ``digest`` the distinct strings of its outer stems."""
-    data, offsets = text_bytes(chunk["text"])
+    schema = f"{_DOCUMENT}, text binary, about {unsettled.schema['unsettled'].dataType.elementType.simpleString()}"
+    contexts = texts.join(contested, "document").mapInArrow(spell, schema).select("document", "text", "about.*")
+    slices = F.ceil(F.col("in_stem") / SLICE_CONTEXTS)
+    by_slice = contexts.groupBy("stem", F.pmod("context", slices), (slices > 1).alias("is_part"))
+    gathered = by_slice.agg(F.collect_list(F.struct("document", "start", "once", "text")).alias("contexts"))
+    return gathered.select("contexts", "is_part")
+
+
+def _equal_neighbours(slices: pa.RecordBatch, parsing: Parsing) -> Iterator[pa.RecordBatch]:
+    """The repeated spans within some slices, and with a ``digest`` the distinct strings of those that are parts."""
+    contexts = pa.RecordBatch.from_struct_array(slices["contexts"].flatten())
+    data, offsets = text_bytes(contexts["text"])
     places, differs = map(np.concatenate, zip(*parsing.corpus_order(data, offsets), strict=True))
-    origins, stems = chunk["start"].to_numpy(), chunk["stem"].to_numpy()
+    origins = contexts["start"].to_numpy()
 
-    def rows(contexts: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
-        span = {"start": origins[contexts] + starts, "end": origins[contexts] + ends}
-        return pa.record_batch({"document": chunk["document"].take(contexts), **span, "digest": digests})
+    def rows(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
+        span = {"start": origins[owners] + starts, "end": origins[owners] + ends}
+        return pa.record_batch({"document": contexts["document"].take(owners), **span, "digest": digests})
 
     repeated = np.sort(places[~(differs & np.roll(differs, -1))])
-    contexts, starts, ends = _runs_by_text(repeated, repeated + parsing.length, offsets)
-    yield rows(contexts, starts, ends, pa.nulls(len(contexts), pa.binary())).filter(chunk["once"].take(contexts))
+    owners, starts, ends = _runs_by_text(repeated, repeated + parsing.length, offsets)
+    yield rows(owners, starts, ends, pa.nulls(len(owners), pa.binary())).filter(contexts["once"].take(owners))
 
-    inner = offsets[[np.searchsorted(stems, stems[0], "right"), np.searchsorted(stems, stems[-1])]]
-    outer = places[differs & ((places < inner[0]) | (places >= inner[1]))]
-    contexts, view = np.searchsorted(offsets, outer, "right") - 1, memoryview(data)
-    digests = [xxhash.xxh3_128_digest(view[place : place + parsing.length]) for place in outer.tolist()]
-    starts = outer - offsets[contexts]
-    yield rows(contexts, starts, starts + parsing.length, pa.array(digests, pa.binary()))
+    slice_bytes = np.diff(offsets[offsets_of(slices["contexts"].value_lengths().to_numpy())])
+    in_part = np.repeat(slices["is_part"].to_numpy(zero_copy_only=False), slice_bytes)
+    open_strings, view = places[differs & in_part[places]], memoryview(data)
+    digests = [xxhash.xxh3_128_digest(view[place : place + parsing.length]) for place in open_strings.tolist()]
+    owners = np.searchsorted(offsets, open_strings, "right") - 1
+    starts = open_strings - offsets[owners]
+    yield rows(owners, starts, starts + parsing.length, pa.array(digests, pa.binary()))
 
 
-def _spans_from_order(contexts: DataFrame, parsing: Parsing) -> DataFrame:
+def _spans_from_order(slices: DataFrame, parsing: Parsing) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield from _equal_neighbours(chunk, parsing)
+        for batch in batches:
+            for some in slices_by_weight(batch["contexts"].value_lengths().to_numpy(), SLICE_CONTEXTS):
+                yield from _equal_neighbours(batch[some], parsing)
 
-    ordered = contexts.repartitionByRange("stem", "context").sortWithinPartitions("stem", "context")
-    found = materialize(ordered.mapInArrow(scan, f"{_DOCUMENT}, start bigint, end bigint, digest binary"), "spans")
-    # A range reports each string once, so these groups are no larger than the number of ranges.
-    at_edges = found.where("digest IS NOT NULL").withColumn("ranges", F.count("*").over(Window.partitionBy("digest")))
-    spans = found.where("digest IS NULL").union(at_edges.where("ranges > 1").drop("ranges"))
-    return spans.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("from_order"))
+    found = materialize(slices.mapInArrow(scan, f"{_DOCUMENT}, start bigint, end bigint, digest binary"), "spans")
+    # A slice reports each string once, so these groups are no larger than the number of slices.
+    digested = found.where("digest IS NOT NULL").withColumn("slices", F.count("*").over(Window.partitionBy("digest")))
+    spans = found.where("digest IS NULL").union(digested.where("slices > 1").drop("slices"))
+    return spans.groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("from_order"))
 
 
 def _repeated_spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """Each ``document`` with ``spans``, in any order and overlapping, that cover exactly its repeated strings."""
     suspects = materialize(_suspects(texts, parsing, _repeated_stems(texts, parsing)), "suspects")
     unsettled = materialize(_unsettled(suspects), "unsettled")
-    from_order = _spans_from_order(_spelled_out(suspects, unsettled), parsing)
+    from_order = _spans_from_order(_slices(suspects, unsettled), parsing)
     # Spark subtracts arrays of numbers in linear time but arrays of structs in quadratic, so a span is one number here.
     number = "one -> shiftleft(one.start, 32) + one.end"
     span = "one -> named_struct('start', shiftright(one, 32), 'end', one & 4294967295)"
