@@ -26,7 +26,7 @@ Plan = list[tuple[tuple[int, ...], int]]
 MAX_FITTED_LENGTHS = 2048
 # The pieces of one length are numbered in so many parts, so that a common length isn't one task's.
 SHARDS = 256
-_WIDENINGS, _GRADIENT_STEPS = 30, 100
+_WIDENINGS, _GRADIENT_STEPS, _TOLERANCE = 30, 100, 0.02
 
 
 def exact_patterns(capacity: int) -> np.ndarray:
@@ -58,8 +58,8 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
             ahead = repeats + number / (number + 3) * (repeats - before)
         fitted[working] = repeats
         gains = unplaced(slots, repeats)[patterns].sum(axis=0)
-        useful = np.flatnonzero((gains > 0.1) & (fitted == 0))
-        if not useful.size:
+        useful = np.flatnonzero((gains > _TOLERANCE) & (fitted == 0))
+        if not useful.size and np.abs(gains[fitted > 0]).max(initial=0) <= _TOLERANCE:
             break
         # Without the jitter, every length would pick the same few partners.
         scores, best = gains[useful] * generator.random(len(useful)) ** 4, np.zeros(len(histogram))
@@ -68,13 +68,9 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return fitted
 
 
-def _rounded_patterns(left: np.ndarray) -> Plan:
-    """The fitted patterns, each as often as its rounded count and the pieces ``left`` allow; they are taken from it."""
-    capacity = len(left) - 1
-    unit = -(-capacity // MAX_FITTED_LENGTHS)
-    patterns = exact_patterns(capacity // unit)
-    in_units = np.bincount(-(-np.arange(len(left)) // unit), left)[: capacity // unit + 1]
-    repeats, plan = np.rint(fit_repeats(patterns, in_units)).astype(np.int64), []
+def _take_patterns(patterns: np.ndarray, repeats: np.ndarray, unit: int, left: np.ndarray) -> Plan:
+    """Each pattern as often as its whole ``repeats`` and the pieces ``left`` allow; they are taken from there."""
+    plan = []
 
     def longest_left(units: int) -> int:
         return next((length for length in range(units * unit, (units - 1) * unit, -1) if left[length]), units * unit)
@@ -110,8 +106,16 @@ def best_fit(histogram: np.ndarray) -> Plan:
 
 def plan_packing(histogram: np.ndarray) -> Plan:
     """Sequences that hold exactly ``histogram[n]`` pieces of each length n, up to the capacity, its last index."""
-    left = histogram.copy()
-    return _rounded_patterns(left) + best_fit(left)
+    capacity = len(histogram) - 1
+    unit = -(-capacity // MAX_FITTED_LENGTHS)
+    patterns = exact_patterns(capacity // unit)
+    in_units = np.bincount(-(-np.arange(len(histogram)) // unit), histogram)[: capacity // unit + 1]
+    repeats, plans = fit_repeats(patterns, in_units), []
+    # Rounding down leaves best fit more to choose from, which is better where counts are small.
+    for rounded in (np.rint(repeats), np.floor(repeats)):
+        left = histogram.copy()
+        plans.append(_take_patterns(patterns, rounded, unit, left) + best_fit(left))
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
 
 
 def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:

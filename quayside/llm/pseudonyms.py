@@ -177,10 +177,11 @@ class Format:
 def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
     """The formats in order of precedence. ``day_first`` says how to read dates with slashes."""
     north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
+    international = r"\+[2-9]\d{7,14}|\+[2-9]\d{0,2}(?: \(\d{1,4}\))?(?:[ .-]\d{1,10}){1,5}"
     return (
         Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
         Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
-        Format("phone", rf"{north_american}|\+[2-9]\d{{7,14}}|\+[2-9]\d{{0,2}}(?:[ .-]\(?\d{{1,8}}\)?){{1,5}}", _phone),
+        Format("phone", f"{north_american}|{international}", _phone),
         Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
         Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
         Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
