@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence, Set
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from quayside.plans import migration, scripts, tables
 from quayside.plans.ods_load import OdsRun
 from quayside.plans.ods_validation import validate_ods_from_files
 from quayside.plans.raw_validation import validate_raw
-from quayside.sources import paths
+from quayside.sources import kept_catalog, paths
 from quayside.sources.environment import STAGES, Environment
 from quayside.sources.journal import Journal
 from quayside.sources.lists import RunLists, read_interface_list, split_list
@@ -25,6 +27,8 @@ from quayside.sources.reports import KO
 from quayside.sources.scripts import read_mapping_sheet, read_script_pool
 from quayside.sources.specs import OdsSpec, RawSpec, read_ods_specs, read_raw_specs
 
+_log = logging.getLogger(__name__)
+
 # The exit status of a validator whose report has KO entries.
 STEPS_FAILED = 1
 
@@ -51,7 +55,7 @@ def _specs(spark: SparkSession, options: Namespace, interfaces: Set[str]) -> tup
     else:
         corpus = scripts.organized_corpus(spark, environment, options.audit_schema).only(interfaces)
     raw = deployment.raw_specs(corpus)
-    return raw, deployment.ods_specs(corpus, raw, options.converted)
+    return raw, (deployment.deployed_specs if options.converted else deployment.ods_specs)(corpus, raw)
 
 
 def _ods_run(spark: SparkSession, options: Namespace) -> OdsRun:
@@ -67,6 +71,24 @@ def _summarize(report: DataFrame) -> int:
     return STEPS_FAILED if KO in statuses else 0
 
 
+def _uses_catalog(command: Command) -> Command:
+    """Without a metastore, hand the environment's tables on from command to command through its own folder."""
+
+    @wraps(command)
+    def with_kept_catalog(spark: SparkSession, options: Namespace) -> int:
+        if not kept_catalog.is_forgetful(spark):
+            return command(spark, options)
+        environment = _environment(spark, options)
+        _log.warning("the catalog is in memory; tables are kept under %s, for these commands only", environment.root)
+        kept_catalog.restore(spark, environment)
+        try:
+            return command(spark, options)
+        finally:
+            kept_catalog.save(spark, environment)
+
+    return with_kept_catalog
+
+
 def _organize(spark: SparkSession, options: Namespace) -> int:
     """Sort the legacy scripts into one folder per interface."""
     sheet, pool = read_mapping_sheet(spark, options.sheet), read_script_pool(spark, options.pool)
@@ -82,6 +104,7 @@ def _convert(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+@_uses_catalog
 def _validate_raw(spark: SparkSession, options: Namespace) -> int:
     """Create the raw tables, attach the landed dates, count and report."""
     environment, interfaces = _environment(spark, options), read_interface_list(spark, options.interfaces)
@@ -90,6 +113,7 @@ def _validate_raw(spark: SparkSession, options: Namespace) -> int:
     return _summarize(report)
 
 
+@_uses_catalog
 def _load_ods(spark: SparkSession, options: Namespace) -> int:
     """Create the ODS tables, load the attached dates, count and report."""
     run = _ods_run(spark, options)
@@ -97,6 +121,7 @@ def _load_ods(spark: SparkSession, options: Namespace) -> int:
     return _summarize(validate_ods_from_files(spark, run, specs))
 
 
+@_uses_catalog
 def _repair(spark: SparkSession, options: Namespace) -> int:
     """Register the partition folders of the raw and ODS tables."""
     raw, ods = _specs(spark, options, read_interface_list(spark, options.interfaces))
@@ -104,6 +129,7 @@ def _repair(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+@_uses_catalog
 def _migrate(spark: SparkSession, options: Namespace) -> int:
     """Organize, convert, attach and load in one run that can be restarted."""
     sheet, pool = read_mapping_sheet(spark, options.sheet), read_script_pool(spark, options.pool)
@@ -129,7 +155,7 @@ def _parser() -> ArgumentParser:
     legacy.add_argument("--pool", required=True, help="the folder that the sheet's subdirectories are in")
     listed.add_argument("--interfaces", default="interfaces.csv", help="a CSV without header; its first column counts")
     instead_of_legacy = declared.add_mutually_exclusive_group()
-    instead_of_legacy.add_argument("--converted", action="store_true", help="define tables by the converted scripts")
+    instead_of_legacy.add_argument("--converted", action="store_true", help="run the converted scripts as written")
     instead_of_legacy.add_argument("--specs", help="define tables by raw_specs and ods_specs in this folder")
     dated.add_argument("--partitions", default="latest", help="all, latest, or the first YYYYMMDD date to take")
     dated.add_argument("--single-date", help="take only this YYYYMMDD date, whether or not it has landed")

@@ -2,18 +2,56 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.sqltext import SPACE, keyword, rewrite_matches, seal
+from quayside.functions.sqltext import SPACE, keyword, once, rewrite_matches, seal
 from quayside.functions.typed import SPELLINGS
 
+# Functions that give text; that give a number from any argument; that need a number; and that choose an argument.
+_TEXT_FUNCTIONS = (
+    *("concat", "concat_ws", "initcap", "lower", "lpad", "ltrim", "md5", "regexp_extract", "regexp_replace"),
+    *("replace", "reverse", "rpad", "rtrim", "string", "substr", "substring", "translate", "trim", "upper"),
+)
+_COUNTING_FUNCTIONS = ("count", "instr", "length", "locate")
+_NUMERIC_FUNCTIONS = ("abs", "avg", "ceil", "ceiling", "exp", "floor", "ln", "log10", "round", "sign", "sqrt", "sum")
+_CHOOSING_FUNCTIONS = ("coalesce", "greatest", "if", "ifnull", "least", "nvl")
+# Other words before a parenthesis that no value can make fail.
+_HARMLESS_WORDS = (
+    *("all", "and", "as", "between", "by", "char", "decimal", "dense_rank", "distinct", "else", "exists", "from"),
+    *("having", "in", "join", "not", "on", "or", "over", "rank", "row_number", "select", "then", "try_cast", "union"),
+    *("using", "varchar", "when", "where"),
+)
+
+# Parentheses are followed to this depth, and choices within choices to that. Deeper ones count as unsafe.
+_NESTING, _NESTED_CHOICES = 10, 2
+_GROUP = reduce(lambda inner, _: rf"\((?:[^()]++|{inner})*+\)", range(_NESTING - 1), r"\([^()]*+\)")
+# Put after the first word of a choice that has been dealt with.
+_SETTLED = "\x01"
+
 _NAME = r"(?:`\w++`|[A-Za-z_]\w*+)"
 _FIELD = rf"(?<![\w.`])(?:{_NAME}\.)?{_NAME}(?![.(])"
 _NUMBER = r"(?<![\w.])[0-9]++(?:\.[0-9]++)?(?!\w)"
+_NOT_ZERO = r"[0.]*+[1-9]"
 _COMPARISON = "(?:[<>!]=|<>|[<>=])"
-_ARITHMETIC = "[-+*/%]"
-_BEFORE_NUMBER = f"(?:{_COMPARISON}|{keyword('BETWEEN')}|{keyword('IN')}{SPACE}*+[(]){SPACE}*+-?{_NUMBER}"
+# The marks of a block comment are no operators.
+_DIVISION = r"(?:%|(?<!\*)/(?!\*))"
+_ARITHMETIC = rf"(?:[-+]|(?<!/)\*(?!/)|{_DIVISION})"
+
+
+def _call(*names: str) -> str:
+    return f"{keyword(*names)}{SPACE}*+{_GROUP}"
+
+
+_TEXT_CALL = _call(*_TEXT_FUNCTIONS)
+# The least and the greatest of a field have its type, and so has the field in parentheses.
+_LIKE_FIELD = rf"(?:{keyword('MIN', 'MAX')}{SPACE}*+|(?<![\w{_SETTLED}])(?<!\w ))\({SPACE}*+{_FIELD}{SPACE}*+\)"
+_OPERAND = f"(?:{_TEXT_CALL}|{_LIKE_FIELD}|{_FIELD})"
+_NUMERIC = rf"(?:{_NUMBER}|{keyword(*_COUNTING_FUNCTIONS, *_NUMERIC_FUNCTIONS)}\(|try_cast{_GROUP}(?<= AS double\)))"
+_BEFORE_NUMBER = f"(?:{_COMPARISON}|(?:{keyword('NOT')}{SPACE}++)?(?:{keyword('BETWEEN')}|{keyword('IN')}{SPACE}*+[(]))"
+_OPEN_CHOICE = rf"(?:{keyword(*_CHOOSING_FUNCTIONS)}{SPACE}*+\(|{keyword('CASE')}(?!{_SETTLED}))"
 
 
 def converted_value(value: Column, declared_type: Column) -> Column:
@@ -31,16 +69,98 @@ def _is_raw(field: Column, raw_fields: Column) -> Column:
     return F.array_contains(raw_fields, F.lower(F.regexp_extract(field, r"(\w++)`?\z", 1)))
 
 
-def with_lenient_casts(sealed: Column, raw_fields: Column) -> Column:
-    """Make written casts give null for a bad value, and likewise read as a number each raw field used as one."""
+def _is_text(value: Column, raw_fields: Column) -> Column:
+    is_field = value.rlike(rf"^{SPACE}*+(?:{_LIKE_FIELD}|{_FIELD}){SPACE}*+\z")
+    is_raw = is_field & _is_raw(F.regexp_replace(value, r"\W++\z", ""), raw_fields)
+    return value.rlike(rf"^{SPACE}*+(?:{_TEXT_CALL}|'[^']*+'){SPACE}*+\z") | is_raw
+
+
+def _with_text_choices(sealed: Column, raw_fields: Column) -> Column:
+    """Where one branch of a choice is text the legacy engine made all of them text; Spark would parse the text."""
+    plain = reduce(
+        lambda inner, _: rf"\((?:(?!{_OPEN_CHOICE})(?:\w++|[^\w()]++)|{inner})*+\)", range(_NESTING), "(?!)"
+    )
+    innermost_call = f"{keyword(*_CHOOSING_FUNCTIONS)}{SPACE}*+{plain}"
+    end = f"{keyword('END')}(?!{_SETTLED})"
+    innermost_case = rf"{keyword('CASE')}(?!{_SETTLED})(?:(?!{_OPEN_CHOICE}|{end})(?:\w++|\W++))*+{end}"
+    turn = keyword("WHEN", "THEN", "ELSE", "END")
+    # Each part is an opener, such as "if(", "," or "THEN", and the value that follows it.
+    call_part = rf"(?:^\w++{SPACE}*+\(|[,)])(?:[^,()]++|{_GROUP})*+"
+    case_part = rf"\w++(?:(?!{turn})\w++|[^\w()]++|{_GROUP})*+"
+    opener = rf"(?s)^({keyword('CASE')}|{turn}|[,)]|\w++{SPACE}*+\()(.*)"
+
+    def is_branch(part: Column) -> Column:
+        return ~part.rlike(rf"^(?:{keyword('IF', 'CASE', 'WHEN', 'END')}|\))")
+
+    def as_text(part: Column) -> Column:
+        return F.when(is_branch(part), F.regexp_replace(part, opener, "$1 string($2) ")).otherwise(part)
+
+    def from_parts(parts: Column) -> Column:
+        has_text = F.exists(parts, lambda one: is_branch(one) & _is_text(F.regexp_extract(one, opener, 2), raw_fields))
+        choice = F.array_join(F.when(has_text, F.transform(parts, as_text)).otherwise(parts), "")
+        marked = F.regexp_replace(choice, rf"^\w++|{keyword('END')}\z", f"$0{_SETTLED}")
+        return F.concat(F.when(has_text, "string(").otherwise("("), marked, F.lit(")"))
 
-    def as_number(match: Column) -> Column:
-        return F.when(_is_raw(match, raw_fields), F.regexp_replace(match, rf"{_FIELD}\z", "try_cast($0 AS double)"))
+    def settled(choice: Column) -> Column:
+        part = F.when(choice.rlike(f"^{keyword('CASE')}"), case_part).otherwise(call_part)
+        return once(F.regexp_extract_all(choice, part, 0), from_parts)
 
-    left_operand = f"{_FIELD}(?={SPACE}*+(?:{_ARITHMETIC}|{_BEFORE_NUMBER}))"
-    right_operand = f"(?:{_ARITHMETIC}|{_NUMBER}{SPACE}*+{_COMPARISON}){SPACE}*+{_FIELD}"
+    def one_level(text: Column, _: Column) -> Column:
+        return rewrite_matches(text, f"{innermost_call}|{innermost_case}", settled)
+
+    return F.aggregate(F.array_repeat(F.lit(0), _NESTED_CHOICES), sealed, one_level)
+
+
+def with_text_as_numbers(sealed: Column, raw_fields: Column) -> Column:
+    """Read text that is computed with, or compared with a number, as the legacy engine did: as a double, or null."""
+    few_spaces = f"{SPACE}{{0,40}}"
+    number_end = r"(?:(?<![\w.])[0-9.]{1,20}| AS double\))"
+    compared = f"(?<=[<>=]{few_spaces})(?<={number_end}{few_spaces}[<>=!]{{1,2}}{few_spaces})"
+    after = f"(?:(?<={_ARITHMETIC}{few_spaces})|{compared})"
+    before = f"(?={SPACE}*+(?:{_ARITHMETIC}|{_BEFORE_NUMBER}{SPACE}*+-?{_NUMERIC}))"
+    in_function = rf"(?<={keyword(*_NUMERIC_FUNCTIONS)} ?\({few_spaces}(?i:DISTINCT )?)"
+    uses = f"(?={_OPERAND})(?:(?:{after}|{in_function}){_OPERAND}|{_OPERAND}{before})"
+
+    def as_number(operand: Column) -> Column:
+        return F.when(_is_text(operand, raw_fields), F.concat(F.lit("try_cast("), operand, F.lit(" AS double)")))
+
+    # A later pass reaches what lies inside, or is compared with, the operands that an earlier one has converted.
+    return F.aggregate(F.array_repeat(F.lit(0), 3), sealed, lambda text, _: rewrite_matches(text, uses, as_number))
+
+
+def _made_lenient(sealed: Column, raw_fields: Column) -> Column:
     lenient = F.regexp_replace(sealed, rf"{keyword('CAST')}(?={SPACE}*+\()", "try_cast")
-    return rewrite_matches(rewrite_matches(lenient, left_operand, as_number), right_operand, as_number)
+    numeric = with_text_as_numbers(_with_text_choices(lenient, raw_fields), raw_fields)
+    call = rf"\w*+{_GROUP}(?:{SPACE}*+{_call('OVER')})?"
+    divisor = f"({_DIVISION}{SPACE}*+)(?!{_NOT_ZERO})(-?(?:{call}|{_FIELD}|{_NUMBER}))"
+    return F.regexp_replace(numeric, divisor, f"$1nullif{_SETTLED}($2, 0)")
+
+
+def with_lenient_casts(sealed: Column, raw_fields: Column) -> Column:
+    """Give null, as the legacy engine did, where a bad value or a zero divisor would be an error under strict typing.
+
+    This covers written casts, text that is used as a number, and choices between text and other values. Text is what
+    comes from ``raw_fields`` or a text function; the types of other tables' columns aren't known.
+    """
+    return F.replace(_made_lenient(sealed, raw_fields), F.lit(_SETTLED))
+
+
+def may_still_fail(sealed: Column, raw_fields: Column) -> Column:
+    """Whether the statement has something that :func:`with_lenient_casts` can't vouch for."""
+    known = keyword(*_TEXT_FUNCTIONS, *_COUNTING_FUNCTIONS, *_NUMERIC_FUNCTIONS, *_HARMLESS_WORDS, "min", "max")
+    argument = f"(?:[^,()]++|{_GROUP})*+"
+    takes_positions = keyword("substr", "substring", "lpad", "rpad")
+    number_call = _call(*_COUNTING_FUNCTIONS, *_NUMERIC_FUNCTIONS, "try_cast")
+    doubts = (
+        rf"(?<!\w)(?!{known})\w++{SPACE}*+\(",
+        _OPEN_CHOICE,
+        rf"{_DIVISION}{SPACE}*+(?!nullif{_SETTLED}|{_NOT_ZERO})|{keyword('DIV')}|\[",
+        rf"{keyword(*_TEXT_FUNCTIONS)}{SPACE}*+(?!{_GROUP})\(",
+        rf"{takes_positions}\({argument}(?:,{argument})?,{SPACE}*+(?!{_NUMERIC})[`A-Za-z_]",
+        f"{number_call}{SPACE}*+{_COMPARISON}{SPACE}*+(?:{_OPERAND}|')",
+        rf"{_OPERAND}{SPACE}*+{_COMPARISON}{SPACE}*+(?:try_cast)?\(",
+    )
+    return F.regexp_replace(_made_lenient(sealed, raw_fields), "'[^']*+'", "''").rlike("|".join(doubts))
 
 
 def with_lenient_join_keys(sealed: Column, raw_fields: Column) -> Column:

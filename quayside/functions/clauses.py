@@ -5,6 +5,7 @@ An argument called ``create`` or ``insert`` is the name of the column with that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache, wraps
 
@@ -21,6 +22,7 @@ from quayside.functions.sqltext import (
     keyword,
     mark_top_level,
     phrase,
+    single_spaced,
     split_at_marks,
     unseal,
     unwrap_calls,
@@ -33,6 +35,8 @@ LEGACY_DATE = f"`(?i:{LEGACY_DATE_COLUMN})`"
 TABLE_NAME = r"[\w.]++"
 
 _NAME = r"^[^ \t\r\n]*+"
+_LITERAL = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+_QUOTING_SERDE = r"[\w.]*OpenCSVSerde"
 _AFTER_WHERE = ("GROUP", "ORDER", "UNION", "LIMIT")
 _AFTER_TABLE = ("WHERE", "JOIN", "LEFT", "RIGHT", "FULL", "INNER", "CROSS", "LATERAL", "HAVING", *_AFTER_WHERE)
 
@@ -85,6 +89,52 @@ def header_lines(create: str) -> Column:
     return F.coalesce(number.try_cast("int"), F.lit(0))
 
 
+def property_value(create: str, name: str) -> Column:
+    """The quoted text that a CREATE gives the table or SerDe property ``name``, escapes unresolved; else null."""
+    assigned = F.regexp_extract(unseal(create), rf"""(['"]){re.escape(name)}\1{SPACE}*+={SPACE}*+({_LITERAL})""", 2)
+    return F.substr(null_if_empty(assigned), F.lit(2), F.length(assigned) - 2)
+
+
+@_built_once
+def row_format(create: str) -> Column:
+    """The sealed ROW FORMAT clause with all its parts; null if there is none."""
+    clause = rf"(?s){phrase('ROW', 'FORMAT')}.*?(?={keyword('STORED', 'LOCATION', 'TBLPROPERTIES', 'PARTITIONED')}|\z)"
+    return null_if_empty(single_spaced(F.regexp_extract(create, clause, 0)))
+
+
+@_built_once
+def format_properties(create: str) -> Column:
+    """The table properties, other than the header's length, that change how files are read, each as written."""
+    listed = unseal(F.regexp_extract(create, f"(?s){keyword('TBLPROPERTIES')}.*", 0))
+    name = r"(?:skip\.footer\.line\.count|serialization\.[\w.]++|[a-z]++\.delim|[a-z]++Char)"
+    return F.regexp_extract_all(listed, F.lit(rf"""(['"]){name}\1{SPACE}*+={SPACE}*+{_LITERAL}"""), 0)
+
+
+@_built_once
+def has_quoted_fields(create: str) -> Column:
+    return F.coalesce(unseal(row_format(create)).rlike(rf"{keyword('SERDE')} ?'{_QUOTING_SERDE}'"), F.lit(False))
+
+
+@_built_once
+def unsupported_format(create: str) -> Column:
+    """The first part of a raw CREATE's file format that the raw reader can't honour; null if there is none."""
+    harmless = (
+        r"""(?:separator|quote)Char['"]""",
+        r"""skip\.footer\.line\.count\W++0['"]""",
+        r"""serialization\.encoding\W++(?i:UTF-?8)['"]""",
+    )
+    parts = (
+        rf"{keyword('SERDE')} ?'(?!{_QUOTING_SERDE}')[^']*+'",
+        rf"(?:{phrase('ESCAPED', 'BY')}|{phrase('NULL', 'DEFINED', 'AS')}) ?{_LITERAL}",
+        rf"{phrase('LINES', 'TERMINATED', 'BY')} ?+(?!'\\n'){_LITERAL}",
+        rf"""(['"])(?!{'|'.join(harmless)})[\w.]++\1{SPACE}*+={SPACE}*+{_LITERAL}""",
+        "STORED AS (?!TEXTFILE).*",
+    )
+    stored = F.concat(F.lit("STORED AS "), storage_format(create))
+    declared = F.concat_ws(" ", unseal(row_format(create)), format_properties(create), stored)
+    return null_if_empty(F.regexp_extract(declared, "|".join(parts), 0))
+
+
 @_built_once
 def storage_format(create: str) -> Column:
     return F.upper(null_if_empty(F.regexp_extract(create, rf"{phrase('STORED', 'AS')}{SPACE}*+(\w*+)", 1)))

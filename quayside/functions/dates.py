@@ -65,9 +65,17 @@ def on_dates(dates: Collection[str]) -> Column:
     they reach a Parquet scan whose date keys are columns instead of folders.
     """
     years = {text[:end] for text in dates for end in range(len(text) + 1)}
+    months = {year[start:] for year in years for start in range(len(year) + 1)}
     days = {text[start:] for text in dates for start in range(len(text) + 1)}
-    return (
-        is_among(years, "dat_exec_year")
-        & is_among(days, "dat_exec_day")
-        & is_among(dates, f"concat({', '.join(DATE_KEYS)})")
-    )
+    single_keys = is_among(years, "dat_exec_year") & is_among(days, "dat_exec_day") & is_among(months, "dat_exec_month")
+    return single_keys & is_among(dates, f"concat({', '.join(DATE_KEYS)})")
+
+
+def from_date(first: str) -> Column:
+    """Keeps the raw rows of the date ``first`` and later. As in :func:`on_dates`, the scan gets implied bounds."""
+    year, month, day = split_date(first)
+    bound = F.col("dat_exec_day") >= day
+    for key, least in (("dat_exec_month", month), ("dat_exec_year", year)):
+        too_short_to_tell = is_among({least[:end] for end in range(len(least))}, key)
+        bound = (F.col(key) > least) | ((F.col(key) == least) & bound) | too_short_to_tell
+    return bound & (exec_date() >= first)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import DATE_KEYS, exec_date
+from quayside.functions.delimited import delimiter_pattern
 from quayside.functions.text import fold_name, is_among
 from quayside.functions.typed import typed_value
 from quayside.operators.skew import local_lookup
@@ -18,11 +19,6 @@ from quayside.workspace import local_frame
 TABLE = ["interface", "table_no"]
 
 
-def delimiter_pattern(spec: RawSpec) -> str:
-    """The delimiter as a pattern, spelt so that the JVM splits at it without a regular expression."""
-    return "\\" + spec.field_delimiter if spec.field_delimiter in ".$|()[{^?*+\\" else spec.field_delimiter
-
-
 def is_data_line() -> Column:
     return F.col("line_no") > F.col("header_lines")
 
@@ -57,7 +53,7 @@ def table_lines(lines: DataFrame, specs: Sequence[RawSpec]) -> DataFrame:
             spec.interface,
             spec.table_no,
             spec.field_delimiter,
-            delimiter_pattern(spec),
+            delimiter_pattern(spec.field_delimiter),
             spec.header_lines,
             spec.field_names,
             first_id,
@@ -127,7 +123,7 @@ def passing_lines(lines: DataFrame, specs: Sequence[OdsSpec]) -> DataFrame:
             (
                 spec.interface,
                 spec.table_no,
-                delimiter_pattern(raw),
+                delimiter_pattern(raw.field_delimiter),
                 raw.header_lines,
                 filter_index,
                 spec.filter_value,

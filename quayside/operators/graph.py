@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def longest_depths(links: DataFrame) -> DataFrame:
     ``links`` has rows of ``source`` and ``target``; a null source just declares the target. A row of the state
     says that a node lies at least ``steps`` below its source or, without one, at least that deep. A step replaces
     each source that waits for nothing by its depth and skips each that waits for just one other. So chains halve,
-    and the state never outgrows the links. When no source is settled any more, the rest wait for a cycle.
+    and the state never outgrows the links; a settled node leaves it once no other refers to it. When no source is
+    settled any more, the rest wait for a cycle.
     """
     no_source = F.lit(None).cast(links.schema["source"].dataType)
 
@@ -82,16 +85,24 @@ def longest_depths(links: DataFrame) -> DataFrame:
         .when(waits == 1, F.array(from_floor, bound(F.col("only_source"), F.col("only_steps") + steps)))
         .otherwise(F.array(bound(F.col("source"), steps)))
     )
+    retired_files = []
     while progress:
         sources = summary(state).withColumnRenamed("node", "source")
+        waiting = state.where(F.isnotnull("source"))
+        in_use = waiting.select(F.explode(F.array("node", "source")).alias("node")).distinct()
+        floors = state.where(F.isnull("source")).join(in_use.withColumn("used", F.lit(True)), "node", "left")
         advanced = (
-            salted_join(state.where(F.isnotnull("source")), sources, ["source"])
-            .select("node", F.inline(bounds), (waits == 0).alias("settled"))
-            .union(state.where(F.isnull("source")).select("node", "source", "steps", F.lit(False)))
+            salted_join(waiting, sources, ["source"])
+            .select("node", F.inline(bounds), (waits == 0).alias("settled"), F.lit(False).alias("retired"))
+            .union(floors.select("node", "source", "steps", F.lit(False), F.isnull("used")))
             .groupBy("node", "source")
-            .agg(F.max("steps").alias("steps"), F.max("settled").alias("settled"))
+            .agg(*(F.max(name).alias(name) for name in ("steps", "settled", "retired")))
         )
-        state, progress = _stored_step(advanced, "depths", "settled")
+        step, progress = _stored_step(advanced, "depths", "settled")
+        state = step.where("NOT retired")
+        retired_files += map(unquote, step.inputFiles())
+    if retired_files:
+        state = state.union(links.sparkSession.read.schema(state.schema).parquet(*retired_files).where("retired"))
     return summary(state).select("node", F.when(waits == 0, F.col("floor")).cast("int").alias("depth"))
 
 

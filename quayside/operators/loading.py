@@ -8,23 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import calendar_day
+from quayside.functions.delimited import split_fields
 from quayside.functions.layout import LEGACY_DATE_COLUMN
 from quayside.functions.text import fold_name, null_if_empty, quote_name
 from quayside.functions.typed import typed_columns
-from quayside.operators.fields import delimiter_pattern
 from quayside.operators.selection import Selection, selected_rows, with_snapshot
 from quayside.sources.lists import RunLists
 from quayside.sources.specs import OdsSpec
 
 LOAD_COLUMNS = ("insert_date", "snapshot", "exec_date", "country")
 
-_LINE_DATE = "_exec_date"
 
-
-def typed_rows(lines: DataFrame, spec: OdsSpec) -> DataFrame:
+def typed_rows(lines: DataFrame, spec: OdsSpec, *carried: str) -> DataFrame:
     """One table's kept columns and ``exec_date``, from its interface's ``line_no``, ``line_text`` and ``exec_date``.
 
-    The spec's SQL sees the raw fields, and the line's date under the name of the legacy partition column.
+    The spec's SQL sees the raw fields, and the line's date under the name of the legacy partition column. Further
+    columns of the lines can be ``carried`` along.
     """
     raw = spec.raw
     values = [f"get(_pieces, {index}) AS {quote_name(name)}" for index, name in enumerate(raw.field_names)]
@@ -32,8 +31,8 @@ def typed_rows(lines: DataFrame, spec: OdsSpec) -> DataFrame:
         values.append(f"exec_date AS {quote_name(LEGACY_DATE_COLUMN)}")
     fields = (
         lines.where(f"line_no > {raw.header_lines}")
-        .select("exec_date", F.split("line_text", delimiter_pattern(raw)).alias("_pieces"))
-        .selectExpr(*values, f"exec_date AS {_LINE_DATE}")
+        .withColumn("_pieces", split_fields("line_text", raw.field_delimiter, raw.quote))
+        .selectExpr(*values, f"struct({', '.join(['exec_date', *carried])}) AS _line")
         .alias(spec.source_alias or raw.table_name)
     )
 
@@ -48,7 +47,7 @@ def typed_rows(lines: DataFrame, spec: OdsSpec) -> DataFrame:
     for column in spec.kept_columns:
         text = field(column.name) if column.expression is None else F.expr(column.expression).cast("string")
         columns.append(column.type.convert(text).alias(fold_name(column.name)))
-    return fields.select(*columns, F.col(_LINE_DATE).alias("exec_date"))
+    return fields.select(*columns, "_line.*")
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from quayside.functions.layout import (
     numbered_name,
 )
 from quayside.functions.sqltext import single_spaced, unseal
-from quayside.functions.text import ascii_lower
+from quayside.functions.text import ascii_lower, null_if_empty
 from quayside.operators.scripts.corpus import DDL_SCRIPT, INSERT_SCRIPT, Corpus
 
 # The parameters that the warehouse's scheduler fills in when it runs a converted script.
@@ -92,7 +92,11 @@ def _partitioned_by(keys: tuple[str, ...]) -> str:
 
 
 def convert_raw_creates(corpus: Corpus, target: Target = Target()) -> DataFrame:
-    """Each raw CREATE as an external all-string table by year, month and day, and what reading its files needs."""
+    """Each raw CREATE as an external all-string table by year, month and day, and what reading its files needs.
+
+    Its file format is kept whole, whether or not the raw reader can honour it.
+    """
+    header = _optional("'skip.header.line.count'='", F.nullifzero(clauses.header_lines("sealed")).cast("string"), "'")
     specs = corpus.raw_creates.select(
         "interface",
         "file_name",
@@ -103,17 +107,21 @@ def convert_raw_creates(corpus: Corpus, target: Target = Target()) -> DataFrame:
         F.lit(list(DATE_KEYS)).alias("partition_keys"),
         clauses.field_delimiter("sealed").alias("field_delimiter"),
         clauses.header_lines("sealed").alias("header_lines"),
+        unseal(clauses.row_format("sealed")).alias("row_format"),
+        F.nullif(clauses.storage_format("sealed"), F.lit("TEXTFILE")).alias("storage_format"),
+        null_if_empty(F.concat_ws(", ", header, clauses.format_properties("sealed"))).alias("properties"),
     )
     sql_text = lines(
         F.format_string("CREATE EXTERNAL TABLE IF NOT EXISTS %s (", target.raw_table("table_name")),
         indented_list(F.transform("field_names", lambda name: F.concat(F.lit("`"), name, F.lit("` string")))),
         ")",
         _partitioned_by(DATE_KEYS),
-        _optional("ROW FORMAT DELIMITED FIELDS TERMINATED BY '", "field_delimiter", "'"),
+        F.coalesce("row_format", _optional("ROW FORMAT DELIMITED FIELDS TERMINATED BY '", "field_delimiter", "'")),
+        _optional("STORED AS ", "storage_format"),
         target.location("table_location"),
-        _optional("TBLPROPERTIES ('skip.header.line.count'='", F.nullifzero("header_lines").cast("string"), "')"),
+        _optional("TBLPROPERTIES (", "properties", ")"),
     )
-    return specs.withColumn("sql_text", sql_text)
+    return specs.withColumn("sql_text", sql_text).drop("row_format", "storage_format", "properties")
 
 
 def convert_ods_creates(corpus: Corpus, target: Target = Target()) -> DataFrame:

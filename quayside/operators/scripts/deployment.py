@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions import clauses
-from quayside.functions.casts import with_lenient_casts
-from quayside.functions.dates import DATE_KEYS
-from quayside.functions.sqltext import keyword, unseal
-from quayside.functions.text import ascii_lower, null_if_empty
+from quayside.functions.casts import with_text_as_numbers
+from quayside.functions.layout import ODS_PREFIX, RAW_PREFIX, table_name
+from quayside.functions.sqltext import SPACE, keyword, seal, unseal
+from quayside.functions.text import ascii_lower, fold_name, null_if_empty
 from quayside.functions.typed import ColumnType
 from quayside.operators.scripts.conversion import (
-    INSERT_DATE_PARAMETER,
     INSERT_FILE,
     ODS_CREATE_FILE,
     RAW_CREATE_FILE,
-    convert_raw_creates,
     plain_items,
     undated_conditions,
 )
@@ -29,6 +28,13 @@ from quayside.workspace import collect_metadata
 
 DEFAULT_DELIMITER = "\x01"
 
+# Takes the first place in a DDL script whose raw table isn't deployed with it.
+_NO_RAW_CREATE = "CREATE nothing"
+_WAREHOUSE_TABLE = rf"({keyword('FROM', 'JOIN')}{SPACE}++)(?:`?\w++`?\.)?`?((?i:{RAW_PREFIX}|{ODS_PREFIX})\w++)`?(?!\.)"
+_INSERT_HEAD = (
+    rf"{keyword('INSERT')}{SPACE}++{keyword('INTO', 'OVERWRITE')}{SPACE}++(?:{keyword('TABLE')}{SPACE}++)?"
+    rf"(?:`?\w++`?\.)?`?(\w++)`?(?:{SPACE}*+{keyword('PARTITION')}{SPACE}*+\([^()]*+\))?"
+)
 _ESCAPE = re.compile(r"\\(?:u(?P<hex>[0-9A-Fa-f]{4})|(?P<octal>[0-7]{3})|(?P<char>.))")
 
 
@@ -46,22 +52,53 @@ class ScriptSpec(OdsSpec):
         return self.insert_fault or super().load_fault
 
 
-def _delimiter(written: str | None) -> str:
+@dataclass(frozen=True)
+class DeployedSpec(ScriptSpec):
+    """An ODS table whose INSERT is run as written, once for each date of the raw table ``raw_table_no``.
+
+    ``query`` is the INSERT without its target. It names its ``warehouse_tables`` without a database, so that it can
+    be run in any environment.
+    """
+
+    query: str | None = None
+    raw_table_no: int = 1
+    warehouse_tables: tuple[str, ...] = ()
+
+    @property
+    def raw_table_name(self) -> str:
+        return table_name(RAW_PREFIX, self.interface, self.raw_table_no)
+
+    @property
+    def load_fault(self) -> str | None:
+        """Its raw table need not be declared by a script, as long as the catalog has it."""
+        is_faulty = self.insert_fault or self.fault or self.write_mode is None or (self.raw and self.raw.fault)
+        return super().load_fault if is_faulty else None
+
+
+def _unescaped(written: str) -> str:
     def character(escape: re.Match) -> str:
         if escape["char"]:
             return "\t" if escape["char"] == "t" else escape["char"]
         return chr(int(escape["hex"], 16) if escape["hex"] else int(escape["octal"], 8))
 
-    return DEFAULT_DELIMITER if written is None else _ESCAPE.sub(character, written)
+    return _ESCAPE.sub(character, written)
 
 
 def raw_specs(corpus: Corpus) -> list[RawSpec]:
-    tables = convert_raw_creates(corpus).select(
-        "interface", "table_no", "field_delimiter", "header_lines", "field_names"
+    is_quoted = clauses.has_quoted_fields("sealed")
+    separator = F.coalesce(clauses.property_value("sealed", "separatorChar"), F.lit(","))
+    tables = corpus.raw_creates.where(F.col("statement") != _NO_RAW_CREATE).select(
+        "interface",
+        "table_no",
+        F.coalesce(F.when(is_quoted, separator), clauses.field_delimiter("sealed"), F.lit(DEFAULT_DELIMITER)),
+        clauses.header_lines("sealed"),
+        clauses.declared_columns("sealed")["name"],
+        F.when(is_quoted, F.coalesce(clauses.property_value("sealed", "quoteChar"), F.lit('"'))),
+        clauses.unsupported_format("sealed"),
     )
     return [
-        RawSpec(interface, table_no, _delimiter(delimiter), header_lines, tuple(names))
-        for interface, table_no, delimiter, header_lines, names in collect_metadata(tables, "raw tables")
+        RawSpec(interface, table_no, _unescaped(delimiter), header, tuple(names), quote and _unescaped(quote), clause)
+        for interface, table_no, delimiter, header, names, quote, clause in collect_metadata(tables, "raw tables")
     ]
 
 
@@ -82,22 +119,28 @@ def _ods_spec(table: Row, raw: RawSpec | None) -> ScriptSpec:
         table.write_mode,
         condition=table.condition,
         source_alias=table.alias,
+        storage_format=table.storage_format or "parquet",
         insert_fault=fault,
     )
 
 
-def _legacy_parts() -> tuple[Column, Column, Column]:
-    """A CREATE's columns, and an INSERT's items and conditions, without those that the load itself takes care of."""
-    columns = clauses.without_period(clauses.declared_columns("sealed"))
-    return columns, clauses.column_items("sealed"), undated_conditions("sealed")
-
-
-def _converted_parts() -> tuple[Column, Column, Column]:
-    """:func:`_legacy_parts` of converted statements, where it is the load date and the raw date that go."""
-    return (
-        F.filter(clauses.declared_columns("sealed"), lambda column: ascii_lower(column["name"]) != "insert_date"),
-        F.filter(clauses.select_items("sealed"), lambda item: ~unseal(item).startswith(INSERT_DATE_PARAMETER)),
-        F.filter(clauses.where_conditions("sealed"), lambda piece: ~piece.rlike(keyword(*DATE_KEYS))),
+def _deployed_spec(table: Row, raw: RawSpec | None) -> DeployedSpec:
+    fault, name = None, table_name(ODS_PREFIX, table.interface, table.table_no)
+    if table.write_mode and fold_name(table.target) != fold_name(name):
+        fault = f"its INSERT doesn't write to {name}"
+    elif table.write_mode and "${VSNAPSHOT}" in table.query:
+        fault = "its INSERT uses the snapshot label outside the PARTITION clause, before that is known"
+    return DeployedSpec(
+        table.interface,
+        table.table_no,
+        tuple(OdsColumn(*column) for column in table.columns or ()),
+        raw,
+        table.write_mode,
+        storage_format=table.storage_format or "parquet",
+        insert_fault=fault,
+        query=table.query,
+        raw_table_no=table.script_no or 1,
+        warehouse_tables=tuple(sorted(set(map(fold_name, table.warehouse_tables or ())))),
     )
 
 
@@ -107,35 +150,64 @@ def converted_corpus(scripts: DataFrame) -> Corpus:
     ending = F.substr("file_name", F.length(F.concat(stem, "interface")) + 1)
     number = F.coalesce(F.regexp_extract(ending, "^_([0-9]+)", 1).try_cast("int"), F.lit(1))
     kind = F.when(stem == INSERT_FILE, INSERT_SCRIPT).otherwise(DDL_SCRIPT)
+    has_raw_create = F.bool_or(F.col("part.file_name").startswith(RAW_CREATE_FILE))
+    stand_in = F.when(~has_raw_create & (F.first("kind") == DDL_SCRIPT), _NO_RAW_CREATE)
     paired = (
         scripts.where((stem != "") & ending.rlike(r"^(?:_[0-9]+)?\.sql\z"))
         .select("interface", number.alias("number"), kind.alias("kind"), F.struct("file_name", "body").alias("part"))
         .groupBy("interface", "number", F.format_string("%010d%s", "number", "kind").alias("file_name"))
-        .agg(F.array_join(F.sort_array(F.collect_list("part"))["body"], "\n;").alias("body"))
+        .agg(F.concat_ws("\n;", stand_in, F.sort_array(F.collect_list("part"))["body"]).alias("body"))
     )
     return Corpus(Corpus.of(paired).scripts.withColumn("script_no", F.col("number")))
 
 
-def ods_specs(corpus: Corpus, raw_tables: list[RawSpec], converted: bool = False) -> list[OdsSpec]:
-    """A spec per table number. Its INSERT reads the raw table numbered like the INSERT's script."""
-    columns, items, conditions = _converted_parts() if converted else _legacy_parts()
+def _paired(
+    corpus: Corpus, raw_tables: list[RawSpec], columns: Column, **insert_parts: Column
+) -> Iterator[tuple[Row, RawSpec | None]]:
+    """Each table number's CREATE and INSERT, and the raw table numbered like the INSERT's script."""
     fields = F.transform(clauses.declared_columns("sealed")["name"], ascii_lower)
-
-    def runnable(pieces: Column) -> Column:
-        return plain_items(F.transform(pieces, lambda piece: with_lenient_casts(piece, F.col("fields"))))
-
     raw_fields = corpus.raw_creates.select("interface", "script_no", fields.alias("fields"))
     inserts = corpus.inserts.join(raw_fields, ["interface", "script_no"], "left").select(
         "interface",
         "table_no",
         "script_no",
         clauses.write_mode("sealed").alias("write_mode"),
-        (F.size(clauses.source_tables("sealed")) > 0).alias("has_source"),
-        clauses.source_alias("sealed").alias("alias"),
-        runnable(items).alias("items"),
-        null_if_empty(F.array_join(runnable(conditions), " AND ")).alias("condition"),
+        *(part.alias(name) for name, part in insert_parts.items()),
     )
-    tables = corpus.ods_creates.select("interface", "table_no", columns.alias("columns"))
-    paired = collect_metadata(tables.join(inserts, ["interface", "table_no"], "full"), "ODS tables")
+    stored_as = F.lower(clauses.storage_format("sealed")).alias("storage_format")
+    tables = corpus.ods_creates.select("interface", "table_no", columns.alias("columns"), stored_as)
     raw_by_number = {(spec.interface, spec.table_no): spec for spec in raw_tables}
-    return [_ods_spec(table, raw_by_number.get((table.interface, table.script_no))) for table in paired]
+    for table in collect_metadata(tables.join(inserts, ["interface", "table_no"], "full"), "ODS tables"):
+        yield table, raw_by_number.get((table.interface, table.script_no))
+
+
+def ods_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[OdsSpec]:
+    """What automatic conversion makes of legacy scripts: their select lists and conditions, on one raw table each."""
+
+    def runnable(pieces: Column) -> Column:
+        return F.transform(plain_items(pieces), lambda piece: unseal(with_text_as_numbers(seal(piece), F.col("fields"))))
+
+    tables = _paired(
+        corpus,
+        raw_tables,
+        clauses.without_period(clauses.declared_columns("sealed")),
+        has_source=F.size(clauses.source_tables("sealed")) > 0,
+        alias=clauses.source_alias("sealed"),
+        items=runnable(clauses.column_items("sealed")),
+        condition=null_if_empty(F.array_join(runnable(undated_conditions("sealed")), " AND ")),
+    )
+    return [_ods_spec(*table) for table in tables]
+
+
+def deployed_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[DeployedSpec]:
+    """The tables of a :func:`converted_corpus`, each with its whole INSERT."""
+    query = F.regexp_replace(F.regexp_replace("sealed", _INSERT_HEAD, ""), _WAREHOUSE_TABLE, "$1$2")
+    tables = _paired(
+        corpus,
+        raw_tables,
+        F.filter(clauses.declared_columns("sealed"), lambda column: ascii_lower(column["name"]) != "insert_date"),
+        target=F.regexp_extract("sealed", _INSERT_HEAD, 1),
+        query=unseal(with_text_as_numbers(query, F.col("fields"))),
+        warehouse_tables=F.regexp_extract_all("sealed", F.lit(_WAREHOUSE_TABLE), 2),
+    )
+    return [_deployed_spec(*table) for table in tables]

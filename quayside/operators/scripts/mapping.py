@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.layout import SCRIPTS_FOLDER
 from quayside.functions.text import ascii_lower, is_filled
-from quayside.operators.skew import salted_join
+from quayside.workspace import materialize
 
 _FILE = ["subdirectory", "file_name"]
 
@@ -16,22 +16,27 @@ def _is_complete() -> Column:
     return is_filled("interface") & is_filled("subdirectory") & is_filled("file_name")
 
 
-def _winning_rows(sheet: DataFrame, files: DataFrame) -> DataFrame:
-    """Of the usable rows that give an interface a file of the same name, the last."""
-    usable = salted_join(sheet.where(_is_complete()), files.select(*_FILE), _FILE, "left_semi")
+def winning_rows(sheet: DataFrame, files: DataFrame) -> DataFrame:
+    """Of the usable rows that give an interface a file of the same name, the last; computed once and stored.
+
+    Repeats of a row are merged before any shuffle, and adaptive execution splits a file that very many share.
+    """
+    claims = sheet.where(_is_complete()).groupBy("interface", *_FILE).agg(F.max("row_no").alias("row_no"))
+    usable = claims.join(files.select(*_FILE), _FILE)
     last = usable.groupBy("interface", "file_name").agg(F.max(F.struct("row_no", "subdirectory")).alias("last"))
-    return last.select("interface", "file_name", "last.*")
+    return materialize(last.select("interface", "file_name", "last.*"), "winning_rows")
 
 
-def interface_scripts(sheet: DataFrame, files: DataFrame) -> DataFrame:
+def interface_scripts(sheet: DataFrame, files: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Each interface's scripts: ``interface``, ``file_name`` and ``body``. Bodies join last, so they move once."""
-    return salted_join(_winning_rows(sheet, files), files, _FILE).select("interface", "file_name", "body")
+    winners = winning_rows(sheet, files) if winners is None else winners
+    return winners.join(files, _FILE).select("interface", "file_name", "body")
 
 
-def sheet_outcomes(sheet: DataFrame, files: DataFrame) -> DataFrame:
+def sheet_outcomes(sheet: DataFrame, files: DataFrame, winners: DataFrame) -> DataFrame:
     """Each sheet row with its outcome: ``incomplete``, ``missing``, ``replaced`` by a later row, or ``copied``."""
     sizes = files.select(*_FILE, F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("size"))
-    winners = _winning_rows(sheet, files).select("row_no", F.lit(True).alias("copied"))
+    winners = winners.select("row_no", F.lit(True).alias("copied"))
     copied = F.col("copied")
     outcome = (
         F.when(copied, "copied")
@@ -39,7 +44,7 @@ def sheet_outcomes(sheet: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.isnull("size"), "missing")
         .otherwise("replaced")
     )
-    rows = salted_join(sheet, sizes, _FILE, "left").join(winners, "row_no", "left")
+    rows = sheet.join(sizes, _FILE, "left").join(winners, "row_no", "left")
     return rows.select(
         "row_no",
         "interface",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import clauses
-from quayside.functions.casts import converted_value, with_lenient_casts, with_lenient_join_keys
+from quayside.functions.casts import converted_value, may_still_fail, with_lenient_casts, with_lenient_join_keys
 from quayside.functions.dates import DATE_KEYS
 from quayside.functions.layout import LEGACY_DATE_COLUMN, ODS_PREFIX, RAW_PREFIX, numbered_name
 from quayside.functions.sqltext import MARK, SPACE, keyword, mark_top_level, once, rewrite_matches, unseal
@@ -87,6 +87,7 @@ def _with_tables(corpus: Corpus) -> DataFrame:
         "items": clauses.select_items("sealed"),
         "period_items": clauses.has_partition_clause("sealed").cast("int"),
         "sources": clauses.source_tables("sealed"),
+        "query": clauses.without_encryption(F.regexp_extract("sealed", f"(?s){keyword('SELECT')}.*", 0)),
     }
     return (
         corpus.inserts.withColumns(parts)
@@ -102,8 +103,7 @@ def _strict_sql(target: Target) -> Column:
     date_is_field = F.array_contains(raw_fields, LEGACY_DATE_COLUMN)
     date_column = F.when(~date_is_field, f"{EXEC_DATE_PARAMETER} AS `{LEGACY_DATE_COLUMN}`")
 
-    query = clauses.without_encryption(F.regexp_extract("sealed", f"(?s){keyword('SELECT')}.*", 0))
-    query = with_lenient_join_keys(with_lenient_casts(query, raw_fields), raw_fields)
+    query = with_lenient_join_keys(with_lenient_casts(F.col("query"), raw_fields), raw_fields)
     value_names = F.transform("items", _value_name)
     query = _finished_query(_with_source(query, F.col("legacy_raw"), raw_date), value_names, date_is_field)
     # Rows that a UNION adds bring their own legacy date, and belong to that date's run.
@@ -134,20 +134,23 @@ def port_inserts(corpus: Corpus, target: Target = Target()) -> DataFrame:
     """One row per INSERT, with the strict ``sql_text`` that loads one partition of its converted ODS table.
 
     ``status`` is ``ported``, or else says why the text is null: ``no_create``, ``no_source`` (it doesn't read its
-    interface's raw table) or ``count_differs``. ``other_tables`` are those that it still reads by their legacy names.
+    interface's raw table) or ``count_differs``. With ``needs_review`` there is a text, but it holds something that a
+    bad value might still make fail. ``other_tables`` are those that it still reads by their legacy names.
     """
     status = (
         F.when(F.isnull("columns") | F.isnull("legacy_raw"), "no_create")
         .when(~F.array_contains("sources", F.col("legacy_raw")), "no_source")
         .when((F.size("values") != F.size("columns")) | (F.size("items") == 0), "count_differs")
+        .when(may_still_fail(F.col("query"), F.col("raw_fields")), "needs_review")
         .otherwise("ported")
     )
-    return _with_tables(corpus).select(
+    inserts = _with_tables(corpus).withColumn("status", status)
+    return inserts.select(
         "interface",
         F.col("table_no").alias("insert_no"),
         "file_name",
         numbered_name(ODS_PREFIX, "table_no").alias("target_table"),
         F.array_except("sources", F.array("legacy_raw")).alias("other_tables"),
-        status.alias("status"),
-        F.when(status == "ported", _strict_sql(target)).alias("sql_text"),
+        "status",
+        F.when(F.col("status").isin("ported", "needs_review"), _strict_sql(target)).alias("sql_text"),
     )

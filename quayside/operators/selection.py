@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Set
+from collections.abc import Collection, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import DATE_KEYS, exec_date, is_real_date, on_dates
+from quayside.functions.dates import DATE_KEYS, exec_date, from_date, is_real_date, on_dates
 from quayside.functions.layout import HISTORIC, LATEST
 from quayside.functions.text import is_among
 from quayside.operators.skew import broadcast_if_small, local_lookup
@@ -59,7 +59,14 @@ class Selection:
         """Keeps the raw rows that can be selected, as far as that is known without looking at the data."""
         if self.single_date:
             return on_dates(self.named_dates)
-        return exec_date() >= self.since if self.since else F.lit(True)
+        return from_date(self.since) if self.since else F.lit(True)
+
+    def among(self, known: Collection[str]) -> list[str]:
+        """The dates to take, oldest first, for a table that has the ``known`` ones."""
+        if self.single_date:
+            return self.named_dates
+        eligible = sorted(day for day in known if day >= self.since)
+        return eligible[-1:] if self.newest_only else eligible
 
 
 def _snapshot(newest: Column) -> Column:

@@ -8,20 +8,22 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.workspace import local_frame, materialize
+from quayside.workspace import local_frame, local_table, materialize
 
-# No key of an input this small can be too much for one task, and Spark reads it in a split or two.
+# No key of an input this small can be too much for one task.
 SMALL_INPUT_BYTES = 6 << 20
+# Spark reads an input this small in a split or two.
+FEW_SPLITS_BYTES = 6 << 20
 # About what adaptive execution gives one task.
 TASK_BYTES = 64 << 20
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 
-# A key with more rows than this is split. Only the hottest are looked up, which bounds what is broadcast;
-# any other key then holds less than 1 / MAX_HOT_KEYS of the rows and is processed whole.
+# A key is split if it has more rows than this, and more than this share of the rows of all such keys. The share
+# bounds the number of hot keys, which are broadcast.
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 10_000
+HOT_KEY_SHARE = 1e-4
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -36,7 +38,7 @@ def core_count(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly work on a small input; a larger one has enough splits as it is."""
-    return rows.repartition(core_count(rows), *keys) if input_bytes(rows) < SMALL_INPUT_BYTES else rows
+    return rows.repartition(core_count(rows), *keys) if input_bytes(rows) < FEW_SPLITS_BYTES else rows
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -45,16 +47,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     The planner can't know that an aggregate of a huge table is tiny, and would shuffle the other side first.
     A stored side also lets adaptive execution split the join's skewed partitions.
     """
-    head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return materialize(lookup, "lookup")
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    stored = materialize(lookup, "lookup")
+    if input_bytes(stored) > BROADCAST_BYTES:
+        return stored
+    # Files say little about the memory that their rows take, so those of a small table are measured.
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    return _broadcast_within_limits(stored, *stored.coalesce(1).agg(F.count("*"), size).first())
 
 
 def local_lookup(spark: SparkSession, rows: Collection[Sequence], schema: str) -> DataFrame:
-    """Configuration rows to join with, marked for broadcast if they are few enough."""
-    frame = local_frame(spark, rows, schema)
-    return F.broadcast(frame) if len(rows) <= BROADCAST_ROWS else frame
+    """Configuration rows to join with, marked for broadcast if they are small enough."""
+    table, struct = local_table(rows, schema)
+    return _broadcast_within_limits(spark.createDataFrame(table, struct), table.num_rows, table.nbytes)
+
+
+def _broadcast_within_limits(lookup: DataFrame, rows: int, size: int) -> DataFrame:
+    return F.broadcast(lookup) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else lookup
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[Row]:
@@ -65,7 +73,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> list[Row]
     if input_bytes(rows) * weight < SMALL_INPUT_BYTES:
         return []
     counts = rows.groupBy(*keys).count().where(F.col("count") * weight > HOT_KEY_ROWS)
-    return counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    # At most one key in HOT_KEY_ROWS rows gets this far.
+    shares = counts.withColumn("_share", F.col("count") / F.sum("count").over(Window.partitionBy(F.lit(0))))
+    return shares.where(F.col("_share") > HOT_KEY_SHARE).drop("_share").collect()
 
 
 def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: Sequence[Row]) -> DataFrame:

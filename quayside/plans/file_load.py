@@ -1,72 +1,54 @@
-"""Load ODS tables straight from the files of the dates that the raw validator has attached."""
+"""Load ODS tables straight from the files of the partitions that their raw tables have in the catalog."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence, Set
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.functions.dates import DATE_KEYS, split_date
-from quayside.operators.listing import dated_files
-from quayside.operators.selection import known_dates, select_dates
-from quayside.operators.skew import local_lookup
-from quayside.plans.ods_load import FAILED, OUTCOME, OdsRun, has_failed, load_tables
-from quayside.sources import catalog
-from quayside.sources.landing import list_landed_files, read_landed_lines
+from quayside.operators.selection import Selection
+from quayside.plans.ods_load import OUTCOME, OdsRun, failures, has_failed, load_tables
+from quayside.sources import reports
+from quayside.sources.landing import require_visible_names
+from quayside.sources.raw import Attached, RawTable
 from quayside.sources.specs import OdsSpec, RawSpec
-from quayside.workspace import (
-    SPARK_ERRORS,
-    collect_metadata,
-    error_summary,
-    local_frame,
-    run_concurrently,
-    temporary_folder,
-)
+from quayside.workspace import SPARK_ERRORS, union_concurrently
 
 
-def _attached_dates(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> dict[str, list[str]]:
-    """Each interface's selected dates, among those that are attached and hold any line. No file is opened."""
+def attached_dates(table: RawTable, partitions: Mapping[str, Set[Attached]], selection: Selection) -> list[str]:
+    """The selected dates among ``partitions``. The newest is the newest that holds any line."""
+    if not selection.newest_only:
+        return selection.among(partitions)
+    return list(islice((day for day in sorted(partitions, reverse=True) if table.has_lines(partitions[day])), 1))
 
-    def partitions(raw: RawSpec) -> set[tuple[str, ...]]:
-        table = run.environment.raw_table(raw.table_name)
-        registered = catalog.list_partitions(spark, table) if spark.catalog.tableExists(table) else ()
-        return {(raw.interface, *keys) for keys in registered}
 
-    keys, interfaces = ["interface", *DATE_KEYS], {spec.interface for spec in specs}
-    registered = set().union(*run_concurrently(spark, partitions, {spec.raw for spec in specs}))
-    attached = local_lookup(spark, registered, ", ".join(f"{key} string" for key in keys))
-    files = dated_files(list_landed_files(spark, run.environment, interfaces)).where("size_bytes > 0")
-    known = known_dates(files.where(run.selection.candidates()).join(attached, keys, "left_semi"))
-    selected = known if run.selection.single_date else select_dates(known, interfaces, run.selection)
-    dates = defaultdict(list)
-    for row in collect_metadata(selected, "dates"):
-        dates[row.interface].append(row.exec_date)
-    return dates
+def _load_from(spark: SparkSession, run: OdsRun, raw: RawSpec, specs: Sequence[OdsSpec]) -> DataFrame:
+    listed_at, dates = reports.step_time(), []
+    try:
+        table = RawTable.for_spec(spark, run.environment, raw)
+        partitions = table.partitions_by_date()
+        dates = attached_dates(table, partitions, run.selection)
+        lines = table.lines([attached for day in dates for attached in partitions[day]])
+        return load_tables(run, lines.withColumn("interface", F.lit(raw.interface)), specs, listed_at=listed_at)
+    except SPARK_ERRORS as error:
+        return failures(spark, specs, dates, error)
 
 
 def load_attached_files(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> DataFrame:
     """:func:`quayside.plans.ods_load.load_tables` on the landing area.
 
-    Interfaces are read side by side, and only their selected dates. An unreadable file fails its own interface alone.
+    Raw tables are read side by side, and only their selected dates. An unreadable file fails its own interface alone.
     """
-    dates = _attached_dates(spark, run, specs)
+    require_visible_names(spark, run.environment, {spec.interface for spec in specs})
+    readers = defaultdict(list)
+    for spec in specs:
+        readers[spec.raw].append(spec)
 
-    def load(interface: str) -> DataFrame:
-        own_specs = [spec for spec in specs if spec.interface == interface]
-        own_run = run.section(interface)
+    def load(raw: RawSpec) -> DataFrame:
+        own_run = run.section(raw.table_name)
+        return own_run.kept("outcomes", lambda: _load_from(spark, own_run, raw, readers[raw]), unless=has_failed())
 
-        def read_and_load() -> DataFrame:
-            folders = [run.environment.date_folder(interface, *split_date(day)) for day in dates[interface]]
-            with temporary_folder(spark, "lines") as scratch:
-                return load_tables(own_run, read_landed_lines(spark, run.environment, folders, scratch), own_specs)
-
-        try:
-            return own_run.kept("outcomes", read_and_load, unless=has_failed())
-        except SPARK_ERRORS as error:
-            failure = (FAILED, None, None, None, error_summary(error))
-            outcomes = [(interface, spec.table_no, day, *failure) for spec in own_specs for day in dates[interface]]
-            return local_frame(spark, outcomes, OUTCOME)
-
-    return reduce(DataFrame.union, run_concurrently(spark, load, dates), local_frame(spark, [], OUTCOME))
+    return union_concurrently(spark, load, readers, OUTCOME)

@@ -8,31 +8,27 @@ from pyspark.sql import functions as F
 from quayside.functions.layout import HISTORIC, LATEST, ODS_KEYS
 from quayside.operators.movements import MOVEMENT_KEY, newest_versions
 from quayside.operators.selection import is_newest_date
-from quayside.operators.skew import salted_join
-from quayside.sources.catalog import Partition
+from quayside.operators.skew import broadcast_if_small, salted_join
 from quayside.sources.journal import Journal
 from quayside.sources.lists import RunLists
 from quayside.sources.ods import OdsTable
-from quayside.workspace import collect_metadata
+from quayside.workspace import materialize
 
 
-def _partitions_of(rows: DataFrame, table: OdsTable) -> set[Partition]:
-    return set(map(tuple, collect_metadata(rows.select(*table.keys).distinct(), "partitions")))
-
-
-def demote_stale_latest(table: OdsTable) -> set[Partition]:
+def demote_stale_latest(table: OdsTable) -> DataFrame:
     """Leave each interface one LATEST date; its other LATEST partitions replace their HISTORIC namesakes.
 
-    Rows are copied before their old partition is dropped, so a stop in between loses nothing. Returns the HISTORIC
-    partitions that were written.
+    Rows are copied before their old partition is dropped, so a stop in between loses nothing. Returns the keys of the
+    HISTORIC partitions that were written.
     """
     feed_keys = [key for key in table.keys if key not in ODS_KEYS]
     latest = table.read().where(F.col("snapshot") == LATEST).select(*table.keys).distinct()
-    stale = _partitions_of(latest.withColumn("is_newest", is_newest_date(*feed_keys)).where("NOT is_newest"), table)
-    if stale:
+    stale = latest.withColumn("is_newest", is_newest_date(*feed_keys)).where("NOT is_newest").drop("is_newest")
+    stale = materialize(stale, "stale")
+    if not stale.isEmpty():
         table.overwrite(table.read_partitions(stale).withColumn("snapshot", F.lit(HISTORIC)))
         table.drop(stale)
-    return {tuple(HISTORIC if key == "snapshot" else value for key, value in zip(table.keys, keys)) for keys in stale}
+    return stale.withColumn("snapshot", F.lit(HISTORIC))
 
 
 def merge_movements(table: OdsTable, raw: DataFrame, lists: RunLists, insert_date: str, journal: Journal) -> DataFrame:
@@ -54,10 +50,10 @@ def merge_movements(table: OdsTable, raw: DataFrame, lists: RunLists, insert_dat
 
     def publish() -> None:
         table.overwrite(content.drop("origin"))
-        table.drop(touched - _partitions_of(content, table))
+        table.drop(touched.subtract(content.select(*table.keys).distinct()))
 
-    touched = _partitions_of(journal.keep("touched", touched_partitions), table)
+    touched = journal.keep("touched", touched_partitions)
     content = versions.unionByName(journal.keep("remaining", remaining_rows), allowMissingColumns=True)
     journal.run_once("published", publish)
-    untouched = table.read_partitions(table.partitions() - touched)
+    untouched = table.read().join(broadcast_if_small(touched), list(table.keys), "left_anti")
     return content.unionByName(untouched, allowMissingColumns=True).fillna({"origin": "kept"})

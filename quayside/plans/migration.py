@@ -37,7 +37,8 @@ def migrate(run: OdsRun, sheet: DataFrame, files: DataFrame, audit_schema: str =
         return deployment.raw_specs(corpus().only(interfaces))
 
     def attach() -> None:
-        validate_raw(spark, environment, interfaces, raw_specs(), run.selection, run_date=run.insert_date)
+        specs, selection = raw_specs(), run.selection
+        validate_raw(spark, environment, interfaces, specs, selection, run_date=run.insert_date, stop_at_fault=False)
 
     def load() -> DataFrame:
         specs = deployment.ods_specs(corpus().only(interfaces), raw_specs())

@@ -1,26 +1,26 @@
 """Load any number of ODS tables from landed lines, and read back what arrived.
 
 Each table is one write of all its dates, and the tables run side by side. If every one of them would have to scan
-the lines of all interfaces, those are first sorted by interface, and then need no further shuffle.
+the lines of all interfaces, those are first sorted by interface, and then need no further shuffle. The dates and
+their outcomes stay on the cluster; the job's own process only learns each table's first and newest date.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import exec_date
+from quayside.functions.dates import exec_date, from_date, on_dates
 from quayside.functions.layout import HISTORIC
 from quayside.functions.text import is_among
 from quayside.operators.loading import typed_rows
-from quayside.operators.selection import Selection, rows_on, select_dates
-from quayside.operators.skew import SMALL_INPUT_BYTES, cluster_for_write, input_bytes
+from quayside.operators.selection import Selection, select_dates
+from quayside.operators.skew import FEW_SPLITS_BYTES, broadcast_if_small, cluster_for_write, input_bytes, local_lookup
 from quayside.sources import catalog, reports
 from quayside.sources.environment import Environment
 from quayside.sources.folders import is_stored_by
@@ -28,14 +28,7 @@ from quayside.sources.journal import Journal
 from quayside.sources.lists import RunLists
 from quayside.sources.ods import OdsTable
 from quayside.sources.specs import OdsSpec
-from quayside.workspace import (
-    SPARK_ERRORS,
-    collect_metadata,
-    error_summary,
-    local_frame,
-    run_concurrently,
-    temporary_folder,
-)
+from quayside.workspace import SPARK_ERRORS, error_summary, local_frame, materialize, run_concurrently, temporary_folder
 
 _log = logging.getLogger(__name__)
 
@@ -47,9 +40,10 @@ FAILED = "failed"
 
 OUTCOME = (
     "interface string, table_no int, exec_date string, action string, "
-    "snapshot string, country string, row_count bigint, error_text string"
+    "snapshot string, country string, row_count bigint, error_text string, logged_at timestamp_ntz"
 )
-_PARTITION = ["interface", "table_no", "exec_date"]
+_TABLE = ["interface", "table_no"]
+_PARTITION = [*_TABLE, "exec_date"]
 _ARRIVED = "interface string, table_no int, exec_date string, snapshot string, country string, row_count bigint"
 
 
@@ -82,87 +76,92 @@ class OdsRun:
 
 
 @dataclass(frozen=True)
-class _TablePlan:
-    """A table's selected dates: all, those with data lines, and those that an earlier run has finished."""
-
-    spec: OdsSpec
-    selected: frozenset[str]
-    with_data: frozenset[str]
-    finished: frozenset[str]
-    is_resumed: bool
+class PendingDates:
+    """The dates that a table is to get rows for: the ``first``, and each ``exec_date`` in ``all``.
 
-    @property
-    def step(self) -> str:
-        return f"arrived/{self.spec.table_name}"
+    ``newest`` is the date that holds the run's snapshot label, which an earlier run may have finished.
+    """
 
-    @property
-    def dates_to_read(self) -> frozenset[str]:
-        """A filtered table also looks at later, finished dates, as only one with passing lines holds LATEST."""
-        pending = self.with_data - self.finished
-        if pending and self.spec.is_filtered:
-            first = min(pending)
-            return frozenset(day for day in self.with_data if day >= first)
-        return pending
+    first: str
+    newest: str
+    all: DataFrame
 
 
-def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: DataFrame | None) -> list[_TablePlan]:
-    """Find the dates of all tables in one scan, which doesn't read the lines' text."""
+def _plan(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: DataFrame | None) -> DataFrame:
+    """Each table's selected dates, with ``has_data`` and ``finished``, from one scan that doesn't read the text."""
     interfaces = {spec.interface for spec in specs}
-    keys = ["interface", "exec_date"]
-
-    def selected_dates() -> DataFrame:
-        candidates = lines.where(is_among(interfaces) & run.selection.candidates())
-        landed = candidates.groupBy("interface", exec_date()).agg(F.max("line_no").alias("last_line"))
-        dates = select_dates(landed, interfaces, run.selection)
-        if run.selection.single_date:
-            dates = dates.join(landed, keys, "left")
-        if finished is None:
-            return dates.withColumn("operations", F.lit(None).cast("array<string>"))
-        return dates.join(finished.groupBy(*keys).agg(F.collect_set("operation").alias("operations")), keys, "left")
-
-    by_interface = defaultdict(list)
-    for row in collect_metadata(run.kept("dates", selected_dates), "dates"):
-        by_interface[row.interface].append(row)
-
-    def plan(spec: OdsSpec) -> _TablePlan:
-        rows = by_interface[spec.interface]
-        with_data = [row for row in rows if row.last_line is not None and row.last_line > spec.raw.header_lines]
-        done = [row for row in rows if reports.INSERT % spec.table_no in (row.operations or ())]
-        dates = (frozenset(row.exec_date for row in some) for some in (rows, with_data, done))
-        return _TablePlan(spec, *dates, is_resumed=finished is not None)
-
-    return [plan(spec) for spec in specs]
+    candidates = lines.where(is_among(interfaces) & run.selection.candidates())
+    landed = candidates.groupBy("interface", exec_date()).agg(F.max("line_no").alias("last_line"))
+    dates = select_dates(landed, interfaces, run.selection)
+    if run.selection.single_date:
+        dates = dates.join(landed, ["interface", "exec_date"], "left")
+    tables = [(spec.interface, spec.table_no, reports.INSERT % spec.table_no, spec.raw.header_lines) for spec in specs]
+    schema = "interface string, table_no int, operation string, header_lines int"
+    plan, is_finished = dates.join(local_lookup(lines.sparkSession, tables, schema), "interface"), F.lit(False)
+    if finished is not None:
+        plan = plan.join(finished.withColumn("reported", F.lit(True)), finished.columns, "left")
+        is_finished = F.isnotnull("reported")
+    has_data = (F.col("last_line") > F.col("header_lines")).eqNullSafe(True)
+    return plan.select(*_PARTITION, has_data.alias("has_data"), is_finished.alias("finished"))
+
+
+def _pending_dates(plan: DataFrame, specs: Sequence[OdsSpec]) -> dict[OdsSpec, PendingDates]:
+    """The tables that have unfinished dates with data lines."""
+    unfinished = F.when(~F.col("finished"), F.col("exec_date"))
+    spans = plan.where("has_data").groupBy(*_TABLE).agg(F.min(unfinished), F.max("exec_date")).collect()
+    by_table = {(interface, table_no): span for interface, table_no, *span in spans if span[0] is not None}
+
+    def own_dates(spec: OdsSpec) -> DataFrame:
+        own = is_among({spec.interface}) & F.expr(f"table_no = {spec.table_no} AND has_data AND NOT finished")
+        return plan.where(own).select("exec_date")
+
+    found = ((spec, by_table.get((spec.interface, spec.table_no))) for spec in specs)
+    return {spec: PendingDates(*span, own_dates(spec)) for spec, span in found if span}
+
+
+def _needed_lines(run: OdsRun, lines: DataFrame, pending: dict[OdsSpec, PendingDates]) -> DataFrame:
+    """Each interface's lines from its first pending date on. Later, finished ones may decide where LATEST belongs."""
+    firsts = {}
+    for spec, dates in pending.items():
+        firsts[spec.interface] = min(dates.first, firsts.get(spec.interface, dates.first))
+    days = set(firsts.values())
+    pruned = on_dates(days) if run.selection.newest_only else from_date(min(days, default=""))
+    return (
+        lines.where(is_among(firsts) & run.selection.candidates() & pruned)
+        .join(local_lookup(lines.sparkSession, firsts.items(), "interface string, first_date string"), "interface")
+        .where(exec_date() >= F.col("first_date"))
+        .select(exec_date(), "line_no", "line_text", "interface")
+    )
 
 
 def _sort_by_interface(lines: DataFrame, folder: str) -> DataFrame:
     """The lines stored under ``folder`` by interface, with each date's together."""
     # Sorting few lines by date as well would only cut them into more files.
-    keys = ["interface"] if input_bytes(lines) < SMALL_INPUT_BYTES else ["interface", "exec_date"]
+    keys = ["interface"] if input_bytes(lines) < FEW_SPLITS_BYTES else ["interface", "exec_date"]
     cluster_for_write(lines, keys).write.partitionBy("interface").parquet(folder)
     return lines.sparkSession.read.schema(lines.schema).parquet(folder)
 
 
-def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame, clustered: bool) -> DataFrame:
-    """Write a table's unfinished dates, and count the rows that their partitions then hold."""
-    spec = plan.spec
-    table = OdsTable.for_spec(lines.sparkSession, run.environment, spec)
-    rows = typed_rows(lines.where(is_among({spec.interface})), spec)
-    filled = plan.with_data
-    if spec.is_filtered:
-        filled = {day for (day,) in collect_metadata(rows.select("exec_date").distinct(), "dates")}
-
-    snapshot = F.when(F.col("exec_date") == max(filled, default=None), run.selection.snapshot).otherwise(HISTORIC)
+def write_dates(
+    run: OdsRun, spec: OdsSpec, rows: DataFrame, dates: PendingDates, clustered: bool = False, is_resumed: bool = False
+) -> DataFrame:
+    """Label and write a table's typed ``rows``, and count what its partitions of that span and labels then hold."""
+    table = OdsTable.for_spec(rows.sparkSession, run.environment, spec)
+    snapshot = F.when(F.col("exec_date") == dates.newest, run.selection.snapshot).otherwise(HISTORIC)
     country = F.lit(run.lists.country_of(spec.interface))
-    is_pending = is_among(filled - plan.finished, "exec_date")
-    is_written = is_pending & (F.col("snapshot") == snapshot) & (F.col("country") == country)
-    labels = {"insert_date": F.lit(run.insert_date), "snapshot": snapshot, "country": country}
-    rows = rows.where(is_pending).withColumns(labels)
+    in_span = F.col("exec_date").between(dates.first, dates.newest)
+    is_alike = in_span & (F.col("snapshot") == snapshot) & (F.col("country") == country)
+
+    def on_pending_dates(frame: DataFrame) -> DataFrame:
+        return frame.join(broadcast_if_small(dates.all), "exec_date", "left_semi")
 
     def earlier_rows() -> DataFrame:
         """In a partition that it never reported, rows of the load being resumed are leftovers of its stop."""
-        stored = table.read().where(is_written)
-        return stored.where(~F.col("insert_date").eqNullSafe(run.insert_date)) if plan.is_resumed else stored
+        stored = on_pending_dates(table.read().where(is_alike))
+        return stored.where(~F.col("insert_date").eqNullSafe(run.insert_date)) if is_resumed else stored
 
+    labels = {"insert_date": F.lit(run.insert_date), "snapshot": snapshot, "country": country}
+    rows = (on_pending_dates(rows) if is_resumed else rows).withColumns(labels)
     if spec.write_mode == "overwrite":
         table.overwrite(rows, clustered=clustered)
     elif run.journal is None:
@@ -172,62 +171,82 @@ def _load_table(run: OdsRun, plan: _TablePlan, lines: DataFrame, clustered: bool
         before = run.kept(f"before/{spec.table_name}", earlier_rows)
         table.overwrite(before.unionByName(rows), clustered=clustered)
 
-    counts = table.read().where(is_written).groupBy(*table.keys).agg(F.count("*").alias("row_count"))
+    counts = table.read().where(is_alike).groupBy(*table.keys).agg(F.count("*").alias("row_count"))
     return counts.withColumns({"interface": F.lit(spec.interface), "table_no": F.lit(spec.table_no)})
 
 
-def _outcomes(journal: Journal, plans: Sequence[_TablePlan], errors: dict[_TablePlan, str | None]) -> DataFrame:
-    """Every planned date beside what the journal says has arrived; a date without rows is only found this way."""
-    spark = journal.spark
-    dates = [
-        (plan.spec.interface, plan.spec.table_no, day, day in plan.finished, errors.get(plan))
-        for plan in plans
-        for day in plan.selected
-    ]
-    schema = "interface string, table_no int, exec_date string, finished boolean, error_text string"
-    recorded = [journal.path(plan.step) for plan in plans if plan.dates_to_read and not errors.get(plan)]
+def write_filled_dates(
+    run: OdsRun, spec: OdsSpec, rows: DataFrame, pending: DataFrame, clustered: bool = False, is_resumed: bool = False
+) -> DataFrame:
+    """:func:`write_dates` for rows that may leave some of the ``pending`` dates empty; those are not counted."""
+    filled = materialize(rows.select("exec_date").distinct(), "filled_dates")
+    first, newest = filled.coalesce(1).agg(F.min("exec_date"), F.max("exec_date")).first()
+    if newest is None:
+        return local_frame(rows.sparkSession, [], _ARRIVED)
+    dates = PendingDates(first, newest, filled.join(pending, "exec_date", "left_semi"))
+    return write_dates(run, spec, rows, dates, clustered, is_resumed).join(filled, "exec_date")
+
+
+def outcomes_of(plan: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Every planned date, with its ``error_text``, beside what has arrived; an empty one is only found this way."""
+    was_pending = F.expr("has_data AND NOT finished")
+    found = {name: F.when(was_pending, F.col(name)) for name in ("snapshot", "country", "row_count")}
     action = (
         F.when(F.isnotnull("row_count"), LOADED)
         .when(F.col("finished"), SKIPPED)
         .when(F.isnotnull("error_text"), FAILED)
         .otherwise(EMPTY)
     )
-    return (
-        local_frame(spark, dates, schema)
-        .join(spark.read.schema(_ARRIVED).parquet(*recorded), _PARTITION, "left")
-        .select(*_PARTITION, action.alias("action"), "snapshot", "country", "row_count", "error_text")
-    )
+    beside = plan.join(arrived, _PARTITION, "left").withColumns(found)
+    return beside.select(*_PARTITION, action.alias("action"), *found, "error_text", "logged_at")
+
+
+def failures(spark: SparkSession, specs: Sequence[OdsSpec], dates: Sequence[str], error: Exception) -> DataFrame:
+    """The outcomes of tables whose load of these dates has raised ``error``."""
+    _log.warning("%s not loaded: %s", ", ".join(spec.table_name for spec in specs), error_summary(error))
+    failure = (FAILED, None, None, None, error_summary(error), reports.step_time())
+    failed = [(spec.interface, spec.table_no, day) for spec in specs for day in dates or [reports.NOT_APPLICABLE]]
+    return local_frame(spark, [(*partition, *failure) for partition in failed], OUTCOME)
 
 
 def load_tables(
-    run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], finished: DataFrame | None = None
+    run: OdsRun,
+    lines: DataFrame,
+    specs: Sequence[OdsSpec],
+    finished: DataFrame | None = None,
+    listed_at: datetime | None = None,
 ) -> DataFrame:
     """Load the selected dates of loadable ``specs``; one table's failure doesn't stop the others.
 
     Returns an :data:`OUTCOME` per table and date. Loaded dates have their ``snapshot``, ``country`` and the
     ``row_count`` of their partition; failed ones an ``error_text``. To resume a load, ``finished`` lists the steps
-    to skip, by ``interface``, ``operation`` and ``exec_date``.
+    to skip, by ``interface``, ``operation`` and ``exec_date``. ``listed_at`` is when the lines' files were listed.
     """
-    spark = lines.sparkSession
+    spark, logged_at = lines.sparkSession, F.lit(str(listed_at or reports.step_time())).cast("timestamp_ntz")
     journal = run.journal or Journal.fresh(spark)
     catalog.ensure_databases(spark, run.environment)
-    plans = _plan(run, lines, specs, finished)
-    pending = [plan for plan in plans if plan.dates_to_read and not journal.is_done(plan.step)]
-
-    dates = {(plan.spec.interface, day) for plan in pending for day in plan.dates_to_read}
-    needed = rows_on(lines, dates).select("exec_date", "line_no", "line_text", "interface")
-    is_sorted = len({plan.spec.interface for plan in pending}) > 1 and not is_stored_by(lines, "interface")
-
-    def load(plan: _TablePlan) -> str | None:
+    plan = journal.keep("dates", lambda: _plan(run, lines, specs, finished).withColumn("logged_at", logged_at))
+    planned = _pending_dates(plan, specs)
+    steps = {spec: f"arrived/{spec.table_name}" for spec in planned}
+    pending = {spec: dates for spec, dates in planned.items() if not journal.is_done(steps[spec])}
+    needed = _needed_lines(run, lines, pending)
+    is_sorted = len({spec.interface for spec in pending}) > 1 and not is_stored_by(lines, "interface")
+
+    def load(spec: OdsSpec) -> str | None:
         try:
-            journal.store(plan.step, _load_table(run, plan, needed, is_sorted))
+            rows = typed_rows(needed.where(is_among({spec.interface})), spec)
+            write, dates = (write_filled_dates, pending[spec].all) if spec.is_filtered else (write_dates, pending[spec])
+            journal.store(steps[spec], write(run, spec, rows, dates, is_sorted, finished is not None))
         except SPARK_ERRORS as error:
-            _log.warning("%s was not loaded: %s", plan.spec.table_name, error_summary(error))
+            _log.warning("%s was not loaded: %s", spec.table_name, error_summary(error))
             return error_summary(error)
         return None
 
     with temporary_folder(spark, "lines_by_interface") as folder:
         if is_sorted:
             needed = _sort_by_interface(needed, folder)
-        errors = dict(zip(pending, run_concurrently(spark, load, pending)))
-    return _outcomes(journal, plans, errors)
+        errors = {spec: error for spec, error in zip(pending, run_concurrently(spark, load, pending)) if error}
+    failed = [(spec.interface, spec.table_no, error) for spec, error in errors.items()]
+    plan = plan.join(local_lookup(spark, failed, "interface string, table_no int, error_text string"), _TABLE, "left")
+    recorded = [journal.path(step) for spec, step in steps.items() if spec not in errors]
+    return outcomes_of(plan, spark.read.schema(_ARRIVED).parquet(*recorded))

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import exec_date
+from quayside.functions.text import is_among
+from quayside.operators.loading import typed_rows
 from quayside.operators.run_history import finished_ods_steps
+from quayside.operators.scripts.deployment import DeployedSpec
+from quayside.operators.skew import broadcast_if_small
 from quayside.plans.file_load import load_attached_files
 from quayside.plans.ods_load import EMPTY, FAILED, LOADED, SKIPPED, OdsRun, load_tables
+from quayside.plans.script_load import run_scripts
 from quayside.plans.tables import create_table
 from quayside.session import lenient_session
 from quayside.sources import catalog, reports
@@ -19,28 +28,36 @@ from quayside.sources.reports import KO, NOT_APPLICABLE, OK
 from quayside.sources.specs import OdsSpec, loadable
 from quayside.workspace import local_frame, run_concurrently
 
-_STEP = "interface string, table_no int, operation string, status string, error_text string"
+_STEP = "interface string, table_no int, operation string, status string, error_text string, logged_at timestamp_ntz"
 _ENTRY = ("report_type", "interface", "table_no", "exec_date", "operation", "status", "error_text")
 
 
-def _undated_steps(run: OdsRun, interface: str, create_faults: dict[OdsSpec, str | None]) -> Iterator[tuple]:
+class _Prepared(NamedTuple):
+    """When a table's CREATE was run, why it failed, and why the table can't be loaded; None where nothing is wrong."""
+
+    spec: OdsSpec
+    logged_at: datetime
+    create_fault: str | None
+    load_fault: str | None
+
+
+def _undated_steps(run: OdsRun, interface: str, tables: Sequence[_Prepared]) -> Iterator[tuple]:
     """An interface's entries for its CREATEs, and for the INSERTs that are not even tried."""
-    specs = [spec for spec in create_faults if spec.interface == interface]
-    for spec in specs:
-        fault = create_faults[spec]
-        yield interface, spec.table_no, reports.CREATE_ODS % spec.table_no, KO if fault else OK, fault
-    if not specs:
-        yield interface, None, reports.NO_ODS_CREATE, KO, "no ODS table is declared"
-
-    inserts = [spec for spec in specs if spec.write_mode is not None]
+    for spec, logged_at, fault, _ in tables:
+        yield interface, spec.table_no, reports.CREATE_ODS % spec.table_no, KO if fault else OK, fault, logged_at
+    now = reports.step_time()
+    if not tables:
+        yield interface, None, reports.NO_ODS_CREATE, KO, "no ODS table is declared", now
+
+    inserts = [table for table in tables if table.spec.write_mode is not None]
     if interface in run.lists.no_copy:
-        yield interface, 1, reports.INSERT % 1, OK, "the interface is listed as having no source files"
+        yield interface, 1, reports.INSERT % 1, OK, "the interface is listed as having no source files", now
     elif not inserts:
-        yield interface, None, reports.NO_INSERT, KO, "no INSERT is declared"
+        yield interface, None, reports.NO_INSERT, KO, "no INSERT is declared", now
     else:
-        for spec in inserts:
-            if fault := spec.load_fault or create_faults[spec]:
-                yield interface, spec.table_no, reports.INSERT % spec.table_no, KO, fault
+        for spec, *_, fault in inserts:
+            if fault:
+                yield interface, spec.table_no, reports.INSERT % spec.table_no, KO, fault, now
 
 
 def _dated_steps(outcomes: DataFrame) -> DataFrame:
@@ -67,19 +84,34 @@ def _write_report(run: OdsRun, steps: DataFrame) -> None:
 
 
 def _validate(
-    spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec], load: Callable[[list[OdsSpec]], DataFrame]
+    spark: SparkSession,
+    run: OdsRun,
+    specs: Sequence[OdsSpec],
+    load: Callable[[list[OdsSpec]], DataFrame],
+    from_catalog: bool = False,
 ) -> DataFrame:
-    specs = [spec for spec in specs if spec.interface in run.lists.run]
+    def prepare(spec: OdsSpec) -> _Prepared:
+        logged_at, create_fault = reports.step_time(), create_table(spark, run.environment, spec)
+        fault = spec.load_fault or create_fault
+        if not fault and from_catalog and not spark.catalog.tableExists(run.environment.raw_table(spec.raw_table_name)):
+            fault = f"its raw table {spec.raw_table_name} is not in the catalog"
+        return _Prepared(spec, logged_at, create_fault, fault)
+
     catalog.ensure_databases(spark, run.environment)
-    faults = dict(zip(specs, run_concurrently(spark, lambda spec: create_table(spark, run.environment, spec), specs)))
-    ready = [spec for spec in loadable(specs) if spec.interface in run.lists.to_load and not faults[spec]]
+    listed = [spec for spec in specs if spec.interface in run.lists.run]
+    tables, by_interface = run_concurrently(spark, prepare, listed), defaultdict(list)
+    for table in tables:
+        by_interface[table.spec.interface].append(table)
+    entries = (step for name in run.lists.run for step in _undated_steps(run, name, by_interface[name]))
+    undated = local_frame(spark, entries, _STEP)
+    ready = [spec for spec, *_, fault in tables if not fault and spec.interface not in run.lists.no_copy]
     outcomes = load(ready)
 
-    undated = local_frame(spark, (step for name in run.lists.run for step in _undated_steps(run, name, faults)), _STEP)
-    if run.selection.newest_only:
+    if from_catalog or run.selection.newest_only:
         inserts = [(spec.interface, spec.table_no, reports.INSERT % spec.table_no) for spec in ready]
-        no_date = local_frame(spark, [(*insert, KO, "no line has landed") for insert in inserts], _STEP)
-        undated = undated.union(no_date.join(outcomes, ["interface", "table_no"], "left_anti"))
+        no_date = KO, "its raw table has no line on any selected date", reports.step_time()
+        no_dates = local_frame(spark, [(*insert, *no_date) for insert in inserts], _STEP)
+        undated = undated.union(no_dates.join(outcomes, ["interface", "table_no"], "left_anti"))
     undated = undated.withColumns({"report_type": F.lit(reports.ODS_REPORT), "exec_date": F.lit(NOT_APPLICABLE)})
     steps = _dated_steps(outcomes).unionByName(undated, allowMissingColumns=True)
     _write_report(run, steps)
@@ -92,10 +124,19 @@ def validate_ods(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec]) -> Dat
 
 
 def validate_ods_from_files(spark: SparkSession, run: OdsRun, specs: Sequence[OdsSpec]) -> DataFrame:
-    """:func:`validate_ods` on the files of the attached raw partitions, with specs that may hold legacy SQL."""
+    """:func:`validate_ods` on the raw tables in the catalog, with specs that may hold legacy SQL or whole queries.
+
+    A table whose raw table is missing, or has no date to load, is a failure in every mode.
+    """
     lenient = lenient_session(spark)
     run = replace(run, journal=run.journal and replace(run.journal, spark=lenient))
-    report = _validate(lenient, run, specs, partial(load_attached_files, lenient, run))
+
+    def load(ready: list[OdsSpec]) -> DataFrame:
+        scripted = [spec for spec in ready if isinstance(spec, DeployedSpec)]
+        declared = [spec for spec in ready if not isinstance(spec, DeployedSpec)]
+        return run_scripts(lenient, run, scripted).union(load_attached_files(lenient, run, declared))
+
+    report = _validate(lenient, run, specs, load, from_catalog=True)
     # The caller's session may still remember the tables' former files.
     for table in (run.environment.ods_table(spec.table_name) for spec in specs):
         if spark.catalog.tableExists(table):
@@ -103,6 +144,15 @@ def validate_ods_from_files(spark: SparkSession, run: OdsRun, specs: Sequence[Od
     return report
 
 
+def loaded_lines(run: OdsRun, lines: DataFrame, spec: OdsSpec, report: DataFrame) -> DataFrame:
+    """The rows that :func:`validate_ods` reports as loaded into a table, with their ``file_id`` and ``line_no``."""
+    own, is_loaded = is_among({spec.interface}), F.col("action") == LOADED
+    loads = report.where(own & is_loaded & (F.col("operation") == reports.INSERT % spec.table_no))
+    labels = loads.select("interface", F.lit(run.insert_date).alias("insert_date"), "snapshot", "exec_date", "country")
+    rows = typed_rows(lines.where(own).withColumn("exec_date", exec_date()), spec, "file_id", "line_no")
+    return rows.join(broadcast_if_small(labels), "exec_date")
+
+
 def resume_ods_load(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], entries: DataFrame) -> DataFrame:
     """Finish a stopped load: skip the dates whose newest report entry is a success, and load the rest.
 

@@ -6,6 +6,7 @@ import re
 from functools import partial
 from operator import call
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.dates import split_date
@@ -13,12 +14,14 @@ from quayside.operators.scripts import catalogue
 from quayside.operators.scripts.conversion import Target, converted_scripts
 from quayside.operators.scripts.corpus import AUDIT_SCHEMA, Corpus
 from quayside.operators.scripts.deployment import converted_corpus
-from quayside.operators.scripts.mapping import interface_scripts, sheet_outcomes
+from quayside.operators.scripts.mapping import interface_scripts, sheet_outcomes, winning_rows
 from quayside.sources.environment import Environment
 from quayside.sources.reports import write_metadata_report
 from quayside.sources.scripts import read_script_folders, write_script_folders
 from quayside.workspace import materialize, run_concurrently
 
+_PARAMETER = r"\$\{(\w+)\}"
+
 
 def organize(sheet: DataFrame, files: DataFrame, environment: Environment, first_rows: int | None = None) -> DataFrame:
     """Copy each mapped script into its interface's folder, and return every sheet row's outcome.
@@ -27,8 +30,9 @@ def organize(sheet: DataFrame, files: DataFrame, environment: Environment, first
     """
     if first_rows is not None:
         sheet = sheet.orderBy("row_no").limit(first_rows)
-    write_script_folders(interface_scripts(sheet, files), environment.scripts_folder)
-    return sheet_outcomes(sheet, files)
+    winners = winning_rows(sheet, files)
+    write_script_folders(interface_scripts(sheet, files, winners), environment.scripts_folder)
+    return sheet_outcomes(sheet, files, winners)
 
 
 def organized_corpus(spark: SparkSession, environment: Environment, audit_schema: str = AUDIT_SCHEMA) -> Corpus:
@@ -61,8 +65,19 @@ def convert(corpus: Corpus, environment: Environment, target: Target | None = No
     return run_concurrently(corpus.scripts.sparkSession, call, [write_scripts, *writes])[0]
 
 
-def run_insert(spark: SparkSession, sql_text: str, day: str, snapshot: str, country: str, insert_date: str) -> None:
-    """Run a ported INSERT for the raw date ``day``. Its parameters are bound as values, never pasted in as text."""
+def run_insert(
+    spark: SparkSession, sql_text: str, day: str, snapshot: str, country: str, insert_date: str
+) -> DataFrame:
+    """Run a converted or ported statement for the raw date ``day``.
+
+    A parameter that is a whole literal is bound as a value. Elsewhere only a plain word or number is pasted in.
+    """
     values = {"VSNAPSHOT": snapshot, "VODATE": day, "VCOUNTRY": country, "Vinsert_DATE": insert_date}
     values.update(zip(("VODATE_YYYY", "VODATE_MM", "VODATE_DD"), split_date(day)))
-    spark.sql(re.sub(r"'\$\{(\w+)\}'", r":\1", sql_text), values)
+
+    def pasted(parameter: re.Match) -> str:
+        if not re.fullmatch(r"\w+(-\w+)*", values.get(parameter[1], "")):
+            raise PySparkValueError(f"there is no plain value for {parameter[0]}")
+        return values[parameter[1]]
+
+    return spark.sql(re.sub(_PARAMETER, pasted, re.sub(f"'{_PARAMETER}'", r":\1", sql_text)), values)

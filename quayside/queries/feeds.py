@@ -40,7 +40,9 @@ def _movement_rows(spark: SparkSession, data_dir: str, selection: Selection) ->
 
 
 def _trial_table(rows: DataFrame, name: str = "movements") -> OdsTable:
-    table = OdsTable.shaped_like(rows, Environment.trial(rows.sparkSession), name)
+    """A new table that holds ``rows``. It is external, like those that the validator creates."""
+    environment = Environment.trial(rows.sparkSession)
+    table = OdsTable.shaped_like(rows, environment, name, location=environment.path(name))
     table.overwrite(rows)
     return table
 
@@ -95,7 +97,7 @@ def upsert_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def demote_stale_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the existing ODS after each interface is left with one LATEST date."""
     table = _trial_table(_ods(spark, data_dir))
-    demoted = table.key_rows(maintenance.demote_stale_latest(table)).withColumn("demoted", F.lit(True))
+    demoted = maintenance.demote_stale_latest(table).withColumn("demoted", F.lit(True))
     return _partition_totals(table, demoted).fillna({"demoted": False})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.layout import HISTORIC, ODS_KEYS
+from quayside.operators import protection
 from quayside.operators.fields import TABLE, ods_value_rows
 from quayside.operators.loading import transfer_rows
 from quayside.operators.selection import Selection
@@ -24,6 +25,8 @@ from quayside.sources.tables import read_table
 
 # Trials carry a fixed load date, so that they can be repeated and compared.
 TRIAL_DAY = "2022-02-01"
+# Everybody knows this key, so its tokens protect nothing.
+TRIAL_KEY = b"rehearsal"
 
 
 def trial_run(spark: SparkSession, data_dir: str, selection: Selection) -> OdsRun:
@@ -78,6 +81,16 @@ def load_ods_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*TABLE, "file_id", "line_no", "ods_values", *ODS_KEYS)
 
 
+def protect_encrypted_columns(spark: SparkSession, data_dir: str, key: bytes = TRIAL_KEY) -> DataFrame:
+    """Load the tables that had encrypted columns with keyed tokens in them, and show each line's tokens."""
+    run, lines = trial_run(spark, data_dir, Selection("all")), read_table(spark, data_dir, "landed_lines")
+    copied = [spec for spec in read_ods_specs(spark, data_dir) if spec.interface not in run.lists.no_copy]
+    specs = protection.with_encrypted_columns(copied)
+    outcomes = load_tables(run, lines, [protection.protected(spec, key) for spec in specs])
+    require_none(outcomes.where(has_failed()).drop("error_text"), "not every table was loaded")
+    return protection.tokens_by_line(lines, specs, key)
+
+
 def load_fixed_width_feed(spark: SparkSession, data_dir: str, interface: str = "57010") -> DataFrame:
     """The typed ODS table of the transfer feed, whose raw table holds whole fixed-width lines."""
     lines = read_table(spark, data_dir, "landed_lines").where(F.col("interface") == interface)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.queries.loads import TRIAL_DAY
+from quayside.sources.catalog import ensure_databases
+from quayside.sources.environment import Environment
 from quayside.sources.lists import read_run_lists
 from quayside.sources.specs import read_raw_specs
 from quayside.sources.tables import stream_table
@@ -36,7 +38,10 @@ def stream_validate_lines(spark: SparkSession, data_dir: str, folder: str | None
 def stream_load_movements(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main columns of the movement ODS, loaded without exact re-deliveries."""
     raw, lists = stream_table(spark, data_dir, "et_movements"), read_run_lists(spark, data_dir)
-    table = feeds.MovementLoad(raw, lists, TRIAL_DAY, folder or new_folder(spark, "movements")).catch_up()
+    load = feeds.MovementLoad(raw, lists, TRIAL_DAY, folder or new_folder(spark, "movements"))
+    table, environment = load.catch_up(), Environment.trial(spark)
+    ensure_databases(spark, environment)
+    load.publish_view(environment.ods_table("movements"))
     return table.drop("card_number", "currency", "instalments", "movement_type", "concept")
 
 

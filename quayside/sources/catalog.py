@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
-from quayside.functions.dates import DATE_KEYS
 from quayside.functions.text import fold_name, quote_name, quote_text
 from quayside.sources import paths
 from quayside.sources.environment import Environment
 from quayside.sources.folders import EMPTY_KEY, key_value
-from quayside.sources.specs import RawSpec
-from quayside.workspace import collect_metadata
 
 # The values of a partition's keys, in the table's order.
 Partition = tuple[str, ...]
 
-_PARTITIONS_PER_STATEMENT = 500
+PARTITIONS_PER_STATEMENT = 500
 
 
 def ensure_databases(spark: SparkSession, environment: Environment) -> None:
@@ -45,26 +43,23 @@ def ensure_table(
     spark.sql(statement)
 
 
-def ensure_raw_table(spark: SparkSession, environment: Environment, spec: RawSpec) -> str:
-    """Create the external all-string table over an interface's files, and return its name.
+def storage_clause(provider: str, options: Mapping[str, object]) -> str:
+    listed = ", ".join(f"{quote_text(name)} {quote_text(str(value))}" for name, value in options.items())
+    return f"{provider} OPTIONS ({listed})" if options else provider
 
-    Plain SQL on the table goes through Spark's CSV reader, which skips blank lines and at most one header line.
-    The jobs therefore count and load its folders through :mod:`quayside.sources.landing`.
-    """
-    table = environment.raw_table(spec.table_name)
-    storage = f"csv OPTIONS (sep {quote_text(spec.field_delimiter)}, quote '', header {spec.header_lines > 0})"
-    columns = [(name, "string") for name in spec.field_names]
-    ensure_table(spark, table, columns, DATE_KEYS, storage, environment.raw_folder(spec.interface))
-    return table
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {quote_name(database)}").collect()
+    return [row.tableName for row in listed if not row.isTemporary]
 
 
-def _describe(spark: SparkSession, table: str) -> dict:
+def describe(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
 
 def has_files(spark: SparkSession, table: str) -> bool:
     """Whether anything at all lies under the table's location."""
-    return paths.has_children(spark, _describe(spark, table)["location"])
+    return paths.has_children(spark, describe(spark, table)["location"])
 
 
 def register_folders(spark: SparkSession, table: str) -> None:
@@ -78,13 +73,25 @@ def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str, bool]
 
     No timestamp of the warehouse has a zone, so their type is shown as it is declared, without Spark's suffix.
     """
-    keys = _describe(spark, table).get("partition_columns", [])
+    keys = describe(spark, table).get("partition_columns", [])
     return [(name, kind.removesuffix("_ntz"), name in keys) for name, kind in spark.table(table).dtypes]
 
 
 def list_partitions(spark: SparkSession, table: str) -> set[Partition]:
-    names = collect_metadata(spark.sql(f"SHOW PARTITIONS {table}"), "partitions")
-    return {tuple(map(key_value, name.split("/"))) for (name,) in names}
+    return {tuple(map(key_value, name.split("/"))) for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def partition_locations(spark: SparkSession, table: str, keys: Sequence[str]) -> Iterator[tuple[Partition, str]]:
+    """Each partition with the URI at which it is registered. SQL would take a statement for every single one."""
+    state = spark._jsparkSession.sessionState()
+    identifier = state.sqlParser().parseTableIdentifier(table)
+    listed = state.catalog().listPartitions(identifier, spark._jvm.scala.Option.empty())
+    remaining = listed.iterator()
+    for _ in range(listed.size()):
+        partition = remaining.next()
+        values = map(partition.spec().apply, keys)
+        location = partition.location().toString().replace(":///", ":/", 1).rstrip("/")
+        yield tuple("" if value == EMPTY_KEY else value for value in values), location
 
 
 def _partition_clause(keys: Sequence[str], partition: Partition) -> str:
@@ -93,19 +100,33 @@ def _partition_clause(keys: Sequence[str], partition: Partition) -> str:
     return f"PARTITION ({', '.join(values)})"
 
 
-def _alter_in_batches(spark: SparkSession, statement: str, separator: str, clauses: list[str]) -> None:
-    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-        spark.sql(f"{statement} {separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])}")
+def _alter_in_batches(spark: SparkSession, statement: str, separator: str, clauses: Iterable[str]) -> None:
+    for batch in batched(clauses, PARTITIONS_PER_STATEMENT):
+        spark.sql(f"{statement} {separator.join(batch)}")
 
 
-def attach_dates(spark: SparkSession, table: str, folders: Mapping[Partition, str]) -> None:
-    """Register date partitions of a raw table, each at its folder."""
-    clauses = [
-        f"{_partition_clause(DATE_KEYS, date)} LOCATION {quote_text(folder)}" for date, folder in folders.items()
-    ]
+def add_partitions(
+    spark: SparkSession, table: str, keys: Sequence[str], folders: Iterable[tuple[Partition, str]]
+) -> None:
+    """Register partitions, each at its folder."""
+    clauses = (f"{_partition_clause(keys, partition)} LOCATION {quote_text(folder)}" for partition, folder in folders)
     _alter_in_batches(spark, f"ALTER TABLE {table} ADD IF NOT EXISTS", " ", clauses)
 
 
 def drop_partitions(spark: SparkSession, table: str, keys: Sequence[str], partitions: Iterable[Partition]) -> None:
-    clauses = [_partition_clause(keys, partition) for partition in partitions]
+    """Drop partitions with their rows.
+
+    The catalog leaves the files of an external table, which a repair or an append would bring back. So those
+    partitions are first overwritten with no rows.
+    """
+    is_external = describe(spark, table)["type"] == "EXTERNAL"
+    nothing = ", ".join("NULL" for _ in spark.table(table).drop(*keys).columns)
+
+    def emptied(clause: str) -> str:
+        if is_external:
+            target = f"{table} WITH (partitionOverwriteMode = 'static') {clause}"
+            spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
+        return clause
+
+    clauses = (emptied(_partition_clause(keys, partition)) for partition in partitions)
     _alter_in_batches(spark, f"ALTER TABLE {table} DROP IF EXISTS", ", ", clauses)

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import DATE_KEYS, exec_date
+from quayside.functions.dates import DATE_KEYS
 from quayside.functions.layout import RAW_FOLDER, dated_key_parts
 from quayside.functions.text import percent_decode
 from quayside.operators.skew import broadcast_if_small
@@ -28,22 +28,27 @@ def list_landed_files(spark: SparkSession, environment: Environment, interfaces:
     return listing.selectExpr("xxhash64(path) AS file_id", "path AS object_key", "size_bytes", "modified_at")
 
 
-def _scan(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+def require_visible_names(spark: SparkSession, environment: Environment, interfaces: Collection[str]) -> None:
+    """Fail if Spark would pass over some of the interfaces' files without a word."""
+    if interfaces and not paths.sees_all_names(spark, environment.root):
+        list_landed_files(spark, environment, interfaces)
+
+
+def scan_lines(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """The text of all files under ``folders``, to be read through :func:`line_text`."""
     return spark.read.text(sorted(map(paths.escape_glob, folders)), lineSep=LINE_END, recursiveFileLookup=True)
 
 
+def line_text() -> Column:
+    """A scanned line without its end, which is LF or CRLF. A CR elsewhere is text."""
+    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+
+
 def _object_key(spark: SparkSession, environment: Environment) -> Column:
     """The ``file_path`` column, relative to the environment's root."""
     return F.substr(percent_decode("file_path"), F.lit(len(paths.qualified(spark, environment.root)) + 2))
 
 
-def count_lines_per_file(spark: SparkSession, environment: Environment, folders: Collection[str]) -> DataFrame:
-    """The ``interface``, ``exec_date`` and ``line_count`` of each non-empty file in these date folders."""
-    files = _scan(spark, folders).groupBy(F.col("_metadata.file_path").alias("file_path")).count()
-    located = files.select(*dated_key_parts(_object_key(spark, environment)), F.col("count").alias("line_count"))
-    return located.select("interface", exec_date(), "line_count")
-
-
 def number_rows(scan: DataFrame, *file_columns: Column, scratch: str | None = None) -> DataFrame:
     """A file scan's rows with their ``row_no`` in their file, and any ``file_columns`` derived from ``file_path``.
 
@@ -67,8 +72,11 @@ def number_rows(scan: DataFrame, *file_columns: Column, scratch: str | None = No
 def read_landed_lines(
     spark: SparkSession, environment: Environment, folders: Collection[str], scratch: str | None = None
 ) -> DataFrame:
-    """Every line in these date folders, blank ones and headers included, in the shape of ``landed_lines``."""
+    """Every line in these date folders, blank ones and headers included, in the shape of ``landed_lines``.
+
+    Numbering all lines takes a copy of them, so this is for inspections. Loads use :mod:`quayside.sources.raw`.
+    """
     object_key = _object_key(spark, environment)
     file_columns = F.xxhash64(object_key).alias("file_id"), *dated_key_parts(object_key)
-    lines = number_rows(_scan(spark, folders), *file_columns, scratch=scratch)
-    return lines.selectExpr("file_id", "int(row_no) AS line_no", "interface", *DATE_KEYS, "value AS line_text")
+    lines = number_rows(scan_lines(spark, folders), *file_columns, scratch=scratch)
+    return lines.select("file_id", F.col("row_no").alias("line_no"), "interface", *DATE_KEYS, line_text())

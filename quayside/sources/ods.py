@@ -1,15 +1,15 @@
-"""Stored ODS tables: Parquet tables in the catalog, written one whole partition at a time."""
+"""Stored ODS tables: Parquet or ORC tables in the catalog, written one whole partition at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.layout import ODS_KEYS
 from quayside.functions.text import is_among
-from quayside.operators.skew import cluster_for_write, local_lookup
+from quayside.operators.skew import broadcast_if_small, cluster_for_write
 from quayside.sources import catalog
 from quayside.sources.environment import Environment
 from quayside.sources.folders import with_empty_keys
@@ -32,7 +32,7 @@ class OdsTable:
         """The external table that ``spec`` declares, created if absent."""
         name = environment.ods_table(spec.table_name)
         columns = [*((column.name, column.type.storage) for column in spec.kept_columns), ("insert_date", "string")]
-        catalog.ensure_table(spark, name, columns, ODS_KEYS, "parquet", environment.ods_folder(spec))
+        catalog.ensure_table(spark, name, columns, ODS_KEYS, spec.storage_format, environment.ods_folder(spec))
         return cls(spark, name, ODS_KEYS)
 
     @classmethod
@@ -57,15 +57,12 @@ class OdsTable:
     def partitions(self) -> set[catalog.Partition]:
         return catalog.list_partitions(self.spark, self.name)
 
-    def read_partitions(self, partitions: Collection[catalog.Partition]) -> DataFrame:
-        """The rows of these partitions. The filter on each key keeps the other folders from being listed."""
+    def read_partitions(self, partitions: DataFrame) -> DataFrame:
+        """The rows of the partitions with these keys. The filter on each key keeps other folders from being listed."""
         rows = self.read()
-        for index, key in enumerate(self.keys):
-            rows = rows.where(is_among({partition[index] for partition in partitions}, key))
-        return rows.join(self.key_rows(partitions), list(self.keys), "left_semi")
-
-    def key_rows(self, partitions: Collection[catalog.Partition]) -> DataFrame:
-        return local_lookup(self.spark, partitions, ", ".join(f"{key} string" for key in self.keys))
+        for key, values in zip(self.keys, partitions.agg(*map(F.collect_set, self.keys)).first()):
+            rows = rows.where(is_among(values, key))
+        return rows.join(broadcast_if_small(partitions), list(self.keys), "left_semi")
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace exactly the partitions that get rows. ``clustered`` rows already lie together by partition."""
@@ -82,9 +79,9 @@ class OdsTable:
         source = rows if clustered else cluster_for_write(rows, self.keys)
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{source}}", source=source)
 
-    def drop(self, partitions: Iterable[catalog.Partition]) -> None:
-        """Take partitions out of the catalog. The folders of an external table stay where they are."""
-        catalog.drop_partitions(self.spark, self.name, self.keys, partitions)
+    def drop(self, partitions: DataFrame) -> None:
+        """Drop the partitions with these keys, so that nothing revives their rows."""
+        catalog.drop_partitions(self.spark, self.name, self.keys, partitions.select(*self.keys).toLocalIterator())
 
     def register_folders(self) -> None:
         catalog.register_folders(self.spark, self.name)

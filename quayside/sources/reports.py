@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ _FORMAT = {
 }
 
 
+def step_time() -> datetime:
+    """Now in UTC, like the times of landed files. A step takes it before it reads, so no later file can seem loaded."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def write_metadata_report(rows: DataFrame, environment: Environment, name: str) -> None:
     """These reports grow with the corpus, so they are written in parallel, each part with its own header."""
     report = rows.select(*METADATA_REPORTS[name]).hint("rebalance")
@@ -65,7 +72,7 @@ def write_run_report(report: DataFrame, path: str, executed: Column) -> None:
         "status",
         F.when(executed, "executed").otherwise("not executed").alias("action_realized"),
         F.col("error_text").alias("error"),
-        F.current_timestamp().cast("string").alias("date_gbr"),
+        F.col("logged_at").cast("string").alias("date_gbr"),
         F.col("row_count").cast("string").alias("count"),
     ).fillna(NOT_APPLICABLE)
     ordered = lines.repartition(1).sortWithinPartitions("interface", "operation", F.desc("partition"))

@@ -16,6 +16,8 @@ from quayside.functions.typed import ColumnType
 from quayside.sources.tables import read_table
 from quayside.workspace import collect_metadata
 
+STORAGE_FORMATS = ("parquet", "orc")
+
 
 def _naming_fault(names: Sequence[str | None]) -> str | None:
     if not names:
@@ -29,13 +31,18 @@ def _naming_fault(names: Sequence[str | None]) -> str | None:
 
 @dataclass(frozen=True)
 class RawSpec:
-    """An all-text table over an interface's delimited files."""
+    """An all-text table over an interface's delimited files, whose fields may be enclosed in ``quote``.
+
+    ``unsupported_clause`` is a part of its declared file format that can't be honoured.
+    """
 
     interface: str
     table_no: int
     field_delimiter: str
     header_lines: int
     field_names: tuple[str, ...]
+    quote: str | None = None
+    unsupported_clause: str | None = None
 
     @property
     def table_name(self) -> str:
@@ -46,6 +53,10 @@ class RawSpec:
         """Why the table can't be created; None for a sound spec."""
         if len(self.field_delimiter) != 1:
             return "the delimiter is not one character"
+        if self.quote is not None and (len(self.quote) != 1 or self.quote == self.field_delimiter):
+            return "the quote is not one character other than the delimiter"
+        if self.unsupported_clause:
+            return f"its files can't be read as declared: {self.unsupported_clause}"
         return _naming_fault(self.field_names)
 
     def index_of(self, name: str) -> int | None:
@@ -85,11 +96,16 @@ class OdsSpec:
     filter_value: str | None = None
     condition: str | None = None
     source_alias: str | None = None
+    storage_format: str = "parquet"
 
     @property
     def table_name(self) -> str:
         return table_name(ODS_PREFIX, self.interface, self.table_no)
 
+    @property
+    def raw_table_name(self) -> str:
+        return self.raw.table_name
+
     @property
     def kept_columns(self) -> list[OdsColumn]:
         return [column for column in self.columns if fold_name(column.name) not in LEGACY_COLUMNS]
@@ -104,6 +120,8 @@ class OdsSpec:
     @property
     def fault(self) -> str | None:
         """Why the table can't be created; None for a sound spec."""
+        if self.storage_format not in STORAGE_FORMATS:
+            return f"it can't be stored as {self.storage_format}"
         for column in self.columns:
             if column.type is None or not self.accepts(column.type):
                 return f"unknown type {column.declared_type}"
@@ -117,7 +135,7 @@ class OdsSpec:
         if self.write_mode is None:
             return "it has no INSERT"
         if self.raw is None or self.raw.fault:
-            return "its raw table is missing"
+            return "its raw table is missing" + (f": {self.raw.fault}" if self.raw else "")
         needed = [column.name for column in self.kept_columns if column.expression is None] + [self.filter_field]
         absent = [name for name in needed if name is not None and self.raw.index_of(name) is None]
         return f"its raw table has no field {absent[0]}" if absent else None

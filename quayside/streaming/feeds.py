@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import exec_date
+from quayside.functions.layout import HISTORIC, LATEST
+from quayside.functions.text import quote_name
 from quayside.operators.accounts import ACCOUNT_KEY, identified
 from quayside.operators.loading import ACCOUNTS, LOAD_COLUMNS, MOVEMENTS
 from quayside.operators.selection import label_snapshots
@@ -14,7 +16,7 @@ from quayside.sources import paths
 from quayside.sources.folders import key_value, partition_writer, with_empty_keys
 from quayside.sources.lists import RunLists
 from quayside.streaming.tables import LiveTable
-from quayside.workspace import collect_metadata, local_frame
+from quayside.workspace import local_frame
 
 
 class MovementLoad(LiveTable):
@@ -57,20 +59,33 @@ class MovementLoad(LiveTable):
 
     def next_version(self, batch: DataFrame, batch_id: int, current: DataFrame) -> DataFrame:
         rows = self._ods_rows(batch)
-        dates = collect_metadata(rows.select("interface", "exec_date").distinct(), "dates")
-        known = self._stored(self.versions.newest(), {day for _, day in dates})
+        dates = rows.select("interface", "exec_date").distinct()
+        known = self._stored(self.versions.newest(), set(rows.agg(F.collect_set("exec_date")).first()[0]))
         fresh = rows.distinct().join(known.select("digest"), "digest", "left_anti")
         clustered = cluster_for_write(fresh.withColumn("batch_id", F.lit(batch_id)), self._KEYS, like=rows)
         partition_writer(clustered, self._rows_folder, [*self._KEYS, "batch_id"]).parquet(self._rows_folder)
 
-        seen = current.union(local_frame(current.sparkSession, dates, current.schema))
-        return seen.groupBy("interface").agg(F.max("newest_date").alias("newest_date"))
+        return current.union(dates).groupBy("interface").agg(F.max("newest_date").alias("newest_date"))
 
     def read(self) -> DataFrame:
         version = self.versions.newest()
         labelled = label_snapshots(self._stored(version), self.versions.read(version))
         return labelled.select("interface", *MOVEMENTS.column_types, *LOAD_COLUMNS)
 
+    def publish_view(self, name: str) -> None:
+        """Offer SQL users what :meth:`read` gives now, with its snapshot labels. Without any rows yet, do nothing."""
+        spark, version = self.stream.sparkSession, self.versions.newest()
+        if self.versions.read(version).isEmpty():
+            return
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} AS
+            SELECT interface, {", ".join(MOVEMENTS.column_types)}, insert_date,
+                if(loaded_date = newest_date, '{LATEST}', '{HISTORIC}') AS snapshot, loaded_date AS exec_date, country
+            FROM (SELECT *, coalesce(string(exec_date), '') AS loaded_date FROM parquet.{quote_name(self._rows_folder)})
+            JOIN parquet.{quote_name(self.versions.folder_of(version))} USING (interface)
+            WHERE batch_id <= {version}
+        """)
+
 
 class CurrentAccounts(LiveTable):
     """The newest state of every account. Rows are merged by date and landing order, so a late one never wins.

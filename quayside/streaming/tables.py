@@ -29,10 +29,13 @@ class Versions:
     def newest(self) -> int | None:
         return max(map(int, self._journal.finished_steps()), default=None)
 
+    def folder_of(self, version: int) -> str:
+        return self._journal.path(str(version))
+
     def read(self, version: int | None) -> DataFrame:
         if version is None:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._journal.path(str(version)))
+        return self._spark.read.schema(self._schema).parquet(self.folder_of(version))
 
     def publish(self, version: int, rows: DataFrame) -> None:
         """Add a version, and remove an outdated one if it was written by this same object."""
@@ -43,7 +46,7 @@ class Versions:
             self._own.release(path)
 
     def _paths(self, version: int) -> tuple[str, str]:
-        return self._journal.marker(str(version)), self._journal.path(str(version))
+        return self._journal.marker(str(version)), self.folder_of(version)
 
 
 class LiveTable(ABC):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched, groupby
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +25,9 @@ from quayside.sources import paths
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 1_000_000
 CONCURRENT_JOBS = 16
+# Rows that the job's own process makes, such as the outcomes of catalog statements, are stored so many at a time.
+BATCH_ROWS = 50_000
+_POOL_NAME = "quayside-job"
 
 # What a failed statement or job raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -77,7 +83,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch run configuration or partition names, which catalog statements need as text.
+    """Fetch run configuration: something with a row per interface or table, never per date or file.
 
     It fails instead of cutting the list short if there are more than a catalog could sensibly hold.
     """
@@ -87,18 +93,67 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Metadata as a relation of known size that needs no Python worker to read."""
+def stream_groups(rows: DataFrame, *keys: str) -> Iterator[tuple[tuple, list[Row]]]:
+    """Fetch the rows of one key at a time, such as one table's partitions for its catalog statements."""
+    together = rows.repartition(*keys).sortWithinPartitions(*keys)
+    for key, group in groupby(together.toLocalIterator(), lambda row: tuple(row[name] for name in keys)):
+        yield key, list(group)
+
+
+def local_table(rows: Iterable[Sequence], schema: str | StructType) -> tuple[pa.Table, StructType]:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct)), struct
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """Metadata as a relation of known size that needs no Python worker to read."""
+    return spark.createDataFrame(*local_table(rows, schema))
+
+
+def stored_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str, label: str) -> DataFrame:
+    """Any number of rows as a table in the shared folder. Only one batch of them is held at a time."""
+    folders = []
+    for batch in batched(rows, BATCH_ROWS):
+        folders.append(new_folder(spark, label))
+        local_frame(spark, batch, schema).coalesce(1).write.parquet(folders[-1])
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def stream_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Result]:
+    """Submit the Spark work of independent items side by side, so that small ones don't leave the cluster idle.
+
+    Items are taken only a little ahead of the results. An action that has items of its own works them off in turn.
+    """
+    if threading.current_thread().name.startswith(_POOL_NAME):
+        yield from map(action, items)
+        return
+    with ThreadPoolExecutor(CONCURRENT_JOBS, _POOL_NAME) as pool:
+        running = deque()
+        for item in items:
+            running.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(running) > 4 * CONCURRENT_JOBS:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark work of independent items side by side, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    return list(stream_concurrently(spark, action, items))
+
+
+def union_concurrently(
+    spark: SparkSession, build: Callable[[Item], DataFrame], items: Iterable[Item], schema: str
+) -> DataFrame:
+    """The rows that ``build`` gives for all items. Each item's are stored, which keeps the plan small."""
+
+    def stored(item: Item) -> str:
+        build(item).write.parquet(folder := new_folder(spark, "part"))
+        return folder
+
+    return spark.read.schema(schema).parquet(*run_concurrently(spark, stored, items))
 
 
 def error_summary(error: Exception) -> str:

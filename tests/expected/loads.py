@@ -1,10 +1,11 @@
 """What the spec-driven loads should return."""
 
+import hmac
 import re
 from collections import Counter
 from decimal import Decimal
 
-from tests.expected.data import LOAD_DAY, grouped, label, lower, real_day, typed
+from tests.expected.data import LOAD_DAY, blank, grouped, label, lower, real_day, typed
 from tests.expected.landing import dates_of
 from tests.expected.runs import in_order
 
@@ -97,6 +98,16 @@ def load_ods_rows(data):
             yield spec.interface, spec.table_no, line.file_id, line.line_no, values, *labels
 
 
+def protect_encrypted_columns(data):
+    for spec in data.loadable:
+        for line, fields in data.passing(spec) if spec.interface not in data.listed("no_copy") else ():
+            for name in (column.column_name for column in data.kept(spec) if column.was_encrypted):
+                text = fields[lower(name)]
+                token = None if blank(text) else hmac.new(b"rehearsal", text.encode(), "sha256").hexdigest()
+                place = spec.interface, spec.table_no, line.file_id, line.line_no
+                yield *place, name, line.exec_date, blank(text), token
+
+
 def load_fixed_width_feed(data):
     days = dates_of(data.landed_lines, "57010")
     for line in data.lines_of["57010"]:

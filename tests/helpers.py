@@ -18,8 +18,12 @@ def bag(rows):
 
 
 def assert_rows(result, expected):
-    """The result's fixed columns hold exactly the expected rows, in any order."""
-    found, wanted = bag(result.drop(*UNFIXED).collect()), bag(expected)
+    """The result's fixed columns hold exactly the expected rows, in any order, and every failure has a reason."""
+    rows, names = result.collect(), result.columns
+    if {"report_type", "status", "error_text"} <= set(names):
+        assert all(row.error_text for row in rows if row.status == "KO")
+    found = bag([value for name, value in zip(names, row) if name not in UNFIXED] for row in rows)
+    wanted = bag(expected)
     surplus, missing = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}")
@@ -41,6 +45,21 @@ def stopping(owner, name, when):
     return mock.patch.object(owner, name, stop)
 
 
+def quoted_fields(line, delimiter):
+    """A line's fields where double quotes may enclose them, found character by character."""
+    start = 0
+    while start <= len(line):
+        close = start + 1
+        while close < len(line) and (line[close] != '"' or line[close + 1 : close + 2] == '"'):
+            close += 2 if line[close] == '"' else 1
+        if line[start : start + 1] == line[close : close + 1] == '"' and line[close + 1 : close + 2] in ("", delimiter):
+            yield line[start + 1 : close].replace('""', '"')
+            start = close + 2
+        else:
+            yield (field := line[start:].partition(delimiter)[0])
+            start += len(field) + 1
+
+
 def local_path(uri):
     return Path(uri.removeprefix("file:"))
 

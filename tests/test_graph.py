@@ -53,3 +53,13 @@ def test_a_long_chain_takes_few_steps(spark, monkeypatch):
     monkeypatch.setattr(graph, "materialize", lambda *given: steps.append(given[1]) or store(*given))
     check_all(spark, chain(200))
     assert max(map(steps.count, steps)) <= 14
+
+
+def test_settled_nodes_leave_the_state_of_a_ladder(spark, monkeypatch):
+    steps, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda *given: steps.append(store(*given)) or steps[-1])
+    links = [(node, node + ahead) for node in range(8) for ahead in (1, 2) if node + ahead < 8]
+    assert_rows(graph.longest_depths(local_frame(spark, links, "source int, target int")), zip(range(8), range(8)))
+    sizes = [step.count() for step in steps]
+    assert sizes == sorted(sizes, reverse=True)
+    assert sizes[-1] <= 2

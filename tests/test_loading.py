@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from quayside.operators.selection import Selection
-from quayside.plans import compaction, ods_load, tables
+from quayside.plans import compaction, maintenance, ods_load, tables
 from quayside.plans.ods_load import OdsRun, load_tables
 from quayside.plans.ods_validation import resume_ods_load, validate_ods, validate_ods_from_files
 from quayside.plans.proof import ReconciliationError
@@ -129,6 +129,19 @@ def test_resuming_writes_only_unfinished_dates_with_their_usual_labels(spark, ru
     assert_rows(stored(spark, run, spec), ROWS[:1])
 
 
+def test_a_demoted_date_is_revived_neither_by_a_repair_nor_by_an_append(spark, run, lines):
+    def load(day):
+        load_tables(replace(run, selection=Selection(single_date=day)), lines, [APPENDED])
+
+    for day in ("20220103", "20220104"):
+        load(day)
+    maintenance.demote_stale_latest(OdsTable.for_spec(spark, run.environment, APPENDED))
+    tables.recover_partitions(spark, run.environment, [APPENDED])
+    assert_rows(stored(spark, run, APPENDED), ROWS)
+    load("20220103")
+    assert stored(spark, run, APPENDED).count() == 3
+
+
 def test_ensuring_tables_again_keeps_them_and_their_data(spark, run, lines):
     columns = tables.ensure_tables(spark, run.environment, [RAW, OVERWRITTEN]).collect()
     load_tables(run, lines, [OVERWRITTEN])
@@ -139,7 +152,9 @@ def test_ensuring_tables_again_keeps_them_and_their_data(spark, run, lines):
 
 def test_repair_registers_partitions_with_their_leading_zeros(spark, environment, odd_dir):
     listing, specs = read_table(spark, odd_dir, "landed_files"), read_raw_specs(spark, odd_dir)
-    states = tables.repair_partitions(listing, read_table(spark, odd_dir, "catalog_partitions"), environment, specs)
+    exported = read_table(spark, odd_dir, "catalog_partitions")
+    tables.register_partitions(exported, environment, specs)
+    states = tables.repair_partitions(listing, exported, environment, specs)
     registered = catalog.list_partitions(spark, environment.raw_table("et_1"))
     assert registered == {row[2:5] for row in states.where("interface = '1' AND table_no = 1").collect()}
     assert {("2022", "01", "05"), ("2022", "1", "5")} <= registered

@@ -21,7 +21,7 @@ STOPS = [("overwrite", "before"), ("overwrite", "after"), ("drop", "after")]
 @pytest.fixture
 def table(spark, odd_dir, environment):
     rows = read_table(spark, odd_dir, "ods_movements")
-    table = OdsTable.shaped_like(rows, environment, "movements")
+    table = OdsTable.shaped_like(rows, environment, "movements", location=environment.path("movements"))
     table.overwrite(rows)
     return table
 
@@ -50,7 +50,7 @@ def test_demotion_survives_a_stop_and_then_changes_nothing(odd_dir, environment,
     maintenance.demote_stale_latest(table)
     files = stored_files(environment.root)
     table.register_folders()
-    assert maintenance.demote_stale_latest(table) == set()
+    assert maintenance.demote_stale_latest(table).isEmpty()
     assert stored_files(environment.root) == files
     assert files_in(environment, "/snapshot=latest/") == unaffected
     assert_rows(
@@ -66,6 +66,8 @@ def test_a_merge_survives_a_stop(spark, odd_dir, environment, table, raw, lists,
     merged = maintenance.merge_movements(table, raw, lists, LOAD_DAY, journal)
     shown = ("interface", "movement_id", "account_id", "booked_at", "amount", "insert_date", "exec_date", "country")
     assert_rows(merged.select(*shown, "origin"), expected.upsert_movements(load(odd_dir)))
+    table.register_folders()
+    assert_rows(table.read().select(*shown), [row[:-1] for row in expected.upsert_movements(load(odd_dir))])
     assert files_in(environment, "/interface=9/") == unaffected
 
 

@@ -3,19 +3,23 @@
 from contextlib import ExitStack
 from decimal import Decimal
 from unittest import mock
+from urllib.parse import unquote
 
 import pytest
 
 from quayside import cli
+from quayside.operators.listing import partitions_to_reload
 from quayside.operators.run_history import run_summary
 from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.porting import port_inserts
-from quayside.plans import file_load, migration
+from quayside.plans import migration
 from quayside.plans.scripts import organized_corpus, run_insert
 from quayside.sources import catalog, paths, reports
 from quayside.sources.environment import Environment
-from quayside.sources.landing import list_landed_files, read_landed_lines
+from quayside.sources.landing import list_landed_files
+from quayside.sources.lists import RunLists
 from quayside.sources.ods import OdsTable
+from quayside.sources.raw import RawTable
 from tests.helpers import Stop, assert_rows, bag, local_path, report_rows, stopping, stored_files, write_texts
 from tests.legacy import LANDED, SCRIPTS, SHEET
 
@@ -66,6 +70,7 @@ class Site:
         header, rows = report_rows(path)
         assert len(stored_files(path)) == 1
         assert "|".join(header) == "type|interface|partition|operation|status|action_realized|error|date_gbr|count"
+        assert all(row[6] not in ("", "*") for row in rows if row[4] == "KO")
         return {(row[1], row[3], row[2]): (row[4], row[8]) for row in rows}
 
     def table(self, name):
@@ -189,6 +194,85 @@ def test_the_validators_run_converted_scripts_with_their_corrections(site):
     assert_rows(site.table("ods_20_3").select("phone"), [("556",)])
 
 
+def test_a_hand_finished_script_runs_as_written(spark, site):
+    write_texts(site.base, {"interfaces.csv": "20\n"})
+    site.run("organize")
+    site.run("convert")
+    spark.sql("CREATE DATABASE IF NOT EXISTS old")
+    spark.sql("CREATE OR REPLACE VIEW old.phones AS SELECT '555' AS number")
+    partition = "PARTITION (snapshot = '${VSNAPSHOT}', exec_date = '${VODATE}', country = '${VCOUNTRY}')"
+    script = f"""
+        INSERT OVERWRITE TABLE prod_ods.ods_20 {partition}
+        SELECT et_20.phone, sum(seconds), '${{Vinsert_DATE}}' FROM prod_raw.et_20 JOIN old.phones ON number = phone
+        WHERE dat_exec_day = '${{VODATE_DD}}' GROUP BY phone
+        UNION ALL SELECT 'all of ${{VCOUNTRY}}', count(*), '${{Vinsert_DATE}}' FROM prod_raw.et_20;
+        INSERT INTO TABLE ods_20_2 {partition} SELECT phone, seconds FROM ods_20 WHERE exec_date < '${{VODATE}}';
+        INSERT INTO TABLE ods_20_3 {partition} SELECT no_such_field FROM et_20;
+        INSERT INTO TABLE ods_20 {partition} SELECT phone FROM et_20;
+    """
+    write_texts(local_path(site.environment.converted_folder), {"20/insert_20.sql": script})
+    write_texts(local_path(site.environment.date_folder("20", "2022", "01", "04")), {"b": "555\t1\r\n\n555\tlong\n"})
+    site.run("validate-raw", "--converted", "--partitions", "all")
+    assert site.run("load-ods", "--converted", "--partitions", "all") == cli.STEPS_FAILED
+
+    first_day = [("555", 120), ("all of ES", 6)]
+    rows = [(*row, DAY, "HISTORIC", "20220103", "ES") for row in first_day]
+    rows += [(*row, DAY, "LATEST", "20220104", "ES") for row in [("555", 1), ("all of ES", 6)]]
+    assert_rows(site.table("ods_20"), rows)
+    assert all(name.endswith(".orc") for name in site.table("ods_20").inputFiles())
+    assert_rows(site.table("ods_20_2"), [(*row, DAY, "LATEST", "20220104", "ES") for row in first_day])
+    assert {key[1:]: outcome for key, outcome in site.report("ODS", "all").items() if "INSERT" in key[1]} == {
+        ("INSERT 1", "20220103"): ("OK", "2"),
+        ("INSERT 1", "20220104"): ("OK", "2"),
+        ("INSERT 2", "20220103"): ("KO", "*"),
+        ("INSERT 2", "20220104"): ("OK", "2"),
+        ("INSERT 3", "20220103"): ("KO", "*"),
+        ("INSERT 3", "20220104"): ("KO", "*"),
+        ("INSERT 4", "*"): ("KO", "*"),
+    }
+
+
+def test_a_load_of_nothing_fails_and_attached_tables_outlive_their_session(site, caplog):
+    write_texts(site.base, {"interfaces.csv": "10\n"})
+    site.run("organize")
+    assert site.run("load-ods", "--partitions", "all") == cli.STEPS_FAILED
+    assert site.report("ODS", "all")["10", "INSERT 1", "*"] == ("KO", "*")
+    assert "the catalog is in memory" in caplog.text
+    site.run("validate-raw", "--single-date", "20220103")
+    site.forget_tables()
+    assert site.run("load-ods", "--partitions", "all") == 0
+
+
+def test_a_file_that_lands_during_a_load_is_due_for_reloading(spark, site):
+    write_texts(site.base, {"interfaces.csv": "10\n"})
+    overwrite, late_folder = OdsTable.overwrite, local_path(site.environment.date_folder("10", "2022", "01", "03"))
+
+    def landing_meanwhile(*arguments, **options):
+        write_texts(late_folder, {"late.csv": "bills\nkind;card;amount\nH;1;1\n"})
+        overwrite(*arguments, **options)
+
+    with mock.patch.object(OdsTable, "overwrite", landing_meanwhile):
+        site.run("migrate")
+    listing = list_landed_files(spark, site.environment, ["10"])
+    entries = reports.read_run_reports(spark, site.environment)
+    due = partitions_to_reload(listing, entries, RunLists(run=frozenset({"10"}))).where("reason = 'late_files'")
+    assert_rows(due.select("exec_date", "new_files"), [("20220103", 1)])
+    assert entries.select("report_type", "logged_at").distinct().count() >= 4
+
+
+def test_a_broken_first_script_does_not_keep_a_migration_from_the_second(site):
+    scripts = {
+        "cards/a_ddl.sql": "CREATE EXTERNAL TABLE old.cut_source (phone str",
+        "cards/a_ins.sql": "",
+    }
+    write_texts(site.base / "pool", scripts)
+    sheet = SHEET + "".join(f"b;20;{path.replace('/', ';')}\n" for path in scripts)
+    write_texts(site.base, {"sheet.csv": sheet, "interfaces.csv": "20\n"})
+    site.run("migrate")
+    assert site.report("ET", "all")["20", "CREATE EXTERNAL 1", "*"] == ("KO", "*")
+    assert_rows(site.table("ods_20"), TABLES["ods_20"])
+
+
 def test_files_that_spark_could_not_see_stop_the_run(site):
     with mock.patch.object(paths, "sees_all_names", return_value=False):
         assert list_landed_files(site.spark, site.environment, ["20"]).count() == 1
@@ -205,9 +289,10 @@ def test_a_restarted_migration_repeats_no_stage_and_doubles_no_rows(site):
         site.run("migrate")
         # One table of interface 20 raises an error each time; that interface alone is read again, and no table written.
         finished.enter_context(stopping(OdsTable, "overwrite", "before"))
-        reads = finished.enter_context(mock.patch.object(file_load, "read_landed_lines", wraps=read_landed_lines))
+        reads = finished.enter_context(mock.patch.object(RawTable, "lines", autospec=True, side_effect=RawTable.lines))
         assert site.run("migrate") == cli.STEPS_FAILED
-    assert [call.args[2] for call in reads.call_args_list] == [[site.environment.date_folder("20", "2022", "01", "03")]]
+    read_folders = [unquote(location) for call in reads.call_args_list for _, location in call.args[1]]
+    assert read_folders == [site.environment.date_folder("20", "2022", "01", "03").rstrip("/")]
     for name, rows in TABLES.items():
         assert_rows(site.table(name), rows)
 

@@ -2,17 +2,26 @@
 
 import pytest
 
+from quayside.functions.dates import DATE_KEYS
+from quayside.operators.scripts import deployment
 from quayside.operators.scripts.conversion import Target
 from quayside.operators.scripts.corpus import Corpus
+from quayside.operators.scripts.mapping import interface_scripts
 from quayside.operators.scripts.porting import port_inserts
 from quayside.plans.scripts import run_insert
-from quayside.workspace import local_frame, unique_name
+from quayside.queries.scripts import port_inserts_to_strict_sql
+from quayside.sources import catalog
+from quayside.sources.ods import OdsTable
+from quayside.sources.specs import sound
+from quayside.sources.tables import read_table
+from quayside.workspace import local_frame, run_concurrently, unique_name
 from tests.helpers import assert_rows
 
 VIEWS = {
     "et_1 (code, amount, dat_exec_year, dat_exec_month, dat_exec_day)": """
         ('007', '1.5', '2022', '01', '03'), ('007', '2.5', '2022', '01', '03'),
-        ('x', 'n/a', '2022', '01', '03'), ('8', '9', '2022', '01', '04')
+        ('x', 'n/a', '2022', '01', '03'), ('8', '9', '2022', '01', '04'),
+        ('7', '1.5', '2022', '01', '05'), ('7', 'n/a', '2022', '01', '05'), ('8', '0', '2022', '01', '05')
     """,
     "numbered (id, `date`)": "(7L, '20220103'), (9L, '20220104')",
     "named (id)": "('7'), ('x')",
@@ -37,6 +46,28 @@ QUERIES = {
     ],
 }
 
+# Expressions on the amounts 1.5 and n/a of code 7 and 0 of code 8, and the values that they should load.
+EXPRESSIONS = {
+    "sum(amount), `date` from old.t_source group by code": [1.5, 0.0],
+    "round(amount,1), `date` from old.t_source": [1.5, None, 0.0],
+    "coalesce(amount,0), `date` from old.t_source": [1.5, None, 0.0],
+    "amount, `date` from old.t_source where trim(amount) > 1": [1.5],
+    "if(code='7', amount, 0), `date` from old.t_source": [1.5, None, 0.0],
+    "15 / amount, `date` from old.t_source": [10.0, None, None],
+    "3 % (amount) + length(code) / (code - 7), `date` from old.t_source": [None, None, None],
+    "avg(nvl(if(code = 7, trim(amount), 2), 0)), `date` from old.t_source group by code": [1.5, 2.0],
+    "case when code > 7 then 4 else amount end * 2, `date` from old.t_source": [3.0, None, 8.0],
+    "/* a share */ amount / sum(amount) over (), `date` from old.t_source": [1.0, None, 0.0],
+    "max(amount) - 1, `date` from old.t_source where amount < code * 2 group by code": [0.5, -1.0],
+}
+DOUBTFUL = [
+    "datediff(amount, code), `date` from old.t_source",
+    "substr(code, amount), `date` from old.t_source",
+    "nvl(nvl(nvl(amount, 0), 1), 2), `date` from old.t_source",
+    "1 / (1 / amount), `date` from old.t_source",
+]
+ALL_QUERIES = [*QUERIES, *(f"code, {rest}" for rest in (*EXPRESSIONS, *DOUBTFUL))]
+
 
 @pytest.fixture(scope="module")
 def ported(spark):
@@ -44,24 +75,62 @@ def ported(spark):
     for view, rows in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS VALUES {rows}")
     creates = ["CREATE TABLE old.t_source (code string, amount string)"]
-    creates += ["CREATE TABLE old.t (periodid int, code varchar(3), amount double)"] * len(QUERIES)
-    inserts = [f"INSERT INTO TABLE old.t PARTITION (`date`) select substr(`date`, 1, 6), {query}" for query in QUERIES]
+    creates += ["CREATE TABLE old.t (periodid int, code varchar(3), amount double)"] * len(ALL_QUERIES)
+    head = "INSERT INTO TABLE old.t PARTITION (`date`) select substr(`date`, 1, 6)"
+    inserts = [f"{head}, {query}" for query in ALL_QUERIES]
     scripts = [("1", "t_ddl", ";".join(creates)), ("1", "t_ins", ";".join(inserts))]
     corpus = Corpus.of(local_frame(spark, scripts, "interface string, file_name string, body string"))
     database = unique_name("ported")
     spark.sql(f"CREATE DATABASE {database}")
-    yield database, dict(zip(QUERIES, port_inserts(corpus, Target(ods_database=database)).sort("insert_no").collect()))
+    results = port_inserts(corpus, Target(ods_database=database)).sort("insert_no").collect()
+    yield database, dict(zip(ALL_QUERIES, results, strict=True))
     for view in VIEWS:
         spark.catalog.dropTempView(view.split()[0])
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=range(len(QUERIES)))
-def test_ported_insert_loads_what_the_legacy_one_did(spark, ported, query):
+def loaded_by(spark, ported, query, day):
     database, inserts = ported
     table = f"{database}.{inserts[query].target_table}"
     spark.sql(
         f"CREATE TABLE {table} (code varchar(3), amount double, insert_date varchar(12)) USING parquet "
         "PARTITIONED BY (snapshot string, exec_date string, country string)"
     )
-    run_insert(spark, inserts[query].sql_text, "20220103", "LATEST", "ES", "2022-02-01")
-    assert_rows(spark.table(table), [(*row, "2022-02-01", "LATEST", "20220103", "ES") for row in QUERIES[query]])
+    assert inserts[query].status == "ported", inserts[query].sql_text
+    run_insert(spark, inserts[query].sql_text, day, "LATEST", "ES", "2022-02-01")
+    return spark.table(table)
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=range(len(QUERIES)))
+def test_ported_insert_loads_what_the_legacy_one_did(spark, ported, query):
+    expected = [(*row, "2022-02-01", "LATEST", "20220103", "ES") for row in QUERIES[query]]
+    assert_rows(loaded_by(spark, ported, query, "20220103"), expected)
+
+
+@pytest.mark.parametrize("rest", EXPRESSIONS, ids=range(len(EXPRESSIONS)))
+def test_no_bad_value_or_zero_fails_a_ported_expression(spark, ported, rest):
+    assert_rows(loaded_by(spark, ported, f"code, {rest}", "20220105").select("amount"), zip(EXPRESSIONS[rest]))
+
+
+def test_what_cannot_be_made_safe_is_not_called_ported(ported):
+    assert [ported[1][f"code, {rest}"].status for rest in DOUBTFUL] == ["needs_review"] * len(DOUBTFUL)
+
+
+def test_the_sample_inserts_that_need_no_other_table_run_on_bad_values(spark, sample_dir, environment):
+    inserts = port_inserts_to_strict_sql(spark, sample_dir)
+    inserts = inserts.where("status = 'ported' AND size(other_tables) = 0").collect()
+    scripts = interface_scripts(*(read_table(spark, sample_dir, name) for name in ("mapping_sheet", "script_files")))
+    corpus = Corpus.of(scripts).only({insert.interface for insert in inserts}).stored()
+    session, raw_specs = spark.newSession(), deployment.raw_specs(corpus)
+    catalog.ensure_databases(session, environment)
+    session.catalog.setCurrentDatabase(environment.ods_database)
+    for raw in sound(raw_specs):
+        rows = [(*[value] * len(raw.field_names), "2022", "01", "03") for value in ("1.5", "n/a", "0", "")]
+        schema = ", ".join(f"`{name}` string" for name in (*raw.field_names, *DATE_KEYS))
+        local_frame(session, rows, schema).createTempView(raw.table_name)
+    specs = {spec.table_name: spec for spec in deployment.ods_specs(corpus, raw_specs)}
+
+    def run(insert):
+        OdsTable.for_spec(session, environment, specs[insert.target_table])
+        run_insert(session, insert.sql_text, "20220103", "LATEST", "ES", "2022-02-01")
+
+    assert len(run_concurrently(session, run, inserts)) > 60

@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: what their plans read and shuffle, and how they treat hot keys."""
 
 import re
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside import queries, workspace
+from quayside.functions.dates import DATE_KEYS
 from quayside.operators import skew
 from quayside.operators.loading import ACCOUNTS, MOVEMENTS
 from quayside.operators.movements import newest_versions
@@ -53,7 +55,17 @@ def test_snapshot_labels_need_no_shuffle_of_the_rows(spark, sample_dir, plan_of)
 @pytest.mark.parametrize("selection", [Selection("latest"), Selection(single_date="20220127")])
 def test_selected_dates_reach_the_scan(spark, sample_dir, plan_of, selection):
     rows = ACCOUNTS.wanted(read_table(spark, sample_dir, "et_accounts"), RunLists(), selection)
-    assert re.search(r"PushedFilters: .*In\(dat_exec_day", plan_of(rows))
+    assert re.search(r"PushedFilters: .*In\(dat_exec_day.*In\(dat_exec_month", plan_of(rows))
+
+
+def test_a_first_date_reaches_the_scan_and_keeps_keys_of_any_width(spark, sample_dir, plan_of):
+    since = Selection("20220115")
+    rows = ACCOUNTS.wanted(read_table(spark, sample_dir, "et_accounts"), RunLists(), since)
+    assert re.search(r"PushedFilters: .*GreaterThan\(dat_exec_year,2022.*OrEqual\(dat_exec_day,15", plan_of(rows))
+    dates = ("20211231", "20220114", "20220115", "202201150", "20220201", "2023")
+    keys = [(text[:one], text[one:other], text[other:]) for text in dates for one, other in combinations(range(10), 2)]
+    kept = workspace.local_frame(spark, keys, ", ".join(f"{key} string" for key in DATE_KEYS)).where(since.candidates())
+    assert sorted(kept.collect()) == sorted(key for key in keys if "".join(key) >= "20220115")
 
 
 @pytest.mark.parametrize("name", ["volume_anomalies", "empty_partitions"])
@@ -98,10 +110,24 @@ def test_only_a_lookup_that_proves_small_is_broadcast(spark, skewed, plan_of, mo
         assert ("BroadcastHashJoin" in plan_of(skewed.join(lookup, "key"))) == is_broadcast
 
 
+def test_few_rows_of_many_bytes_are_not_broadcast(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 50_000)
+    wide = skew.local_lookup(spark, [(1, ["x" * 60_000])], "key bigint, values array<string>")
+    for lookup in (wide, skew.broadcast_if_small(wide)):
+        assert "BroadcastHashJoin" not in plan_of(skewed.join(lookup, "key"))
+
+
+def test_hot_keys_are_bounded_by_their_share(skewed, monkeypatch):
+    assert {key for key, _ in skew.hot_keys(skewed, ["key"])} == {0, None}
+    monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.5)
+    assert skew.hot_keys(skewed, ["key"]) == [(0, ROWS // 3)]
+
+
 def test_too_much_metadata_is_an_error_and_not_cut_short(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_METADATA_ROWS", 3)
-    with pytest.raises(ValueError, match="more than 3 partitions"):
-        workspace.collect_metadata(spark.range(4), "partitions")
+    with pytest.raises(ValueError, match="more than 3 tables"):
+        workspace.collect_metadata(spark.range(4), "tables")
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):

@@ -59,6 +59,8 @@ def test_a_running_stream_takes_a_backlog_in_several_batches(spark, tmp_path):
     finally:
         query.stop()
     assert load.versions.newest() == 2
+    load.publish_view("streamed_movements")
+    assert_rows(spark.table("streamed_movements"), load.read().collect())
 
 
 def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
