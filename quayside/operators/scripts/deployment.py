@@ -185,7 +185,7 @@ def ods_specs(corpus: Corpus, raw_tables: list[RawSpec]) -> list[OdsSpec]:
     """What automatic conversion makes of legacy scripts: their select lists and conditions, on one raw table each."""
 
     def runnable(pieces: Column) -> Column:
-        return F.transform(plain_items(pieces), lambda piece: unseal(with_text_as_numbers(seal(piece), F.col("fields"))))
+        return F.transform(plain_items(pieces), lambda one: unseal(with_text_as_numbers(seal(one), F.col("fields"))))
 
     tables = _paired(
         corpus,

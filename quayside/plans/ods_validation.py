@@ -165,4 +165,4 @@ def resume_ods_load(run: OdsRun, lines: DataFrame, specs: Sequence[OdsSpec], ent
     ready = [spec for spec in loadable(specs) if spec.interface in run.lists.to_load]
     outcomes = load_tables(run, lines, ready, finished_ods_steps(entries))
     _write_report(run, _dated_steps(outcomes))
-    return outcomes.drop("error_text")
+    return outcomes.drop("error_text", "logged_at")
