@@ -76,6 +76,15 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[opens_run(ordered)]
 
 
+def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each value in the sorted array ``ordered``, or -1. Searching in order keeps to the cache."""
+    order, places = np.argsort(wanted), np.full(len(wanted), -1)
+    if len(ordered):
+        places[order] = np.searchsorted(ordered[:-1], wanted[order])
+        places[ordered[places] != wanted] = -1
+    return places
+
+
 def find_all(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``wanted`` and in the sorted array ``ordered`` of each two equal values."""
     first = np.searchsorted(ordered, wanted)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import extend_hash, list_array, offsets_of, owners_of, unsigned
+from quayside.llm.arrays import extend_hash, find, list_array, offsets_of, owners_of, unsigned
 from quayside.llm.counting import KeyFilter, count_tuples
 from quayside.llm.frames import doc_id, raw_text
 from quayside.llm.texts import Words, chunks
@@ -215,19 +215,19 @@ def fit_suffix_tree(
 
 def _sum_shared_weights(docs: DataFrame, tree: SuffixTree, is_shared: Column) -> DataFrame:
     """Each text's sums over the n-grams that every task has, and the keys of the ``others`` that the tree may have."""
-    shared = tree.weights.where(is_shared).select("key", "weight", "base").toArrow()
-    keys = unsigned(shared["key"])
+    table = tree.weights.where(is_shared).select("key", "weight", "base").toArrow().sort_by("key")
     # A key that isn't shared is found at -1, where these zeros are.
-    weights, bases = (np.append(shared[name].to_numpy(), 0.0) for name in ("weight", "base"))
+    values = (np.append(table[name].to_numpy(), 0.0) for name in ("weight", "base"))
+    shared = docs.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), *values))
     known, depth = KeyFilter.of(tree.weights), tree.max_depth
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(keys)
+        keys, weights, bases = shared.value
         for chunk in chunks(batches):
             tokens, rows = _Tokens.of(chunk["text"]), len(chunk)
             owner_at, predicted = owners_of(tokens.lengths), tokens.predicted()
             codes, owners = tokens.codes[predicted], owner_at[predicted]
-            found = index.get_indexer(tokens.hashes)
+            found = find(keys, tokens.hashes.view(np.int64))
             n_known = np.bincount(owners, (found >= 0)[codes], rows).astype(np.int64)
             base, weight = (np.bincount(owners, table[found][codes], rows) for table in (bases, weights))
             elsewhere = ((found < 0) & known.may_hold(tokens.hashes))[codes]
@@ -235,7 +235,7 @@ def _sum_shared_weights(docs: DataFrame, tree: SuffixTree, is_shared: Column) ->
             for ends, ngrams in tokens.ngrams([known] * depth):
                 likely = np.flatnonzero(known.may_hold(ngrams))
                 owners, ngrams = owner_at[ends[likely]], ngrams[likely]
-                found = index.get_indexer(ngrams)
+                found = find(keys, ngrams.view(np.int64))
                 weight += np.bincount(owners, weights[found], rows)
                 others.append((owners[found < 0], ngrams[found < 0]))
             owners, ngrams = map(np.concatenate, zip(*others, strict=True))

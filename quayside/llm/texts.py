@@ -19,7 +19,9 @@ CHUNK_BYTES = 2 << 20
 
 
 def _chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    yield from slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    # Workers are reused, and Arrow would keep the memory of one job from the next.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
