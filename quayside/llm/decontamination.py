@@ -112,7 +112,8 @@ class HammingIndex:
 
     def search(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each two within the radius: the place in ``wanted``, the place in the index, and the distance."""
-        probes, found = arrays.find_all(self.keys, (self._block_keys(wanted)[:, self.flipped_blocks] ^ self.flips).ravel())
+        nearby = self._block_keys(wanted)[:, self.flipped_blocks] ^ self.flips
+        probes, found = arrays.find_all(self.keys, nearby.ravel())
         candidates = arrays.distinct(probes // len(self.flips) * len(self.fingerprints) + self.holders[found])
         asking, held = np.divmod(candidates, len(self.fingerprints))
         distances = np.bitwise_count(wanted[asking] ^ self.fingerprints[held])

@@ -116,7 +116,7 @@ class Decoder:
         self.restore_token = lru_cache(_REMEMBERED)(self._restore_token)
 
     def _arcs_from(self, state: str, character: str, times: int) -> tuple[tuple[str, str, float], ...]:
-        """Each reading of a run with the state that it leads to and its whole cost. A state is a word's last letters."""
+        """Each reading of a run with its whole cost and the state that it leads to: a word's last letters."""
         arcs = []
         for reading, cost in readings(character, times):
             context = state

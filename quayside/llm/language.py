@@ -156,8 +156,8 @@ def fit_language_model(docs: DataFrame, max_examples: int = 6_000, optimizer: Ft
     example the model knows no language.
     """
     idf = _inverse_document_frequencies(docs.select(valid_text()))
-    labelled = docs.select(F.col("lang").cast("string"), valid_text()).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    sample = _sample(labelled, idf, max_examples)
+    labelled = docs.select(F.col("lang").cast("string"), valid_text()).where(F.isnotnull("lang"))
+    sample = _sample(labelled.where(F.col("text").rlike(r"\p{L}")), idf, max_examples)
     if not sample.num_rows:
         return LanguageModel([], idf, np.empty(0, np.int32), np.empty((0, 0), np.float32), 1.0)
 

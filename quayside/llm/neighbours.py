@@ -30,6 +30,7 @@ TILE_QUERIES, TILE_VECTORS = 2048, 1024
 # A query first searches so many parts. What it finds there is the bar for the others, which then return few rows.
 FIRST_PROBES = 3
 _SAMPLE_ROWS_PER_PART = 32
+_FOUND = "query_id bigint, vec_id bigint, part bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,6 @@ def _nearest(queries: pa.Table, held: pa.Table | pa.RecordBatch, dimensions: int
     return pa.table({"query_id": query_ids[query[best]], **found})
 
 
-_FOUND = "query_id bigint, vec_id bigint, part bigint, score double"
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -122,7 +120,8 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_quer
     if not truth.num_rows:
         return np.ones(len(index.sizes))
     turns = np.argsort(index.router.ranking(_matrix(asked, dimensions)), axis=1)
-    found_at = turns[np.searchsorted(asked["vec_id"].to_numpy(), truth["query_id"].to_numpy()), truth["part"].to_numpy()]
+    askers = np.searchsorted(asked["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+    found_at = turns[askers, truth["part"].to_numpy()]
     return np.bincount(found_at, minlength=len(index.sizes)).cumsum() / truth.num_rows
 
 
@@ -167,5 +166,6 @@ def search(
     if probes > FIRST_PROBES:
         found = materialize(found, "found")
         bars = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
-        found = _ranked(found.drop("rank").union(_probe(index, queries.join(bars, "vec_id"), k, FIRST_PROBES, probes)), k)
+        better = _probe(index, queries.join(bars, "vec_id"), k, FIRST_PROBES, probes)
+        found = _ranked(found.drop("rank").union(better), k)
     return found.select("query_id", "rank", "vec_id", "score")

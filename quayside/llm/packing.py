@@ -135,8 +135,8 @@ def _numbered_by_length(pieces: DataFrame) -> DataFrame:
     """Each ``piece`` with a ``number``, from 0 among those of its ``length``."""
     earlier = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = pieces.groupBy("length", "shard").count().withColumn("before", F.zeroifnull(F.sum("count").over(earlier)))
-    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("row"))
-    return pieces.join(shards, ["length", "shard"]).select("piece", "length", (place - 1 + shards["before"]).alias("number"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("length", "shard").orderBy("row")) - 1
+    return pieces.join(shards, ["length", "shard"]).select("piece", "length", number.alias("number"))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -159,10 +159,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slots = F.broadcast(local_frame(pieces.sparkSession, _slots(plan_packing(histogram)), schema))
     numbered = _numbered_by_length(rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(SHARDS))))
     place = unique_name("place")
-    placed = numbered.join(slots, "length").where("number >= first AND number < end").selectExpr(
-        "piece.*",
-        f"array(first_sequence + (number - first) DIV copies, first_offset + (number - first) % copies * length) {place}",
-    )
+    placed = numbered.join(slots, "length").where("number >= first AND number < end")
+    sequence_id = F.expr("first_sequence + (number - first) DIV copies")
+    offset = F.expr("first_offset + (number - first) % copies * length")
+    placed = placed.select("piece.*", F.array(sequence_id, offset).alias(place))
     return placed.withColumns({"sequence_id": F.col(place)[0], "offset": F.col(place)[1]}).drop(place)
 
 

@@ -38,9 +38,10 @@ def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
 
 
 def _assign_evenly(affinity: np.ndarray) -> np.ndarray:
-    """Each row's best column that has room for it; those with more to lose choose first."""
+    """Each row's best column that has room for it; those with more affinity choose first."""
     rows, parts = affinity.shape
-    chosen, waiting, room = np.empty(rows, np.int64), np.arange(rows), np.full(parts, math.ceil(IMBALANCE * rows / parts))
+    chosen, waiting = np.empty(rows, np.int64), np.arange(rows)
+    room = np.full(parts, math.ceil(IMBALANCE * rows / parts))
     while waiting.size:
         possible = np.where(room > 0, affinity[waiting], -np.inf)
         order = np.lexsort((-possible.max(axis=1), possible.argmax(axis=1)))

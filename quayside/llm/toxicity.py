@@ -95,7 +95,7 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, ma
 
 
 def _cues(examples: DataFrame, base_rate: float, min_evidence: float, max_cues: int) -> pa.Table:
-    """The features that are far likelier in toxic texts than ``base_rate`` explains, with the ``texts`` that have them."""
+    """The features found in far more toxic texts than ``base_rate`` explains, and how many ``texts`` have each."""
     counts = examples.select("toxic", F.explode("features").alias("cue")).groupBy("cue")
     counts = counts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
     toxic, clean, rate = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("toxic") / F.col("texts")

@@ -84,7 +84,8 @@ def test_no_link_is_lost_with_unequal_thresholds_and_tiled_buckets(spark, monkey
     source, values = random.Random(radius), set()
     for centre in [source.getrandbits(bits) for bits in (20, 64) for _ in range(30)]:
         for _ in range(6):
-            values.add(signed(centre ^ sum(1 << bit for bit in source.sample(range(64), source.randint(0, radius + 1)))))
+            flipped = source.sample(range(64), source.randint(0, radius + 1))
+            values.add(signed(centre ^ sum(1 << bit for bit in flipped)))
     frame = local_frame(spark, [(value,) for value in values], "fingerprint bigint")
 
     costs = pigeonhole.ProbePlan.of(frame, radius).costs(np.array(list(values)).view(np.uint64))
