@@ -16,11 +16,14 @@ from quayside.llm.arrays import extend_hash, opens_run, unsigned
 
 # About how many tuples a task holds at once, before the shuffle and after it.
 BUCKET_TUPLES = 1 << 19
+# A task sends to at most so many buckets, or its parcels would be too small to pay; more are reached in several hops.
+FAN_OUT = 1 << 12
 # A filter has at most this many 64-bit cells: 32 MiB.
 MAX_FILTER_CELLS = 1 << 22
 _KEYS_PER_CELL = 3
 # Which six-bit pieces of a key choose its bits in a cell.
 _BIT_CHOOSERS = (40, 46, 52, 58)
+_PARCEL = "bucket bigint, parcel binary, height bigint, width bigint"
 
 
 def _added_up(tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +60,31 @@ def _unpacked(parcel: bytes, rows: int, columns: int) -> np.ndarray:
     return np.stack(planes, axis=1).view(np.uint64).reshape(rows, columns)
 
 
+def _parcels(tables: Iterable[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The tuples, added up a lot at a time and packed by bucket. A bucket is a range of hashes."""
+    for lot in _in_lots(tables):
+        table, hashes = _added_up(lot)
+        bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        cuts = np.append(np.flatnonzero(opens_run(bucket)), len(bucket))
+        parcels = [_packed(table[:, start:stop]) for start, stop in pairwise(cuts)]
+        shape = {"height": np.full(len(parcels), len(table)), "width": np.diff(cuts)}
+        yield pa.record_batch({"bucket": bucket[cuts[:-1]], "parcel": parcels, **shape})
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_unpacked(row["parcel"], row["height"], row["width"]) for batch in batches for row in batch.to_pylist())
+
+
+def _relayed(parcels: DataFrame, lanes: int, buckets: int) -> DataFrame:
+    """The parcels packed anew for finer ``buckets``. Those of each present bucket are shared among ``lanes`` groups."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parcels(_contents(batches), buckets)
+
+    laned = parcels.withColumn("lane", F.pmod(F.xxhash64("parcel"), F.lit(lanes)))
+    return laned.groupBy("bucket", "lane").applyInArrow(relay, _PARCEL)
+
+
 def count_tuples(
     rows: DataFrame,
     extract: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
@@ -67,30 +95,27 @@ def count_tuples(
     """Count every tuple of 64-bit numbers that ``extract`` yields from ``rows``, as the columns of matrices.
 
     Tasks add up their own tuples first, so a frequent one weighs no more in the shuffle than a rare one, and send
-    them in one compressed parcel per hash bucket, at a third of the size of rows. ``report`` gets a bucket's distinct
+    them in one compressed parcel per hash bucket, which is far smaller than rows. ``report`` gets a bucket's distinct
     tuples and their counts and returns rows of ``schema``. ``expected``, a rough bound on the number of distinct
     tuples, sets the number of buckets. Tuples are told apart by a 64-bit hash; single numbers must be hashes.
     """
     buckets = max(expected // BUCKET_TUPLES, rows.sparkSession.sparkContext.defaultParallelism)
+    reached = min(buckets, FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted_once = (np.vstack([tuples, np.ones(tuples.shape[1], np.uint64)]) for tuples in extract(batches))
-        for tables in _in_lots(counted_once):
-            table, hashes = _added_up(tables)
-            bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-            cuts = np.append(np.flatnonzero(opens_run(bucket)), len(bucket))
-            parcels = [_packed(table[:, start:stop]) for start, stop in pairwise(cuts)]
-            shape = {"height": np.full(len(parcels), len(table)), "width": np.diff(cuts)}
-            yield pa.record_batch({"bucket": bucket[cuts[:-1]], "parcel": parcels, **shape})
+        return _parcels(counted_once, min(buckets, FAN_OUT))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (row for batch in batches for row in batch.to_pylist())
         totals = []
-        for tables in _in_lots(_unpacked(row["parcel"], row["height"], row["width"]) for row in parcels):
-            totals = [_added_up(totals + tables)[0]]
+        for lot in _in_lots(_contents(batches)):
+            totals = [_added_up(totals + lot)[0]]
         yield report(totals[0][:-1], totals[0][-1].view(np.int64))
 
-    sent = rows.mapInArrow(send, "bucket bigint, parcel binary, height bigint, width bigint")
+    sent = rows.mapInArrow(send, _PARCEL)
+    while reached < buckets:
+        lanes, reached = buckets // reached, min(reached * FAN_OUT, buckets)
+        sent = _relayed(sent, lanes, reached)
     return sent.groupBy("bucket").applyInArrow(receive, schema)
 
 

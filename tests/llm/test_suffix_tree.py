@@ -97,6 +97,7 @@ def test_a_tree_too_large_to_share_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "NUMBERED_WORDS", 20)
     monkeypatch.setattr(counting, "MAX_FILTER_CELLS", 2)
     monkeypatch.setattr(counting, "BUCKET_TUPLES", 2_000)
+    monkeypatch.setattr(counting, "FAN_OUT", 3)
     tree = fit_suffix_tree(documents(spark, TRAINING), max_depth=2, min_count=4)
     plain = PlainTree([text for _, text in TRAINING], max_depth=2, min_count=4)
     assert_scores(score_with_suffix_tree(documents(spark, TRAINING + UNSEEN), tree), plain, TRAINING + UNSEEN)
