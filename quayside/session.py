@@ -16,6 +16,9 @@ def local_session(scratch: str, cores: int = 8, memory: str = "8g") -> SparkSess
         "spark.sql.session.timeZone": "UTC",
         # By default every partition folder is listed by a task of its own, which only pays on object stores.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # A job has hundreds of small plans; by default each is compiled again, through a class loader per session.
+        "spark.sql.codegen.cache.maxEntries": 5000,
+        "spark.sql.artifact.isolation.enabled": False,
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
