@@ -1,6 +1,7 @@
 """An environment's tables and partitions, kept as files for sessions whose catalog ends with them.
 
-It stands in for a metastore where there is none. Each save is a whole copy, so commands must take turns.
+It stands in for a metastore where there is none. Each save is a whole, numbered copy, so commands must take turns.
+Only the newest is read, and older ones may be given an expiry rule.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _qualified(environment: Environment, layer: str, name: str) -> str:
 
 
 def _saves(spark: SparkSession, environment: Environment) -> tuple[Journal, int]:
-    """The record of complete saves, and their number. They alternate between two folders, so one is always whole."""
+    """The complete saves, and the number of the newest; 0 if there is none."""
     journal = Journal(spark, environment.path("catalog"))
     return journal, max(map(int, journal.finished_steps()), default=0)
 
@@ -69,7 +70,7 @@ def save(spark: SparkSession, environment: Environment, declared: DataFrame | No
     if declared is not None:
         entries = entries.join(declared, [*TABLE, "partition"], "left")
     journal, saves = _saves(spark, environment)
-    journal.run_once(str(saves + 1), lambda: entries.write.parquet(journal.path(f"copy_{saves % 2}"), mode="overwrite"))
+    journal.store(str(saves + 1), entries)
 
 
 def restore(spark: SparkSession, environment: Environment) -> DataFrame:
@@ -77,7 +78,7 @@ def restore(spark: SparkSession, environment: Environment) -> DataFrame:
     journal, saves = _saves(spark, environment)
     if not saves:
         return local_frame(spark, [], _KEPT_ENTRY).drop("definition")
-    entries = spark.read.schema(_KEPT_ENTRY).parquet(paths.escape_glob(journal.path(f"copy_{(saves - 1) % 2}")))
+    entries = spark.read.schema(_KEPT_ENTRY).parquet(paths.escape_glob(journal.path(str(saves))))
 
     def restore_table(group: tuple[tuple, list[Row]]) -> None:
         table, rows = _qualified(environment, *group[0]), group[1]

@@ -82,6 +82,8 @@ def test_rows_of_an_earlier_load_do_not_hide_an_empty_one(run, lines):
 def test_one_failing_table_does_not_stop_the_others(spark, run, lines):
     report = validate_ods(run, lines, [replace(OVERWRITTEN, condition="assert_true(at = '') IS NULL"), APPENDED])
     assert_rows(report.where("operation = 'INSERT 1'").select("status"), [("KO",)] * 3)
+    (reason,) = {row.error_text for row in report.where("operation = 'INSERT 1'").collect()}
+    assert "is not true" in reason and "\n" not in reason
     assert_rows(stored(spark, run, APPENDED), ROWS)
 
 
