@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -25,31 +28,42 @@ _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether no token of this tokenizer can reach across the space before a word, as in plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
-    plain_additions = not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in definition["added_tokens"])
-    splits_at_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return splits_at_words and not splitter["add_prefix_space"] and not definition.get("normalizer") and plain_additions
+    splitter, additions = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not definition.get("normalizer")
+        and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(re.fullmatch("[!-~]+", one["content"]) and not (one["lstrip"] or one["rstrip"]) for one in additions)
+    )
 
 
 class _Encoder:
     """Gives exactly the tokenizer's ids, but where that is safe it encodes each distinct word only once."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.bincount(list(vocabulary.values()), [*map(len, vocabulary)]).astype(np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[first : first + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = ID_TYPE.itemsize * np.bincount(encoded.word_ids, minlength=len(some))
-            ids = string_array(np.array(encoded.ids, ID_TYPE), offsets_of(sizes)).cast(pa.large_binary())
-            self._known.update(zip(some, to_list(ids), strict=True))
+        """Words that start at a cut are encoded many to a string, which is twice as fast, and parted by their bytes."""
+        joinable, others = [], []
+        for word in words:
+            (joinable if word[0] == " " and word[1:2].strip() else others).append(word)
+        strings = [*map("".join, batched(joinable, _WORDS_AT_ONCE)), *others]
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids, words = np.fromiter(chain.from_iterable(one.ids for one in encoded), ID_TYPE), joinable + others
+        _, word_offsets = text_bytes(pa.array(words, pa.string()))
+        offsets = ID_TYPE.itemsize * np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        self._known.update(zip(words, to_list(string_array(ids, offsets).cast(pa.large_binary())), strict=True))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
@@ -61,7 +75,10 @@ class _Encoder:
         opens[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = opens[offsets] = True
         cuts = np.flatnonzero(opens)
         words = string_array(data, cuts).dictionary_encode()
-        self._learn(spellings := to_list(words.dictionary))
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        spellings = to_list(words.dictionary)
+        self._learn([word for word in spellings if word not in self._known])
         ids = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.indices)
         return pc.binary_join(list_array(ids, np.diff(np.searchsorted(cuts, offsets))), b"")
 
