@@ -134,7 +134,8 @@ def test_kept_tables_come_back_with_their_formats_and_rows(spark, run):
         table = RawTable.in_catalog(spark, later.raw_table("et_1"))
         assert_rows(table.rows(table.partitions()), [("a\\b", "1", "2022", "01", "03")])
         assert_rows(spark.table(later.ods_table("ods_1")).select("code", "exec_date"), [("a\\b", "20220103")])
-    assert spark.table(table.name).drop(*DATE_KEYS).first() == ("a\\b", "1")
+    second_header = ("code;amount", None)
+    assert_rows(spark.table(table.name).drop(*DATE_KEYS), [second_header, ("a\\b", "1")])
 
 
 def test_formerly_encrypted_columns_are_stored_as_tokens(spark, run):
