@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -44,11 +45,13 @@ _STRAY_SYMBOL = 9.0
 _MIN_SPELLED_OUT = 3
 # However often a context was seen, the next shorter one keeps this much of a say.
 _LEAST_BACKOFF = 0.05
-_REMEMBERED = 1 << 18
-_DOUBLED = re.compile(r"(.)\1")
-_MIXED_SCRIPTS = re.compile("[a-z][а-і]|[а-і][a-z]")
+_REMEMBERED = 1 << 17
+# A token of letters has only one reading, unless a letter is repeated or Latin and Cyrillic ones meet.
+_DOUBTFUL_LETTERS = re.compile(r"(.)\1|[a-z][а-і]|[а-і][a-z]")
 _LETTER = re.compile(r"[^\W\d_]")
 
+Arcs = tuple[tuple[str, str, float], ...]
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -107,45 +110,49 @@ def readings(character: str, times: int) -> tuple[tuple[str, float], ...]:
     return tuple(options)
 
 
+def _arcs(model: CharacterModel, state: str, character: str, times: int) -> Arcs:
+    """Each reading of a run with its whole cost and the state that it leads to: a word's last letters."""
+    arcs = []
+    for reading, cost in readings(character, times):
+        context = state
+        for letter in reading if (state, reading) != (" ", " ") else "":
+            cost -= math.log(model.probability(context, letter))
+            context = " " if letter == " " else (context + letter)[1 - ORDER :]
+        arcs.append((reading, sys.intern(context), cost))
+    return tuple(arcs)
+
+
+def _viterbi(arcs: Callable[[str, str, int], Arcs], token: str) -> str:
+    """The cheapest path through the lattice of a lower-case token, as words."""
+    paths = {" ": (0.0, None)}
+    for character, run in groupby(token + " "):
+        times, extended = min(len(tuple(run)), 3), {}
+        for state, (spent, trail) in paths.items():
+            for reading, reached, cost in arcs(state, character, times):
+                if reached not in extended or spent + cost < extended[reached][0]:
+                    extended[reached] = spent + cost, (trail, reading)
+        paths = extended
+    trail, parts = paths[" "][1], []
+    while trail:
+        trail, reading = trail
+        parts.append(reading)
+    return " ".join("".join(reversed(parts)).split())
+
+
 class Decoder:
-    """Restores texts. It remembers a bounded number of recent answers, so each task makes its own."""
+    """Restores texts. It remembers a bounded number of recent answers, so each task makes its own.
+
+    Its memories don't refer back to it, so they are freed as soon as the task ends.
+    """
 
     def __init__(self, model: CharacterModel) -> None:
-        self._model = model
-        self._arcs = lru_cache(_REMEMBERED)(self._arcs_from)
-        self.restore_token = lru_cache(_REMEMBERED)(self._restore_token)
-
-    def _arcs_from(self, state: str, character: str, times: int) -> tuple[tuple[str, str, float], ...]:
-        """Each reading of a run with its whole cost and the state that it leads to: a word's last letters."""
-        arcs = []
-        for reading, cost in readings(character, times):
-            context = state
-            for letter in reading if (state, reading) != (" ", " ") else "":
-                cost -= math.log(self._model.probability(context, letter))
-                context = " " if letter == " " else (context + letter)[1 - ORDER :]
-            arcs.append((reading, context, cost))
-        return tuple(arcs)
-
-    def decode(self, token: str) -> str:
-        """The cheapest path through the lattice of a lower-case token, as words."""
-        paths = {" ": (0.0, None)}
-        for character, run in groupby(token + " "):
-            times, extended = min(len(tuple(run)), 3), {}
-            for state, (spent, trail) in paths.items():
-                for reading, reached, cost in self._arcs(state, character, times):
-                    if reached not in extended or spent + cost < extended[reached][0]:
-                        extended[reached] = spent + cost, (trail, reading)
-            paths = extended
-        trail, parts = paths[" "][1], []
-        while trail:
-            trail, reading = trail
-            parts.append(reading)
-        return " ".join("".join(reversed(parts)).split())
-
-    def _restore_token(self, token: str) -> str:
-        word = token.strip(",.:;?")
-        has_one_reading = word.isalpha() and not _DOUBLED.search(word) and not _MIXED_SCRIPTS.search(word)
-        return word if has_one_reading else self.decode(word) if _LETTER.search(word) else ""
+        arcs = lru_cache(_REMEMBERED)(partial(_arcs, model))
+        self.decode = lru_cache(_REMEMBERED)(partial(_viterbi, arcs))
+
+    def restore_token(self, token: str) -> str:
+        if token.isalpha() and not _DOUBTFUL_LETTERS.search(token):
+            return token
+        return self.decode(token) if _LETTER.search(token) else ""
 
     def restore(self, texts: pa.Array) -> Words:
         """The restored words of each text, in lower case. Tokens without any letter are left out."""
