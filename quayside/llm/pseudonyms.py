@@ -2,9 +2,10 @@
 
 A value is replaced only if it is valid in its format. It is then ranked among all valid values of its shape, the rank
 goes through a keyed Feistel permutation (with cycle walking: Black and Rogaway, 2002), and the new rank is written
-back between the same separators, with fresh check digits. So a pseudonym is valid and as long as the original, equal
-values get equal pseudonyms in every document and notation, and different values never share one. No table of values
-is kept and nothing is shuffled. Whoever has the key can undo it all.
+back between the same separators, with fresh check digits. So a pseudonym is valid, equal values get equal pseudonyms
+in every document and notation, and different values never share one. It is as long as the original, but for dates with
+a month's name or without leading zeros. No table of values is kept and nothing is shuffled. Whoever has the key can
+undo it all.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import string
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +30,10 @@ from quayside.llm.texts import map_texts, to_list
 FEISTEL_STEPS = 10
 # Dates outside these years are taken for something else and left alone.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The English names of the months.
+_MONTHS = "January February March April May June July August September October November December".split()
+# The check letters of Spanish identity numbers, by the number's remainder.
+_SPANISH_ID_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that US social security numbers can have.
@@ -86,14 +92,22 @@ class Cipher:
         return "".join(self.permute_parts(symbols, domains, tweak))
 
 
+Rewrite = Callable[[str, Cipher], str]
+
+
 def _symbols(value: str) -> str:
     return "".join(filter(str.isalnum, value)).upper()
 
 
-def _written_like(value: str, symbols: str) -> str:
-    """``symbols`` with the separators and the case of ``value``."""
-    new = iter(symbols)
-    return "".join(old if not old.isalnum() else next(new).lower() if old.islower() else next(new) for old in value)
+def _in_place(new_symbols: Rewrite) -> Rewrite:
+    """Write the letters and digits that ``new_symbols`` gives with the separators and the case of the value."""
+
+    @wraps(new_symbols)
+    def rewrite(value: str, cipher: Cipher) -> str:
+        new = iter(new_symbols(value, cipher))
+        return "".join(old if not old.isalnum() else next(new).lower() if old.islower() else next(new) for old in value)
+
+    return rewrite
 
 
 def _require(condition: bool) -> None:
@@ -110,6 +124,7 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(symbol, 36)) for symbol in f'{account}{country}00')) % 97:02}"
 
 
+@_in_place
 def _card(value: str, cipher: Cipher) -> str:
     """The first digit, which tells the card's network, stays."""
     digits = _symbols(value)
@@ -118,6 +133,7 @@ def _card(value: str, cipher: Cipher) -> str:
     return payload + luhn_digit(payload)
 
 
+@_in_place
 def _iban(value: str, cipher: Cipher) -> str:
     symbols = _symbols(value)
     country, account = symbols[:2], symbols[4:]
@@ -126,10 +142,25 @@ def _iban(value: str, cipher: Cipher) -> str:
     return country + iban_digits(country, account) + account
 
 
+@_in_place
 def _social_security(value: str, cipher: Cipher) -> str:
     return "{:03}{:02}{:04}".format(*cipher.permute_parts(map(int, value.split("-")), _SOCIAL_SECURITY_PARTS, "ssn"))
 
 
+@_in_place
+def _spanish_id(value: str, cipher: Cipher) -> str:
+    """A DNI, or a foreigner's NIE, whose first letter stays and counts as a digit."""
+
+    def checked(number: str) -> str:
+        return number + _SPANISH_ID_LETTERS[int(number.translate(str.maketrans("XYZ", "012"))) % 23]
+
+    symbols = _symbols(value)
+    _require(checked(symbols[:-1]) == symbols)
+    series = symbols[0] if symbols[0].isalpha() else ""
+    return checked(series + cipher.permute_symbols(symbols[len(series) : -1], f"spanish id {series}"))
+
+
+@_in_place
 def _phone(value: str, cipher: Cipher) -> str:
     """A plus marks a phone number, whose first digits stay for its country. Without one it must be North American."""
     digits = _symbols(value)
@@ -142,23 +173,47 @@ def _phone(value: str, cipher: Cipher) -> str:
     return digits[:-10] + "{:03}{:03}{:04}".format(*parts)
 
 
+@_in_place
 def _ip_address(value: str, cipher: Cipher) -> str:
     octets = value.split(".")
     return "".join(map(str, cipher.permute_parts(map(int, octets), [_OCTETS[len(one)] for one in octets], "ip")))
 
 
-def _date(layout: str) -> Callable[[str, Cipher], str]:
-    """``layout`` says where the digits of year, month and day stand."""
+def _month_like(written: str, month: int, width: int, hyphenated: bool) -> str:
+    """May counts as a whole name, except between hyphens, where names are usually shortened."""
+    if written.isdigit():
+        return f"{month:0{width}}"
+    is_short = len(written) == 3 and (hyphenated or written.title() not in _MONTHS)
+    name = _MONTHS[month - 1][:3] if is_short else _MONTHS[month - 1]
+    return name.upper() if written.isupper() else name
+
+
+def _day_like(written: str, day: int, width: int) -> str:
+    if written.isdigit():
+        return f"{day:0{width}}"
+    return str(day) + ("th" if day // 10 == 1 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th"))
+
+
+def _date(order: str, least_day: int = 1) -> Rewrite:
+    """``order`` says how year, month and day follow each other. Days before the ``least_day`` are walked past."""
 
     def rewrite(value: str, cipher: Cipher) -> str:
-        digits = _symbols(value)
-        day = date(*(int(digits[layout.index(part) : layout.rindex(part) + 1]) for part in "ymd"))
-        day = date.fromordinal(*cipher.permute_parts([day.toordinal()], [_DAYS], "date"))
-        return layout.replace("yyyy", str(day.year)).replace("mm", f"{day.month:02}").replace("dd", f"{day.day:02}")
+        pieces = re.split(r"(\w+)", value)
+        year, month, day = (pieces[1::2][order.index(part)] for part in "ymd")
+        number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3].title()) + 1
+        moved = date(int(year), number, int(day.rstrip(string.ascii_letters)))
+        _require(moved.day >= least_day)
+        while (moved := date.fromordinal(*cipher.permute_parts([moved.toordinal()], [_DAYS], "date"))).day < least_day:
+            pass
+        width = 2 if day.startswith("0") or len(day) == len(month) == 2 else 1
+        parts = str(moved.year), _month_like(month, moved.month, width, "-" in value), _day_like(day, moved.day, width)
+        pieces[1::2] = (parts["ymd".index(part)] for part in order)
+        return "".join(pieces)
 
     return rewrite
 
 
+@_in_place
 def _email(value: str, cipher: Cipher) -> str:
     """The domain stays."""
     mailbox, domain = value.split("@")
@@ -167,15 +222,23 @@ def _email(value: str, cipher: Cipher) -> str:
 
 @dataclass(frozen=True)
 class Format:
-    """``rewrite`` gives the new letters and digits of a value that ``pattern`` finds, or raises ValueError."""
+    """``rewrite`` gives the pseudonym of a value that ``pattern`` finds, or raises ValueError."""
 
     kind: str
     pattern: str
-    rewrite: Callable[[str, Cipher], str]
+    rewrite: Rewrite
 
 
 def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
-    """The formats in order of precedence. ``day_first`` says how to read dates with slashes."""
+    """The formats in order of precedence. ``day_first`` says how to read dates like 01/02/2020 and 01-02-2020.
+
+    One that can only be read the other way gets a pseudonym of which that is true too. So it can be undone, and is
+    linked with the dates written in its order, but not always with those in other notations.
+    """
+    usual, unusual = ("dmy", "mdy") if day_first else ("mdy", "dmy")
+    year_last = r"\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}"
+    names = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+    month, day = f"(?:{names}|{names.upper()})", r"\d\d?(?:st|nd|rd|th)?"
     north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
     international = r"\+[2-9]\d{7,14}|\+[2-9]\d{0,2}(?: \(\d{1,4}\))?(?:[ .-]\d{1,10}){1,5}"
     return (
@@ -184,10 +247,14 @@ def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
         Format("phone", f"{north_american}|{international}", _phone),
         Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
         Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
+        Format("spanish_id", r"(?:\d|[XYZ]-?)\d{7}-?[A-Z]", _spanish_id),
         Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-        Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("yyyymmdd")),
-        Format("date", r"\d\d\.\d\d\.\d{4}", _date("ddmmyyyy")),
-        Format("date", r"\d\d/\d\d/\d{4}", _date("ddmmyyyy" if day_first else "mmddyyyy")),
+        Format("date", r"\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?", _date("ymd")),
+        Format("date", r"\d\d?\.\d\d?\.\d{4}", _date("dmy")),
+        Format("date", year_last, _date(usual)),
+        Format("date", year_last, _date(unusual, least_day=13)),
+        Format("date", rf"{day}(?: {month},? |-{month}-)\d{{4}}", _date("dmy")),
+        Format("date", rf"{month}\.? {day},? \d{{4}}", _date("mdy")),
     )
 
 
@@ -196,28 +263,31 @@ def _rewriter(cipher: Cipher, formats: Sequence[Format]) -> Callable[[str], tupl
     patterns = [re.compile(rf"(?<![^\W_])(?<!\d\.)(?:{one.pattern})(?!\.\d|(?!T\d\d:)[^\W_])", re.A) for one in formats]
     telltale = re.compile("[0-9@]")
 
-    def rewrite_line(line: str, offset: int, spans: list) -> str:
-        characters, taken = list(line), bytearray(len(line))
+    def replacements(line: str) -> list[tuple[int, int, str, str]]:
+        taken, values = bytearray(len(line)), []
         for form, pattern in zip(formats, patterns, strict=True):
             place = 0
             while found := pattern.search(line, place):
                 start, end = found.span()
                 try:
                     _require(not any(taken[start:end]))
-                    characters[start:end] = _written_like(found[0], form.rewrite(found[0], cipher))
+                    values.append((start, end, form.kind, form.rewrite(found[0], cipher)))
                 except ValueError:
                     place = start + 1
                 else:
                     taken[start:end], place = b"\1" * (end - start), end
-                    spans.append((form.kind, offset + start, offset + end))
-        return "".join(characters)
+        return sorted(values)
 
     def rewrite(text: str) -> tuple[str, list]:
-        lines, offset, spans = [], 0, []
+        pieces, spans, offset, copied, growth = [], [], 0, 0, 0
         for line in text.split("\n"):
-            lines.append(rewrite_line(line, offset, spans) if telltale.search(line) else line)
+            for start, end, kind, pseudonym in replacements(line) if telltale.search(line) else ():
+                pieces += text[copied : offset + start], pseudonym
+                place = offset + start + growth
+                spans.append((kind, place, place + len(pseudonym)))
+                copied, growth = offset + end, growth + len(pseudonym) - (end - start)
             offset += len(line) + 1
-        return "\n".join(lines), sorted(spans, key=lambda span: span[1])
+        return "".join(pieces) + text[copied:], spans
 
     return rewrite
 
@@ -250,7 +320,8 @@ def revealed_text(key: bytes, formats: Sequence[Format] = standard_formats()) ->
     """The column ``text`` as it was before :func:`pseudonymized_text`.
 
     Where digit groups run on, as in a table of numbers, a pseudonym can by chance form a valid value with its
-    neighbours, and is then not restored.
+    neighbours, and is then not restored. A date is always the same day again, but a pseudonym such as 10/25/1999 or
+    12 May 1999 no longer shows whether it had leading zeros or a shortened month.
     """
     return F.coalesce(_rewritten(Cipher(key, -1), formats)["text"], F.col("text"))
 
@@ -258,9 +329,9 @@ def revealed_text(key: bytes, formats: Sequence[Format] = standard_formats()) ->
 def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = standard_formats()) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` with pseudonyms, and their ``spans``: ``kind``, ``start`` and ``end``.
 
-    Places count characters from 0, and spans are half-open. Where values overlap, the earlier format wins. A text
-    without valid values, a null one too, is returned as it is, with no spans. Each row is treated on its own and
-    whole, so ids may be null and rows may repeat; no rows give no rows.
+    Places count the new text's characters from 0, and spans are half-open. Where values overlap, the earlier format
+    wins. A text without valid values, a null one too, is returned as it is, with no spans. Each row is treated on its
+    own and whole, so ids may be null and rows may repeat; no rows give no rows.
     """
     result = _rewritten(Cipher(key), formats).alias("result")
     return docs.select(doc_id(), "text", result).select(

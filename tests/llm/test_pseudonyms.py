@@ -1,7 +1,7 @@
 """Pseudonyms: valid, linked, keyed and reversible. Every personal value and key here is made up."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -21,15 +21,20 @@ VALID = {
     "+1 (112) 555-0142": "phone",
     "+44 20 7946 0958": "phone",
     "078-05-1120": "ssn",
+    "12345678Z": "spanish_id",
+    "X-1234567-L": "spanish_id",
     "192.0.2.17": "ip_address",
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "29/02/1984": "date",
+    "02-29-1984": "date",
     "Jo.Doe_7@example.com": "email",
 }
 INVALID = [
     *("4111111111111112", "GB83WEST12345698765432", "112-555-0142", "666-05-1120", "192.0.2.256", "1.2.3.4.5"),
     *("1983-02-29", "1492-10-12", "version 2.0", "x4111111111111111", "3.4111111111111111", "@example.com"),
+    *("12345678A", "Y1234567L", "13/13/1984", "February 30, 1984", "May 1984", "3 Marches 1984"),
 ]
 
 
@@ -61,6 +66,43 @@ def test_pseudonyms_are_valid_and_stay_linked_across_notations(rewritten):
     assert re.sub(r"\D", "", new["+1 (212) 555-0142"]) == "1" + new["212.555.0142"].replace(".", "")
 
 
+NOTATIONS = {
+    "%Y-%m-%d": "{0:%Y-%m-%d}",
+    "%m/%d/%Y": "{0.month}/{0.day}/{0.year}",
+    "%d.%m.%Y": "{0.day}.{0.month}.{0.year}",
+    "%B %d, %Y": "{0:%B} {0.day}, {0.year}",
+    "%d %B %Y": "{0.day}th {0:%B %Y}",
+    "%d-%b-%Y": "{0:%d-%b-%Y}",
+}
+
+
+def days_in(values):
+    plain = (re.sub(r"(?<=\d)(st|nd|rd|th)", "", value) for value in values)
+    return {datetime.strptime(value, layout).date() for value, layout in zip(plain, NOTATIONS, strict=True)}
+
+
+def test_a_date_gets_one_pseudonym_however_long_its_notation_is(spark):
+    days = [date(1984, 6, 4) + timedelta(number) for number in range(0, 320, 7)]
+    rows = [(at, " é\nor ".join(form.format(day) for form in NOTATIONS.values())) for at, day in enumerate(days)]
+    found = pseudonymize(documents(spark, rows), KEY).withColumn("revealed", revealed_text(KEY)).collect()
+    assert len({row.text for row in found}) == len(days)
+    for row in found:
+        values = row.text.split(" é\nor ")
+        assert [row.text[span.start : span.end] for span in row.spans] == values
+        (pseudonym,) = days_in(values)
+        assert pseudonym != days[row.doc_id]
+        assert days_in(row.revealed.split(" é\nor ")) == {days[row.doc_id]}
+
+
+def test_dates_in_either_order_share_no_pseudonym_and_are_revealed(spark):
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    values = sorted({f"{day:{layout}}" for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")})
+    hidden = documents(spark, [(1, "; ".join(values))]).withColumn("text", pseudonymized_text(KEY))
+    pseudonyms, revealed = (text.split("; ") for text in hidden.select("text", revealed_text(KEY)).first())
+    assert (len(set(pseudonyms)), revealed) == (len(values), values)
+    assert all(pseudonym != value for pseudonym, value in zip(pseudonyms, values))
+
+
 def test_the_key_and_no_other_reveals_the_text(spark):
     text = f"{LONG_TEXT} {' '.join(value for value, kind in VALID.items() if ' ' not in value)}, {', '.join(VALID)}"
     hidden = documents(spark, [(1, text)]).withColumn("text", pseudonymized_text(KEY))
