@@ -8,6 +8,7 @@ empty tables go through every stage as its operator describes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import drop_contaminated
 from quayside.llm.near_duplicates import drop_near_duplicates
@@ -33,8 +34,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal numbers, dates and mailbox names. Texts keep their length, so ``n_chars`` stays true."""
-    return docs.withColumn("text", pseudonymized_text(pseudonym_key(spark)))
+    """Replace personal numbers, dates and mailbox names. A date's length can change, so ``n_chars`` is counted anew."""
+    docs = docs.withColumn("text", pseudonymized_text(pseudonym_key(spark)))
+    if (count_type := dict(docs.dtypes).get("n_chars")) not in ("int", "bigint"):
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(count_type))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
