@@ -1,4 +1,4 @@
-"""The ready-made corpus jobs and the pipeline, from tables on disk. The insult and the card number are made up."""
+"""The ready-made corpus jobs and the pipeline, from tables on disk. The insult, card number and date are made up."""
 
 import zlib
 
@@ -48,6 +48,16 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert bag(first_pieces.collect()) == bag((doc_id,) for doc_id, _ in before.elements())
 
 
+def test_character_counts_follow_the_pseudonyms(spark):
+    texts = [f"born on May {day}, 1984" for day in range(1, 10)]
+    rows = [(number, text, len(text)) for number, text in enumerate(texts)] + [(None, None, 0)]
+    docs = documents(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    rewritten = corpus_pipeline.pseudonymize_personal_data(spark, docs, "")
+    counts = [(row.n_chars, len(row.text or "")) for row in rewritten.collect()]
+    assert rewritten.dtypes == docs.dtypes
+    assert all(stated == true for stated, true in counts) and len(set(counts)) > 2
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
