@@ -139,6 +139,11 @@ class KeyFilter:
         cells[filled["cell"].to_numpy()] = unsigned(filled["bits"])
         return KeyFilter(cells)
 
+    def false_passes(self) -> float:
+        """The share of all other keys that the filter fails to reject."""
+        cells_by_bits = np.bincount(np.bitwise_count(self.cells), minlength=65)
+        return float(cells_by_bits @ (np.arange(65) / 64) ** len(_BIT_CHOOSERS) / len(self.cells))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         cells = self.cells[keys.view(np.int64) & (len(self.cells) - 1)]
         return (reduce(np.bitwise_and, (cells >> (keys >> shift & 63) for shift in _BIT_CHOOSERS)) & 1) == 1

@@ -4,7 +4,8 @@ The parse (:mod:`quayside.llm.prefix_free`) cuts texts into *contexts*, one per
 contexts with the same *stem*, the first bytes of the parse from that trigger on. So the suffix order of the corpus
 falls into independent parts, and most of it never has to be spelled out:
 
-1. A stem that occurs once holds no repeat. Only its hash is shuffled.
+1. A stem that occurs once holds no repeat. Only its hash is shuffled. Tasks learn which stems repeat from a filter of
+   bounded size, or by a join if there are too many for it.
 2. A context that occurs twice is a repeat throughout. However many copies it has, it is one row from then on.
 3. The other contexts are sorted stem by stem, with one copy of each repeated one. The suffix arrays of dictionary and
    parse give the order of all their strings, and equal neighbours are repeats.
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import list_array, merge_spans, offsets_of, owners_of, slices_by_weight, struct_array
+from quayside.llm.arrays import find, list_array, merge_spans, offsets_of, owners_of, slices_by_weight, struct_array
 from quayside.llm.counting import KeyFilter, count_tuples
 from quayside.llm.frames import document_key, raw_text
 from quayside.llm.prefix_free import Parsing, cut, span_hashes
@@ -32,6 +33,8 @@ from quayside.workspace import materialize
 
 # About how many contexts of one stem are sorted together.
 SLICE_CONTEXTS = 4096
+# If the filter passes a larger share of the stems that occur once, a join costs less than carrying their contexts along.
+MAX_FALSE_PASSES = 0.2
 
 _DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -62,7 +65,9 @@ def _runs_by_text(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) ->
     return texts, starts - spaced[texts], ends - spaced[texts]
 
 
-def _repeated_stems(texts: DataFrame, parsing: Parsing) -> KeyFilter:
+def _repeated_stems(texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """A stored table with the ``key`` of every stem that occurs more than once."""
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in chunks(batches):
             data, offsets = text_bytes(chunk["text"])
@@ -74,18 +79,48 @@ def _repeated_stems(texts: DataFrame, parsing: Parsing) -> KeyFilter:
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     stems = count_tuples(texts.select("text"), extract, report, "key bigint", 2 * size // parsing.gap)
-    return KeyFilter.of(materialize(stems, "stems"))
+    return materialize(stems, "stems")
+
+
+def _with_own_stems(texts: DataFrame, parsing: Parsing, repeated: DataFrame, likely: KeyFilter) -> DataFrame:
+    """The texts that have ``repeated`` stems, each with the keys of those as ``stems``.
+
+    Both joins have a stored side, which lets adaptive execution split a frequent stem or a much repeated row.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            data, offsets = text_bytes(chunk["text"])
+            found = parsing.contexts(data, offsets)
+            stem = span_hashes(data, found.triggers, found.triggers + parsing.stem)
+            asked = pa.table({"asker": chunk["asker"].take(found.texts), "key": stem.view(np.int64)})
+            asked = asked.filter(pa.array(likely.may_hold(stem))).group_by(["asker", "key"], use_threads=False)
+            yield from asked.aggregate([]).to_batches()
+
+    # Two documents with one hash would only get each other's stems too, which are repeated all the same.
+    texts = texts.withColumn("asker", F.xxhash64("document"))
+    asked = texts.select("asker", "text").mapInArrow(ask, "asker bigint, key bigint")
+    answers = asked.join(repeated, "key", "left_semi").groupBy("asker").agg(F.collect_set("key").alias("stems"))
+    return texts.join(materialize(answers, "own_stems"), "asker").drop("asker")
 
 
-def _suspects(texts: DataFrame, parsing: Parsing, stems: KeyFilter) -> DataFrame:
+def _suspects(texts: DataFrame, parsing: Parsing, repeated: DataFrame) -> DataFrame:
     """The documents with ``contexts`` whose stem may repeat. Bytes outside those are zeroed, to take no space."""
+    likely = KeyFilter.of(repeated)
+    if likely.false_passes() > MAX_FALSE_PASSES:
+        texts, likely = _with_own_stems(texts, parsing, repeated, likely), None
+
+    def may_repeat(stem: np.ndarray, chunk: pa.RecordBatch) -> np.ndarray:
+        if likely is None:
+            return find(np.sort(chunk["stems"].flatten().to_numpy()), stem.view(np.int64)) >= 0
+        return likely.may_hold(stem)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             data, offsets = text_bytes(chunk["text"])
             found = parsing.contexts(data, offsets)
             stem = span_hashes(data, found.triggers, found.triggers + parsing.stem)
-            kept = stems.may_hold(stem)
+            kept = may_repeat(stem, chunk)
             owners, starts, ends = found.texts[kept], found.starts[kept], found.ends[kept]
             contexts = struct_array(
                 start=starts - offsets[owners],
@@ -198,7 +233,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     Each row gives its ``doc_id``, its ``n_bytes`` in UTF-8, the maximal ``spans`` removed (``start`` and ``end``, from
     0, half-open) and the bytes ``kept``, which may end inside a character. All occurrences go, overlapping ones and
     those within one text too; no match crosses texts. A null text is empty. Rows that repeat are copies of each other
-    and are each returned; ids may be null or repeat. No rows give no rows. Texts are shuffled once, to be cut.
+    and are each returned; ids may be null or repeat. No rows give no rows. Texts are shuffled once, to be cut,
+    and once more if the repeated stems outgrow their filter.
     """
     texts = docs.select(document_key(), raw_text().cast("binary").alias("text"))
 

@@ -13,6 +13,7 @@ from quayside.llm import counting, repeats
 from quayside.llm.arrays import offsets_of
 from quayside.llm.prefix_free import Parsing, cut
 from quayside.llm.repeats import remove_repeats
+from quayside.workspace import materialize
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose
 
@@ -43,7 +44,9 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
     assert bag(remove_repeats(documents(spark, rows)).collect()) == bag(counted_out(rows, 200))
 
 
-def test_sliced_stems_and_a_full_filter_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("false_passes", [0, 1], ids=["stems joined", "stems filtered"])
+def test_sliced_stems_and_a_full_filter_change_nothing(spark, monkeypatch, false_passes):
+    monkeypatch.setattr(repeats, "MAX_FALSE_PASSES", false_passes)
     monkeypatch.setattr(repeats, "SLICE_CONTEXTS", 2)
     monkeypatch.setattr(counting, "MAX_FILTER_CELLS", 1)
     source = random.Random(1)
@@ -52,6 +55,21 @@ def test_sliced_stems_and_a_full_filter_change_nothing(spark, monkeypatch):
     assert bag(remove_repeats(documents(spark, rows), 23).collect()) == bag(counted_out(rows, 23))
 
 
+def test_texts_without_repeats_are_not_carried_along_when_the_filter_is_full(spark, monkeypatch):
+    stored = {}
+
+    def recording(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(counting, "MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(repeats, "materialize", recording)
+    passage = prose("passage", 1000)
+    rows = [(1, f"{prose(1, 90)} {passage}"), (None, f"{passage} {prose(2, 90)}"), (3, "a" * 900), *AWKWARD_ROWS]
+    assert bag(remove_repeats(documents(spark, rows)).collect()) == bag(counted_out(rows, 200))
+    assert bag(stored["suspects"].select("document.doc_id").collect()) == bag([(1,), (None,), (3,), (9007,), (9007,)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 100))]], ids=["no rows", "no repeats"])
 def test_nothing_to_remove(spark, rows):
     assert bag(remove_repeats(documents(spark, rows)).collect()) == bag(counted_out(rows, 200))
