@@ -74,6 +74,16 @@ def test_counts_loads_and_scripts_see_the_same_rows(spark, run):
         assert_rows(stored(spark, run, spec).drop("insert_date", "country"), expected)
 
 
+def test_counts_equal_the_rows_read_without_numbering_any_line(spark, run):
+    land(run, {folder("1", "2022", "01", f"0{1 + lines // 3}") + str(lines): "a;1\n" * lines for lines in range(8)})
+    validate_raw(spark, run.environment, {"1"}, [RAW], Selection("all"))
+    table = RawTable.for_spec(spark, run.environment, RAW)
+    counts = table.row_counts(table.partitions()).drop("blank")
+    assert "EvalPython" not in counts._jdf.queryExecution().executedPlan().toString()
+    for found in (counts, table.rows(table.partitions()).groupBy(*DATE_KEYS).count()):
+        assert_rows(found, [("2022", "01", "02", 6), ("2022", "01", "03", 9)])
+
+
 def test_headers_are_dropped_during_the_scan_of_split_and_shared_tasks(spark, run, capsys):
     sizes = {f"{number}.csv": 3000 if number == 0 else number % 4 for number in range(40)}
     land(run, {folder("1", "2022", "01", "03") + name: HEADER + f"{name};1\n" * size for name, size in sizes.items()})
