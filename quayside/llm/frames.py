@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.skew import TASK_BYTES, broadcast_if_small, core_count, input_bytes
+from quayside.workspace import materialize
 
 TILE = ("tile_row", "tile_column")
 
@@ -49,6 +50,16 @@ def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     return likely.orderBy(lot(*keys), *keys).limit(limit)
 
 
+def for_every_core(table: DataFrame) -> DataFrame:
+    """A small table in few files stored anew in one per core; any other has enough splits and is returned as it is.
+
+    Repartitioning alone wouldn't do, as Spark moves filters, however costly, ahead of the shuffle.
+    """
+    if input_bytes(table) > TASK_BYTES or len(table.inputFiles()) >= core_count(table):
+        return table
+    return materialize(table.repartition(core_count(table)), "spread")
+
+
 def sum_over_tasks(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], cells: int) -> np.ndarray:
     """A table of counters over all ``rows``. Each task fills its own with ``add``, and Spark sums them."""
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from quayside.llm import queries
+from quayside.llm.frames import for_every_core
 from quayside.workspace import local_frame, materialize
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose
@@ -58,6 +59,14 @@ def test_character_counts_follow_the_pseudonyms(spark):
     assert all(stated == true for stated, true in counts) and len(set(counts)) > 2
 
 
+def test_a_table_in_one_file_is_spread_once_and_keeps_its_rows(spark, data_root):
+    docs = queries.read_corpus_table(spark, f"{data_root}/sf0.001")
+    spread = for_every_core(docs)
+    assert len(spread.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert bag(spread.collect()) == bag(docs.collect())
+    assert for_every_core(spread) is spread
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
