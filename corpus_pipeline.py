@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import drop_contaminated
+from quayside.llm.frames import for_every_core
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.pseudonyms import pseudonymized_text
 from quayside.llm.queries import packing_manifest, pseudonym_key, read_corpus_table
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs = for_every_core(read_corpus_table(spark, sf_dir))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
