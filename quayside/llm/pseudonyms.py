@@ -14,7 +14,7 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import wraps
@@ -40,11 +40,28 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The area codes and exchanges that the North American numbering plan allows, and the others.
 _DIALLED_CODES, _OTHER_CODES = range(200, 1000), range(200)
+# The code points of accented Latin, of Greek and of Cyrillic letters, which mail addresses may hold.
+_SCRIPTS = (range(0xC0, 0x180), range(0x386, 0x3CF), range(0x400, 0x460))
+# What typesetters put between groups of digits in place of a space.
+_TYPESET_SPACE = re.compile("[\N{NO-BREAK SPACE}\N{FIGURE SPACE}\N{THIN SPACE}\N{NARROW NO-BREAK SPACE}]")
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
+def _capitals(script: range) -> str:
+    """The capitals that pair with exactly one small letter."""
+    return "".join(one for one in map(chr, script) if one.isupper() and one.lower().upper() == one)
+
+
+# Each digit and letter, in either case, with those that may take its place. All other characters stay.
+_ALPHABET_OF = {
+    symbol: alphabet
+    for alphabet in (string.digits, string.ascii_uppercase, *map(_capitals, _SCRIPTS))
+    for symbol in (*alphabet, *map(str.lower, alphabet))
+}
+
+
 @dataclass(frozen=True)
 class Cipher:
     """Keyed permutations of any size; with ``direction`` -1, their inverses."""
@@ -87,16 +104,15 @@ class Cipher:
         return permuted[::-1]
 
     def permute_symbols(self, symbols: str, tweak: str) -> str:
-        """Digits stay digits, and capital letters stay letters."""
-        domains = [string.digits if symbol.isdigit() else string.ascii_uppercase for symbol in symbols]
-        return "".join(self.permute_parts(symbols, domains, tweak))
+        """Digits stay digits, and capital letters stay capitals of their alphabet."""
+        return "".join(self.permute_parts(symbols, [_ALPHABET_OF[symbol] for symbol in symbols], tweak))
 
 
 Rewrite = Callable[[str, Cipher], str]
 
 
 def _symbols(value: str) -> str:
-    return "".join(filter(str.isalnum, value)).upper()
+    return "".join(one for one in value if one in _ALPHABET_OF).upper()
 
 
 def _in_place(new_symbols: Rewrite) -> Rewrite:
@@ -105,7 +121,8 @@ def _in_place(new_symbols: Rewrite) -> Rewrite:
     @wraps(new_symbols)
     def rewrite(value: str, cipher: Cipher) -> str:
         new = iter(new_symbols(value, cipher))
-        return "".join(old if not old.isalnum() else next(new).lower() if old.islower() else next(new) for old in value)
+        pairs = ((old, next(new) if old in _ALPHABET_OF else old) for old in value)
+        return "".join(symbol.lower() if old.islower() else symbol for old, symbol in pairs)
 
     return rewrite
 
@@ -126,9 +143,13 @@ def iban_digits(country: str, account: str) -> str:
 
 @_in_place
 def _card(value: str, cipher: Cipher) -> str:
-    """The first digit, which tells the card's network, stays."""
+    """The first digit, which tells the card's network, stays.
+
+    Travel, fuel and national cards begin with other digits than those of the large networks. They are taken in the
+    usual lengths only, which spares times in milliseconds and article numbers.
+    """
     digits = _symbols(value)
-    _require(digits[0] in "23456" and luhn_digit(digits[:-1]) == digits[-1])
+    _require((digits[0] in "23456" or len(digits) in (15, 16)) and luhn_digit(digits[:-1]) == digits[-1])
     payload = digits[0] + cipher.permute_symbols(digits[1:-1], f"card {digits[0]}")
     return payload + luhn_digit(payload)
 
@@ -239,10 +260,12 @@ def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
     year_last = r"\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}"
     names = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
     month, day = f"(?:{names}|{names.upper()})", r"\d\d?(?:st|nd|rd|th)?"
-    north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
+    north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{10}"
     international = r"\+[2-9]\d{7,14}|\+[2-9]\d{0,2}(?: \(\d{1,4}\))?(?:[ .-]\d{1,10}){1,5}"
+    letters = "A-Za-z" + "".join(one for script in _SCRIPTS for one in map(chr, script) if one.isalpha())
+    mailbox, domain = rf"[{letters}\d][{letters}\d_.%+-]{{0,63}}", rf"(?:[{letters}\d-]{{1,63}}\.){{1,8}}"
     return (
-        Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+        Format("email", f"{mailbox}@{domain}[{letters}]{{2,24}}", _email),
         Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
         Format("phone", f"{north_american}|{international}", _phone),
         Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
@@ -258,24 +281,32 @@ def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
     )
 
 
+def _with_fewer_groups(found: re.Match | None) -> Iterator[tuple[int, int]]:
+    """The span of a match and then those without its last groups, which may be words that merely follow the value."""
+    while found:
+        yield found.span()
+        found = found.re.match(found.string, found.start(), found.string.rfind(" ", *found.span()))
+
+
 def _rewriter(cipher: Cipher, formats: Sequence[Format]) -> Callable[[str], tuple[str, list]]:
     # A value is no part of a longer word or decimal number; only a time may follow at once, as in 2020-01-31T08:00.
     patterns = [re.compile(rf"(?<![^\W_])(?<!\d\.)(?:{one.pattern})(?!\.\d|(?!T\d\d:)[^\W_])", re.A) for one in formats]
     telltale = re.compile("[0-9@]")
 
     def replacements(line: str) -> list[tuple[int, int, str, str]]:
-        taken, values = bytearray(len(line)), []
+        taken, values, plain = bytearray(len(line)), [], _TYPESET_SPACE.sub(" ", line)
         for form, pattern in zip(formats, patterns, strict=True):
             place = 0
-            while found := pattern.search(line, place):
-                start, end = found.span()
-                try:
-                    _require(not any(taken[start:end]))
-                    values.append((start, end, form.kind, form.rewrite(found[0], cipher)))
-                except ValueError:
-                    place = start + 1
-                else:
+            while found := pattern.search(plain, place):
+                place = found.start() + 1
+                for start, end in _with_fewer_groups(found):
+                    try:
+                        _require(not any(taken[start:end]))
+                        values.append((start, end, form.kind, form.rewrite(line[start:end], cipher)))
+                    except ValueError:
+                        continue
                     taken[start:end], place = b"\1" * (end - start), end
+                    break
         return sorted(values)
 
     def rewrite(text: str) -> tuple[str, list]:

@@ -14,10 +14,15 @@ VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792000000000003": "card",
+    "100000000000009": "card",
+    "4111 1111 1111 1111".replace(" ", "\N{NO-BREAK SPACE}"): "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "GB82WEST12345698765432": "iban",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
+    "(212)-555-0142": "phone",
+    "+1-2125550142": "phone",
     "+1 (112) 555-0142": "phone",
     "+44 20 7946 0958": "phone",
     "078-05-1120": "ssn",
@@ -35,6 +40,7 @@ INVALID = [
     *("4111111111111112", "GB83WEST12345698765432", "112-555-0142", "666-05-1120", "192.0.2.256", "1.2.3.4.5"),
     *("1983-02-29", "1492-10-12", "version 2.0", "x4111111111111111", "3.4111111111111111", "@example.com"),
     *("12345678A", "Y1234567L", "13/13/1984", "February 30, 1984", "May 1984", "3 Marches 1984"),
+    *("9792000000000004", "1700000000004"),
 ]
 
 
@@ -66,6 +72,25 @@ def test_pseudonyms_are_valid_and_stay_linked_across_notations(rewritten):
     assert re.sub(r"\D", "", new["+1 (212) 555-0142"]) == "1" + new["212.555.0142"].replace(".", "")
 
 
+def test_a_value_is_found_whatever_short_word_follows_it(spark):
+    followers = {"BE68 5390 0754 7034": ("", " EUR", " 2024"), "+44 20 7946 0958": ("", " 2024", " 2024 12")}
+    for value, tails in followers.items():
+        rows = pseudonymize(documents(spark, list(enumerate(value + tail for tail in tails))), KEY).collect()
+        texts = [row.text for row in sorted(rows)]
+        assert texts[0] != value
+        assert texts == [texts[0] + tail for tail in tails]
+
+
+def test_mailboxes_in_other_alphabets_are_replaced_whole_and_revealed(spark):
+    values = ["josé.garcía@example.com", "JOSÉ.GARCÍA@example.com", "иван@example.org", "groß.ann@müller.example"]
+    hidden = pseudonymize(documents(spark, [(at, f"東京{value} ") for at, value in enumerate(values)]), KEY)
+    rows = sorted(hidden.withColumn("revealed", revealed_text(KEY)).collect())
+    for value, row in zip(values, rows, strict=True):
+        assert value.split("@")[0] not in row.text
+        assert (row.spans, row.revealed) == ([("email", 2, 2 + len(value))], f"東京{value} ")
+    assert rows[0].text == rows[1].text.lower()
+
+
 NOTATIONS = {
     "%Y-%m-%d": "{0:%Y-%m-%d}",
     "%m/%d/%Y": "{0.month}/{0.day}/{0.year}",
