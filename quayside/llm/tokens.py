@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +25,14 @@ _REMEMBERED_WORDS = 1 << 19
 _WORDS_AT_ONCE = 1 << 12
 # Whether a byte may be the first of a white-space character in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Marks that are cut off the word before them, so that it is one word with and without them.
+_MARKS = "!,.:;?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token of this tokenizer can reach across the space before a word, as in plain byte-level BPE."""
+    """Whether no token of this tokenizer can reach across :func:`_word_cuts`, as in plain byte-level BPE."""
     splitter, additions = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -36,9 +41,19 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(re.fullmatch("[!-~]+", one["content"]) and not (one["lstrip"] or one["rstrip"]) for one in additions)
+        and not any(mark in one["content"] for one in additions for mark in _MARKS)
     )
 
 
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The edges of the texts, the spaces before words, and the marks after letters."""
+    spaces, marks = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero(_IS_MARK.take(data[1:])) + 1
+    opens = np.zeros(len(data) + 1, bool)
+    opens[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = True
+    opens[marks[_IS_LETTER[data[marks - 1]]]] = opens[offsets] = True
+    return np.flatnonzero(opens)
+
+
 class _Encoder:
     """Gives exactly the tokenizer's ids, but where that is safe it encodes each distinct word only once."""
 
@@ -53,17 +68,21 @@ class _Encoder:
         # A byte-level token is spelled with one character for each of its bytes.
         self._token_bytes = np.bincount(list(vocabulary.values()), [*map(len, vocabulary)]).astype(np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Words that start at a cut are encoded many to a string, which is twice as fast, and parted by their bytes."""
-        joinable, others = [], []
-        for word in words:
-            (joinable if word[0] == " " and word[1:2].strip() else others).append(word)
-        strings = [*map("".join, batched(joinable, _WORDS_AT_ONCE)), *others]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of new words. They are encoded many to a string, which is twice as fast, and parted by their bytes.
+
+        Two words are put together only where a text would be cut between them again.
+        """
+        data, edges = text_bytes(words)
+        apart = ~np.isin(edges, _word_cuts(data, edges[:0]))
+        apart[::_WORDS_AT_ONCE] = True
+        strings = to_list(string_array(data, edges[apart]))
         encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids, words = np.fromiter(chain.from_iterable(one.ids for one in encoded), ID_TYPE), joinable + others
-        _, word_offsets = text_bytes(pa.array(words, pa.string()))
-        offsets = ID_TYPE.itemsize * np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        self._known.update(zip(words, to_list(string_array(ids, offsets).cast(pa.large_binary())), strict=True))
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encoded), ID_TYPE)
+        offsets = ID_TYPE.itemsize * np.searchsorted(offsets_of(self._token_bytes[ids]), edges)
+        learned = string_array(ids, offsets).cast(pa.large_binary())
+        self._known.update(zip(to_list(words), to_list(learned), strict=True))
+        return learned
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
@@ -71,15 +90,13 @@ class _Encoder:
             encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in to_list(texts))
             return pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encoded], pa.large_binary())
         data, offsets = text_bytes(texts)
-        spaces, opens = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
-        opens[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = opens[offsets] = True
-        cuts = np.flatnonzero(opens)
+        cuts = _word_cuts(data, offsets)
         words = string_array(data, cuts).dictionary_encode()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        spellings = to_list(words.dictionary)
-        self._learn([word for word in spellings if word not in self._known])
-        ids = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.indices)
+        ids = pa.array(list(map(self._known.get, to_list(words.dictionary))), pa.binary())
+        learned = self._learn(words.dictionary.filter(ids.is_null())).cast(pa.binary())
+        ids = pc.replace_with_mask(ids, ids.is_null(), learned).take(words.indices)
         return pc.binary_join(list_array(ids, np.diff(np.searchsorted(cuts, offsets))), b"")
 
 

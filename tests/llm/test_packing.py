@@ -2,15 +2,17 @@
 
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm.packing import assemble_sequences, exact_patterns, fit_repeats, pack, plan_packing
-from quayside.llm.tokens import cut_into_pieces
+from quayside.llm.tokens import _Encoder, cut_into_pieces
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose
 
@@ -38,6 +40,20 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name):
     assert bag(pieces.collect()) == bag(plain_pieces(name, 128))
 
 
+def test_words_encoded_apart_get_the_ids_of_their_text_whatever_lies_between_them():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = _Encoder(Path(tokenizer_file()).read_text("utf-8"), by_word=True)
+    parts = st.sampled_from([*" \n\t.,!?:;'-é1東\xa0\x1c", "s", "ll", "The", " a", "...", "<|endoftext|>"])
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.lists(parts, max_size=30).map("".join), min_size=1, max_size=5))
+    def agree(texts):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    agree()
+
+
 def test_every_piece_can_be_read_back_from_its_sequence(spark):
     packed = pack(cut_into_pieces(documents(spark, ROWS), tokenizer_file(), 128), 128)
     sequences, rows = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}, packed.collect()
