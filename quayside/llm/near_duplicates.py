@@ -74,9 +74,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     *_, firsts = _groups(docs, shingle_words, max_distance)
     key, place = unique_name("document"), unique_name("place")
+    # A stored struct has another type than a computed one. As text the keys agree, so the join needs no second shuffle.
+    keyed = docs.withColumn(key, F.to_json(document_key()))
+    keepers = firsts.select(F.to_json("first").alias(key))
     # Spark applies this limit in each task before the shuffle too, so a row with very many repeats isn't a hot key.
-    numbered = docs.withColumn(key, document_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(F.isnull("text")))
-    )
-    keepers = firsts.select(F.col("first").alias(key))
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.isnull("text"))))
     return numbered.where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)

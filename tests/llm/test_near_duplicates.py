@@ -9,7 +9,7 @@ import xxhash
 
 from quayside.llm import pigeonhole
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from quayside.workspace import local_frame
+from quayside.workspace import local_frame, materialize
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose
 
@@ -71,6 +71,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id").collect()) == bag(firsts.values())
 
 
+def test_texts_are_shuffled_once_when_the_keepers_are_too_many_to_broadcast(spark, as_if_huge, capsys):
+    drop_near_duplicates(materialize(documents(spark, AWKWARD_ROWS), "documents")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (1, 2)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
